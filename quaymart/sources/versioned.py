@@ -1,0 +1,121 @@
+"""Parquet tables that are changed by writing new files beside the old ones.
+
+Spark cannot update Parquet in place, and overwriting a table destroys it if the job then stops.
+So every write goes to a folder of its own, and a one-line JSON file, written last, lists the
+folders that make up the new version.
+"""
+
+from collections.abc import Callable, Collection
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaymart.schemas import Schema, conform, ddl, no_rows
+from quaymart.sources.files import Folder
+from quaymart.sources.scratch import observed
+
+_PART = "part"
+
+# Every task writes a file into every part it holds rows of. Beyond this many parts, one more
+# shuffle is cheaper than the small files.
+_FEW_PARTS = 8
+
+
+class VersionedTable:
+    """A stored table with versions numbered from 1, written by one job at a time.
+
+    Version n always builds on version n - 1, so writing it again, after a failure or when a
+    stream replays a batch, replaces the first attempt instead of adding to it.
+
+    `part_by` is an SQL expression that gives each row one of a small, bounded set of integers.
+    Each part gets its own folder, and `update` leaves the parts it doesn't touch where they are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, part_by: str | None = None):
+        self.spark = spark
+        self.schema = schema
+        self._folder = Folder(spark, path)
+        self._part_by = part_by
+
+    def latest_version(self) -> int:
+        """The highest version written, 0 for a new table."""
+        return max(map(_version_of, self._folder.names("versions")), default=0)
+
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as of `version` (default: the latest), or only some of its parts."""
+        folders = self._folders(version)
+        return self._scan([name for name in folders if parts is None or _part_of(name) in parts])
+
+    def read_added(self, version: int) -> DataFrame:
+        """The rows in the files that `version` itself wrote."""
+        earlier = set(self._folders(version - 1))
+        return self._scan([name for name in self._folders(version) if name not in earlier])
+
+    def highest(self, column: str, version: int) -> int:
+        """The largest value of a key column as of `version`, 0 without rows."""
+        folders = self._folders(version)
+        return (self._scan(folders).agg(F.max(column)).first()[0] or 0) if folders else 0
+
+    def replace(self, rows: DataFrame, version: int, **metrics: Column) -> dict:
+        """Make `rows` the whole table. Like the other writes, returns the `metrics` of the rows."""
+        return self._write(rows, version, [], metrics)
+
+    def append(self, rows: DataFrame, version: int, **metrics: Column) -> dict:
+        return self._write(rows, version, self._folders(version - 1), metrics)
+
+    def update(
+        self, touching: DataFrame, version: int, merge: Callable[[DataFrame], DataFrame], **metrics: Column
+    ) -> dict:
+        """Replace the parts that the rows of `touching` fall in by `merge` of their stored rows."""
+        if self._part_by is None:
+            return self.replace(merge(self.read(version - 1)), version, **metrics)
+        parts = {row[0] for row in touching.selectExpr(self._part_by).distinct().collect()}
+        merged = merge(self.read(version - 1, parts))
+        kept = [name for name in self._folders(version - 1) if _part_of(name) not in parts]
+        return self._write(merged, version, kept, metrics, regroup=len(parts) > _FEW_PARTS)
+
+    def unused_folders(self, oldest_needed: int) -> list[str]:
+        """Paths that no version from `oldest_needed` on refers to. Housekeeping may remove them."""
+        versions = range(oldest_needed, max(oldest_needed, self.latest_version()) + 1)
+        used = {name.split("/")[0] for version in versions for name in self._folders(version)}
+        return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+
+    def _folders(self, version: int | None) -> list[str]:
+        listings = [
+            name for name in self._folder.names("versions") if version is None or _version_of(name) <= version
+        ]
+        return self._folder.read_json(f"versions/{listings[-1]}") if listings else []
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = (f"{self._folder.path}/data/{name}" for name in folders)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    def _write(
+        self, rows: DataFrame, version: int, kept: list[str], metrics: dict, regroup: bool = False
+    ) -> dict:
+        schema, part_columns = self.schema, []
+        if self._part_by:
+            schema, part_columns = {**schema, _PART: "int"}, [_PART]
+            rows = rows.withColumn(_PART, F.expr(self._part_by))
+        if regroup:
+            rows = rows.hint("rebalance", _PART)
+        rows, measured = observed(rows, **metrics)
+
+        name = f"v{version}-{uuid4().hex[:12]}"
+        conform(rows, schema).write.partitionBy(*part_columns).parquet(f"{self._folder.path}/data/{name}")
+        written = [f"{name}/{part}" for part in self._folder.names(f"data/{name}")] if part_columns else [name]
+
+        attempt = sum(_version_of(listing) == version for listing in self._folder.names("versions"))
+        self._folder.write_json(f"versions/{version:010d}-{attempt:04d}.json", kept + written)
+        return measured()
+
+
+def _version_of(listing: str) -> int:
+    return int(listing.partition("-")[0])
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
