@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Order types and the delivery status, as the source spells them.
+# Order types and delivery statuses, as the source spells them.
 PURCHASE = "COMPANY_PO"
 SALE = "COMPANY_SALES"
 DELIVERED = "Delivered"
+UNDER_WAY = ("Open", "Shipped")
 
 
 def is_delivered() -> Column:
@@ -33,3 +34,8 @@ def buyer_is_company(lenient: bool = False) -> Column:
     return F.expr(
         f"CASE WHEN order_type {test} '{PURCHASE}' THEN true WHEN order_type LIKE '{SALE}' THEN false END"
     )
+
+
+def lead_days() -> Column:
+    """The days from order to delivery; null unless the order `is_delivered` and its dates make sense."""
+    return F.expr("IF(is_delivered AND delivered_date >= order_date, datediff(delivered_date, order_date), NULL)")

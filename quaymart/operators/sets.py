@@ -1,11 +1,18 @@
 """Stacking tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def add_up(totals: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Combine tables of partial totals, summing every column that is not a key."""
+    stacked = union_all(totals)
+    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stacked.columns if name not in keys))

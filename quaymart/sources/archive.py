@@ -50,9 +50,10 @@ class Archive:
     def read(self, name: str, schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.folder}/{name}.parquet")
 
-    def extracts(self, table: Table) -> DataFrame:
+    def extracts(self, table: Table, spread: bool = False) -> DataFrame:
         """Every row of every extract, with its `extract_date`."""
-        return self.read(f"src_{table.name}", table.dated_schema)
+        rows = self.read(f"src_{table.name}", table.dated_schema)
+        return self._spread(rows, f"src_{table.name}") if spread else rows
 
     def extract_dates(self, *tables: Table) -> list[date]:
         """The days on which any of the tables was extracted, oldest first."""

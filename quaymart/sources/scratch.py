@@ -1,8 +1,7 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -55,13 +54,3 @@ def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
     """Like `materialize`, also returning aggregates of the rows at no further pass over them."""
     watched, measured = observed(rows, **metrics)
     return materialize(watched), measured()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. Lost partitions are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", **options: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", **options) -> DataFrame:
     """`file_name` and `line` of the matching files as a stream. Files must appear whole."""
     return _named_lines(spark.readStream.options(**options), folder, pattern).select("file_name", "line")
 

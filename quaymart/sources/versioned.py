@@ -49,8 +49,11 @@ class VersionedTable:
 
     def read_added(self, version: int) -> DataFrame:
         """The rows in the files that `version` itself wrote."""
-        earlier = set(self._folders(version - 1))
-        return self._scan([name for name in self._folders(version) if name not in earlier])
+        return self._scan(sorted(set(self._folders(version)) - set(self._folders(version - 1))))
+
+    def read_removed(self, version: int) -> DataFrame:
+        """The rows in the files that `version` superseded."""
+        return self._scan(sorted(set(self._folders(version - 1)) - set(self._folders(version))))
 
     def highest(self, column: str, version: int) -> int:
         """The largest value of a key column as of `version`, 0 without rows."""
