@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import LOOKBACK_DAYS, OPEN_END, day_literal, recently_updated
-from quaymart.functions.rows import differs_from_previous, packed
+from quaymart.functions.rows import changed_columns, differs_from_previous, packed
 from quaymart.operators.sets import union_all
 from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRODUCT
 from quaymart.sources.archive import Archive
@@ -28,17 +28,16 @@ def with_previous_order(sound_orders: DataFrame) -> DataFrame:
 
 def order_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change to an order between two extracts, with the columns it touched."""
-    touched = (f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in _COMPARED)
     return (
         with_previous_order(Archive(spark, source_dir).sound(ORDERS))
         .where(F.col("previous") != packed(_COMPARED))
-        .selectExpr(
+        .select(
             "order_num",
             "extract_date",
             "previous_date",
-            f"concat_ws(',', {', '.join(touched)}) AS changed_columns",
-            "previous.delivery_status AS old_status",
-            "delivery_status AS new_status",
+            changed_columns(_COMPARED, "previous").alias("changed_columns"),
+            F.col("previous.delivery_status").alias("old_status"),
+            F.col("delivery_status").alias("new_status"),
         )
     )
 

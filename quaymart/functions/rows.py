@@ -21,6 +21,12 @@ def differs_from_previous(columns: Iterable[str], window: WindowSpec) -> Column:
     return ~values.eqNullSafe(F.lag(values).over(window))
 
 
+def changed_columns(columns: Iterable[str], before: str) -> Column:
+    """The names, separated by commas, of the columns that differ from their field in the struct `before`."""
+    names = (f"IF({name} <=> {before}.{name}, NULL, '{name}')" for name in columns)
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
+
+
 def fingerprint(columns: Iterable[str]) -> Column:
     """A 64-bit hash of the values. Spark's hashes skip nulls, so nullness is hashed as well."""
     return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")

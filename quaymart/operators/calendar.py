@@ -26,6 +26,19 @@ def day_range(spark: SparkSession, first: date, last: date, name: str) -> DataFr
     return offsets.select(F.date_add(day_literal(first), F.col("id").cast("int")).alias(name))
 
 
+def period_columns(day: Column) -> dict[str, Column]:
+    return {
+        "day_ky": F.date_format(day, "yyyyMMdd"),
+        "month_ky": month_key(day),
+        "month_desc": F.date_format(day, "MMMM"),
+        "month_start_date": F.trunc(day, "month"),
+        "month_end_date": F.last_day(day),
+        "quarter_ky": quarter_key(day),
+        "year_ky": F.year(day),
+        "half_year_ky": half_year_key(day),
+    }
+
+
 def build_calendar(
     spark: SparkSession, run_time: datetime, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
@@ -33,14 +46,7 @@ def build_calendar(
     day = F.col("id")
     return day_range(spark, first, last, "id").withColumns(
         {
-            "day_ky": F.date_format(day, "yyyyMMdd"),
-            "month_ky": month_key(day),
-            "month_desc": F.date_format(day, "MMMM"),
-            "month_start_date": F.trunc(day, "month"),
-            "month_end_date": F.last_day(day),
-            "quarter_ky": quarter_key(day),
-            "year_ky": F.year(day),
-            "half_year_ky": half_year_key(day),
+            **period_columns(day),
             "day_start_time": F.concat(day.cast("string"), F.lit(f" {OPENING_TIME}")),
             "day_end_time": F.concat(day.cast("string"), F.lit(f" {CLOSING_TIME}")),
             "open_close_cd": F.lit(1),

@@ -1,4 +1,4 @@
-"""Data handed to other systems: a wide order table, and the pool of logins."""
+"""Data handed to other systems: a wide order table, the price list and the pool of logins."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from quaymart.operators.calendar import in_calendar
 from quaymart.operators.lookups import lookup, with_parties
 from quaymart.operators.ranking import shuffled
 from quaymart.operators.sets import union_all
-from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRODUCT
+from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT
 from quaymart.sources.archive import Archive
 from quaymart.sources.scratch import scratch_folder
 
@@ -52,6 +52,18 @@ def order_star_export(spark: SparkSession, source_dir: str, export_dir: str | No
     return export_by_month(star, f"{export_dir or scratch_folder(spark, 'export')}/order_star")
 
 
+def save_as_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Create or replace a catalog table whose files lie in a subfolder of its own name."""
+    rows.write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}").saveAsTable(name)
+    return rows.sparkSession.table(name)
+
+
+def price_list_table(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Put the current list prices in the catalog as the table `current_price_list`."""
+    prices = Archive(spark, source_dir).current(PRICE).select(*PRICE.columns)
+    return save_as_table(prices, "current_price_list", export_dir or scratch_folder(spark, "export"))
+
+
 def login_pool(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct logins of the newest company extract and of the newest customer extract."""
     archive = Archive(spark, source_dir)

@@ -10,6 +10,7 @@ from quaymart.functions.dates import LOOKBACK_DAYS, midnight, recently_updated
 from quaymart.operators.sets import union_all
 from quaymart.plans.run_log import Batch, RunLog, Step
 from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT, TABLES, Table
+from quaymart.session import run_together
 from quaymart.sources.access_log import LOG_FILES
 from quaymart.sources.archive import Archive, Source
 from quaymart.sources.delimited import read_extract, write_extract
@@ -57,10 +58,13 @@ class LandingArea:
     def record_counts(self) -> DataFrame:
         """The number of records now in the files of each dataset."""
         landed = [*(self.staged(table) for table in TABLES), self.staged(ORDERS, delta=True), self.log_lines()]
-        return union_all(
-            records.selectExpr(f"'{dataset}' AS dataset", "count(*) AS record_count")
-            for dataset, records in zip(DATASETS, landed, strict=True)
-        )
+        return _count_records(dict(zip(DATASETS, landed, strict=True)))
+
+
+def _count_records(datasets: dict[str, DataFrame]) -> DataFrame:
+    return union_all(
+        records.selectExpr(f"'{name}' AS dataset", "count(*) AS record_count") for name, records in datasets.items()
+    )
 
 
 def run_extraction(
@@ -132,6 +136,19 @@ def extract_orders_delta(
     return landing.staged(ORDERS, delta=True)
 
 
+def round_trip_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every archived customer row after being written as delimited text and read back."""
+    folder = f"{scratch_folder(spark, 'files')}/customers"
+    write_extract(Archive(spark, source_dir).extracts(CUSTOMER, spread=True), folder, CUSTOMER.dated_schema)
+    return read_extract(spark, folder, CUSTOMER.dated_schema)
+
+
+def extract_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unload the newest state of all five tables side by side; return the records in each extract."""
+    staged = run_together(spark, [partial(extract_table, spark, source_dir, table) for table in TABLES])
+    return _count_records(dict(zip(DATASETS, staged)))
+
+
 def extract_weblog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Collect the log files from the web server's folder and measure each as it was landed."""
     landing = scratch_landing(spark)

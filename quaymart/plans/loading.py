@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quaymart.functions.dates import OPEN_END, day_literal, recently_updated
 from quaymart.functions.money import order_total
 from quaymart.operators.keys import KeySequence
-from quaymart.operators.lookups import Members, dimension_members, resolve_orders, resolve_prices
+from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UPDATED, merge_history, merge_overwriting, with_load_time
 from quaymart.operators.screening import accepted, rejected, screen, sound_rows
 from quaymart.plans.mart import CLOSING_MONTH, Mart, scratch_mart
@@ -41,6 +41,8 @@ STAGED = "AFTER_STG_LOAD"
 REJECTS_WRITTEN = "AFTER_REJ_LOAD"
 MERGED = "AFTER_TARGET_UPDATE"
 
+# The dimensions that have to be loaded before each table, and the keys it takes from them.
+NEEDS = {**dict.fromkeys(DIMENSIONS, ()), PRICE: (PRODUCT, COMPANY), ORDERS: DIMENSIONS}
 _LOOKUP_KEYS = {PRICE: ("cu_key", "prod_key"), ORDERS: ("buyer_key", "prod_key", "seller_key")}
 
 
@@ -101,7 +103,7 @@ class TableLoad:
 
     def stage(self, extracts: DataFrame) -> dict[str, int]:
         rows, counts = observed(
-            conform(vet(extracts, self.table, self._members, self.run_time), self._stage_schema),
+            conform(vet(extracts, self.table, self.mart.members, self.run_time), self._stage_schema),
             rows_read=F.expr("coalesce(sum(copies), 0)"),
             duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
         )
@@ -125,9 +127,6 @@ class TableLoad:
             updated=F.expr(f"count_if(action = '{UPDATED}')"),
         )
 
-    def _members(self, dimension: Table) -> DataFrame:
-        return dimension_members(self.mart.table(dimension).read(), dimension)
-
 
 def load(mart: Mart, table: Table, extracts: DataFrame, run_time: datetime | None = None) -> TableLoad:
     """Load extracts that are newer than what a table holds, outside a logged batch."""
@@ -146,18 +145,22 @@ def backfill(mart: Mart, archive: Archive, tables: Sequence[Table]) -> None:
         run_together(mart.spark, loads)
 
 
-def load_from_archive(spark: SparkSession, source_dir: str, table: Table, needs: Sequence[Table] = ()) -> DataFrame:
+def load_from_archive(spark: SparkSession, source_dir: str, table: Table) -> Mart:
     """Build a table in an empty mart: catch up on the earlier extracts, then merge the newest."""
     archive, mart = Archive(spark, source_dir), scratch_mart(spark)
-    newest = _catch_up(mart, archive, table, needs)
+    newest = _catch_up(mart, archive, table)
     load(mart, table, archive.extract_on(table, newest))
-    return mart.table(table).read()
+    return mart
+
+
+def _loaded(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
+    return load_from_archive(spark, source_dir, table).table(table).read()
 
 
-def _catch_up(mart: Mart, archive: Archive, table: Table, needs: Sequence[Table]) -> date:
+def _catch_up(mart: Mart, archive: Archive, table: Table) -> date:
     """Load the dimensions that a table needs, and all but its newest extract, whose day is returned."""
     newest = archive.latest_date(table)
-    backfill(mart, archive, needs)
+    backfill(mart, archive, NEEDS[table])
     load(mart, table, archive.extracts_before(table, newest))
     return newest
 
@@ -169,33 +172,38 @@ def with_text_end_date(history: DataFrame) -> DataFrame:
 
 def load_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after all extracts: changed rows overwritten, new ones inserted."""
-    return load_from_archive(spark, source_dir, PRODUCT)
+    return _loaded(spark, source_dir, PRODUCT)
 
 
 def load_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """The company dimension after all extracts: changed rows overwritten, new ones inserted."""
-    return load_from_archive(spark, source_dir, COMPANY)
+    return _loaded(spark, source_dir, COMPANY)
 
 
 def load_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after all extracts: changed rows overwritten, new ones inserted."""
-    return load_from_archive(spark, source_dir, CUSTOMER)
+    return _loaded(spark, source_dir, CUSTOMER)
 
 
 def load_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """The effective-dated price history of every known company and product after all extracts."""
-    return with_text_end_date(load_from_archive(spark, source_dir, PRICE, needs=(PRODUCT, COMPANY)))
+    return with_text_end_date(_loaded(spark, source_dir, PRICE))
 
 
 def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact after all extracts, with dimension keys resolved and amounts recomputed."""
-    return load_from_archive(spark, source_dir, ORDERS, needs=DIMENSIONS)
+    return _loaded(spark, source_dir, ORDERS)
+
+
+def last_customer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer reject table after all loads. Each load replaces it, so it shows the last alone."""
+    return load_from_archive(spark, source_dir, CUSTOMER).rejects(CUSTOMER).read()
 
 
 def load_orders_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact when the newest day brings only its recently updated orders."""
     archive, mart = Archive(spark, source_dir), scratch_mart(spark)
-    as_of = _catch_up(mart, archive, ORDERS, needs=DIMENSIONS)
+    as_of = _catch_up(mart, archive, ORDERS)
     delta = load(mart, ORDERS, archive.extract_on(ORDERS, as_of).where(recently_updated(as_of)))
     applied = accepted(delta.staged()).selectExpr("order_num", "true AS in_delta")
     return (

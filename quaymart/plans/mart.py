@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymart.operators.lookups import dimension_members, party_directory
 from quaymart.operators.sets import union_all
 from quaymart.plans.run_log import RunLog
 from quaymart.plans.weblog import WebLog
 from quaymart.schemas import (
     CALENDAR,
+    COMPANY,
+    CUSTOMER,
     ORDER_FACT,
     ORDERS,
     PRICE,
@@ -51,6 +54,10 @@ class Mart:
         """The rows that a table's load refused. Each load replaces them."""
         return VersionedTable(self.spark, f"{self.path}/rejects/{table.name}", table.reject_schema)
 
+    def members(self, dimension: Table) -> DataFrame:
+        """A dimension as far as it has been loaded, in the form that key lookups take."""
+        return dimension_members(self.table(dimension).read(), dimension)
+
     def stage_path(self, table: Table) -> str:
         return f"{self.path}/stage/{table.name}"
 
@@ -78,6 +85,9 @@ class Snapshot:
     def rejects(self, table: Table) -> DataFrame:
         return self._mart.rejects(table).read(self.version)
 
+    def parties(self) -> DataFrame:
+        return party_directory(self.table(COMPANY), self.table(CUSTOMER))
+
     def hits(self) -> DataFrame:
         return self._mart.weblog.hits(self.version)
 

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.functions.dates import REPORTING_DAY, midnight
 from quaymart.operators.calendar import build_calendar
-from quaymart.operators.lookups import party_directory
 from quaymart.plans import reports
 from quaymart.plans.loading import backfill
 from quaymart.plans.mart import Snapshot, scratch_mart
-from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES, Table
+from quaymart.schemas import DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES, Table
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
 
 TOP_DEVICES_VIEW = "v_top_devices"
 MONTHLY_SALES_VIEW = "v_monthly_sales"
 POPULAR_PRODUCTS_VIEW = "v_popular_products"
+REPORT_VIEWS = (TOP_DEVICES_VIEW, MONTHLY_SALES_VIEW, POPULAR_PRODUCTS_VIEW)
+
+SALES_TABLES = (*DIMENSIONS, ORDERS)
 
 # An analyst's question that draws on tables and a report view together.
 DEPARTMENT_OVERVIEW_SQL = """
@@ -48,11 +50,6 @@ DEPARTMENT_OVERVIEW_SQL = """
 
 def views(mart: Snapshot, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     """How each view is made, by name."""
-
-    def popular_products() -> DataFrame:
-        parties = party_directory(mart.table(COMPANY), mart.table(CUSTOMER))
-        return reports.popular_products(mart.table(ORDERS), mart.table(PRODUCT), parties, mart.hits())
-
     return {
         **{f"dim_{table.name}": partial(mart.table, table) for table in DIMENSIONS},
         **{f"fact_{table.name}": partial(mart.table, table) for table in (PRICE, ORDERS)},
@@ -60,7 +57,9 @@ def views(mart: Snapshot, as_of: date) -> dict[str, Callable[[], DataFrame]]:
         "web_log": mart.hits,
         TOP_DEVICES_VIEW: lambda: reports.top_devices(mart.hits()),
         MONTHLY_SALES_VIEW: lambda: reports.monthly_sales(mart.table(ORDERS), mart.calendar(), as_of),
-        POPULAR_PRODUCTS_VIEW: popular_products,
+        POPULAR_PRODUCTS_VIEW: lambda: reports.popular_products(
+            mart.table(ORDERS), mart.table(PRODUCT), mart.parties(), mart.hits()
+        ),
     }
 
 
@@ -107,13 +106,13 @@ def report_top_devices(spark: SparkSession, source_dir: str, as_of: date = REPOR
 
 def report_monthly_sales(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Load the orders and publish the delivered sales of each month of the year before `as_of`."""
-    mart = mart_from_archive(spark, source_dir, as_of, (*DIMENSIONS, ORDERS), weblog=False)
+    mart = mart_from_archive(spark, source_dir, as_of, SALES_TABLES, weblog=False)
     return _published(mart, MONTHLY_SALES_VIEW, as_of)
 
 
 def report_popular_products(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Load orders and web log, and publish product sales in the country with the most hits."""
-    mart = mart_from_archive(spark, source_dir, as_of, (*DIMENSIONS, ORDERS))
+    mart = mart_from_archive(spark, source_dir, as_of, SALES_TABLES)
     return _published(mart, POPULAR_PRODUCTS_VIEW, as_of)
 
 

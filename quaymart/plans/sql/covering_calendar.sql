@@ -1,0 +1,12 @@
+WITH days AS (
+    SELECT unnest(generate_series(least(min(order_date), DATE '2019-01-01'),
+                                  greatest(max(order_date), DATE '2028-12-28'), INTERVAL 1 DAY))::DATE AS id
+    FROM src_orders
+)
+SELECT id, strftime(id, '%Y%m%d') AS day_ky, strftime(id, '%Y%m') AS month_ky, monthname(id) AS month_desc,
+       id - day(id)::INT + 1 AS month_start_date, last_day(id) AS month_end_date,
+       printf('%d%02d', year(id), quarter(id)) AS quarter_ky, year(id)::INT AS year_ky,
+       printf('%d%02d', year(id), (month(id) + 5) // 6) AS half_year_ky,
+       (id + INTERVAL 7 HOUR)::VARCHAR AS day_start_time, (id + INTERVAL 21 HOUR)::VARCHAR AS day_end_time,
+       1 AS open_close_cd, TIMESTAMP '2022-07-04' AS row_insrt_tms, TIMESTAMP '2022-07-04' AS row_updt_tms
+FROM days

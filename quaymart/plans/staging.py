@@ -1,10 +1,11 @@
-"""Staging delimited files that come from outside, where a file loads whole or not at all."""
+"""Turning delimited files into typed stage tables. A file loads whole or not at all."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.plans.extraction import LandingArea, scratch_landing
 from quaymart.schemas import ORDERS, Table
 from quaymart.sources.archive import Archive
 from quaymart.sources.delimited import check_lines
@@ -43,6 +44,18 @@ def stage_files(spark: SparkSession, files_folder: str, table: Table, stage_fold
     return Staged(store(records, f"{stage_folder}/{table.name}"), refused)
 
 
+def stage_extract(landing: LandingArea, table: Table, stage_folder: str) -> DataFrame:
+    """Replace a stage table by the typed contents of a landed extract. One bad row fails it all."""
+    return store(landing.staged(table), f"{stage_folder}/{table.name}")
+
+
+def stage_order_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stage table that the newest order extract gives."""
+    archive, landing = Archive(spark, source_dir), scratch_landing(spark)
+    landing.unload(archive, ORDERS, archive.latest_date(ORDERS))
+    return stage_extract(landing, ORDERS, scratch_folder(spark, "stage"))
+
+
 def stage_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stage table that the archived order files give, without any file that has a bad line."""
     files_folder = as_files(Archive(spark, source_dir).order_file_lines())

@@ -1,13 +1,13 @@
 """The stored web log: parsed hits, quarantined lines, and the names of the files already loaded."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import REPORTING_DAY, midnight, utc_literal
-from quaymart.schemas import HIT
-from quaymart.sources.access_log import LOG_FILES, parse_lines
+from quaymart.schemas import FILE_LINES, HIT
+from quaymart.sources.access_log import LOG_FILES, parse_lines, split_fields
 from quaymart.sources.archive import Archive
 from quaymart.sources.scratch import scratch_folder
 from quaymart.sources.text_files import as_files, read_lines
@@ -62,7 +62,33 @@ class WebLog:
 
 def load_weblog(spark: SparkSession, source_dir: str, run_time: datetime = midnight(REPORTING_DAY)) -> DataFrame:
     """Load the web server's log files into an empty web log and return its hits."""
-    server_folder = as_files(Archive(spark, source_dir).server_lines())
     weblog = WebLog(spark, scratch_folder(spark, "weblog"))
-    weblog.load(read_lines(spark, server_folder, LOG_FILES), run_time)
+    weblog.load(selected_log_lines(spark, source_dir), run_time)
     return weblog.hits().drop("file_name")
+
+
+def selected_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines of those files in the web server's folder whose names mark them as logs."""
+    server_folder = as_files(Archive(spark, source_dir).server_lines())
+    return read_lines(spark, server_folder, LOG_FILES).select("file_name", "line")
+
+
+def staged_log_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten text fields of every log line that has them, before the time is checked."""
+    return split_fields(Archive(spark, source_dir).log_lines()).where("NOT malformed").drop("line", "malformed")
+
+
+def malformed_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log lines that cannot be split into ten fields."""
+    return split_fields(Archive(spark, source_dir).log_lines()).where("malformed").select(*FILE_LINES)
+
+
+def loaded_log_files(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Load the files from before `as_of`, then offer them all: only the new ones may be appended.
+
+    Returns the web log's own list of files, with the lines it took from each.
+    """
+    lines, weblog = Archive(spark, source_dir).log_lines(), WebLog(spark, scratch_folder(spark, "weblog"))
+    weblog.load(lines.where(F.col("file_name") < f"weblog_{as_of:%Y%m%d}"), midnight(as_of - timedelta(1)))
+    weblog.load(lines, midnight(as_of))
+    return weblog.loaded_files.read()

@@ -55,7 +55,7 @@ class VersionedTable:
         """The rows in the files that `version` superseded."""
         return self._scan(sorted(set(self._folders(version - 1)) - set(self._folders(version))))
 
-    def highest(self, column: str, version: int) -> int:
+    def highest(self, column: str, version: int | None = None) -> int:
         """The largest value of a key column as of `version`, 0 without rows."""
         folders = self._folders(version)
         return (self._scan(folders).agg(F.max(column)).first()[0] or 0) if folders else 0
