@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_key, utc_date
-from quaymart.functions.money import order_amount
+from quaymart.functions.money import fits_money, money, order_total
 from quaymart.functions.web import login
 from quaymart.sources.archive import Archive
 from quaymart.sources.scratch import scratch_folder, store
@@ -14,6 +14,7 @@ HLL_PRECISION = 14
 
 # An estimated quantile is off by at most 1/2000 of its group's rows.
 QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Counts are off by at most 3.5/8192 of all hits, or 0.04%.
 TRACKED_VALUES = 6000
@@ -51,16 +52,17 @@ def approx_visitors(spark: SparkSession, source_dir: str, summary_dir: str | Non
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
-    return (
-        orders.withColumn("amount", order_amount())
-        .where("amount IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("order_type", month_key("order_date").alias("month_ky"))
+    # Rounding keeps values in order, so the sketch takes doubles and only its answers become money.
+    groups = (
+        orders.where(fits_money(order_total()) & F.isnotnull("order_date"))
+        .groupBy("order_type", F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("cuts"),
+            F.percentile_approx(order_total(), list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cuts"),
         )
-        .selectExpr("* EXCEPT (cuts)", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
     )
+    estimates = (money(F.get("cuts", index)).alias(name) for index, name in enumerate(QUANTILES))
+    return groups.select("order_type", month_key("month").alias("month_ky"), "order_count", *estimates)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import day_literal
-from quaymart.functions.rows import text_digest
+from quaymart.functions.text import text_digest
 from quaymart.operators.pairs import near_equal_texts
 from quaymart.plans.reports import hits_by_login
 from quaymart.schemas import CUSTOMER

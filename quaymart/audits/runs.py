@@ -39,7 +39,6 @@ def job_states(log: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def job_reliability(log: DataFrame) -> DataFrame:
     """How often each job ran, was retried, failed and completed, and how long complete runs took."""
-    elapsed = "timestampdiff(MICROSECOND, min(strt_tms), max(end_tms)) / 1e6"
     runs = (
         log.where("batch_id IS NOT NULL AND job_id IS NOT NULL")
         .drop("counts")
@@ -49,7 +48,7 @@ def job_reliability(log: DataFrame) -> DataFrame:
             F.expr("count(*) > 1 AS retried"),
             F.expr("any(error_message != '') AS failed"),
             F.expr(f"every(status <=> '{COMPLETE}') AS complete"),
-            F.expr(f"{elapsed} AS elapsed"),
+            F.expr("double(CAST(max(end_tms) - min(strt_tms) AS decimal(20,6))) AS elapsed"),
         )
         .withColumn("seconds", F.expr("IF(complete AND elapsed >= 0, elapsed, NULL)"))
     )

@@ -16,6 +16,11 @@ def money(value: Column) -> Column:
     return value.try_cast(MONEY)
 
 
+def fits_money(value: Column) -> Column:
+    """Whether `money` would give a value, without the cost of converting."""
+    return F.abs(value) < 1e34
+
+
 def order_amount() -> Column:
     return money(order_total())
 

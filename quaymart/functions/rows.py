@@ -32,11 +32,6 @@ def fingerprint(columns: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")
 
 
-def text_digest(column: str) -> Column:
-    """The SHA-256 of a whole text: 32 bytes that stand in for it in shuffles and stored state."""
-    return F.unhex(F.sha2(column, 256))
-
-
 def evaluated_once(value: Column) -> Column:
     """Select a costly value so that it is computed once per row.
 

@@ -26,9 +26,12 @@ def exists(job: Callable) -> bool:
     return _path(job).exists()
 
 
+def with_definitions(query: str) -> str:
+    return f"{_DEFINITIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def statement(job: Callable) -> str:
-    definitions, query = (path.read_text(encoding="utf-8") for path in (_DEFINITIONS, _path(job)))
-    return f"{definitions}SELECT * FROM (\n{query})"
+    return with_definitions(_path(job).read_text(encoding="utf-8"))
 
 
 def open_columns(job: Callable) -> list[str]:

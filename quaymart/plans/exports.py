@@ -11,7 +11,7 @@ from quaymart.operators.ranking import shuffled
 from quaymart.operators.sets import union_all
 from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import scratch_folder
+from quaymart.sources.scratch import replacing, scratch_folder
 
 SHUFFLE_SEED = 42
 
@@ -40,8 +40,7 @@ def export_by_month(rows: DataFrame, folder: str) -> DataFrame:
 
     Rebalancing gives a quiet month one file and splits a busy one over many tasks.
     """
-    writer = rows.hint("rebalance", "month_ky").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("month_ky").parquet(folder)
+    replacing(rows.hint("rebalance", "month_ky")).partitionBy("month_ky").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

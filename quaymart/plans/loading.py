@@ -16,7 +16,7 @@ from quaymart.functions.money import order_total
 from quaymart.operators.keys import KeySequence
 from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UPDATED, merge_history, merge_overwriting, with_load_time
-from quaymart.operators.screening import accepted, rejected, screen, sound_rows
+from quaymart.operators.screening import screen, sound_rows
 from quaymart.plans.mart import CLOSING_MONTH, Mart, scratch_mart
 from quaymart.plans.run_log import Step
 from quaymart.schemas import (
@@ -33,7 +33,7 @@ from quaymart.schemas import (
 )
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import observed, scratch_folder, store
+from quaymart.sources.scratch import observed, replacing, scratch_folder
 from quaymart.sources.versioned import VersionedTable
 
 # The bookmarks that a load passes, in order.
@@ -102,22 +102,25 @@ class TableLoad:
         return counts
 
     def stage(self, extracts: DataFrame) -> dict[str, int]:
+        """Store the vetted rows, the refused ones apart so that each later step reads only its own."""
         rows, counts = observed(
             conform(vet(extracts, self.table, self.mart.members, self.run_time), self._stage_schema),
             rows_read=F.expr("coalesce(sum(copies), 0)"),
             duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
         )
-        store(rows, self.mart.stage_path(self.table))
+        sorted_out = rows.withColumn("refused", F.isnotnull("reject_reason"))
+        replacing(sorted_out).partitionBy("refused").parquet(self.mart.stage_path(self.table))
         return counts()
 
-    def staged(self) -> DataFrame:
-        return self.mart.spark.read.schema(ddl(self._stage_schema)).parquet(self.mart.stage_path(self.table))
+    def staged(self, refused: bool) -> DataFrame:
+        reader = self.mart.spark.read.schema(ddl({**self._stage_schema, "refused": "boolean"}))
+        return reader.parquet(self.mart.stage_path(self.table)).where(f"refused = {refused}")
 
     def write_rejects(self) -> dict[str, int]:
-        return self.mart.rejects(self.table).replace(rejected(self.staged()), self.version, rejected=F.count("*"))
+        return self.mart.rejects(self.table).replace(self.staged(refused=True), self.version, rejected=F.count("*"))
 
     def merge(self) -> dict[str, int]:
-        target, batch = self.mart.table(self.table), accepted(self.staged())
+        target, batch = self.mart.table(self.table), self.staged(refused=False)
         highest_key = target.highest(self.table.surrogate_key, self.version - 1)
         return target.update(
             closing_days(batch) if self.table is PRICE else batch,
@@ -205,7 +208,7 @@ def load_orders_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     archive, mart = Archive(spark, source_dir), scratch_mart(spark)
     as_of = _catch_up(mart, archive, ORDERS)
     delta = load(mart, ORDERS, archive.extract_on(ORDERS, as_of).where(recently_updated(as_of)))
-    applied = accepted(delta.staged()).selectExpr("order_num", "true AS in_delta")
+    applied = delta.staged(refused=False).selectExpr("order_num", "true AS in_delta")
     return (
         mart.table(ORDERS)
         .read()

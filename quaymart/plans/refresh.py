@@ -70,6 +70,10 @@ def _side_jobs(mart: Mart, batch: Batch, log_lines: Callable[[], DataFrame] | No
     return jobs
 
 
+def landing_of(mart: Mart) -> LandingArea:
+    return LandingArea(mart.spark, f"{mart.path}/landing")
+
+
 def refresh(
     source: Source,
     server_folder: str,
@@ -85,7 +89,7 @@ def refresh(
 
     Repeat the call after a failure. If the load had begun, it goes on from the files already landed.
     """
-    landing = LandingArea(mart.spark, f"{mart.path}/landing")
+    landing = landing_of(mart)
     newest = mart.run_log.newest_batch()
     if newest and as_of < newest.as_of:
         raise RunRefused(f"the mart already holds {newest.as_of}; loading {as_of} would overwrite newer rows")

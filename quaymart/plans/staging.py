@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaymart.plans.extraction import LandingArea, scratch_landing
 from quaymart.schemas import ORDERS, Table
 from quaymart.sources.archive import Archive
-from quaymart.sources.delimited import check_lines
+from quaymart.sources.delimited import bad_records, parse_records
 from quaymart.sources.scratch import scratch_folder, store
 from quaymart.sources.text_files import as_files, number_lines, read_lines
 
@@ -20,8 +20,7 @@ class Staged(NamedTuple):
 
 def bad_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Every numbered line that is not a valid record of the table, with the cause."""
-    checked = check_lines(lines, table.schema)
-    return checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "column_name", "line")
+    return bad_records(lines, table.schema).select("file_name", "line_no", "reason", "column_name", "line")
 
 
 def refused_files(lines: DataFrame, table: Table) -> DataFrame:
@@ -40,7 +39,7 @@ def stage_files(spark: SparkSession, files_folder: str, table: Table, stage_fold
     lines = read_lines(spark, files_folder)
     refused = store(refused_files(number_lines(lines), table), f"{stage_folder}/{table.name}_refused_files")
     clean = lines.select("file_name", "line").join(refused, "file_name", "left_anti")
-    records = check_lines(clean, table.schema).select(*table.schema)
+    records = parse_records(clean, table.schema)
     return Staged(store(records, f"{stage_folder}/{table.name}"), refused)
 
 

@@ -4,13 +4,14 @@
 
 A line is ten fields separated by single spaces; the bracketed time takes up two of them. A field
 is bare, or wrapped in double quotes with inner ones doubled. Spark's CSV reader forgives unclosed
-and stray quotes, which would let cut-off lines through, so the line is matched strictly instead.
+and stray quotes, which would let cut-off lines through, so a line must first match a pattern.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.rows import evaluated_once
+from quaymart.functions.text import doubled_quotes, text_fields
 
 LOG_FILES = "weblog_*.log"
 
@@ -18,14 +19,13 @@ LOG_FILES = "weblog_*.log"
 FIELDS = ("ip", "identity", "username", "time", "time_zone", "request", "status", "size", "referer", "agent")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^ "]*+))'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^ "]*+)'
 _LINE = rf"\A{' '.join([_FIELD] * len(FIELDS))}\z"
-_FIELD_PER_LINE = "\n".join(f"${2 * index + 1}${2 * index + 2}" for index in range(len(FIELDS)))
+_CSV = {"sep": " ", **doubled_quotes('"')}
 
-_INSTANT = r"""
-    IF(local_time RLIKE r'\A\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d\z' AND tz_offset RLIKE r'\A[-+]\d{4}\z',
-       try_to_timestamp(concat(local_time, tz_offset), 'dd/MMM/yyyy:HH:mm:ssZ'),
-       NULL)"""
+# Spark's parser alone would also take a signed or longer year, and a year 0.
+_TIME_SHAPE = r"\A\d\d/.../(?!0000)\d\d\d\d:\d\d:\d\d:\d\d [-+]\d\d\d\d\z"
+_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -33,27 +33,22 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
     An empty field is null, and '-' is ordinary text.
     """
-    # One match unwraps all ten fields. A line that doesn't match stays in one piece.
-    unwrapped = F.replace(F.regexp_replace("line", _LINE, _FIELD_PER_LINE), F.lit('""'), F.lit('"'))
-    return lines.withColumn("fields", evaluated_once(F.split(unwrapped, "\n"))).selectExpr(
-        *lines.columns,
-        *(f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(FIELDS)),
-        f"size(fields) != {len(FIELDS)} AS malformed",
+    fields = F.when(F.col("line").rlike(_LINE), text_fields("line", FIELDS, _CSV))
+    return lines.withColumn("fields", evaluated_once(fields)).selectExpr(
+        *lines.columns, *(f"fields.{name}" for name in FIELDS), "fields IS NULL AS malformed"
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the columns of a hit, and a `reject_reason` of malformed, bad_time or null."""
+    written = F.expr("TRIM(LEADING '[' FROM time) || ' ' || tz_offset")
+    instant = F.when(written.rlike(_TIME_SHAPE), F.try_to_timestamp(written, F.lit(_TIME_FORMAT)))
     return (
         split_fields(lines)
+        .withColumn("tz_offset", F.expr("TRIM(TRAILING ']' FROM time_zone)"))
+        .withColumn("time", evaluated_once(instant))
         .selectExpr(
-            "* EXCEPT (time, time_zone)",
-            "TRIM(LEADING '[' FROM time) AS local_time",
-            "TRIM(TRAILING ']' FROM time_zone) AS tz_offset",
-        )
-        .withColumn("time", evaluated_once(F.expr(_INSTANT)))
-        .selectExpr(
-            "* EXCEPT (local_time, malformed)",
+            "* EXCEPT (time_zone, malformed)",
             "CASE WHEN malformed THEN 'malformed' WHEN time IS NULL THEN 'bad_time' END AS reject_reason",
         )
     )

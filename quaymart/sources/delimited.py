@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.rows import evaluated_once, packed
+from quaymart.functions.rows import evaluated_once
+from quaymart.functions.text import doubled_quotes, text_fields
 from quaymart.schemas import Schema, conform, ddl
+from quaymart.sources.scratch import replacing
 
 # The format: fields wrapped in single quotes where needed, inner quotes doubled, null as NULL.
 _FORMAT = {
     "sep": "|",
-    "quote": "'",
-    "escape": "'",
+    **doubled_quotes("'"),
     "nullValue": "NULL",
     "dateFormat": "yyyy-MM-dd",
     "lineSep": "\n",
@@ -20,19 +21,27 @@ _FORMAT = {
 # Values may hold line breaks, so a file cannot be split for reading and has to stay small.
 ROWS_PER_FILE = 1_000_000
 
-_FIELD_AND_SEPARATOR = r"\G('[^']*+(?:''[^']*+)*+'|[^|']*+)\|"
+_FIELD = r"(?:'[^']*+(?:''[^']*+)*+'|[^|']*+)"
 
 # How each type must be written. Spark's casts alone would also take padding, "1d" or "2019-1".
 _SPELLING = {
-    "bigint": "-?[0-9]+",
-    "double": "-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?",
-    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "bigint": r"-?\d+",
+    "double": r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?",
+    "date": r"(?!0000)\d{4}-\d\d-\d\d",
+}
+
+# Spellings that are valid without a range check: up to 18 digits, and dates that every year has.
+_SAFE_SPELLING = {
+    **_SPELLING,
+    "bigint": r"-?\d{1,18}",
+    "date": r"[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))",
+    "string": _FIELD,
 }
 
 
 def write_extract(rows: DataFrame, folder: str, schema: Schema) -> None:
     """Replace the extract in `folder`. Every value survives but the text NULL, which becomes null."""
-    conform(rows, schema).write.mode("overwrite").options(
+    replacing(conform(rows, schema)).options(
         **_FORMAT,
         emptyValue="''",
         ignoreLeadingWhiteSpace=False,
@@ -47,42 +56,41 @@ def read_extract(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(folder)
 
 
-def check_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Parse one-line records from elsewhere, saying what is wrong with each instead of failing.
+def parse_records(lines: DataFrame, schema: Schema) -> DataFrame:
+    """The typed values of each `line`, which must not be one of the `bad_records`."""
+    texts = _with_texts(lines, schema)
+    return texts.selectExpr(*(f"try_cast(texts.{name} AS {kind}) AS {name}" for name, kind in schema.items()))
+
 
-    Adds the typed columns of `schema`, a `reason` (quoting, field_count or bad_value; null for a
-    good line) and, for a bad value, the leftmost unreadable `column_name`.
+def bad_records(lines: DataFrame, schema: Schema) -> DataFrame:
+    """The rows whose `line` is not a valid one-line record.
+
+    Adds the `reason` (quoting, field_count or bad_value) and, for a bad value, the leftmost
+    unreadable `column_name`. One match clears nearly all good lines; only the rest are taken apart.
     """
-    # Fields are cut off from the left, so text that is not a field is left over at the end.
-    cut = F.split(F.regexp_replace(F.concat("line", F.lit("|")), _FIELD_AND_SEPARATOR, "$1\n"), "\n")
-    texts = [f"{_unwrapped(f'get(fields, {index})')} AS {name}" for index, name in enumerate(schema)]
-    unreadable = " ".join(
-        f"WHEN texts.{name} IS NOT NULL AND typed.{name} IS NULL THEN '{name}'" for name in schema
+    line = F.col("line")
+    plainly_good = line.rlike(_record([f"(?:{_SAFE_SPELLING[kind]}|NULL|)" for kind in schema.values()]))
+    shape_error = F.when(~line.rlike(rf"\A{_FIELD}(?:\|{_FIELD})*+\z"), "quoting").when(
+        ~line.rlike(_record([_FIELD] * len(schema))), "field_count"
+    )
+    unreadable = (
+        rf"""IF(texts.{name} NOT RLIKE r'\A{_SPELLING[kind]}\z'
+                OR (texts.{name} IS NOT NULL AND try_cast(texts.{name} AS {kind}) IS NULL), '{name}', NULL)"""
+        for name, kind in schema.items()
+        if kind != "string"
     )
-    shape_error = f"""CASE WHEN element_at(fields, -1) != '' THEN 'quoting'
-                           WHEN size(fields) - 1 != {len(schema)} THEN 'field_count' END"""
     return (
-        lines.withColumn("fields", evaluated_once(cut))
-        .withColumn("texts", evaluated_once(packed(texts)))
-        .withColumn("typed", evaluated_once(packed([_typed(name, kind) for name, kind in schema.items()])))
-        .selectExpr("*", f"{shape_error} AS shape_error", f"CASE {unreadable} END AS unreadable")
-        .selectExpr(
-            *lines.columns,
-            "typed.*",
-            "coalesce(shape_error, nvl2(unreadable, 'bad_value', NULL)) AS reason",
-            "IF(shape_error IS NULL, unreadable, NULL) AS column_name",
-        )
+        _with_texts(lines.where(~plainly_good).withColumn("shape_error", evaluated_once(shape_error)), schema)
+        .withColumn("column_name", F.expr(f"IF(shape_error IS NULL, coalesce({', '.join(unreadable)}), NULL)"))
+        .withColumn("reason", evaluated_once(F.expr("coalesce(shape_error, nvl2(column_name, 'bad_value', NULL))")))
+        .where("reason IS NOT NULL")
+        .select(*lines.columns, "reason", "column_name")
     )
 
 
-def _unwrapped(field: str) -> str:
-    inner = rf"replace(substr({field}, 2, length({field}) - 2), '\'\'', '\'')"
-    return rf"""CASE WHEN {field} IN ('', 'NULL', '\'NULL\'') THEN NULL
-                     WHEN startswith({field}, '\'') THEN {inner} ELSE {field} END"""
+def _record(fields: list[str]) -> str:
+    return r"\A" + r"\|".join(fields) + r"\z"
 
 
-def _typed(name: str, kind: str) -> str:
-    text = f"texts.{name}"
-    if kind == "string":
-        return f"{text} AS {name}"
-    return rf"IF({text} RLIKE r'\A{_SPELLING[kind]}\z', try_cast({text} AS {kind}), NULL) AS {name}"
+def _with_texts(lines: DataFrame, schema: Schema) -> DataFrame:
+    return lines.withColumn("texts", evaluated_once(text_fields("line", schema, _FORMAT)))

@@ -1,6 +1,7 @@
 """Small control files and folder names, on whatever file system Spark itself can reach."""
 
 import json
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,21 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones. A missing folder has none."""
-        if not self.exists(subfolder):
+        return sorted(name for name, _ in self._entries(subfolder))
+
+    def partition_levels(self, subfolder: str = "") -> list[str]:
+        """The column names of a `column=value` folder layout, judged by one entry on each level."""
+        name, status = next(self._entries(subfolder), ("", None))
+        if "=" not in name or not status.isDirectory():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._locate(subfolder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return [name.partition("=")[0], *self.partition_levels(f"{subfolder}/{name}")]
+
+    def _entries(self, subfolder: str) -> Iterator[tuple]:
+        if self.exists(subfolder):
+            for status in self._fs.listStatus(self._locate(subfolder)):
+                name = status.getPath().getName()
+                if not name.startswith((".", "_")):
+                    yield name, status
 
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name):

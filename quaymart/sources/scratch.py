@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from quaymart.sources.files import ScratchFolder
 
@@ -27,9 +27,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return ScratchFolder(spark, shared_folder(spark), purpose).path
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole output, also in a session set to keep untouched partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """Reading and landing named text files without sending any file through a single task.
 
 A file is either a plain file or, once Spark has landed it, a folder `file_name=<name>` whose
-pieces hold its lines when taken in path order. The readers here accept both, in any subfolder.
+pieces hold its lines when taken in path order. The readers here accept a folder of either kind.
 """
 
 import re
@@ -9,7 +9,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.sources.scratch import materialize, scratch_folder
+from quaymart.schemas import ddl
+from quaymart.sources.files import Folder
+from quaymart.sources.scratch import materialize, replacing, scratch_folder
 
 LINES_PER_PIECE = 250_000
 
@@ -23,20 +25,20 @@ def name_matches(pattern: str) -> Column:
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`file_name` and `line` of the matching files, whose order is given by `piece` and `position`.
 
-    The name filter uses file metadata alone, so other files are never opened.
+    Files whose names don't match are never opened.
     """
-    offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 16, "0")
-    return _named_lines(spark.read, folder, pattern).select(
+    return _named_lines(spark, spark.read, folder, pattern).selectExpr(
         "file_name",
-        F.concat_ws("-", _path_value("piece"), offset).alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        "line",
+        "concat_ws('-', piece, lpad(string(_metadata.file_block_start), 16, '0')) AS piece",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
     )
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", **options) -> DataFrame:
     """`file_name` and `line` of the matching files as a stream. Files must appear whole."""
-    return _named_lines(spark.readStream.options(**options), folder, pattern).select("file_name", "line")
+    lines = _named_lines(spark, spark.readStream.options(**options), folder, pattern)
+    return lines.selectExpr("file_name", "value AS line")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = ()) ->
     """
     levels = [*within, "file_name", "piece"]
     ordered = lines.sortWithinPartitions(*levels, "position").select(*levels, "line")
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*levels).text(folder)
+    replacing(ordered).partitionBy(*levels).text(folder)
 
 
 def as_files(numbered: DataFrame) -> str:
@@ -78,23 +80,14 @@ def as_files(numbered: DataFrame) -> str:
     return folder
 
 
-def _named_lines(reader, folder: str, pattern: str) -> DataFrame:
-    # A path is escaped once as a URI, and a landed name once more as a folder name.
-    name = _unescape(F.coalesce(_unescape(_path_value("file_name")), F.col("_metadata.file_name")))
-    lines = reader.option("recursiveFileLookup", True).text(folder)
-    return lines.select(name.alias("file_name"), F.col("value").alias("line"), "_metadata").where(
-        name_matches(pattern)
-    )
-
-
-def _path_value(level: str) -> Column:
-    """The value in a file's `<level>=<value>` folder, null if it lies in none."""
-    path, marker = "_metadata.file_path", f"'/{level}='"
-    return F.expr(
-        f"IF(contains({path}, {marker}), substring_index(substring_index({path}, {marker}, -1), '/', 1), NULL)"
-    )
-
-
-def _unescape(text: Column) -> Column:
-    keeping_plus = F.replace(text, F.lit("+"), F.lit("%2B"))
-    return F.when(text.contains("%"), F.url_decode(keeping_plus)).otherwise(text)
+def _named_lines(spark: SparkSession, reader, folder: str, pattern: str) -> DataFrame:
+    levels = Folder(spark, folder).partition_levels()
+    if "file_name" in levels:
+        # Declared as text, or a file named 007 would come back as the number 7.
+        schema = ddl(dict.fromkeys(["value", *levels], "string"))
+        return reader.schema(schema).text(folder).where(name_matches(pattern))
+    # The name comes escaped as in a URI, where a plus sign stands for itself.
+    name = "_metadata.file_name"
+    unescaped = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    plain_files = reader.option("pathGlobFilter", pattern).text(folder)
+    return plain_files.selectExpr(f"{unescaped} AS file_name", "string(NULL) AS piece", "value", "_metadata")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import SECONDS_PER_DAY, utc_date, utc_hour_start
-from quaymart.functions.rows import text_digest
+from quaymart.functions.text import text_digest
 from quaymart.functions.web import device
 from quaymart.operators.sessions import GAP_SECONDS, bursts, unite_sessions
 from quaymart.operators.sets import add_up

@@ -19,6 +19,11 @@ def duck(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder, statement: str) -> list[tuple]:
+    """The answer to SQL that may use the shared definitions, such as `hits` and `current_orders`."""
+    return tuples(pa.table(duck(folder).sql(plain_sql.with_definitions(statement))))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
