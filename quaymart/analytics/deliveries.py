@@ -54,7 +54,8 @@ def backlog(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.sum(order_amount()).alias("amount"))
     )
     events = (
-        stays.selectExpr("stack(2, order_date, orders, amount, delivered_date, -orders, -amount) AS (day, orders, amount)")
+        stays.selectExpr("stack(2, order_date, orders, amount, delivered_date, -orders, -amount)")
+        .toDF("day", "orders", "amount")
         .where(F.col("day") <= day_literal(last_day))
         .withColumn("day", F.greatest("day", day_literal(first_day)))
     )

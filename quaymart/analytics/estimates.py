@@ -7,7 +7,8 @@ from quaymart.functions.dates import month_key, utc_date
 from quaymart.functions.money import fits_money, money, order_total
 from quaymart.functions.web import login
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import scratch_folder, store
+from quaymart.sources.outputs import store
+from quaymart.sources.scratch import scratch_folder
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 HLL_PRECISION = 14

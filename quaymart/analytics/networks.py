@@ -39,14 +39,16 @@ def order_chain_roots(spark: SparkSession, source_dir: str) -> DataFrame:
 def supply_tiers(companies: DataFrame, orders: DataFrame) -> DataFrame:
     companies = materialize(companies.selectExpr("cu_id AS node", "supplier_flag = 'Y' AS is_supplier"))
     # A flow from an unknown seller needs no test: the search never gets to that seller.
-    flows = (
+    flows = materialize(
         orders.where("is_purchase AND seller != buyer")
         .selectExpr("seller AS src", "buyer AS dst")
         .distinct()
         .join(companies.selectExpr("node AS dst"), "dst", "left_semi")
     )
     reached = nearest_source(companies.where("is_supplier"), flows)
-    return companies.join(reached, "node", "left").selectExpr("node AS cu_id", "distance AS tier", "source AS source_cu_id")
+    return companies.join(reached, "node", "left").selectExpr(
+        "node AS cu_id", "distance AS tier", "source AS source_cu_id"
+    )
 
 
 def supplier_tiers(spark: SparkSession, source_dir: str) -> DataFrame:

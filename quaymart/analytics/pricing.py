@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaymart.functions.money import is_positive
+from quaymart.functions.rows import differs_from_previous
 from quaymart.operators.lookups import lookup, splittable
 from quaymart.operators.ranking import top_per_group
 from quaymart.schemas import PRICE, PRODUCT
@@ -19,10 +20,13 @@ def _price_history() -> WindowSpec:
 def with_list_price(orders: DataFrame, sound_prices: DataFrame) -> DataFrame:
     """Add the seller's `list_price` in force on the order date, and whether the product was `listed`.
 
-    An offer has one period per extract at most, so this is an equi-join with a short range test.
+    An offer has one period per change of price, so this is an equi-join with a short range test.
     """
-    periods = sound_prices.withColumn("until", F.lead("extract_date").over(_price_history())).selectExpr(
-        "cu_id", "prod_id AS offered", "extract_date AS since", "until", "unit_price AS list_price"
+    periods = (
+        sound_prices.withColumn("changed", differs_from_previous(["unit_price"], _price_history()))
+        .where("changed")
+        .withColumn("until", F.lead("extract_date").over(_price_history()))
+        .selectExpr("cu_id", "prod_id AS offered", "extract_date AS since", "until", "unit_price AS list_price")
     )
     in_force = F.expr(
         "seller = cu_id AND prod_id = offered AND since <= order_date AND (until IS NULL OR order_date < until)"

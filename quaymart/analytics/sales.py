@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import REPORTING_DAY, between_days, half_year_key, month_key, quarter_key
-from quaymart.functions.money import MONEY, or_zero, order_amount
+from quaymart.functions.money import or_zero, order_amount
 from quaymart.functions.orders import PURCHASE, SALE
 from quaymart.operators.calendar import FIRST_DAY, in_calendar
 from quaymart.operators.lookups import lookup, with_parties
@@ -115,17 +115,13 @@ def top_products_per_country(spark: SparkSession, source_dir: str, count: int =
 
 def abc_classes(orders: DataFrame) -> DataFrame:
     sales = orders.where("is_delivered AND prod_id IS NOT NULL").groupBy("prod_id").agg(_sales()).where("sales > 0")
-    # Arithmetic on 38-digit decimals drops places to make room, so leave it some digits to spare.
-    exact = F.col("sales").cast("decimal(24,4)")
-    ranked = running_totals(sales, [F.desc("sales"), "prod_id"], sales_rank=F.lit(1), upto=exact)
+    ranked = running_totals(sales, [F.desc("sales"), "prod_id"], sales_rank=F.lit(1), cumulative_sales=F.col("sales"))
 
     def ahead_is_under(percent: int) -> Column:
-        return (F.col("upto") - exact).cast("decimal(34,4)") * 100 < F.col("upto_overall") * percent
+        return F.expr(f"(cumulative_sales - sales) * 100 < cumulative_sales_overall * {percent}")
 
     abc_class = F.when(ahead_is_under(CLASS_A_PERCENT), "A").when(ahead_is_under(CLASS_B_PERCENT), "B").otherwise("C")
-    return ranked.select(
-        "prod_id", "sales", "sales_rank", F.col("upto").cast(MONEY).alias("cumulative_sales"), abc_class.alias("abc_class")
-    )
+    return ranked.select("prod_id", "sales", "sales_rank", "cumulative_sales", abc_class.alias("abc_class"))
 
 
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,4 +12,5 @@ WITH sold AS (
 SELECT f.department, strftime(f.month, '%Y%m') AS month_ky, f.sales,
        sum(f.sales) OVER (PARTITION BY f.department, year(f.month) ORDER BY f.month) AS ytd_sales,
        p.sales AS prior_year_sales
-FROM filled f LEFT JOIN filled p ON p.month = f.month - INTERVAL 1 YEAR AND p.department IS NOT DISTINCT FROM f.department
+FROM filled f
+LEFT JOIN filled p ON p.month = f.month - INTERVAL 1 YEAR AND p.department IS NOT DISTINCT FROM f.department

@@ -20,13 +20,17 @@ DAYS_BEFORE_ORDER = 7
 
 
 def country_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank countries by web hits, placing each hit through the holders of its login."""
+    """Rank countries by web hits, placing each hit through the holders of its login.
+
+    Only the ranking runs in a single task, on one row per country.
+    """
     archive = Archive(spark, source_dir)
     countries = hits_by_country(archive.hits(), archive.current_parties())
     return countries.withColumn("activity_rank", F.row_number().over(Window.orderBy(*most_active_first())))
 
 
 def daily_traffic(hits: DataFrame) -> DataFrame:
+    """Each day's totals, compared with the week before in a window over one row per day."""
     days = hits.groupBy(utc_date("time").alias("log_date")).agg(
         F.count("*").alias("hit_count"),
         F.count_distinct(login()).alias("user_count"),

@@ -18,7 +18,8 @@ from quaymart.schemas import COMPANY, DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES
 from quaymart.session import run_together
 from quaymart.sources.access_log import parse_lines
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialize, scratch_folder, store
+from quaymart.sources.outputs import store
+from quaymart.sources.scratch import materialize, scratch_folder
 
 # Source columns that the order fact doesn't take over, so a change in them is no update.
 _NOT_LOADED = ("total_amount", "last_update_dt")
@@ -30,9 +31,8 @@ def archived_members(archive: Archive, dimensions: tuple[Table, ...] = DIMENSION
         archive.sound(table).selectExpr(f"'{table.name}' AS dimension", f"{table.id[0]} AS member_id", "extract_date")
         for table in dimensions
     )
-    members = materialize(
-        sightings.groupBy("dimension", "member_id").agg(F.min("extract_date").cast("timestamp_ntz").alias("known_since"))
-    )
+    known_since = F.min("extract_date").cast("timestamp_ntz").alias("known_since")
+    members = materialize(sightings.groupBy("dimension", "member_id").agg(known_since))
     return lambda table: members.where(f"dimension = '{table.name}'").selectExpr(
         "member_id", "member_id AS member_key", "known_since"
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.operators.lookups import splittable
 from quaymart.operators.ranking import exact_median
 from quaymart.plans.run_log import COMPLETE, NO_BOOKMARK, RESTART, STARTED
 from quaymart.schemas import BATCH_LOG, JOB_CONFIG
@@ -17,23 +16,24 @@ _JOB = ["phase", "job_id"]
 
 def job_states(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each registered job's state in the newest batch of its phase, and what starting it would do."""
-    code = f"CASE status {' '.join(f'WHEN {name!r} THEN {code}' for name, code in STATUS_CODES.items())} ELSE 0 END"
-    newest = log.groupBy("phase").agg(F.max("batch_id").alias("batch_id"))
+    code = F.coalesce(*(F.when(F.col("status") == name, code) for name, code in STATUS_CODES.items()), F.lit(0))
+    one_row_per_phase = log.groupBy("phase").agg(F.max("batch_id").alias("batch_id"))
     states = (
-        log.join(splittable(newest), ["phase", "batch_id"])
+        log.join(F.broadcast(one_row_per_phase), ["phase", "batch_id"])
         .groupBy(*_JOB, "batch_id")
         .agg(
-            F.expr(f"max({code}) AS status_code"),
+            F.max(code).alias("status_code"),
             F.max("bookmark").alias("bookmark"),
             F.min("bookmark").alias("min_bookmark"),
         )
     )
+    next_action = F.expr("CASE status_code WHEN 0 THEN 'start' WHEN 1 THEN 'resume' ELSE 'refuse' END")
     return (
         jobs.selectExpr(*_JOB, "upper(job_name) AS job_name")
         .distinct()
         .join(states, _JOB, "left")
         .fillna({"batch_id": 0, "status_code": 0, "bookmark": NO_BOOKMARK})
-        .withColumn("next_action", F.expr("CASE status_code WHEN 0 THEN 'start' WHEN 1 THEN 'resume' ELSE 'refuse' END"))
+        .withColumn("next_action", next_action)
     )
 
 

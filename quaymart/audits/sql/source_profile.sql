@@ -1,30 +1,35 @@
 WITH cells AS (
     SELECT 'product' AS table_name, * FROM (
-        UNPIVOT (SELECT extract_date, [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
+        UNPIVOT (SELECT extract_date,
+                        [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
                  FROM src_product)
         ON COLUMNS(* EXCLUDE extract_date)
     )
     UNION ALL
     SELECT 'company' AS table_name, * FROM (
-        UNPIVOT (SELECT extract_date, [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
+        UNPIVOT (SELECT extract_date,
+                        [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
                  FROM src_company)
         ON COLUMNS(* EXCLUDE extract_date)
     )
     UNION ALL
     SELECT 'customer' AS table_name, * FROM (
-        UNPIVOT (SELECT extract_date, [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
+        UNPIVOT (SELECT extract_date,
+                        [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
                  FROM src_customer)
         ON COLUMNS(* EXCLUDE extract_date)
     )
     UNION ALL
     SELECT 'price' AS table_name, * FROM (
-        UNPIVOT (SELECT extract_date, [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
+        UNPIVOT (SELECT extract_date,
+                        [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
                  FROM src_price)
         ON COLUMNS(* EXCLUDE extract_date)
     )
     UNION ALL
     SELECT 'orders' AS table_name, * FROM (
-        UNPIVOT (SELECT extract_date, [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
+        UNPIVOT (SELECT extract_date,
+                        [typeof(COLUMNS(* EXCLUDE extract_date)), COLUMNS(* EXCLUDE extract_date)::VARCHAR]
                  FROM src_orders)
         ON COLUMNS(* EXCLUDE extract_date)
     )

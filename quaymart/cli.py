@@ -8,7 +8,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart import catalog
+from quaymart.audits.integrity import violations
 from quaymart.audits.runs import job_states
+from quaymart.operators.sets import union_all
 from quaymart.plans.extraction import LandingArea, run_extraction
 from quaymart.plans.mart import Mart
 from quaymart.plans.publishing import run_sql
@@ -42,8 +44,8 @@ def _now() -> datetime:
 
 def refresh_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract one day and load it into the mart; repeat the command after a failure."""
-    mart = Mart(spark, args.mart)
-    return refresh(_source(spark, args), args.logs, mart, args.as_of, _now(), args.order_delta).row_counts()
+    source, mart = _source(spark, args), Mart(spark, args.mart)
+    return refresh(source, args.logs, mart, args.as_of, run_time=_now(), order_delta=args.order_delta).row_counts()
 
 
 def extract_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -56,8 +58,8 @@ def extract_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def status_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show how far each job got in the newest batch."""
     mart = Mart(spark, args.mart)
-    extraction, load = (job_states(log.read(), log.registered_jobs()) for log in (landing_of(mart).run_log, mart.run_log))
-    return extraction.unionByName(load).orderBy("phase", "job_id")
+    logs = (landing_of(mart).run_log, mart.run_log)
+    return union_all(job_states(log.read(), log.registered_jobs()) for log in logs).orderBy("phase", "job_id")
 
 
 def restart_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +75,17 @@ def sql_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sql(Mart(spark, args.mart).snapshot(), args.statement, args.as_of)
 
 
+def check_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows that break each of the mart's key, lookup and history rules."""
+    return violations(Mart(spark, args.mart).snapshot())
+
+
+def unused_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of old table versions, for housekeeping to remove."""
+    for path in Mart(spark, args.mart).unused_folders():
+        print(path)
+
+
 def stage_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a folder of delimited files and show the files that were refused."""
     table = next(table for table in TABLES if table.name == args.table)
@@ -109,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         for folder in required:
             subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         if dated:
-            subparser.add_argument("--as-of", type=date.fromisoformat, default=_now().date(), help="default: today, UTC")
+            subparser.add_argument("--as-of", type=date.fromisoformat, default=_now().date(), help="default: today")
         return subparser
 
     refreshing = command(refresh_command, "logs", "mart", dated=True)
@@ -118,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
         source = extracting.add_mutually_exclusive_group(required=True)
         source.add_argument("--archive", metavar="FOLDER", help="Parquet tables of dated extracts")
         source.add_argument("--database", help="catalog database with the live tables")
-    command(status_command, "mart")
+    for inspection in (status_command, check_command, unused_command):
+        command(inspection, "mart")
     command(restart_command, "mart").add_argument("job", help="for example load_orders")
     command(sql_command, "mart", dated=True).add_argument("statement")
     command(stage_command, "files", "stage").add_argument("table", choices=[table.name for table in TABLES])

@@ -15,7 +15,8 @@ from quaymart.functions.orders import lead_days
 from quaymart.operators.lookups import lookup, with_parties
 from quaymart.schemas import PRODUCT, conform, ddl
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialize, scratch_folder, store
+from quaymart.sources.outputs import store
+from quaymart.sources.scratch import materialize, scratch_folder
 
 TRAIN_BEFORE = date(2022, 1, 1)
 MIN_HISTORY = 5

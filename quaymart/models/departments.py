@@ -12,7 +12,8 @@ from quaymart.operators.lookups import splittable
 from quaymart.operators.ranking import top_per_group
 from quaymart.schemas import PRODUCT, conform, ddl
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialize, scratch_folder, store
+from quaymart.sources.outputs import store
+from quaymart.sources.scratch import materialize, scratch_folder
 
 # A word's shares are taken as if it had been seen this many more times, in no department.
 DOUBT = 3
@@ -52,7 +53,8 @@ class DepartmentModel:
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add `predicted_department`, which is null only if the model has seen no product."""
-        tallies = _words(products).join(self.votes, "word").groupBy("prod_id", "voted_for").agg(F.sum("vote").alias("votes"))
+        votes = _words(products).join(self.votes, "word")
+        tallies = votes.groupBy("prod_id", "voted_for").agg(F.sum("vote").alias("votes"))
         winners = top_per_group(tallies, ["prod_id"], [F.desc("votes"), "voted_for"], 1, "place")
         return products.join(winners.selectExpr("prod_id", "voted_for AS predicted_department"), "prod_id", "left")
 

@@ -16,7 +16,8 @@ from quaymart.operators.lookups import lookup
 from quaymart.operators.ranking import running_totals, top_per_group
 from quaymart.schemas import no_rows
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialize_measuring, scratch_folder, store
+from quaymart.sources.outputs import store
+from quaymart.sources.scratch import materialize_measuring, scratch_folder
 
 TRAIN_BEFORE = date(2022, 1, 1)
 TASTES = 12
@@ -60,7 +61,8 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
         group_by=["taste"],
         place=F.lit(1),
     )
-    offers = _places(fits.selectExpr("buyer", best_taste, f"owned + {count} AS depth")).join(rankings, ["taste", "place"])
+    buyers = fits.selectExpr("buyer", best_taste, f"owned + {count} AS depth")
+    offers = _places(buyers).join(rankings, ["taste", "place"])
     new_to_buyer = offers.join(purchases, ["buyer", "prod_id"], "left_anti")
     return top_per_group(new_to_buyer, ["buyer"], ["place"], count, "rec_rank").select("buyer", "rec_rank", "prod_id")
 

@@ -45,8 +45,7 @@ class SegmentModel:
 
     @classmethod
     def train(cls, habits: DataFrame, path: str, segments: int = SEGMENTS) -> "SegmentModel":
-        moments = (f"array(avg({value}), IF(min({value}) < max({value}), stddev_pop({value}), 0))" for value in _MEASURES)
-        buyers, *scaling = habits.selectExpr("count(*)", *moments).first()
+        buyers, *scaling = habits.agg(F.count("*"), *map(_mean_and_deviation, _MEASURES)).first()
         if buyers:
             points = habits.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
             fitted = KMeans(k=segments, seed=SEED, maxIter=100, tol=0.01).fit(points)
@@ -54,7 +53,8 @@ class SegmentModel:
         else:
             scaling, centres = [[0, 0]] * len(_MEASURES), [[0] * len(_MEASURES)]
         folder = Folder(habits.sparkSession, path)
-        folder.write_json(f"segments/{len(folder.names('segments')):06d}.json", {"scaling": scaling, "centres": centres})
+        number = len(folder.names("segments")) + 1
+        folder.write_json(f"segments/{number:06d}.json", {"scaling": scaling, "centres": centres})
         return cls(habits.sparkSession, path)
 
     def predict(self, habits: DataFrame) -> DataFrame:
@@ -72,6 +72,11 @@ class SegmentModel:
         )
 
 
+def _mean_and_deviation(value: str) -> Column:
+    """Rounding errors must not give a constant measure a tiny deviation, which would blow it up."""
+    return F.expr(f"array(avg({value}), IF(min({value}) < max({value}), stddev_pop({value}), 0))")
+
+
 def _standardised(scaling: list[list[float]]) -> list[Column]:
     return [
         (F.expr(value) - mean) / deviation if deviation else F.lit(0.0)

@@ -25,21 +25,26 @@ UNUSUAL = 0.01
 
 def visits(hits: DataFrame) -> DataFrame:
     """Each login's sessions with the UTC hour, device and address of their first hit."""
-    totals = [F.min("first").alias("first"), F.max("session_end").alias("session_end"), F.sum("hit_count").alias("hit_count")]
     spans = (
         hits.where(login().isNotNull())
-        .withColumns(
-            {"first": F.struct("time", "ip", device().alias("device")), "session_end": F.col("time"), "hit_count": F.lit(1)}
-        )
         .groupBy("username", session_slot())
-        .agg(*totals)
-        .withColumn("session_start", F.col("first.time"))
+        .agg(
+            F.min("time").alias("session_start"),
+            F.max("time").alias("session_end"),
+            F.count("*").alias("hit_count"),
+            F.min(F.struct("time", device().alias("device"), "ip")).alias("first"),
+        )
     )
     return (
         number_sessions(spans, "username")
         .groupBy("username", "session_no")
-        .agg(*totals)
-        .selectExpr("username", "first.time AS visit_start", "session_end AS visit_end", "hit_count", "first.device", "first.ip")
+        .agg(
+            F.min("session_start").alias("visit_start"),
+            F.max("session_end").alias("visit_end"),
+            F.sum("hit_count").alias("hit_count"),
+            F.expr("min(first).device AS device"),
+            F.expr("min(first).ip AS ip"),
+        )
         .withColumn("hour", F.pmod(time_slot("visit_start", SECONDS_PER_HOUR), F.lit(24)).cast("int"))
     )
 
@@ -60,14 +65,15 @@ def score_visits(all_visits: DataFrame) -> DataFrame:
         "device": F.count("*").over(Window.partitionBy("username", "device")),
         "address": F.count("*").over(Window.partitionBy("username", "ip")),
     }
+    per_login = Window.partitionBy("username")
     rated = all_visits.withColumns({f"{trait}_alike": count for trait, count in alike.items()}).withColumns(
-        {f"{trait}_share": F.cume_dist().over(Window.partitionBy("username").orderBy(f"{trait}_alike")) for trait in alike}
+        {f"{trait}_share": F.cume_dist().over(per_login.orderBy(f"{trait}_alike")) for trait in alike}
     )
     departures = F.array_compact(F.array(*(F.when(F.col(f"{trait}_share") <= DEPARTURE, trait) for trait in alike)))
     typicality = F.expr(" * ".join(f"{trait}_share" for trait in alike))
     return rated.select(
         *all_visits.columns,
-        F.count("*").over(Window.partitionBy("username")).alias("login_visits"),
+        F.count("*").over(per_login).alias("login_visits"),
         typicality.alias("typicality"),
         F.array_join(departures, ",").alias("departs_in"),
         ((typicality <= UNUSUAL) & (F.size(departures) >= 2)).alias("unusual"),

@@ -13,8 +13,8 @@ from quaymart.operators.lookups import splittable
 from quaymart.operators.sets import union_all
 from quaymart.sources.scratch import materialize, materialize_measuring
 
-# Beyond this many stacked results, planning their union costs more than storing it.
-_MAX_STACKED = 32
+# After this many layers a search stores them as one, and drops the edges that lead back into them.
+_LAYERS_PER_CLEANUP = 8
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -54,23 +54,21 @@ def nearest_source(sources: DataFrame, edges: DataFrame) -> DataFrame:
     Returns each node reached with its least `distance` and the smallest `source` at that distance.
     """
     frontier = materialize(sources.selectExpr("node", "0 AS distance", "node AS source"))
-    remaining = edges.join(frontier.selectExpr("node AS dst"), "dst", "left_anti")
     layers = [frontier]
     while True:
-        remaining = materialize(remaining)
-        arrivals = remaining.join(frontier.withColumnRenamed("node", "src"), "src")
-        frontier, found = materialize_measuring(
-            arrivals.groupBy(F.col("dst").alias("node")).agg(
-                F.expr("min(distance) + 1 AS distance"), F.min("source").alias("source")
-            ),
-            nodes=F.count("*"),
+        reached = union_all(layers)
+        arrivals = (
+            edges.join(frontier.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.expr("min(distance) + 1 AS distance"), F.min("source").alias("source"))
         )
+        frontier, found = materialize_measuring(arrivals.join(reached, "node", "left_anti"), nodes=F.count("*"))
         if not found["nodes"]:
-            return union_all(layers)
-        remaining = remaining.join(frontier.selectExpr("node AS dst"), "dst", "left_anti")
+            return reached
         layers.append(frontier)
-        if len(layers) > _MAX_STACKED:
+        if len(layers) == _LAYERS_PER_CLEANUP:
             layers = [materialize(union_all(layers))]
+            edges = materialize(edges.join(layers[0].selectExpr("node AS dst"), "dst", "left_anti"))
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:

@@ -1,45 +1,63 @@
 """Finding every pair that qualifies without trying every pair."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.lookups import splittable
 from quaymart.operators.ranking import top_per_group
-from quaymart.sources.scratch import materialize
+from quaymart.operators.sets import union_all
+from quaymart.sources.scratch import materialize, materialize_measuring
 
 MAX_EDITS = 2
 _SEGMENTS = 5
 
+# A layout is the two segments left out, how much longer the partner is, and how far the text
+# between those segments has moved in it. If there is such text, each segment holds one edit at most.
+_LEFT_OUT = list(combinations(range(_SEGMENTS), 2))
+_OWN_LAYOUTS = [(first, second, 0, 0) for first, second in _LEFT_OUT]
+_PARTNER_LAYOUTS = [
+    (first, second, longer_by, shift)
+    for first, second in _LEFT_OUT
+    for longer_by in range(MAX_EDITS + 1)
+    for shift in (-1, 0, 1)
+    if (shift == 0 if second == first + 1 else abs(longer_by - shift) <= 1)
+]
+
+# More texts than this under one signature are told apart further before any are compared.
+CROWD_SIZE = 500
+
 # Baskets with more items than this are paired up tile by tile, in several tasks.
 TILE_SIZE = 1000
 
 
-def near_equal_texts(texts: DataFrame, block: str, text: str) -> DataFrame:
+def near_equal_texts(texts: DataFrame, block: str, text: str, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """All pairs of different texts in one `block` that are at most two edits apart.
 
     `texts` must be distinct. Returns `block`, `text_a`, `text_b` and `edit_distance`, each pair once.
 
     Cut the shorter text into five segments. Two edits can damage at most two of them, and the
-    other three then stand in the longer text at nearly the same places. So each text is filed under
-    the ten ways of leaving out two segments and looks up those of its possible partners. Only texts
-    that agree in three fifths of their length are compared, however large the block.
+    other three then stand in the longer text at nearly the same places. So only texts that agree
+    in three segments are compared. Where very many do, say through a common first name, the two
+    segments left out are cut up in the same way, and so on. No pair is lost by that.
     """
-    damaged = [(first, second) for second in range(_SEGMENTS) for first in range(second)]
-    filed_as = [(first, second, 0, 0) for first, second in damaged]
-    # If intact text lies between the damaged segments, each holds one edit at most, and the first
-    # shifts that text by at most one place.
-    probes = [
-        (first, second, longer_by, shift)
-        for first, second in damaged
-        for longer_by in range(MAX_EDITS + 1)
-        for shift in (-1, 0, 1)
-        if (shift == 0 if second == first + 1 else abs(longer_by - shift) <= 1)
-    ]
-    shorter = _signatures(texts, block, text, filed_as).selectExpr(block, "signature", f"{text} AS text_a")
-    longer = _signatures(texts, block, text, probes).selectExpr(block, "signature", f"{text} AS text_b")
-    # Spark's size estimate doesn't see that each text became many rows, so rule out a broadcast.
+    key, candidates = [block, "signature"], []
+    shorter, longer = (
+        texts.selectExpr(block, f"{text} AS {side}", "0L AS signature", f"{text} AS rest")
+        for side in ("text_a", "text_b")
+    )
+    while True:
+        shorter, longer = _sign(shorter, _OWN_LAYOUTS), _sign(longer, _PARTNER_LAYOUTS)
+        sizes = shorter.where(F.length("rest") > MAX_EDITS).groupBy(*key).count()
+        crowded, found = materialize_measuring(sizes.where(F.col("count") > crowd_size), crowds=F.count("*"))
+        # Spark's size estimate doesn't see that each text became many rows, so rule out a broadcast.
+        candidates.append(longer.drop("rest").join(shorter.join(crowded, key, "left_anti").hint("merge"), key))
+        if not found["crowds"]:
+            break
+        shorter, longer = (materialize(side.join(crowded, key, "left_semi").distinct()) for side in (shorter, longer))
     return (
-        longer.join(shorter.hint("merge"), [block, "signature"])
+        union_all(candidates)
         .where("length(text_a) < length(text_b) OR (length(text_a) = length(text_b) AND text_a < text_b)")
         .select(block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edit_distance"))
         .where("edit_distance > 0")
@@ -47,20 +65,31 @@ def near_equal_texts(texts: DataFrame, block: str, text: str) -> DataFrame:
     )
 
 
-def _signatures(texts: DataFrame, block: str, text: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Hash what is left of each text when two segments of a partner `longer_by` shorter are left out."""
+def _sign(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
+    """For each layout, hash three segments of `rest` into the signature and keep the other two as `rest`."""
 
     def start(segment: str) -> str:
         return f"int(({segment}) * size div {_SEGMENTS})"
 
+    def stretch(begin: str, end: str) -> str:
+        return f"substr(rest, {begin} + 1, {end} - {begin})"
+
     structs = ", ".join(f"struct{layout}" for layout in layouts)
-    head = f"left({text}, {start('first')})"
-    middle = f"substr({text}, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
-    tail = f"right({text}, size - {start('second + 1')})"
+    intact = ", ".join([stretch("0", "cut1"), stretch("cut2", "cut3"), stretch("cut4", "length(rest)")])
     return (
-        texts.selectExpr(block, text, f"inline(array({structs})) AS (first, second, longer_by, shift)")
-        .withColumn("size", F.length(text) - F.col("longer_by"))
-        .withColumn("signature", F.expr(f"xxhash64(size, first, second, {head}, {middle}, {tail})"))
+        texts.selectExpr("*", f"inline(array({structs})) AS (first, second, longer_by, shift)")
+        .withColumn("size", F.expr("length(rest) - longer_by"))
+        .selectExpr(
+            "*",
+            f"{start('first')} AS cut1",
+            f"{start('first + 1')} + shift AS cut2",
+            f"{start('second')} + shift AS cut3",
+            f"{start('second + 1')} + longer_by AS cut4",
+        )
+        .where("size >= 0 AND cut1 <= cut2 AND cut3 <= cut4")
+        .withColumn("signature", F.expr(f"xxhash64(signature, size, first, second, {intact})"))
+        .withColumn("rest", F.expr(f"{stretch('cut1', 'cut2')} || {stretch('cut3', 'cut4')}"))
+        .select(*texts.columns)
     )
 
 

@@ -24,7 +24,11 @@ def published_reports(spark: SparkSession, source_dir: str, as_of: date = REPORT
     publish(mart_from_archive(spark, source_dir, as_of, SALES_TABLES), as_of, REPORT_VIEWS)
     published = {name: spark.table(name) for name in REPORT_VIEWS}
     return union_all(
-        view.selectExpr(f"'{name}' AS view_name", f"'{','.join(view.columns)}' AS column_names", "count(*) AS row_count")
+        view.agg(
+            F.lit(name).alias("view_name"),
+            F.lit(",".join(view.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+        )
         for name, view in published.items()
     )
 

@@ -11,7 +11,8 @@ from quaymart.operators.ranking import shuffled
 from quaymart.operators.sets import union_all
 from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import replacing, scratch_folder
+from quaymart.sources.outputs import save_as_table, store
+from quaymart.sources.scratch import scratch_folder
 
 SHUFFLE_SEED = 42
 
@@ -35,26 +36,13 @@ def order_star(orders: DataFrame, products: DataFrame, parties: DataFrame) -> Da
     )
 
 
-def export_by_month(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the export in `folder`, one subfolder per `month_ky`, and return it as written.
-
-    Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-    """
-    replacing(rows.hint("rebalance", "month_ky")).partitionBy("month_ky").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-
-
 def order_star_export(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Write the current orders, fully described, to `order_star` in folders by month."""
+    """Replace the export `order_star` by the current orders, fully described, in folders by month."""
     archive = Archive(spark, source_dir)
     star = order_star(archive.current(ORDERS), archive.current(PRODUCT), archive.current_parties())
-    return export_by_month(star, f"{export_dir or scratch_folder(spark, 'export')}/order_star")
-
-
-def save_as_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Create or replace a catalog table whose files lie in a subfolder of its own name."""
-    rows.write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}").saveAsTable(name)
-    return rows.sparkSession.table(name)
+    # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
+    by_month = star.hint("rebalance", "month_ky")
+    return store(by_month, f"{export_dir or scratch_folder(spark, 'export')}/order_star", "month_ky")
 
 
 def price_list_table(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:

@@ -91,47 +91,52 @@ def run_extraction(
     return batch
 
 
-def scratch_landing(spark: SparkSession) -> LandingArea:
-    return LandingArea(spark, scratch_folder(spark, "landing"))
+def landing_area(spark: SparkSession, path: str | None = None) -> LandingArea:
+    """The landing area at `path`, or else a new one in scratch space."""
+    return LandingArea(spark, path or scratch_folder(spark, "landing"))
 
 
-def extract_table(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
+def extract_table(spark: SparkSession, source_dir: str, table: Table, landing_dir: str | None = None) -> DataFrame:
     """Unload the newest state of a table to delimited files and return it as staged from them."""
-    archive, landing = Archive(spark, source_dir), scratch_landing(spark)
+    archive, landing = Archive(spark, source_dir), landing_area(spark, landing_dir)
     landing.unload(archive, table, archive.latest_date(table))
     return landing.staged(table)
 
 
-def extract_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_product(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The product catalogue after its trip through delimited files."""
-    return extract_table(spark, source_dir, PRODUCT)
+    return extract_table(spark, source_dir, PRODUCT, landing_dir)
 
 
-def extract_company(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_company(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The company table after its trip through delimited files."""
-    return extract_table(spark, source_dir, COMPANY)
+    return extract_table(spark, source_dir, COMPANY, landing_dir)
 
 
-def extract_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_customer(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The customer table after its trip through delimited files."""
-    return extract_table(spark, source_dir, CUSTOMER)
+    return extract_table(spark, source_dir, CUSTOMER, landing_dir)
 
 
-def extract_price(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_price(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The price list after its trip through delimited files."""
-    return extract_table(spark, source_dir, PRICE)
+    return extract_table(spark, source_dir, PRICE, landing_dir)
 
 
-def extract_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_orders(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The order table after its trip through delimited files."""
-    return extract_table(spark, source_dir, ORDERS)
+    return extract_table(spark, source_dir, ORDERS, landing_dir)
 
 
 def extract_orders_delta(
-    spark: SparkSession, source_dir: str, as_of: date | None = None, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    source_dir: str,
+    landing_dir: str | None = None,
+    as_of: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Unload only the recently updated orders and return them as staged from their files."""
-    archive, landing = Archive(spark, source_dir), scratch_landing(spark)
+    archive, landing = Archive(spark, source_dir), landing_area(spark, landing_dir)
     landing.unload_order_delta(archive, as_of or archive.latest_date(ORDERS), lookback_days)
     return landing.staged(ORDERS, delta=True)
 
@@ -146,12 +151,12 @@ def round_trip_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unload the newest state of all five tables side by side; return the records in each extract."""
     staged = run_together(spark, [partial(extract_table, spark, source_dir, table) for table in TABLES])
-    return _count_records(dict(zip(DATASETS, staged)))
+    return _count_records({table.name: rows for table, rows in zip(TABLES, staged, strict=True)})
 
 
-def extract_weblog(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_weblog(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Collect the log files from the web server's folder and measure each as it was landed."""
-    landing = scratch_landing(spark)
+    landing = landing_area(spark, landing_dir)
     landing.collect_logs(as_files(Archive(spark, source_dir).server_lines()))
     return (
         landing.log_lines()
@@ -160,11 +165,18 @@ def extract_weblog(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def extraction_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the extraction batch for the newest day; return each dataset's logged status and size."""
-    archive, landing = Archive(spark, source_dir), scratch_landing(spark)
-    run_extraction(archive, as_files(archive.server_lines()), landing, archive.latest_date(*TABLES))
-    logged = landing.run_log.read()
+def extraction_batch(
+    spark: SparkSession, source_dir: str, landing_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Run the extraction batch, by default for the newest day; return each dataset's status and size."""
+    archive, landing = Archive(spark, source_dir), landing_area(spark, landing_dir)
+    batch = run_extraction(archive, as_files(archive.server_lines()), landing, as_of or archive.latest_date(*TABLES))
+    logged = (
+        landing.run_log.read()
+        .where(F.col("batch_id") == batch.id)
+        .groupBy("job_name", "batch_id")
+        .agg(F.max_by("status", "attempt").alias("status"))
+    )
     return (
         landing.record_counts()
         .join(logged, F.expr("job_name = 'extract_' || dataset"))

@@ -11,29 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.dates import OPEN_END, day_literal, recently_updated
+from quaymart.functions.dates import OPEN_END, clock_literal, day_literal, recently_updated
 from quaymart.functions.money import order_total
 from quaymart.operators.keys import KeySequence
 from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UPDATED, merge_history, merge_overwriting, with_load_time
-from quaymart.operators.screening import screen, sound_rows
+from quaymart.operators.screening import ACCEPTED, REFUSED, screen, sound_rows
 from quaymart.plans.mart import CLOSING_MONTH, Mart, scratch_mart
-from quaymart.plans.run_log import Step
-from quaymart.schemas import (
-    COMPANY,
-    CUSTOMER,
-    DIMENSIONS,
-    ORDERS,
-    PRICE,
-    PRICE_HISTORY,
-    PRODUCT,
-    Table,
-    conform,
-    ddl,
-)
+from quaymart.plans.run_log import RunRefused, Step
+from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRICE_HISTORY, PRODUCT, Table, conform
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import observed, replacing, scratch_folder
+from quaymart.sources.scratch import scratch_folder
 from quaymart.sources.versioned import VersionedTable
 
 # The bookmarks that a load passes, in order.
@@ -41,9 +30,8 @@ STAGED = "AFTER_STG_LOAD"
 REJECTS_WRITTEN = "AFTER_REJ_LOAD"
 MERGED = "AFTER_TARGET_UPDATE"
 
-# The dimensions that have to be loaded before each table, and the keys it takes from them.
+# The dimensions that have to be loaded before each table.
 NEEDS = {**dict.fromkeys(DIMENSIONS, ()), PRICE: (PRODUCT, COMPANY), ORDERS: DIMENSIONS}
-_LOOKUP_KEYS = {PRICE: ("cu_key", "prod_key"), ORDERS: ("buyer_key", "prod_key", "seller_key")}
 
 
 def vet(extracts: DataFrame, table: Table, members: Members, run_time: datetime | None = None) -> DataFrame:
@@ -84,8 +72,6 @@ class TableLoad:
         self.table = table
         self.version = version
         self.run_time = run_time
-        lookup_keys = dict.fromkeys(_LOOKUP_KEYS.get(table, ()), "bigint")
-        self._stage_schema = {**table.reject_schema, **lookup_keys, "loaded_at": "timestamp_ntz"}
 
     def steps(self, read_extracts: Callable[[], DataFrame]) -> list[Step]:
         return [
@@ -102,37 +88,39 @@ class TableLoad:
         return counts
 
     def stage(self, extracts: DataFrame) -> dict[str, int]:
-        """Store the vetted rows, the refused ones apart so that each later step reads only its own."""
-        rows, counts = observed(
-            conform(vet(extracts, self.table, self.mart.members, self.run_time), self._stage_schema),
+        return self.mart.stage(self.table).replace(
+            vet(extracts, self.table, self._members, self.run_time),
+            self.version,
             rows_read=F.expr("coalesce(sum(copies), 0)"),
             duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
         )
-        sorted_out = rows.withColumn("refused", F.isnotnull("reject_reason"))
-        replacing(sorted_out).partitionBy("refused").parquet(self.mart.stage_path(self.table))
-        return counts()
 
-    def staged(self, refused: bool) -> DataFrame:
-        reader = self.mart.spark.read.schema(ddl({**self._stage_schema, "refused": "boolean"}))
-        return reader.parquet(self.mart.stage_path(self.table)).where(f"refused = {refused}")
+    def staged(self, verdict: int) -> DataFrame:
+        return self.mart.stage(self.table).read(self.version, [verdict])
 
     def write_rejects(self) -> dict[str, int]:
-        return self.mart.rejects(self.table).replace(self.staged(refused=True), self.version, rejected=F.count("*"))
+        return self.mart.rejects(self.table).replace(self.staged(REFUSED), self.version, rejected=F.count("*"))
 
     def merge(self) -> dict[str, int]:
-        target, batch = self.mart.table(self.table), self.staged(refused=False)
-        highest_key = target.highest(self.table.surrogate_key, self.version - 1)
+        target, batch = self.mart.table(self.table), self.staged(ACCEPTED)
         return target.update(
             closing_days(batch) if self.table is PRICE else batch,
             self.version,
-            lambda stored: merge_table(stored, batch, self.table, highest_key),
+            lambda stored: merge_table(stored, batch, self.table, target.highest_key(self.version - 1)),
             inserted=F.expr(f"count_if(action = '{INSERTED}')"),
             updated=F.expr(f"count_if(action = '{UPDATED}')"),
         )
 
+    def _members(self, dimension: Table) -> DataFrame:
+        """A live run knows every stored member, whatever the clock showed when that was inserted."""
+        members = self.mart.members(dimension)
+        return members.withColumn("known_since", clock_literal(self.run_time)) if self.run_time else members
+
 
 def load(mart: Mart, table: Table, extracts: DataFrame, run_time: datetime | None = None) -> TableLoad:
     """Load extracts that are newer than what a table holds, outside a logged batch."""
+    if mart.run_log.unfinished_batch():
+        raise RunRefused("a load batch is still open")
     job = TableLoad(mart, table, mart.table(table).latest_version() + 1, run_time)
     job.run(extracts)
     return job
@@ -208,7 +196,7 @@ def load_orders_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     archive, mart = Archive(spark, source_dir), scratch_mart(spark)
     as_of = _catch_up(mart, archive, ORDERS)
     delta = load(mart, ORDERS, archive.extract_on(ORDERS, as_of).where(recently_updated(as_of)))
-    applied = delta.staged(refused=False).selectExpr("order_num", "true AS in_delta")
+    applied = delta.staged(ACCEPTED).selectExpr("order_num", "true AS in_delta")
     return (
         mart.table(ORDERS)
         .read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.operators.lookups import dimension_members, party_directory
+from quaymart.operators.screening import BY_VERDICT
 from quaymart.operators.sets import union_all
 from quaymart.plans.run_log import RunLog
 from quaymart.plans.weblog import WebLog
@@ -30,6 +31,9 @@ ORDER_BLOCK = f"pmod(order_num div {1 << 28}, 4096)"
 # Open versions share one part. A closed version never changes, so past months are never rewritten.
 CLOSING_MONTH = "year(to_date) * 100 + month(to_date)"
 
+_FACTS = {PRICE: (PRICE_HISTORY, CLOSING_MONTH), ORDERS: (ORDER_FACT, ORDER_BLOCK)}
+_LOOKUP_KEYS = {PRICE: ("cu_key", "prod_key"), ORDERS: ("buyer_key", "prod_key", "seller_key")}
+
 
 class Mart:
     """The tables under one folder. A load batch writes its own id as the version of each."""
@@ -43,12 +47,14 @@ class Mart:
 
     def table(self, table: Table) -> VersionedTable:
         """The dimension, price history or order fact that a source table is loaded into."""
-        path = f"{self.path}/{table.name}"
-        if table is ORDERS:
-            return VersionedTable(self.spark, path, ORDER_FACT, ORDER_BLOCK)
-        if table is PRICE:
-            return VersionedTable(self.spark, path, PRICE_HISTORY, CLOSING_MONTH)
-        return VersionedTable(self.spark, path, dimension_schema(table))
+        schema, part_by = _FACTS.get(table) or (dimension_schema(table), None)
+        return VersionedTable(self.spark, f"{self.path}/{table.name}", schema, part_by, table.surrogate_key)
+
+    def stage(self, table: Table) -> VersionedTable:
+        """A load's vetted rows. The refused ones lie apart, so that each later step reads only its own."""
+        lookup_keys = dict.fromkeys(_LOOKUP_KEYS.get(table, ()), "bigint")
+        schema = {**table.reject_schema, **lookup_keys, "loaded_at": "timestamp_ntz"}
+        return VersionedTable(self.spark, f"{self.path}/stage/{table.name}", schema, BY_VERDICT)
 
     def rejects(self, table: Table) -> VersionedTable:
         """The rows that a table's load refused. Each load replaces them."""
@@ -58,8 +64,12 @@ class Mart:
         """A dimension as far as it has been loaded, in the form that key lookups take."""
         return dimension_members(self.table(dimension).read(), dimension)
 
-    def stage_path(self, table: Table) -> str:
-        return f"{self.path}/stage/{table.name}"
+    def unused_folders(self) -> list[str]:
+        """The data that neither readers of the newest snapshot nor an open batch can still need."""
+        kinds = (self.table, self.stage, self.rejects)
+        stored = [*(kind(table) for table in TABLES for kind in kinds), self.weblog.lines, self.weblog.loaded_files]
+        visible = self.snapshot().version
+        return [path for table in stored for path in table.unused_folders(visible)]
 
     def latest_version(self) -> int:
         stored = [*map(self.table, TABLES), self.weblog.loaded_files, self.calendar]
@@ -72,7 +82,7 @@ class Mart:
 
 
 class Snapshot:
-    """All tables of a mart as of one version. Later loads don't affect it."""
+    """All tables of a mart as of one version. Later batches don't affect it."""
 
     def __init__(self, mart: Mart, version: int):
         self.spark = mart.spark

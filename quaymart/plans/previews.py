@@ -56,15 +56,15 @@ class DryRun:
 
     def matched(self) -> DataFrame:
         """The accepted rows whose id is stored already, with its key and its values as `stored`."""
-        stored = self.target.read().select(*self.table.id, self.table.surrogate_key, packed(self.table.attributes).alias("stored"))
+        values = packed(self.table.attributes).alias("stored")
+        stored = self.target.read().select(*self.table.id, self.table.surrogate_key, values)
         return accepted(self.vetted()).join(stored, list(self.table.id))
 
     def unmatched(self, stored: DataFrame) -> DataFrame:
         return accepted(self.vetted()).join(stored, list(self.table.id), "left_anti").select(*self.table.columns)
 
     def merged(self) -> DataFrame:
-        highest_key = self.target.highest(self.table.surrogate_key)
-        return merge_table(self.target.read(), accepted(self.vetted()), self.table, highest_key)
+        return merge_table(self.target.read(), accepted(self.vetted()), self.table, self.target.highest_key())
 
     def rows(self, action: str) -> DataFrame:
         return self.merged().where(F.col("action") == action).drop("action")
@@ -178,7 +178,8 @@ def product_audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's surrogate key after the load, and whether the load would hand it out."""
-    return DryRun(spark, source_dir, CUSTOMER).merged().selectExpr("do_id", "do_key", f"action = '{INSERTED}' AS is_new")
+    merged = DryRun(spark, source_dir, CUSTOMER).merged()
+    return merged.selectExpr("do_id", "do_key", f"action = '{INSERTED}' AS is_new")
 
 
 def closed_price_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,31 +74,35 @@ def landing_of(mart: Mart) -> LandingArea:
     return LandingArea(mart.spark, f"{mart.path}/landing")
 
 
-def refresh(
+def extract_and_load(
     source: Source,
     server_folder: str,
     mart: Mart,
     as_of: date,
     run_time: datetime | None = None,
     order_delta: bool = False,
-) -> Snapshot:
-    """Bring the mart up to `as_of` and publish its views.
+) -> Batch:
+    """Run one day's extraction batch, then load the mart from the files that it landed.
 
     With `order_delta`, only recently updated orders are loaded. That is far less work, but only a
     full load retries the orders that were refused earlier.
 
     Repeat the call after a failure. If the load had begun, it goes on from the files already landed.
     """
-    landing = landing_of(mart)
-    newest = mart.run_log.newest_batch()
+    landing, newest = landing_of(mart), mart.run_log.newest_batch()
     if newest and as_of < newest.as_of:
         raise RunRefused(f"the mart already holds {newest.as_of}; loading {as_of} would overwrite newer rows")
     if not (newest and newest.is_open):
         run_extraction(source, server_folder, landing, as_of, run_time)
     extracts = {table: partial(landing.staged, table, order_delta and table is ORDERS) for table in TABLES}
-    loaded = Snapshot(mart, run_load(mart, extracts, as_of, landing.log_lines, run_time).id)
-    publish(loaded, as_of)
-    return loaded
+    return run_load(mart, extracts, as_of, landing.log_lines, run_time)
+
+
+def refresh(source: Source, server_folder: str, mart: Mart, as_of: date, **options) -> Snapshot:
+    """The daily job: `extract_and_load` with the given options, then publish the mart's views."""
+    refreshed = Snapshot(mart, extract_and_load(source, server_folder, mart, as_of, **options).id)
+    publish(refreshed, as_of)
+    return refreshed
 
 
 def daily_server_folders(archive: Archive, days: Sequence[date]) -> dict[date, str]:
@@ -119,13 +123,22 @@ def daily_server_folders(archive: Archive, days: Sequence[date]) -> dict[date, s
     return folders
 
 
-def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh an empty mart once for every archived day; return its row and reject counts."""
-    archive, mart = Archive(spark, source_dir), scratch_mart(spark)
-    days = archive.extract_dates(*TABLES) or [REPORTING_DAY]
+def mart_refresh(
+    spark: SparkSession, source_dir: str, mart_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Refresh a mart once for each archived day that it lacks; return its row and reject counts.
+
+    By default the mart is a new one in scratch space, and no day is too late to be loaded.
+    """
+    archive, mart = Archive(spark, source_dir), Mart(spark, mart_dir) if mart_dir else scratch_mart(spark)
+    days = [day for day in archive.extract_dates(*TABLES) if day <= (as_of or day)] or [as_of or REPORTING_DAY]
+    newest = mart.run_log.newest_batch()
     for day, server_folder in daily_server_folders(archive, days).items():
-        refresh(archive, server_folder, mart, day)
-    return mart.snapshot().row_counts()
+        if newest is None or day > newest.as_of or (day == newest.as_of and newest.is_open):
+            extract_and_load(archive, server_folder, mart, day)
+    refreshed = mart.snapshot()
+    publish(refreshed, as_of or days[-1])
+    return refreshed.row_counts()
 
 
 def load_batch_restart(spark: SparkSession, source_dir: str) -> DataFrame:

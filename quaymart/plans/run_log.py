@@ -101,14 +101,14 @@ class RunLog:
         return batch if batch and batch.as_of == as_of else self.open_batch(as_of, run_time, lowest_id)
 
     def latest_entry(self, batch_id: int, job_id: int) -> Entry | None:
-        batch = f"{batch_id:010d}"
-        events = [name for name in self._folder.names(batch) if name.startswith(f"{job_id:03d}-")]
-        return Entry(**self._folder.read_json(f"{batch}/{events[-1]}")) if events else None
+        folder = _job_folder(batch_id, job_id)
+        events = self._folder.names(folder)
+        return Entry(**self._folder.read_json(f"{folder}/{events[-1]}")) if events else None
 
     def record(self, entry: Entry, **changes) -> Entry:
         """Log the next state of a job. This fails if another run has logged one in the meantime."""
         entry = replace(entry, event=entry.event + 1, **changes)
-        self._folder.write_json(f"{entry.batch_id:010d}/{entry.job_id:03d}-{entry.event:05d}.json", asdict(entry))
+        self._folder.write_json(f"{_job_folder(entry.batch_id, entry.job_id)}/{entry.event:05d}.json", asdict(entry))
         return entry
 
     def read(self) -> DataFrame:
@@ -197,6 +197,10 @@ class Batch:
         return self._log.record(fresh, status=RUNNING, strt_tms=_now())
 
 
+def _job_folder(batch_id: int, job_id: int) -> str:
+    return f"{batch_id:010d}/{job_id}"
+
+
 def _now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
 

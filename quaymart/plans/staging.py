@@ -5,11 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.plans.extraction import LandingArea, scratch_landing
+from quaymart.plans.extraction import LandingArea, landing_area
 from quaymart.schemas import ORDERS, Table
 from quaymart.sources.archive import Archive
-from quaymart.sources.delimited import bad_records, parse_records
-from quaymart.sources.scratch import scratch_folder, store
+from quaymart.sources.delimited import bad_records, is_suspect, parse_records
+from quaymart.sources.outputs import store
+from quaymart.sources.scratch import scratch_folder
 from quaymart.sources.text_files import as_files, number_lines, read_lines
 
 
@@ -37,7 +38,8 @@ def refused_files(lines: DataFrame, table: Table) -> DataFrame:
 def stage_files(spark: SparkSession, files_folder: str, table: Table, stage_folder: str) -> Staged:
     """Replace a stage table by the records of the clean files, and store a report on the others."""
     lines = read_lines(spark, files_folder)
-    refused = store(refused_files(number_lines(lines), table), f"{stage_folder}/{table.name}_refused_files")
+    suspects = number_lines(lines, is_suspect(table.schema))
+    refused = store(refused_files(suspects, table), f"{stage_folder}/{table.name}_refused_files")
     clean = lines.select("file_name", "line").join(refused, "file_name", "left_anti")
     records = parse_records(clean, table.schema)
     return Staged(store(records, f"{stage_folder}/{table.name}"), refused)
@@ -50,7 +52,7 @@ def stage_extract(landing: LandingArea, table: Table, stage_folder: str) -> Data
 
 def stage_order_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stage table that the newest order extract gives."""
-    archive, landing = Archive(spark, source_dir), scratch_landing(spark)
+    archive, landing = Archive(spark, source_dir), landing_area(spark)
     landing.unload(archive, ORDERS, archive.latest_date(ORDERS))
     return stage_extract(landing, ORDERS, scratch_folder(spark, "stage"))
 

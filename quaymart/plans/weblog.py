@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import REPORTING_DAY, midnight, utc_literal
+from quaymart.operators.screening import ACCEPTED, BY_VERDICT, REFUSED
 from quaymart.schemas import FILE_LINES, HIT
 from quaymart.sources.access_log import LOG_FILES, parse_lines, split_fields
 from quaymart.sources.archive import Archive
@@ -14,26 +15,21 @@ from quaymart.sources.text_files import as_files, read_lines
 from quaymart.sources.versioned import VersionedTable
 
 _HIT_COLUMNS = {"file_name": "string", **HIT, "rcd_insert_dt": "timestamp", "rcd_update_dt": "timestamp"}
-_LOADED, _QUARANTINED = 0, 1
 
 
 class WebLog:
     """Hits and quarantined lines are two parts of one table: one pass writes both, or neither."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = VersionedTable(
-            spark,
-            f"{path}/lines",
-            {**_HIT_COLUMNS, "reject_reason": "string", "line": "string"},
-            part_by=f"IF(reject_reason IS NULL, {_LOADED}, {_QUARANTINED})",
-        )
+        columns = {**_HIT_COLUMNS, "reject_reason": "string", "line": "string"}
+        self.lines = VersionedTable(spark, f"{path}/lines", columns, BY_VERDICT)
         self.loaded_files = VersionedTable(spark, f"{path}/files", {"file_name": "string", "lines": "bigint"})
 
     def hits(self, version: int | None = None) -> DataFrame:
-        return self.lines.read(version, [_LOADED]).selectExpr(*_HIT_COLUMNS)
+        return self.lines.read(version, [ACCEPTED]).selectExpr(*_HIT_COLUMNS)
 
     def rejects(self, version: int | None = None) -> DataFrame:
-        return self.lines.read(version, [_QUARANTINED]).select("file_name", "reject_reason", "line")
+        return self.lines.read(version, [REFUSED]).select("file_name", "reject_reason", "line")
 
     def append(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
         """Parse and add lines, without a shuffle. Identical lines all stay."""
@@ -47,7 +43,8 @@ class WebLog:
 
     def append_new_files(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
         """Add the lines of those files that no earlier version has loaded."""
-        return self.append(lines.join(self.loaded_files.read(version - 1), "file_name", "left_anti"), version, run_time)
+        new_lines = lines.join(self.loaded_files.read(version - 1), "file_name", "left_anti")
+        return self.append(new_lines, version, run_time)
 
     def remember_files(self, version: int) -> dict[str, int]:
         added = self.lines.read_added(version).groupBy("file_name").agg(F.count("*").alias("lines"))

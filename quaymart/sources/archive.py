@@ -16,7 +16,8 @@ from quaymart.sources.access_log import LOG_FILES, parse_hits
 from quaymart.sources.files import Folder
 from quaymart.sources.text_files import name_matches
 
-_SMALL_BYTES_PER_CORE = 16 << 20
+_BYTES_WORTH_A_SHUFFLE = 1 << 20
+_BYTES_TO_BUSY_A_CORE = 16 << 20
 
 
 class Source(Protocol):
@@ -57,12 +58,11 @@ class Archive:
 
     def extract_dates(self, *tables: Table) -> list[date]:
         """The days on which any of the tables was extracted, oldest first."""
-        days = union_all(self.extracts(table).select("extract_date") for table in tables).distinct()
-        return sorted(row.extract_date for row in days.collect())
+        return sorted(row.extract_date for row in self._dates(tables).distinct().collect())
 
     def latest_date(self, *tables: Table) -> date:
         """The day of the newest extract. Without any rows one day is as good as another."""
-        return max(self.extract_dates(*tables), default=REPORTING_DAY)
+        return self._dates(tables).agg(F.max("extract_date")).first()[0] or REPORTING_DAY
 
     def extract_on(self, table: Table, day: date) -> DataFrame:
         return self.extracts(table).where(F.col("extract_date") == day_literal(day))
@@ -112,11 +112,14 @@ class Archive:
     def order_file_lines(self) -> DataFrame:
         return self.read("order_file_lines", FILE_LINES)
 
+    def _dates(self, tables: tuple[Table, ...]) -> DataFrame:
+        return union_all(self.extracts(table).select("extract_date") for table in tables)
+
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal the rows of a small table out to all cores, ahead of costly work on each row.
 
         A small Parquet table is often one row group, and so one task. Large ones are left alone.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.folder).size(f"{name}.parquet") < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(*rows.columns) if is_small else rows
+        size = Folder(self.spark, self.folder).size(f"{name}.parquet")
+        fills_the_cluster = size >= self.spark.sparkContext.defaultParallelism * _BYTES_TO_BUSY_A_CORE
+        return rows if fills_the_cluster or size < _BYTES_WORTH_A_SHUFFLE else rows.repartition(*rows.columns)

@@ -1,12 +1,12 @@
 """The extract file format: pipe-separated UTF-8 text without header or compression."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.rows import evaluated_once
 from quaymart.functions.text import doubled_quotes, text_fields
 from quaymart.schemas import Schema, conform, ddl
-from quaymart.sources.scratch import replacing
+from quaymart.sources.outputs import vacate
 
 # The format: fields wrapped in single quotes where needed, inner quotes doubled, null as NULL.
 _FORMAT = {
@@ -34,21 +34,21 @@ _SPELLING = {
 _SAFE_SPELLING = {
     **_SPELLING,
     "bigint": r"-?\d{1,18}",
-    "date": r"[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))",
+    "date": r"[1-9]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])",
     "string": _FIELD,
 }
 
 
 def write_extract(rows: DataFrame, folder: str, schema: Schema) -> None:
     """Replace the extract in `folder`. Every value survives but the text NULL, which becomes null."""
-    replacing(conform(rows, schema)).options(
+    conform(rows, schema).write.options(
         **_FORMAT,
         emptyValue="''",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         compression="none",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(folder)
+    ).csv(vacate(rows.sparkSession, folder))
 
 
 def read_extract(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -62,14 +62,18 @@ def parse_records(lines: DataFrame, schema: Schema) -> DataFrame:
     return texts.selectExpr(*(f"try_cast(texts.{name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
+def is_suspect(schema: Schema) -> Column:
+    """True for every bad `line` and very few good ones, at the cost of a single match."""
+    return ~F.col("line").rlike(_record([f"(?:{_SAFE_SPELLING[kind]}|NULL|)" for kind in schema.values()]))
+
+
 def bad_records(lines: DataFrame, schema: Schema) -> DataFrame:
     """The rows whose `line` is not a valid one-line record.
 
     Adds the `reason` (quoting, field_count or bad_value) and, for a bad value, the leftmost
-    unreadable `column_name`. One match clears nearly all good lines; only the rest are taken apart.
+    unreadable `column_name`.
     """
     line = F.col("line")
-    plainly_good = line.rlike(_record([f"(?:{_SAFE_SPELLING[kind]}|NULL|)" for kind in schema.values()]))
     shape_error = F.when(~line.rlike(rf"\A{_FIELD}(?:\|{_FIELD})*+\z"), "quoting").when(
         ~line.rlike(_record([_FIELD] * len(schema))), "field_count"
     )
@@ -80,7 +84,7 @@ def bad_records(lines: DataFrame, schema: Schema) -> DataFrame:
         if kind != "string"
     )
     return (
-        _with_texts(lines.where(~plainly_good).withColumn("shape_error", evaluated_once(shape_error)), schema)
+        _with_texts(lines.where(is_suspect(schema)).withColumn("shape_error", evaluated_once(shape_error)), schema)
         .withColumn("column_name", F.expr(f"IF(shape_error IS NULL, coalesce({', '.join(unreadable)}), NULL)"))
         .withColumn("reason", evaluated_once(F.expr("coalesce(shape_error, nvl2(column_name, 'bad_value', NULL))")))
         .where("reason IS NOT NULL")

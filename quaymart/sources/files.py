@@ -21,8 +21,8 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._locate(""))
+    def create(self, subfolder: str = "") -> None:
+        self._fs.mkdirs(self._locate(subfolder))
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files of a subfolder."""

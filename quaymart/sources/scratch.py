@@ -1,11 +1,11 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quaymart.sources.files import ScratchFolder
+from quaymart.sources.outputs import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,35 +27,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return ScratchFolder(spark, shared_folder(spark), purpose).path
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole output, also in a session set to keep untouched partitions."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as stored."""
-    replacing(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them with their lineage cut.
 
     A written table survives the loss of executors, and tells the planner its true size.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
-
-
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict]]:
-    """Have aggregates taken while `rows` are written. Call the second result after the write."""
-    if not metrics:
-        return rows, dict
-    observation = Observation()
-    watched = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    return watched, lambda: observation.get
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also returning aggregates of the rows at no further pass over them."""
     watched, measured = observed(rows, **metrics)
     return materialize(watched), measured()

@@ -31,7 +31,7 @@ sound_price AS (
 current_price AS (
     FROM sound_price QUALIFY extract_date = max(extract_date) OVER (PARTITION BY cu_id, prod_id)
 ),
--- Going through text rounds the double's shortest decimal form, as Spark does.
+-- Through text, a double is rounded from its shortest decimal form, as it is in Spark.
 sound_orders AS (
     SELECT *, try_cast((qty * unit_price)::VARCHAR AS DECIMAL(38, 4)) AS amount
     FROM (SELECT DISTINCT * FROM src_orders WHERE order_num IS NOT NULL)
@@ -67,7 +67,8 @@ vetted_orders AS (
     LEFT JOIN current_company firm
            ON firm.cu_id = if(o.order_type = 'COMPANY_PO', o.buyer, NULL) AND firm.first_seen <= o.extract_date
     LEFT JOIN current_customer person
-           ON person.do_id = if(o.order_type LIKE 'COMPANY_SALES', o.buyer, NULL) AND person.first_seen <= o.extract_date
+           ON person.do_id = if(o.order_type LIKE 'COMPANY_SALES', o.buyer, NULL)
+          AND person.first_seen <= o.extract_date
     LEFT JOIN current_product p ON p.prod_id = o.prod_id AND p.first_seen <= o.extract_date
     LEFT JOIN current_company s ON s.cu_id = o.seller AND s.first_seen <= o.extract_date
 ),
@@ -93,7 +94,8 @@ customer_actions AS (
            CASE WHEN row_number() OVER history = 1 THEN 'inserted'
                 WHEN compared IS DISTINCT FROM lag(compared) OVER history THEN 'updated'
                 ELSE 'unchanged' END AS action
-    FROM (SELECT *, row(first_name, full_name, last_name, dob, login_name, country, location) AS compared FROM sound_customer)
+    FROM (SELECT *, row(first_name, full_name, last_name, dob, login_name, country, location) AS compared
+          FROM sound_customer)
     WINDOW history AS (PARTITION BY do_id ORDER BY extract_date)
 ),
 price_actions AS (
@@ -227,7 +229,8 @@ order_file_verdicts AS (
             WHERE f[place] IS NOT NULL AND NOT CASE kind
                 WHEN 'whole' THEN regexp_full_match(f[place], '-?\d+') AND try_cast(f[place] AS BIGINT) IS NOT NULL
                 WHEN 'real' THEN regexp_full_match(f[place], '-?\d+(\.\d+)?([eE][-+]?\d+)?')
-                ELSE regexp_full_match(f[place], '\d{4}-\d\d-\d\d') AND coalesce(year(try_cast(f[place] AS DATE)), 0) > 0
+                ELSE regexp_full_match(f[place], '\d{4}-\d\d-\d\d')
+                     AND coalesce(year(try_cast(f[place] AS DATE)), 0) > 0
                 END
         ) AS unreadable
         FROM order_file_fields

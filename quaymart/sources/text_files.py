@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quaymart.schemas import ddl
 from quaymart.sources.files import Folder
-from quaymart.sources.scratch import materialize, replacing, scratch_folder
+from quaymart.sources.outputs import vacate
+from quaymart.sources.scratch import materialize, scratch_folder
 
 LINES_PER_PIECE = 250_000
 
@@ -41,16 +42,19 @@ def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", **options
     return lines.selectExpr("file_name", "value AS line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the output of `read_lines` a `line_no`. Only a count per piece is shuffled for it."""
-    in_file_order = Window.partitionBy("file_name").orderBy("piece")
-    pieces = (
-        lines.groupBy("file_name", "piece")
-        .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-        .select("file_name", "piece", (F.sum("size").over(in_file_order) - F.col("last_position")).alias("shift"))
+def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The `wanted` lines of `read_lines` with their `line_no`. Of the others, only counts are kept."""
+    kept = F.when(F.lit(True) if wanted is None else wanted, F.struct("position", "line")).alias("kept")
+    # Another scan might split the files differently, so positions and counts must come from one.
+    scanned = materialize(
+        lines.groupBy("file_name", "piece", kept).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     )
-    return lines.join(materialize(pieces), ["file_name", "piece"]).selectExpr(
-        "file_name", "position + shift AS line_no", "line"
+    lines_so_far = F.sum(F.sum("size")).over(Window.partitionBy("file_name").orderBy("piece"))
+    shifts = scanned.groupBy("file_name", "piece").agg((lines_so_far - F.max("last")).alias("shift"))
+    return (
+        scanned.where("kept IS NOT NULL")
+        .join(shifts, ["file_name", "piece"])
+        .selectExpr("file_name", "kept.position + shift AS line_no", "kept.line")
     )
 
 
@@ -70,7 +74,7 @@ def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = ()) ->
     """
     levels = [*within, "file_name", "piece"]
     ordered = lines.sortWithinPartitions(*levels, "position").select(*levels, "line")
-    replacing(ordered).partitionBy(*levels).text(folder)
+    ordered.write.partitionBy(*levels).text(vacate(lines.sparkSession, folder))
 
 
 def as_files(numbered: DataFrame) -> str:

@@ -6,6 +6,7 @@ folders that make up the new version.
 """
 
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quaymart.schemas import Schema, conform, ddl, no_rows
 from quaymart.sources.files import Folder
-from quaymart.sources.scratch import observed
+from quaymart.sources.outputs import observed
 
 _PART = "part"
 
@@ -22,47 +23,53 @@ _PART = "part"
 _FEW_PARTS = 8
 
 
+class _Listing(NamedTuple):
+    folders: list[str]
+    highest_key: int
+
+
 class VersionedTable:
     """A stored table with versions numbered from 1, written by one job at a time.
 
-    Version n always builds on version n - 1, so writing it again, after a failure or when a
+    A version always builds on those before it, so writing it again, after a failure or when a
     stream replays a batch, replaces the first attempt instead of adding to it.
 
     `part_by` is an SQL expression that gives each row one of a small, bounded set of integers.
     Each part gets its own folder, and `update` leaves the parts it doesn't touch where they are.
+    The highest value of the column `key` is noted with each version, so finding it takes no scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, part_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, part_by: str | None = None, key: str | None = None
+    ):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
         self._part_by = part_by
+        self._key = key
 
     def latest_version(self) -> int:
         """The highest version written, 0 for a new table."""
         return max(map(_version_of, self._folder.names("versions")), default=0)
 
+    def highest_key(self, version: int | None = None) -> int:
+        return self._listing(version).highest_key
+
     def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
         """The table as of `version` (default: the latest), or only some of its parts."""
-        folders = self._folders(version)
-        return self._scan([name for name in folders if parts is None or _part_of(name) in parts])
+        return self._scan({name for name in self._folders(version) if parts is None or _part_of(name) in parts})
 
     def read_added(self, version: int) -> DataFrame:
         """The rows in the files that `version` itself wrote."""
-        return self._scan(sorted(set(self._folders(version)) - set(self._folders(version - 1))))
+        return self._scan(self._folders(version) - self._folders(version - 1))
 
     def read_removed(self, version: int) -> DataFrame:
         """The rows in the files that `version` superseded."""
-        return self._scan(sorted(set(self._folders(version - 1)) - set(self._folders(version))))
-
-    def highest(self, column: str, version: int | None = None) -> int:
-        """The largest value of a key column as of `version`, 0 without rows."""
-        folders = self._folders(version)
-        return (self._scan(folders).agg(F.max(column)).first()[0] or 0) if folders else 0
+        return self._scan(self._folders(version - 1) - self._folders(version))
 
     def replace(self, rows: DataFrame, version: int, **metrics: Column) -> dict:
         """Make `rows` the whole table. Like the other writes, returns the `metrics` of the rows."""
-        return self._write(rows, version, [], metrics)
+        return self._write(rows, version, set(), metrics)
 
     def append(self, rows: DataFrame, version: int, **metrics: Column) -> dict:
         return self._write(rows, version, self._folders(version - 1), metrics)
@@ -74,50 +81,56 @@ class VersionedTable:
         if self._part_by is None:
             return self.replace(merge(self.read(version - 1)), version, **metrics)
         parts = {row[0] for row in touching.selectExpr(self._part_by).distinct().collect()}
-        merged = merge(self.read(version - 1, parts))
-        kept = [name for name in self._folders(version - 1) if _part_of(name) not in parts]
-        return self._write(merged, version, kept, metrics, regroup=len(parts) > _FEW_PARTS)
+        before = self._folders(version - 1)
+        touched = {name for name in before if _part_of(name) in parts}
+        return self._write(merge(self._scan(touched)), version, before - touched, metrics, len(parts) > _FEW_PARTS)
 
     def unused_folders(self, oldest_needed: int) -> list[str]:
         """Paths that no version from `oldest_needed` on refers to. Housekeeping may remove them."""
-        versions = range(oldest_needed, max(oldest_needed, self.latest_version()) + 1)
-        used = {name.split("/")[0] for version in versions for name in self._folders(version)}
-        return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+        needed = {name.partition("/")[0] for name in self._folders(oldest_needed)}
+        older = (name for name in self._folder.names("data") if _version_of(name) < oldest_needed)
+        return [f"{self._folder.path}/data/{name}" for name in older if name not in needed]
 
-    def _folders(self, version: int | None) -> list[str]:
-        listings = [
-            name for name in self._folder.names("versions") if version is None or _version_of(name) <= version
-        ]
-        return self._folder.read_json(f"versions/{listings[-1]}") if listings else []
+    def _listing(self, version: int | None) -> _Listing:
+        names = [name for name in self._folder.names("versions") if version is None or _version_of(name) <= version]
+        return _Listing(**self._folder.read_json(f"versions/{names[-1]}")) if names else _Listing([], 0)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _folders(self, version: int | None) -> set[str]:
+        return set(self._listing(version).folders)
+
+    def _scan(self, folders: set[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        paths = (f"{self._folder.path}/data/{name}" for name in folders)
+        paths = (f"{self._folder.path}/data/{name}" for name in sorted(folders))
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
-    def _write(
-        self, rows: DataFrame, version: int, kept: list[str], metrics: dict, regroup: bool = False
-    ) -> dict:
-        schema, part_columns = self.schema, []
+    def _write(self, rows: DataFrame, version: int, kept: set[str], metrics: dict, regroup: bool = False) -> dict:
+        schema, levels = self.schema, []
         if self._part_by:
-            schema, part_columns = {**schema, _PART: "int"}, [_PART]
+            schema, levels = {**schema, _PART: "int"}, [_PART]
             rows = rows.withColumn(_PART, F.expr(self._part_by))
         if regroup:
             rows = rows.hint("rebalance", _PART)
+        if self._key:
+            metrics = {**metrics, "highest_key": F.max(self._key)}
         rows, measured = observed(rows, **metrics)
 
-        name = f"v{version}-{uuid4().hex[:12]}"
-        conform(rows, schema).write.partitionBy(*part_columns).parquet(f"{self._folder.path}/data/{name}")
-        written = [f"{name}/{part}" for part in self._folder.names(f"data/{name}")] if part_columns else [name]
+        name = f"{version}-{uuid4().hex[:12]}"
+        conform(rows, schema).write.partitionBy(*levels).parquet(f"{self._folder.path}/data/{name}")
+        written = [f"{name}/{part}" for part in self._folder.names(f"data/{name}")] if levels else [name]
+
+        results = measured()
+        highest_key = max(results.pop("highest_key") or 0, self.highest_key(version - 1)) if self._key else 0
+        self._commit(version, _Listing([*sorted(kept), *written], highest_key))
+        return results
 
-        attempt = sum(_version_of(listing) == version for listing in self._folder.names("versions"))
-        self._folder.write_json(f"versions/{version:010d}-{attempt:04d}.json", kept + written)
-        return measured()
+    def _commit(self, version: int, listing: _Listing) -> None:
+        attempt = sum(_version_of(name) == version for name in self._folder.names("versions"))
+        self._folder.write_json(f"versions/{version:010d}-{attempt:04d}.json", listing._asdict())
 
 
-def _version_of(listing: str) -> int:
-    return int(listing.partition("-")[0])
+def _version_of(name: str) -> int:
+    return int(name.partition("-")[0])
 
 
 def _part_of(folder: str) -> int:

@@ -19,7 +19,7 @@ from quaymart.plans.mart import ORDER_BLOCK
 from quaymart.schemas import ORDERS, PRICE, Table, ddl
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import store
+from quaymart.sources.versioned import VersionedTable
 from quaymart.streaming.job import NEVER_TOO_OLD, StreamJob
 from quaymart.streaming.replay import replay_extracts
 
@@ -29,6 +29,10 @@ def stream_extracts(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return reader.options(recursiveFileLookup=True, **NEVER_TOO_OLD).parquet(inbox)
 
 
+def _keep_latest(orders: VersionedTable, arrived: DataFrame, version: int) -> None:
+    orders.update(arrived, version, lambda stored: latest_per_id(union_all([stored, arrived]), ORDERS.id))
+
+
 class OrderUpsert(StreamJob):
     """Keeps each order's row from its latest extract, in whatever order and however often extracts come."""
 
@@ -41,17 +45,13 @@ class OrderUpsert(StreamJob):
         return stream_extracts(self.spark, self.inbox, ORDERS)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        screened = store(screen(batch, ORDERS), f"{self.folder}/stage")
+        screened = self.stage(screen(batch, ORDERS), version)
         sound = accepted(screened).withColumn("total_amount", order_total())
         # An extract that comes again is refused the same rows again; they are kept only once.
         quarantined_days = self.quarantine.read(version - 1).select("extract_date").distinct()
         refused = rejected(screened).join(quarantined_days, "extract_date", "left_anti")
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            return latest_per_id(union_all([stored, sound]), ORDERS.id)
-
-        writes = [partial(self.quarantine.append, refused, version), partial(self.orders.update, sound, version, upsert)]
-        run_together(self.spark, writes)
+        set_aside = partial(self.quarantine.append, refused, version)
+        run_together(self.spark, [set_aside, partial(_keep_latest, self.orders, sound, version)])
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -95,8 +95,8 @@ class MonthlySales(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         valued = batch.withColumns({"sold_on": F.when(is_delivered(), F.col("order_date")), "total": order_total()})
-        arrived = store(sound_rows(valued, ORDERS).select(*self.contributions.schema), f"{self.folder}/stage")
-        self.contributions.update(arrived, version, lambda stored: latest_per_id(stored.unionByName(arrived), ORDERS.id))
+        arrived = self.stage(sound_rows(valued, ORDERS).select(*self.contributions.schema), version)
+        _keep_latest(self.contributions, arrived, version)
 
         added = _monthly_totals(self.contributions.read_added(version))
         taken_back = _monthly_totals(self.contributions.read_removed(version)).selectExpr(

@@ -41,6 +41,12 @@ class StreamJob(ABC):
     def table(self, name: str, schema: Schema, part_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, part_by)
 
+    def stage(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store what a micro-batch boils down to, so that its files are read only once."""
+        staged = self.table("stage", dict(rows.dtypes))
+        staged.replace(rows, version)
+        return staged.read(version)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for arrivals at an interval such as '1 minute'; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -15,7 +15,7 @@ from quaymart.plans.weblog import WebLog
 from quaymart.schemas import HIT
 from quaymart.sources.access_log import LOG_FILES, parse_hits
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialize, store
+from quaymart.sources.scratch import materialize
 from quaymart.sources.text_files import stream_lines
 from quaymart.streaming.job import NEVER_TOO_OLD, StreamJob
 from quaymart.streaming.replay import replay_log_files
@@ -23,7 +23,10 @@ from quaymart.streaming.replay import replay_log_files
 # A backlog of logs is worked off in micro-batches of this size, each of which is kept if the next fails.
 MAX_BATCH_BYTES = 1 << 40
 
-_SESSION_PART_SECONDS = 90 * SECONDS_PER_DAY
+
+def _quarter_of(instant: str) -> str:
+    """Parts of 90 days: even a late line leaves all but the last one or two alone."""
+    return f"floor(unix_seconds({instant}) / {90 * SECONDS_PER_DAY})"
 
 
 class LogJob(StreamJob):
@@ -50,13 +53,14 @@ class HourlyDevices(LogJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.counts = self.table("counts", {"hour_start": "timestamp", "used_device": "string", "hit_count": "bigint"})
+        columns = {"hour_start": "timestamp", "used_device": "string", "hit_count": "bigint"}
+        self.counts = self.table("counts", columns, part_by=_quarter_of("hour_start"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        hits = parse_hits(batch).select(
-            utc_hour_start("time").alias("hour_start"), device().alias("used_device"), F.lit(1).alias("hit_count")
-        )
-        self.counts.replace(add_up([self.counts.read(version - 1), hits], ["hour_start", "used_device"]), version)
+        cell = {"hour_start": utc_hour_start("time"), "used_device": device()}
+        counted = parse_hits(batch).withColumns(cell).groupBy(*cell).agg(F.count("*").alias("hit_count"))
+        arrived = self.stage(counted, version)
+        self.counts.update(arrived, version, lambda stored: add_up([stored, arrived], list(cell)))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -67,7 +71,7 @@ class CountryTraffic(LogJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, parties: DataFrame):
         super().__init__(spark, inbox, folder)
-        self.holders = parties.groupBy(F.col("login_name").alias("username"), "country").agg(F.count("*").alias("holders"))
+        self.holders = parties.groupBy("login_name", "country").agg(F.count("*").alias("holders"))
         self.seen = self.table("seen_lines", {"log_date": "date", "digest": "binary", "username": "string"})
         self.counts = self.table("counts", {"log_date": "date", "country": "string", "hit_count": "bigint"})
 
@@ -75,14 +79,16 @@ class CountryTraffic(LogJob):
         lines = parse_hits(batch).select(
             utc_date("time").alias("log_date"), text_digest("line").alias("digest"), "username"
         )
-        arrived = store(lines.distinct(), f"{self.folder}/stage")
+        arrived = self.stage(lines.distinct(), version)
         # A repeated line has the same date, so Parquet statistics skip the digests of other days.
         first_day, last_day = arrived.agg(F.min("log_date"), F.max("log_date")).first()
         seen = self.seen.read(version - 1).where(F.col("log_date").between(first_day, last_day))
         self.seen.append(arrived.join(seen, "digest", "left_anti").sortWithinPartitions("log_date"), version)
 
         per_login = self.seen.read_added(version).groupBy("log_date", "username").agg(F.count("*").alias("lines"))
-        matches = per_login.join(self.holders, "username").selectExpr("log_date", "country", "lines * holders AS hit_count")
+        matches = per_login.join(self.holders, F.expr("username = login_name")).selectExpr(
+            "log_date", "country", "lines * holders AS hit_count"
+        )
         self.counts.replace(add_up([self.counts.read(version - 1), matches], ["log_date", "country"]), version)
 
     def result(self) -> DataFrame:
@@ -97,11 +103,11 @@ class AddressSessions(LogJob):
         self.sessions = self.table(
             "sessions",
             {"ip": "string", "session_start": "timestamp", "session_end": "timestamp", "hit_count": "bigint"},
-            part_by=f"floor(unix_seconds(session_end) / {_SESSION_PART_SECONDS})",
+            part_by=_quarter_of("session_end"),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = store(bursts(parse_hits(batch).where("ip IS NOT NULL"), "ip").drop("slot"), f"{self.folder}/stage")
+        arrived = self.stage(bursts(parse_hits(batch).where("ip IS NOT NULL"), "ip").drop("slot"), version)
         # A session that ended more than a gap before the earliest arrival cannot change.
         horizon = arrived.selectExpr(f"timestamp_seconds(unix_seconds(min(session_start)) - {GAP_SECONDS})").scalar()
         within_reach = self.sessions.read(version - 1).where(F.col("session_end") >= horizon)

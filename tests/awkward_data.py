@@ -19,6 +19,7 @@ DATES = [None, date(1970, 1, 1), date(2018, 12, 31), date(2019, 1, 1), date(2022
          date(2028, 12, 28), date(2028, 12, 29)]
 ORDER_TYPES = [None, "COMPANY-PO", "COMPANY-SALES", "COMPANY\nSALES", "COMPANY📦SALES", "company_po", "NULL"]
 COUNTRIES = [None, "Aland", "ALAND", " Aland", "Borea", "Borea", "Borea", "\uffee", "📦"]
+AGENTS = ["", "curl/7", "M (a (b) c)", "M (open", "M ()", ") (x) ", 'M (10" wide)', "M (📦)", "M (\uffee)"]
 LOGINS = [*(f"user{number}" for number in range(30)), "USER1", "é📦", "\uffee", "front desk", "-"]
 
 
@@ -126,10 +127,11 @@ class _Maker:
             "500" if moment.day == 2 else self.mostly("200", ["404", "503", "5000", "50x", "-", ""]),
             self.mostly("512", ["-", "", "999999999999", "1000000000000", "-5", "1e3", "٣"]),
             self.mostly("-", ["", '""', "\u2028", "x" * 30_000]),
-            self.pick(["", "curl/7", "M (a (b) c)", "M (open", "M ()", ") (x) ", 'M (10" wide)', "M (📦)", "M (\uffee)"]),
+            self.pick(AGENTS),
         ]
         line = " ".join(self.wrapped(field, '"', " ") for field in fields)
-        return self.mostly(line, ["", f"{line} ", f" {line}", f'{line}"', line[: self.random.randrange(len(line))]], 0.08)
+        cut_off = line[: self.random.randrange(len(line))]
+        return self.mostly(line, ["", f"{line} ", f" {line}", f'{line}"', cut_off], 0.08)
 
     def order_line(self, faulty: bool) -> str:
         good = {
@@ -174,7 +176,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     logs["weblog_resent.log"] = logs[names[0]][:90] + [make.log_line() for _ in range(10)]
     logs["weblog_blank.log"] = [""]
     batch_log = [make.log_row() for _ in range(400)]
-    offers = [{"cu_id": company, "prod_id": product} for company in (*range(1, 9), 999) for product in (*range(1, 9), 999)]
+    offered = (*range(1, 9), 999)
+    offers = [{"cu_id": company, "prod_id": product} for company in offered for product in offered]
     return {
         "src_product": make.extracts(ids("prod_id", 25), make.product),
         "src_company": make.extracts(ids("cu_id", 22), make.company),
@@ -182,9 +185,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "src_price": make.extracts(offers, make.price),
         "src_orders": make.extracts(ids("order_num", 400), make.order),
         "weblog_lines": numbered(logs),
-        "order_file_lines": numbered({f"DATA_ORDERS_{n}.csv": [make.order_line(n > 1) for _ in range(80)] for n in range(4)}),
+        "order_file_lines": numbered(
+            {f"DATA_ORDERS_{n}.csv": [make.order_line(faulty=n > 1) for _ in range(80)] for n in range(4)}
+        ),
         "batch_log": batch_log + batch_log[:20] + [{**row, "logfile": "other"} for row in batch_log[20:30]],
         "job_config": [
-            (job, name, phase) for job in range(1, 7) for name in ("Job", "JOB", None) for phase in ("EXTRACTION", "LOAD")
+            (job, name, phase)
+            for job in range(1, 7)
+            for name in ("Job", "JOB", None)
+            for phase in ("EXTRACTION", "LOAD")
         ],
     }

@@ -62,7 +62,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, leaving out a timestamp's unit and zone."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def assert_matches_sql(job, result: pa.Table, folder) -> None:

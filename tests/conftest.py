@@ -47,15 +47,19 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def shop_dir(tmp_path_factory) -> str:
     """Extracts of days 1 and 5. Order 2 names a product that only the second one knows."""
-    first, second = day(1), day(5)
+    days = first, second = day(1), day(5)
     return write_archive(
         tmp_path_factory.mktemp("shop"),
-        src_product=[(1, "hoe", "Garden", "A", first), (1, "hoe", "Garden", "B", second), (2, "rake", None, None, second)],
-        src_company=[(1, "Firm", "Y", "firm", "Aland", "Port", when) for when in (first, second)],
+        src_product=[
+            (1, "hoe", "Garden", "A", first),
+            (1, "hoe", "Garden", "B", second),
+            (2, "rake", None, None, second),
+        ],
+        src_company=[(1, "Firm", "Y", "firm", "Aland", "Port", when) for when in days],
         src_customer=[{"do_id": 1, "login_name": "ada", "country": "Borea", "extract_date": first}],
         src_price=[(1, 1, 1, 5.0, "Y", first), (1, 1, 1, 6.0, "Y", second)],
         src_orders=[
-            *(order(number, when, prod_id=number, last_update_dt=first) for number in (1, 2) for when in (first, second)),
+            *(order(number, when, prod_id=number, last_update_dt=first) for number in (1, 2) for when in days),
             order(3, second),
         ],
     )

@@ -160,7 +160,8 @@ def test_refreshing_day_by_day_stores_what_sql_says_of_the_extracted_data(spark,
         f"SELECT '{name}', (SELECT count(*) FROM loaded_{name}), count(reject_reason) FROM vetted_{name} WHERE {last}"
         for name in ("price", "orders")
     ]
-    counts += ["SELECT 'weblog', count(*), (SELECT count(*) FROM log_lines) - count(*) FROM hits", "SELECT 'calendar', 3650, 0"]
+    counts.append("SELECT 'weblog', count(*), (SELECT count(*) FROM log_lines) - count(*) FROM hits")
+    counts.append("SELECT 'calendar', 3650, 0")
     assert_rows(mart_refresh(spark, awkward_dir), query(write_archive(tmp_path, **tables), " UNION ALL ".join(counts)))
 
 

@@ -33,7 +33,9 @@ def test_visitor_estimates_are_within_five_percent(spark, folder):
 
 
 def test_a_visitor_seen_on_many_days_counts_once(spark):
-    hits = spark.range(600_000).selectExpr("timestamp_seconds(id * 4) AS time", "string(id % 200000) AS ip", "'-' AS username")
+    hits = spark.range(600_000).selectExpr(
+        "timestamp_seconds(id * 4) AS time", "string(id % 200000) AS ip", "'-' AS username"
+    )
     for _, _, *counts in rows(visitors_by_period(daily_visitor_sketches(hits))):
         assert counts == [600_000, pytest.approx(200_000, rel=0.03), 0]
 

@@ -3,12 +3,11 @@
 import math
 from datetime import date, datetime
 from itertools import product
-from pathlib import Path
 
 import pytest
 
 from quaymart.plans.staging import stage_files
-from quaymart.schemas import HIT, PRODUCT
+from quaymart.schemas import FILE_LINES, HIT, PRODUCT
 from quaymart.sources.access_log import FIELDS, LOG_FILES, parse_hits, parse_lines, split_fields
 from quaymart.sources.delimited import bad_records, parse_records, read_extract, write_extract
 from quaymart.sources.text_files import in_pieces, number_lines, read_lines, write_lines
@@ -17,7 +16,6 @@ from tests.building import frame, numbered, write_files
 from tests.comparing import assert_rows, tuples
 
 RECORD = {"id": "bigint", "text": "string", "price": "double", "day": "date"}
-LINES = "file_name string, line_no bigint, line string"
 
 
 def lines_of(spark, lines):
@@ -32,15 +30,15 @@ def test_extract_round_trip_changes_nothing_but_the_text_null(spark, tmp_path):
     texts = [*TEXTS, *short_texts("a'|\\ \n\r\"\x00", 4)]
     rows = [(number, text, 0.1 * number, date(1582, 10, 10)) for number, text in enumerate(texts)]
     rows += [(None, None, None, None), (-(2**63), "", math.nan, date.max), (2**63 - 1, "", -math.inf, date.min)]
-    write_extract(frame(spark, rows, RECORD), str(tmp_path), RECORD)
+    write_extract(frame(spark, rows, RECORD), f"{tmp_path}/out", RECORD)
     expected = [(id_, None if text == "NULL" else text, price, when) for id_, text, price, when in rows]
-    assert_rows(read_extract(spark, str(tmp_path), RECORD), expected)
+    assert_rows(read_extract(spark, f"{tmp_path}/out", RECORD), expected)
 
 
 def test_extract_files_are_plain_text_in_the_agreed_format(spark, tmp_path):
     rows = [(1, "O'Neil | Co", 2.5, date(2021, 3, 1)), (2, "", None, None), (3, " x ", 1.0, None)]
-    write_extract(frame(spark, rows, RECORD).coalesce(1), str(tmp_path), RECORD)
-    (written,) = tmp_path.glob("*.csv")
+    write_extract(frame(spark, rows, RECORD).coalesce(1), f"{tmp_path}/out", RECORD)
+    (written,) = tmp_path.glob("out/*.csv")
     assert written.read_text() == "1|'O''Neil | Co'|2.5|2021-03-01\n2|''|NULL|NULL\n3| x |1.0|NULL\n"
 
 
@@ -72,7 +70,8 @@ def test_every_short_field_of_a_record_is_read_back_as_written(spark):
     texts = short_texts("a'|\\ \"#\t\x00", 4)
     wrapped = {"'" + text.replace("'", "''") + "'": text for text in texts}
     fields = wrapped | {text: text or None for text in texts if not set(text) & set("'|")}
-    records = parse_records(lines_of(spark, ["|".join([field] * 3) for field in fields]), dict.fromkeys("abc", "string"))
+    lines = lines_of(spark, ["|".join([field] * 3) for field in fields])
+    records = parse_records(lines, dict.fromkeys("abc", "string"))
     assert_rows(records, [(value,) * 3 for value in fields.values()])
 
 
@@ -86,8 +85,9 @@ def test_every_short_field_of_a_log_line_is_read_back_as_written(spark):
 
 def test_a_log_line_becomes_a_hit_at_its_utc_instant(spark):
     line = '10.0.3.9 -  [05/jan/2021:03:04:05 +0545] "GET /""a"" HTTP/1.1" - 512 "" "Skiff (W9)"'
+    instant = datetime(2021, 1, 4, 21, 19, 5)
     assert tuples(parse_hits(lines_of(spark, [line])).select(*HIT)) == [
-        ("10.0.3.9", "-", None, datetime(2021, 1, 4, 21, 19, 5), "+0545", 'GET /"a" HTTP/1.1', "-", "512", None, "Skiff (W9)")
+        ("10.0.3.9", "-", None, instant, "+0545", 'GET /"a" HTTP/1.1', "-", "512", None, "Skiff (W9)")
     ]
 
 
@@ -117,11 +117,12 @@ def test_landed_files_keep_their_names_and_line_order_across_splits(spark, tmp_p
 
 def test_a_long_file_is_written_in_pieces_that_join_up_in_path_order(spark, tmp_path):
     lines = [f"line {number}" for number in range(120)]
-    write_lines(in_pieces(frame(spark, numbered({"007": lines})[::-1], LINES), lines_per_piece=10), str(tmp_path))
-    pieces = sorted(Path(tmp_path).glob("file_name=007/*/*.txt"))
+    archived = frame(spark, numbered({"007": lines})[::-1], FILE_LINES)
+    write_lines(in_pieces(archived, lines_per_piece=10), f"{tmp_path}/out")
+    pieces = sorted(tmp_path.glob("out/file_name=007/*/*.txt"))
     assert len(pieces) > 10
     assert "".join(piece.read_text() for piece in pieces).splitlines() == lines
-    assert_rows(read_lines(spark, str(tmp_path)).select("file_name").distinct(), [("007",)])
+    assert_rows(read_lines(spark, f"{tmp_path}/out").select("file_name").distinct(), [("007",)])
 
 
 def test_staging_refuses_whole_files_and_reports_their_first_bad_line(spark, tmp_path):

@@ -4,8 +4,11 @@ from datetime import datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from quaymart.audits.integrity import violations
 from quaymart.functions.dates import OPEN_END, midnight
+from quaymart.operators.calendar import build_calendar
 from quaymart.operators.keys import SLOTS, KeySequence, fill_keys, into_slots
 from quaymart.operators.screening import accepted, screen, sound_rows
 from quaymart.plans import previews
@@ -118,6 +121,30 @@ def test_a_delta_does_not_rewrite_old_blocks_of_orders(stocked):
     assert len(set(keys(stocked, ORDERS).values())) == 3
 
 
+def test_a_live_run_finds_members_that_were_stamped_by_a_later_clock(stocked):
+    put(stocked, PRODUCT, product(3, "A", 2), run_time=datetime(2030, 1, 1))
+    put(stocked, ORDERS, order(1, day(3), prod_id=3), run_time=midnight(day(3)))
+    assert stocked.table(ORDERS).read().count() == 1
+
+
+def test_the_integrity_check_finds_damage(spark, stocked):
+    stocked.calendar.replace(build_calendar(spark, midnight(day(1))), 1)
+    put(stocked, ORDERS, order(1, day(2)), order(2, day(2), order_date=None))
+    put(stocked, PRICE, (1, 1, 1, 1.0, "Y", day(2)), (1, 1, 1, 2.0, "Y", day(3)))
+    orders, prices = stocked.table(ORDERS), stocked.table(PRICE)
+    orders.replace(orders.read().withColumns({"order_key": F.lit(1), "buyer_key": F.col("seller_key")}), 2)
+    prices.replace(prices.read().where("unit_price = 1"), 2)
+    assert_rows(
+        violations(stocked.snapshot()).where("violations > 0"),
+        [
+            ("orders", "unique_surrogate_key", 2),
+            ("orders", "known_buying_customer", 2),
+            ("orders", "date_in_calendar", 1),
+            ("price", "seamless_history", 1),
+        ],
+    )
+
+
 def test_backfill_equals_loading_day_by_day_and_a_repeated_load_changes_nothing(spark, awkward_dir, tmp_path):
     archive, at_once, daily = Archive(spark, awkward_dir), Mart(spark, tmp_path / "a"), Mart(spark, tmp_path / "b")
     backfill(at_once, archive, TABLES)
@@ -168,7 +195,9 @@ def test_dry_run_shows_a_key_exactly_where_the_member_is_known(spark, tmp_path):
 
 
 small_texts = st.sampled_from([None, "", "a", "A"])
-product_rows = st.tuples(st.sampled_from([None, 1, 2, 3]), small_texts, small_texts, st.none(), st.sampled_from(DAYS[:2]))
+product_rows = st.tuples(
+    st.sampled_from([None, 1, 2, 3]), small_texts, small_texts, st.none(), st.sampled_from(DAYS[:2])
+)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -33,10 +33,12 @@ def test_delivery_times_beat_the_overall_median(spark, folder):
 
 
 def test_delivery_times_come_from_earlier_orders_alone(spark, tmp_path):
-    later = order(9, day(1), order_date=date(2022, 1, 1), delivered_date=date(2022, 3, 1), prod_id=None, order_type=None)
+    unknowns = dict.fromkeys(["prod_id", "order_type"])
+    later = order(9, day(1), order_date=date(2022, 1, 1), delivered_date=date(2022, 3, 1), **unknowns)
     earlier = order(1, day(1), order_date=day(1), delivered_date=day(5))
-    assert rows(delivery_time_model(spark, write_archive(tmp_path / "a", src_orders=[later]))) == [(9, 59, 0.0)]
-    assert rows(delivery_time_model(spark, write_archive(tmp_path / "b", src_orders=[later, earlier]))) == [(9, 59, 4.0)]
+    for orders, predicted in (([later], 0.0), ([later, earlier], 4.0)):
+        source = write_archive(tmp_path / str(len(orders)), src_orders=orders)
+        assert rows(delivery_time_model(spark, source)) == [(9, 59, predicted)]
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, folder):
@@ -55,7 +57,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, folder):
 def test_a_steady_weekly_rhythm_is_forecast_exactly_whatever_comes_later(spark):
     past = [("Garden", day(number), 10 * (number % 7)) for number in range(1, 29) if number % 7]
     history = frame(spark, [*past, ("Garden", day(29), 999)], "department string, order_date date, orders bigint")
-    assert_rows(forecast(history, day(29), 7), [("Garden", day(number), 10.0 * (number % 7)) for number in range(29, 36)])
+    same_again = [("Garden", day(number), 10.0 * (number % 7)) for number in range(29, 36)]
+    assert_rows(forecast(history, day(29), 7), same_again)
 
 
 def test_recommendations_beat_the_best_sellers(spark, folder):
@@ -137,4 +140,5 @@ def test_only_a_break_with_a_real_habit_is_flagged(spark, tmp_path):
 
 def test_visits_cover_every_signed_in_hit(spark, awkward_dir):
     visits = unusual_login_activity(spark, awkward_dir)
-    assert rows(visits.selectExpr("sum(hit_count)")) == query(awkward_dir, "SELECT count(*) FROM hits WHERE username != '-'")
+    signed_in = query(awkward_dir, "SELECT count(*) FROM hits WHERE username != '-'")
+    assert rows(visits.selectExpr("sum(hit_count)")) == signed_in

@@ -106,7 +106,8 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-def test_near_equal_texts_misses_no_pair(spark):
+@pytest.mark.parametrize("crowd_size", [0, 2, 500])
+def test_near_equal_texts_misses_no_pair(spark, crowd_size):
     random, texts = Random(3), set()
     for _ in range(60):
         original = random.choices("abcdé📦 ", k=random.randint(1, 16))
@@ -120,7 +121,15 @@ def test_near_equal_texts_misses_no_pair(spark):
     expected = [(1, a, b, edits) for a, b in combinations(by_length, 2) if (edits := edit_distance(a, b)) <= 2]
     blocked = frame(spark, [*((1, text) for text in texts), (2, by_length[-1] + "x")], "block int, name string")
     assert len(expected) > 500
-    assert_rows(near_equal_texts(blocked, "block", "name"), expected)
+    assert_rows(near_equal_texts(blocked, "block", "name", crowd_size), expected)
+
+
+def test_texts_with_a_long_common_start_are_not_all_compared(spark):
+    # Comparing these with each other would take two billion edit distances.
+    names = spark.range(60_000).selectExpr("1 AS block", "'Maria Magdalena de ' || left(md5(string(id)), 12) AS name")
+    twins = frame(spark, [(1, f"Maria Magdalena de {letter:x<12}") for letter in "yz"], "block int, name string")
+    pairs = near_equal_texts(names.union(twins), "block", "name")
+    assert_rows(pairs.where("text_a LIKE '%x'").select("edit_distance"), [(1,)])
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3, 5])
@@ -128,7 +137,8 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets):
     random = Random(4)
     baskets = [sorted(random.sample(range(30), size)) for size in [30, 25, 20, *random.choices(range(1, 7), k=60)]]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    contents = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket bigint, item bigint")
+    memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = frame(spark, memberships, "basket bigint, item bigint")
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
     assert_rows(frequent_pairs(contents, min_baskets, tile_size=4), expected)
 

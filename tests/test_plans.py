@@ -65,7 +65,8 @@ def test_screening_reads_an_extract_once(archive):
 
 
 def test_a_log_line_is_parsed_once_whatever_is_filtered(archive):
-    plan = final_plan(parse_hits(archive.server_lines()).where("username != '-' AND ip IS NOT NULL AND year(time) > 2000"))
+    hits = parse_hits(archive.server_lines())
+    plan = final_plan(hits.where("username != '-' AND ip IS NOT NULL AND year(time) > 2000"))
     assert (plan.count("from_csv"), plan.count("gettimestamp"), shuffles(plan)) == (1, 1, 0)
 
 
@@ -85,14 +86,15 @@ def test_a_hot_key_is_split_in_a_lookup_against_an_aggregate(skewed):
 
 @pytest.mark.parametrize("hot_id", ["key", "nullif(key, 0)"])
 def test_a_crowd_of_clashing_or_null_ids_is_split_in_screening(skewed, hot_id):
-    products = skewed.selectExpr(f"{hot_id} AS prod_id", "text AS description", "'' AS department", "'' AS class", "extract_date")
+    products = skewed.selectExpr(
+        f"{hot_id} AS prod_id", "text AS description", "'' AS department", "'' AS class", "extract_date"
+    )
     assert "skew=true" in final_plan(screen(products, PRODUCT))
 
 
 def test_a_hot_buyer_product_and_seller_are_each_split_in_key_lookups(spark, skewed):
-    orders = skewed.selectExpr(
-        "*", "key AS buyer", "key + 1 AS prod_id", "key + 2 AS seller", "'COMPANY_PO' AS order_type", "string(NULL) AS reject_reason"
-    )
+    hot_ids = ("key AS buyer", "key + 1 AS prod_id", "key + 2 AS seller")
+    orders = skewed.selectExpr("*", *hot_ids, "'COMPANY_PO' AS order_type", "string(NULL) AS reject_reason")
     members = spark.range(1000).selectExpr("id AS member_id", "id AS member_key", "TIMESTAMP_NTZ '2021' AS known_since")
     assert final_plan(resolve_orders(with_load_time(orders), lambda table: members)).count("skew=true") == 3
 
@@ -105,7 +107,9 @@ def test_a_hot_offer_is_split_in_the_list_price_lookup(skewed):
 
 def test_a_login_with_countless_addresses_in_one_slot_is_split_in_sessions(skewed):
     moment = "timestamp_seconds(id % 1800)"
-    cells = skewed.selectExpr("key AS username", "key AS slot", "text AS ip", f"{moment} AS first_time", f"{moment} AS last_time")
+    cells = skewed.selectExpr(
+        "key AS username", "key AS slot", "text AS ip", f"{moment} AS first_time", f"{moment} AS last_time"
+    )
     assert "skew=true" in final_plan(with_session_no(cells, "username"))
 
 

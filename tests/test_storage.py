@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymart.sources.files import Folder
+from quaymart.sources.outputs import SUPERSEDED, save_as_table, store
 from quaymart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from quaymart.sources.versioned import VersionedTable
 from tests.comparing import rows
@@ -56,10 +57,33 @@ def test_unused_folders_are_listed_but_left_alone(spark, table):
     table.replace(spark.range(6), 2)
     table.append(spark.range(7), 3)
     (unused,) = table.unused_folders(oldest_needed=3)
-    assert Path(unused).name.startswith("v1-") and Path(unused).exists()
+    assert Path(unused).name.startswith("1-") and Path(unused).exists()
     assert table.unused_folders(oldest_needed=1) == []
 
 
+def test_the_highest_key_is_remembered_across_parts_and_empty_writes(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, {"id": "bigint"}, part_by="id div 10", key="id")
+    table.replace(spark.range(30), 1)
+    table.update(spark.range(1), 2, lambda stored: stored)
+    table.append(spark.range(0), 3)
+    assert (table.highest_key(0), table.highest_key()) == (0, 29)
+
+
+def test_a_replaced_output_is_set_aside_and_not_deleted(spark, tmp_path):
+    store(spark.range(2), f"{tmp_path}/out")
+    assert ids(store(spark.range(5, 7), f"{tmp_path}/out")) == [5, 6]
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert ids(spark.read.parquet(str(earlier))) == [0, 1]
+
+
+def test_only_an_external_catalog_table_is_replaced(spark, tmp_path):
+    save_as_table(spark.range(2), "numbers", str(tmp_path))
+    assert ids(save_as_table(spark.range(5, 7), "numbers", str(tmp_path))) == [5, 6]
+    spark.range(1).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="not an external table"):
+        save_as_table(spark.range(2), "precious", str(tmp_path))
+
+
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.write_json("a/b.json", {"é": 1})

@@ -101,5 +101,7 @@ def test_no_price_version_is_lost_when_extracts_arrive_together(spark, tmp_path)
 def test_returns_and_amendments_take_earlier_sales_back(spark, tmp_path):
     rig, far_away = Rig(spark, tmp_path, MonthlySales), 10**9
     rig.extract(ORDERS, order(1, day(1)), order(2, day(1)), order(far_away, day(1), order_date=day(40)))
-    job = rig.extract(ORDERS, order(1, day(2), delivery_status="Returned"), order(2, day(2), order_date=day(40), qty=1.0))
+    job = rig.extract(
+        ORDERS, order(1, day(2), delivery_status="Returned"), order(2, day(2), order_date=day(40), qty=1.0)
+    )
     assert_rows(job.result(), [("202104", 2, Decimal(15))])
