@@ -93,7 +93,9 @@ def row_outcomes(vetted: DataFrame, table: Table) -> DataFrame:
         .when(differs_from_previous(tracked, history), UPDATED)
         .otherwise(UNCHANGED)
     )
-    return vetted.withColumn("scatter", scatter).select("extract_date", "copies", outcome.alias("outcome"))
+    # Without a shuffle of its own, the window would keep Spark from splitting the join before it.
+    histories = vetted.withColumn("scatter", scatter).repartition(*table.id, "scatter")
+    return histories.select("extract_date", "copies", outcome.alias("outcome"))
 
 
 def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from quaymart.functions.rows import all_present, fingerprint
 from quaymart.schemas import Table
 
-# For storing the rows with a `reject_reason` apart from the others.
-ACCEPTED, REFUSED = 0, 1
-BY_VERDICT = f"IF(reject_reason IS NULL, {ACCEPTED}, {REFUSED})"
-
 
 def distinct_rows(extracts: DataFrame, table: Table) -> DataFrame:
     """Each different row of each extract once, with its number of `copies`."""

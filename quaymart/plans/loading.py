@@ -16,7 +16,7 @@ from quaymart.functions.money import order_total
 from quaymart.operators.keys import KeySequence
 from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UPDATED, merge_history, merge_overwriting, with_load_time
-from quaymart.operators.screening import ACCEPTED, REFUSED, screen, sound_rows
+from quaymart.operators.screening import accepted, rejected, screen, sound_rows
 from quaymart.plans.mart import CLOSING_MONTH, Mart, scratch_mart
 from quaymart.plans.run_log import RunRefused, Step
 from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRICE_HISTORY, PRODUCT, Table, conform
@@ -95,14 +95,14 @@ class TableLoad:
             duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
         )
 
-    def staged(self, verdict: int) -> DataFrame:
-        return self.mart.stage(self.table).read(self.version, [verdict])
+    def staged(self) -> DataFrame:
+        return self.mart.stage(self.table).read(self.version)
 
     def write_rejects(self) -> dict[str, int]:
-        return self.mart.rejects(self.table).replace(self.staged(REFUSED), self.version, rejected=F.count("*"))
+        return self.mart.rejects(self.table).replace(rejected(self.staged()), self.version, rejected=F.count("*"))
 
     def merge(self) -> dict[str, int]:
-        target, batch = self.mart.table(self.table), self.staged(ACCEPTED)
+        target, batch = self.mart.table(self.table), accepted(self.staged())
         return target.update(
             closing_days(batch) if self.table is PRICE else batch,
             self.version,
@@ -196,7 +196,7 @@ def load_orders_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     archive, mart = Archive(spark, source_dir), scratch_mart(spark)
     as_of = _catch_up(mart, archive, ORDERS)
     delta = load(mart, ORDERS, archive.extract_on(ORDERS, as_of).where(recently_updated(as_of)))
-    applied = delta.staged(ACCEPTED).selectExpr("order_num", "true AS in_delta")
+    applied = accepted(delta.staged()).selectExpr("order_num", "true AS in_delta")
     return (
         mart.table(ORDERS)
         .read()

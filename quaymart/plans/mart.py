@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.operators.lookups import dimension_members, party_directory
-from quaymart.operators.screening import BY_VERDICT
 from quaymart.operators.sets import union_all
 from quaymart.plans.run_log import RunLog
 from quaymart.plans.weblog import WebLog
@@ -51,10 +50,10 @@ class Mart:
         return VersionedTable(self.spark, f"{self.path}/{table.name}", schema, part_by, table.surrogate_key)
 
     def stage(self, table: Table) -> VersionedTable:
-        """A load's vetted rows. The refused ones lie apart, so that each later step reads only its own."""
+        """A load's distinct rows with their verdicts and looked-up keys."""
         lookup_keys = dict.fromkeys(_LOOKUP_KEYS.get(table, ()), "bigint")
         schema = {**table.reject_schema, **lookup_keys, "loaded_at": "timestamp_ntz"}
-        return VersionedTable(self.spark, f"{self.path}/stage/{table.name}", schema, BY_VERDICT)
+        return VersionedTable(self.spark, f"{self.path}/stage/{table.name}", schema)
 
     def rejects(self, table: Table) -> VersionedTable:
         """The rows that a table's load refused. Each load replaces them."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import REPORTING_DAY, midnight, utc_literal
-from quaymart.operators.screening import ACCEPTED, BY_VERDICT, REFUSED
 from quaymart.schemas import FILE_LINES, HIT
 from quaymart.sources.access_log import LOG_FILES, parse_lines, split_fields
 from quaymart.sources.archive import Archive
@@ -15,6 +14,8 @@ from quaymart.sources.text_files import as_files, read_lines
 from quaymart.sources.versioned import VersionedTable
 
 _HIT_COLUMNS = {"file_name": "string", **HIT, "rcd_insert_dt": "timestamp", "rcd_update_dt": "timestamp"}
+_LOADED, _QUARANTINED = 0, 1
+_BY_VERDICT = f"IF(reject_reason IS NULL, {_LOADED}, {_QUARANTINED})"
 
 
 class WebLog:
@@ -22,14 +23,14 @@ class WebLog:
 
     def __init__(self, spark: SparkSession, path: str):
         columns = {**_HIT_COLUMNS, "reject_reason": "string", "line": "string"}
-        self.lines = VersionedTable(spark, f"{path}/lines", columns, BY_VERDICT)
+        self.lines = VersionedTable(spark, f"{path}/lines", columns, _BY_VERDICT)
         self.loaded_files = VersionedTable(spark, f"{path}/files", {"file_name": "string", "lines": "bigint"})
 
     def hits(self, version: int | None = None) -> DataFrame:
-        return self.lines.read(version, [ACCEPTED]).selectExpr(*_HIT_COLUMNS)
+        return self.lines.read(version, [_LOADED]).selectExpr(*_HIT_COLUMNS)
 
     def rejects(self, version: int | None = None) -> DataFrame:
-        return self.lines.read(version, [REFUSED]).select("file_name", "reject_reason", "line")
+        return self.lines.read(version, [_QUARANTINED]).select("file_name", "reject_reason", "line")
 
     def append(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
         """Parse and add lines, without a shuffle. Identical lines all stay."""
