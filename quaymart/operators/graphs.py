@@ -16,6 +16,8 @@ from quaymart.sources.scratch import materialize, materialize_measuring
 # After this many layers a search stores them as one, and drops the edges that lead back into them.
 _LAYERS_PER_CLEANUP = 8
 
+MAX_SHORTCUTS = 50_000_000
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """Walk each `node` up its `parent` links until the parent is null or, `dangling`, no node.
@@ -48,27 +50,48 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             return union_all([*finished, walkers.where(~arrived).select("node")])
 
 
-def nearest_source(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def nearest_source(sources: DataFrame, edges: DataFrame, max_shortcuts: int = MAX_SHORTCUTS) -> DataFrame:
     """Search breadth-first from every `node` of `sources` at once.
 
     Returns each node reached with its least `distance` and the smallest `source` at that distance.
+
+    A search that goes on for long is following thin chains. It then adds shortcut edges that double
+    the distance covered per iteration, as long as that takes at most `max_shortcuts` rows.
     """
-    frontier = materialize(sources.selectExpr("node", "0 AS distance", "node AS source"))
-    layers = [frontier]
+    edges = edges.withColumn("length", F.lit(1))
+    layers = [materialize(sources.selectExpr("node", "0 AS distance", "node AS source"))]
+    searched, stride = 0, 1
     while True:
-        reached = union_all(layers)
+        frontier = layers[-1].where(F.col("distance") == searched).withColumnRenamed("node", "src")
         arrivals = (
-            edges.join(frontier.withColumnRenamed("node", "src"), "src")
+            edges.join(frontier, "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("min(distance) + 1 AS distance"), F.min("source").alias("source"))
+            .agg(F.expr("min(struct(distance + length AS distance, source)) AS best"))
+            .select("node", "best.*")
+            .join(union_all(layers), "node", "left_anti")
         )
-        frontier, found = materialize_measuring(arrivals.join(reached, "node", "left_anti"), nodes=F.count("*"))
-        if not found["nodes"]:
-            return reached
-        layers.append(frontier)
+        layer, found = materialize_measuring(arrivals, farthest=F.max("distance"))
+        layers.append(layer)
+        searched += stride
+        if found["farthest"] != searched:
+            return union_all(layers)
         if len(layers) == _LAYERS_PER_CLEANUP:
             layers = [materialize(union_all(layers))]
             edges = materialize(edges.join(layers[0].selectExpr("node AS dst"), "dst", "left_anti"))
+            if _two_edge_paths(edges) <= max_shortcuts:
+                edges, stride = materialize(_with_shortcuts(edges)), 2 * stride
+
+
+def _two_edge_paths(edges: DataFrame) -> float:
+    ends = edges.selectExpr("stack(2, dst, 1d, 0d, src, 0d, 1d) AS (node, entering, leaving)")
+    through = ends.groupBy("node").agg(F.expr("sum(entering) * sum(leaving) AS paths"))
+    return through.agg(F.sum("paths")).first()[0] or 0
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    first_legs = edges.selectExpr("src AS origin", "dst AS src", "length AS travelled")
+    shortcuts = first_legs.join(edges, "src").selectExpr("origin AS src", "dst", "travelled + length AS length")
+    return shortcuts.unionByName(edges).groupBy("src", "dst").agg(F.min("length").alias("length"))
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:

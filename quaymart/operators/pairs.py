@@ -107,6 +107,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(contents.join(splittable(sizes), "basket"))
 
+    # Only `min_baskets` rows per item get as far as the list. An item with fewer is in no pair.
     largest = top_per_group(shared, ["item"], [F.desc("size"), "basket"], min_baskets, "place")
     set_aside = materialize(
         largest.groupBy("item")

@@ -27,10 +27,10 @@ class WebLog:
         self.loaded_files = VersionedTable(spark, f"{path}/files", {"file_name": "string", "lines": "bigint"})
 
     def hits(self, version: int | None = None) -> DataFrame:
-        return self.lines.read(version, [_LOADED]).selectExpr(*_HIT_COLUMNS)
+        return self.lines.read_part(_LOADED, version).selectExpr(*_HIT_COLUMNS)
 
     def rejects(self, version: int | None = None) -> DataFrame:
-        return self.lines.read(version, [_QUARANTINED]).select("file_name", "reject_reason", "line")
+        return self.lines.read_part(_QUARANTINED, version).select("file_name", "reject_reason", "line")
 
     def append(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
         """Parse and add lines, without a shuffle. Identical lines all stay."""

@@ -2,6 +2,7 @@
 
 A file is either a plain file or, once Spark has landed it, a folder `file_name=<name>` whose
 pieces hold its lines when taken in path order. The readers here accept a folder of either kind.
+Line ends, and a byte order mark at the start of a file or piece, are not part of any line.
 """
 
 import re
@@ -60,11 +61,13 @@ def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
 
 def in_pieces(numbered: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """Turn a table of lines with a `line_no` into the form that `write_lines` takes."""
+    # A fixed number of tasks, as creating many small files is slow even if they add up to few bytes.
+    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return numbered.selectExpr(
         "* EXCEPT (line_no)",
         f"lpad(string(line_no div {lines_per_piece}), 16, '0') AS piece",
         "line_no AS position",
-    ).repartition("file_name", "piece")
+    ).repartition(tasks, "file_name", "piece")
 
 
 def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = ()) -> None:

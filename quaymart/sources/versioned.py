@@ -5,7 +5,7 @@ So every write goes to a folder of its own, and a one-line JSON file, written la
 folders that make up the new version.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,6 +22,9 @@ _PART = "part"
 # shuffle is cheaper than the small files.
 _FEW_PARTS = 8
 
+# Many parts that are smaller than this on average share one folder until they have grown.
+MIN_PART_ROWS = 50_000
+
 
 class _Listing(NamedTuple):
     folders: list[str]
@@ -55,9 +58,13 @@ class VersionedTable:
     def highest_key(self, version: int | None = None) -> int:
         return self._listing(version).highest_key
 
-    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The table as of `version` (default: the latest), or only some of its parts."""
-        return self._scan({name for name in self._folders(version) if parts is None or _part_of(name) in parts})
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest."""
+        return self._scan(self._folders(version))
+
+    def read_part(self, part: int, version: int | None = None) -> DataFrame:
+        folders = {name for name in self._folders(version) if _part_of(name) in (part, None)}
+        return self._scan(folders).where(f"{self._part_by} = {part}")
 
     def read_added(self, version: int) -> DataFrame:
         """The rows in the files that `version` itself wrote."""
@@ -69,21 +76,33 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int, **metrics: Column) -> dict:
         """Make `rows` the whole table. Like the other writes, returns the `metrics` of the rows."""
-        return self._write(rows, version, set(), metrics)
+        return self._write(self._with_part(rows), version, set(), metrics)
 
     def append(self, rows: DataFrame, version: int, **metrics: Column) -> dict:
-        return self._write(rows, version, self._folders(version - 1), metrics)
+        return self._write(self._with_part(rows), version, self._folders(version - 1), metrics)
 
     def update(
         self, touching: DataFrame, version: int, merge: Callable[[DataFrame], DataFrame], **metrics: Column
     ) -> dict:
-        """Replace the parts that the rows of `touching` fall in by `merge` of their stored rows."""
+        """Replace the parts that the rows of `touching` fall in by `merge` of their stored rows.
+
+        `merge` also gets the rows of any parts that share a folder, and must pass them on.
+        """
         if self._part_by is None:
             return self.replace(merge(self.read(version - 1)), version, **metrics)
-        parts = {row[0] for row in touching.selectExpr(self._part_by).distinct().collect()}
-        before = self._folders(version - 1)
-        touched = {name for name in before if _part_of(name) in parts}
-        return self._write(merge(self._scan(touched)), version, before - touched, metrics, len(parts) > _FEW_PARTS)
+        part_in = {name: _part_of(name) for name in self._folders(version - 1)}
+        shared = self._scan({name for name, part in part_in.items() if part is None})
+        parts = touching.selectExpr(f"{self._part_by} AS {_PART}").union(shared.selectExpr(self._part_by))
+        sizes = dict(parts.groupBy(_PART).count().collect())
+        touched = {name for name, part in part_in.items() if part is None or part in sizes}
+
+        merged = merge(self._scan(touched))
+        new_sizes = [sizes[part] for part in sizes.keys() - part_in.values()]
+        if len(new_sizes) <= _FEW_PARTS or sum(new_sizes) >= MIN_PART_ROWS * len(new_sizes):
+            merged = self._with_part(merged)
+            if len(sizes) > _FEW_PARTS:
+                merged = merged.hint("rebalance", _PART)
+        return self._write(merged, version, part_in.keys() - touched, metrics)
 
     def unused_folders(self, oldest_needed: int) -> list[str]:
         """Paths that no version from `oldest_needed` on refers to. Housekeeping may remove them."""
@@ -104,19 +123,17 @@ class VersionedTable:
         paths = (f"{self._folder.path}/data/{name}" for name in sorted(folders))
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, version: int, kept: set[str], metrics: dict, regroup: bool = False) -> dict:
-        schema, levels = self.schema, []
-        if self._part_by:
-            schema, levels = {**schema, _PART: "int"}, [_PART]
-            rows = rows.withColumn(_PART, F.expr(self._part_by))
-        if regroup:
-            rows = rows.hint("rebalance", _PART)
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.expr(self._part_by)) if self._part_by else rows
+
+    def _write(self, rows: DataFrame, version: int, kept: set[str], metrics: dict) -> dict:
+        levels = {_PART: "int"} if _PART in rows.columns else {}
         if self._key:
             metrics = {**metrics, "highest_key": F.max(self._key)}
         rows, measured = observed(rows, **metrics)
 
         name = f"{version}-{uuid4().hex[:12]}"
-        conform(rows, schema).write.partitionBy(*levels).parquet(f"{self._folder.path}/data/{name}")
+        conform(rows, self.schema | levels).write.partitionBy(*levels).parquet(f"{self._folder.path}/data/{name}")
         written = [f"{name}/{part}" for part in self._folder.names(f"data/{name}")] if levels else [name]
 
         results = measured()
@@ -133,5 +150,6 @@ def _version_of(name: str) -> int:
     return int(name.partition("-")[0])
 
 
-def _part_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _part_of(folder: str) -> int | None:
+    """None for a folder that several parts share."""
+    return int(folder.rpartition("=")[2]) if "=" in folder else None

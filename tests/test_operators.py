@@ -63,7 +63,9 @@ def test_roots_of_long_chains_loops_and_tails_into_loops(spark):
 def test_nearest_source_breaks_ties_by_the_smallest_source(spark):
     random = Random(2)
     edges = {(random.randrange(150), random.randrange(150)) for _ in range(260)}
-    edges |= {(5, 200), *((node, node + 1) for node in range(200, 212)), (212, 7), (212, 205), (300, 301), (301, 300)}
+    # Two long chains with ways back and across, far deeper than the search can go without shortcuts.
+    edges |= {(9, 200), (5, 300), (280, 7), (400, 401), (401, 400), (250, 351), (360, 261), (270, 375)}
+    edges |= {(node, node + step) for node in (*range(200, 280), *range(300, 380)) for step in (1, -1)}
     best = {source: (0, source) for source in (5, 3, 9, 999)}
     for _ in edges:
         for src, dst in edges:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quaymart.sources.files import Folder
 from quaymart.sources.outputs import SUPERSEDED, save_as_table, store
 from quaymart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.versioned import MIN_PART_ROWS, VersionedTable
 from tests.comparing import rows
 
 
@@ -43,13 +43,18 @@ def test_update_rewrites_only_the_parts_it_touches(spark, table):
     table.update(spark.range(15, 25), 2, lambda stored: stored.where("id = 12"))
     assert ids(table.read()) == [*range(10), 12]
     assert ids(table.read_removed(2)) == list(range(10, 30))
-    assert set(table.read(2, parts=[0]).inputFiles()) == set(table.read(1, parts=[0]).inputFiles())
+    assert set(table.read_part(0, 2).inputFiles()) == set(table.read_part(0, 1).inputFiles())
 
 
-def test_many_touched_parts_do_not_multiply_the_files(spark, table):
-    scattered = spark.range(200).repartition(8)
-    table.update(scattered, 1, lambda stored: stored.union(scattered))
-    assert len(table.read().inputFiles()) == 20
+def test_many_small_parts_share_a_folder_until_they_grow_and_then_get_one_file_each(spark, table):
+    def add(added, version):
+        table.update(added, version, lambda stored: stored.union(added))
+        return {Path(path).parent for path in table.read().inputFiles()}
+
+    assert len(add(spark.range(200), 1)) == len(add(spark.range(1), 2)) == 1
+    assert ids(table.read_part(0)) == [0, *range(10)]
+    assert len(add(spark.range(20 * MIN_PART_ROWS, numPartitions=8).selectExpr("id % 200 AS id"), 3)) == 20
+    assert (len(table.read().inputFiles()), table.read().count()) == (20, 20 * MIN_PART_ROWS + 201)
 
 
 def test_unused_folders_are_listed_but_left_alone(spark, table):
