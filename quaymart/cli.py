@@ -35,7 +35,12 @@ STREAMS = {
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    return Archive(spark, args.archive) if args.archive else LiveTables(spark, args.database)
+    if args.database:
+        return LiveTables(spark, args.database)
+    archive = Archive(spark, args.archive)
+    if args.as_of not in archive.extract_dates(*TABLES):
+        raise RunRefused(f"the archive has no extract of {args.as_of}")
+    return archive
 
 
 def _now() -> datetime:
@@ -70,6 +75,15 @@ def restart_command(spark: SparkSession, args: argparse.Namespace) -> None:
     batch.mark_restart(args.job)
 
 
+def close_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give up on the open batch: what it has loaded becomes visible, and later days can run."""
+    mart = Mart(spark, args.mart)
+    batch = landing_of(mart).run_log.unfinished_batch() or mart.run_log.unfinished_batch()
+    if batch is None:
+        raise RunRefused("no batch is open")
+    batch.close(force=True)
+
+
 def sql_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the mart's tables and report views."""
     return run_sql(Mart(spark, args.mart).snapshot(), args.statement, args.as_of)
@@ -131,8 +145,8 @@ def _parser() -> argparse.ArgumentParser:
         source = extracting.add_mutually_exclusive_group(required=True)
         source.add_argument("--archive", metavar="FOLDER", help="Parquet tables of dated extracts")
         source.add_argument("--database", help="catalog database with the live tables")
-    for inspection in (status_command, check_command, unused_command):
-        command(inspection, "mart")
+    for action in (status_command, close_command, check_command, unused_command):
+        command(action, "mart")
     command(restart_command, "mart").add_argument("job", help="for example load_orders")
     command(sql_command, "mart", dated=True).add_argument("statement")
     command(stage_command, "files", "stage").add_argument("table", choices=[table.name for table in TABLES])

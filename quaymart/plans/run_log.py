@@ -178,9 +178,9 @@ class Batch:
             raise RunRefused(f"{job} has not stopped part-way in batch {self.id}")
         self._log.record(entry, status=RESTART)
 
-    def close(self) -> None:
+    def close(self, force: bool = False) -> None:
         unfinished = [job for job in self._log.jobs[1:] if self.status(job) not in (None, COMPLETE)]
-        if unfinished:
+        if unfinished and not force:
             raise RunRefused(f"batch {self.id} has unfinished jobs: {', '.join(unfinished)}")
         self._entry = self._log.record(self._entry, status=COMPLETE, bookmark=COMPLETE, end_tms=_now())
 

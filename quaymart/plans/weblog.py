@@ -44,6 +44,10 @@ class WebLog:
 
     def append_new_files(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
         """Add the lines of those files that no earlier version has loaded."""
+        last_append = self.lines.latest_version()
+        if self.loaded_files.latest_version() < last_append < version:
+            # That load was given up between its two steps.
+            self.remember_files(last_append)
         new_lines = lines.join(self.loaded_files.read(version - 1), "file_name", "left_anti")
         return self.append(new_lines, version, run_time)
 

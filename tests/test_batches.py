@@ -133,11 +133,13 @@ def test_a_delta_refresh_from_live_tables_leaves_earlier_rejects_out(spark, shop
     assert loaded.table(PRODUCT).count() == 2
 
 
-def test_a_log_load_that_stopped_before_noting_its_files_does_not_double_them(spark, tmp_path):
+@pytest.mark.parametrize("next_version", [1, 2], ids=["repeated", "given up"])
+def test_a_log_load_that_stopped_before_noting_its_files_does_not_double_them(spark, tmp_path, next_version):
     weblog, run_time = WebLog(spark, tmp_path), midnight(day(1))
     lines = frame(spark, numbered({"weblog_1.log": [log_line(), log_line(), "cut off"]}), FILE_LINES)
     weblog.append_new_files(lines, 1, run_time)
-    weblog.load(lines, run_time)
+    weblog.append_new_files(lines, next_version, run_time)
+    weblog.remember_files(next_version)
     weblog.load(lines, run_time)
     assert weblog.hits().count() == 2
     assert_rows(weblog.rejects(), [("weblog_1.log", "malformed", "cut off")])

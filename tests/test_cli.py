@@ -30,3 +30,17 @@ def test_refresh_then_look_at_the_mart(spark, shop_dir, tmp_path, capsys):
 def test_run_a_job_by_name(spark, shop_dir, capsys):
     main(["run", "cheapest_suppliers", "--archive", shop_dir])
     assert "runner_up_price" in capsys.readouterr().out
+
+
+def test_a_day_that_cannot_be_extracted_can_be_given_up(spark, shop_dir, tmp_path):
+    mart, logs = str(tmp_path / "mart"), tmp_path / "logs"
+    extract = ["extract", "--archive", shop_dir, "--logs", str(logs), "--landing", f"{mart}/landing", "--as-of"]
+    with pytest.raises(SystemExit, match="no extract of 2021-03-02"):
+        main([*extract, "2021-03-02"])
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        main([*extract, "2021-03-01"])
+    logs.mkdir()
+    with pytest.raises(SystemExit, match="still open"):
+        main([*extract, "2021-03-05"])
+    main(["close", "--mart", mart])
+    main([*extract, "2021-03-05"])
