@@ -3,11 +3,12 @@
 Windows here run over an id's sound rows, of which there is at most one per extract.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import LOOKBACK_DAYS, OPEN_END, day_literal, recently_updated
-from quaymart.functions.rows import changed_columns, differs_from_previous, packed
+from quaymart.functions.rows import changed_columns, differs_from_previous, fingerprint, packed
+from quaymart.operators.screening import sound_rows
 from quaymart.operators.sets import union_all
 from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRODUCT
 from quaymart.sources.archive import Archive
@@ -18,18 +19,18 @@ _COMPARED = [name for name in ORDERS.attributes if name != "last_update_dt"]
 _LABELS = {PRODUCT: "description", COMPANY: "name", CUSTOMER: "full_name"}
 
 
-def with_previous_order(sound_orders: DataFrame) -> DataFrame:
-    """Add the order's values in its previous sound row as `previous`, and that row's `previous_date`."""
+def with_previous(sound_orders: DataFrame, value: Column | str) -> DataFrame:
+    """Add a value from the order's previous sound row as `previous`, and that row's `previous_date`."""
     history = Window.partitionBy("order_num").orderBy("extract_date")
     return sound_orders.withColumns(
-        {"previous": F.lag(packed(_COMPARED)).over(history), "previous_date": F.lag("extract_date").over(history)}
+        {"previous": F.lag(value).over(history), "previous_date": F.lag("extract_date").over(history)}
     )
 
 
 def order_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change to an order between two extracts, with the columns it touched."""
     return (
-        with_previous_order(Archive(spark, source_dir).sound(ORDERS))
+        with_previous(Archive(spark, source_dir).sound(ORDERS), packed(_COMPARED))
         .where(F.col("previous") != packed(_COMPARED))
         .select(
             "order_num",
@@ -46,11 +47,12 @@ def delta_missed_changes(spark: SparkSession, source_dir: str, lookback_days: in
     """New and changed orders of the newest extract whose update date would keep them out of the delta."""
     archive = Archive(spark, source_dir)
     as_of = archive.latest_date(ORDERS)
+    orders = sound_rows(archive.extracts(ORDERS).withColumn("content", fingerprint(_COMPARED)), ORDERS)
     return (
-        with_previous_order(archive.sound(ORDERS))
+        with_previous(orders, "content")
         .where(F.col("extract_date") == day_literal(as_of))
         .where(~recently_updated(as_of, lookback_days).eqNullSafe(True))
-        .where(~F.col("previous").eqNullSafe(packed(_COMPARED)))
+        .where("previous IS DISTINCT FROM content")
         .selectExpr(
             "order_num", "nvl2(previous_date, 'changed', 'new') AS change_type", "last_update_dt", "previous_date"
         )

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.functions.rows import differs_from_previous
+from quaymart.functions.rows import differs_from_previous, fingerprint
 from quaymart.operators.lookups import Members
-from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED
+from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED, with_load_time
 from quaymart.operators.screening import rejected, screen
 from quaymart.operators.sets import union_all
-from quaymart.plans.loading import vet
+from quaymart.plans.loading import resolve, vet
 from quaymart.schemas import COMPANY, DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES, Table, conform
 from quaymart.session import run_together
 from quaymart.sources.access_log import parse_lines
@@ -81,16 +81,21 @@ def weblog_rejects(spark: SparkSession, source_dir: str, rejects_dir: str | None
     return store(lines.select("file_name", "line_no", "reject_reason", "line"), f"{folder}/weblog_rejects")
 
 
-def row_outcomes(vetted: DataFrame, table: Table) -> DataFrame:
+def row_outcomes(extracts: DataFrame, table: Table, members: Members) -> DataFrame:
     """Whether each distinct row is `rejected`, `inserted`, `updated` or `unchanged`, with its `copies`."""
+    # Once rows are screened, a fingerprint goes through the lookups in place of their values.
     tracked = [name for name in table.attributes if name not in _NOT_LOADED]
+    screened = screen(extracts, table).withColumns(
+        {"content": fingerprint(tracked), "whole_row": fingerprint([*table.columns, "extract_date"])}
+    )
+    vetted = resolve(with_load_time(screened), table, members)
     # Refused rows are scattered, so that a crowd of them with one id doesn't meet in one task.
-    scatter = F.expr(f"nvl2(reject_reason, xxhash64(extract_date, {', '.join(table.columns)}), NULL)")
+    scatter = F.expr("nvl2(reject_reason, whole_row, NULL)")
     history = Window.partitionBy(*table.id, "scatter").orderBy("extract_date")
     outcome = (
         F.when(F.isnotnull("reject_reason"), "rejected")
         .when(F.lag("extract_date").over(history).isNull(), INSERTED)
-        .when(differs_from_previous(tracked, history), UPDATED)
+        .when(differs_from_previous(["content"], history), UPDATED)
         .otherwise(UNCHANGED)
     )
     # Without a shuffle of its own, the window would keep Spark from splitting the join before it.
@@ -103,7 +108,7 @@ def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     archive = Archive(spark, source_dir)
     members = archived_members(archive)
     outcomes = union_all(
-        row_outcomes(vet(archive.extracts(table), table, members), table).withColumn("table_name", F.lit(table.name))
+        row_outcomes(archive.extracts(table), table, members).withColumn("table_name", F.lit(table.name))
         for table in TABLES
     )
     return outcomes.groupBy("table_name", "extract_date").agg(

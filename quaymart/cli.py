@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -164,6 +165,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in catalog.jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("quaymart").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
     except RunRefused as refusal:

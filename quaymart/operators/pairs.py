@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaymart.operators.lookups import splittable
 from quaymart.operators.ranking import top_per_group
-from quaymart.operators.sets import union_all
+from quaymart.operators.sets import across_all_tasks, union_all
 from quaymart.sources.scratch import materialize, materialize_measuring
 
 MAX_EDITS = 2
@@ -43,6 +43,7 @@ def near_equal_texts(texts: DataFrame, block: str, text: str, crowd_size: int =
     segments left out are cut up in the same way, and so on. No pair is lost by that.
     """
     key, candidates = [block, "signature"], []
+    texts = across_all_tasks(texts, block, text)
     shorter, longer = (
         texts.selectExpr(block, f"{text} AS {side}", "0L AS signature", f"{text} AS rest")
         for side in ("text_a", "text_b")

@@ -1,4 +1,4 @@
-"""Stacking tables."""
+"""Stacking tables, and dealing their rows out to tasks."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -16,3 +16,8 @@ def add_up(totals: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Combine tables of partial totals, summing every column that is not a key."""
     stacked = union_all(totals)
     return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stacked.columns if name not in keys))
+
+
+def across_all_tasks(rows: DataFrame, *columns: str) -> DataFrame:
+    """Repartition without letting Spark merge small partitions, ahead of work that their size understates."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -36,7 +36,11 @@ NEEDS = {**dict.fromkeys(DIMENSIONS, ()), PRICE: (PRODUCT, COMPANY), ORDERS: DIM
 
 def vet(extracts: DataFrame, table: Table, members: Members, run_time: datetime | None = None) -> DataFrame:
     """The distinct rows of dated extracts with their dimension keys and any `reject_reason`."""
-    screened = with_load_time(screen(conform(extracts, table.dated_schema), table), run_time)
+    screened = screen(conform(extracts, table.dated_schema), table)
+    return resolve(with_load_time(screened, run_time), table, members)
+
+
+def resolve(screened: DataFrame, table: Table, members: Members) -> DataFrame:
     if table is PRICE:
         return resolve_prices(screened, members)
     if table is ORDERS:

@@ -4,6 +4,7 @@ Every change of state is a new one-line JSON file, so nothing is ever updated in
 that starts in a new process finds exactly what the last one left. Scheduling is the caller's job.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
@@ -28,6 +29,8 @@ RESTARTED = "RESTARTED"
 
 NO_BOOKMARK = "NULL"
 
+logger = logging.getLogger(__name__)
+
 
 class RunRefused(RuntimeError):
     """The run log does not allow this now."""
@@ -109,6 +112,7 @@ class RunLog:
         """Log the next state of a job. This fails if another run has logged one in the meantime."""
         entry = replace(entry, event=entry.event + 1, **changes)
         self._folder.write_json(f"{_job_folder(entry.batch_id, entry.job_id)}/{entry.event:05d}.json", asdict(entry))
+        logger.info("batch %d: %s %s at %s", entry.batch_id, entry.job_name, entry.status, entry.bookmark)
         return entry
 
     def read(self) -> DataFrame:

@@ -33,7 +33,7 @@ class Folder:
         return sorted(name for name, _ in self._entries(subfolder))
 
     def partition_levels(self, subfolder: str = "") -> list[str]:
-        """The column names of a `column=value` folder layout, judged by one entry on each level."""
+        """The column names of a `column=value` folder layout, going by one entry on each level."""
         name, status = next(self._entries(subfolder), ("", None))
         if "=" not in name or not status.isDirectory():
             return []

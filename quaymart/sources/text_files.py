@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaymart.operators.sets import across_all_tasks
 from quaymart.schemas import ddl
 from quaymart.sources.files import Folder
 from quaymart.sources.outputs import vacate
@@ -61,13 +62,12 @@ def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
 
 def in_pieces(numbered: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """Turn a table of lines with a `line_no` into the form that `write_lines` takes."""
-    # A fixed number of tasks, as creating many small files is slow even if they add up to few bytes.
-    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return numbered.selectExpr(
+    pieces = numbered.selectExpr(
         "* EXCEPT (line_no)",
         f"lpad(string(line_no div {lines_per_piece}), 16, '0') AS piece",
         "line_no AS position",
-    ).repartition(tasks, "file_name", "piece")
+    )
+    return across_all_tasks(pieces, "file_name", "piece")
 
 
 def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = ()) -> None:

@@ -53,7 +53,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The highest version written, 0 for a new table."""
-        return max(map(_version_of, self._folder.names("versions")), default=0)
+        return self._latest_attempt(None)[0]
 
     def highest_key(self, version: int | None = None) -> int:
         return self._listing(version).highest_key
@@ -110,9 +110,21 @@ class VersionedTable:
         older = (name for name in self._folder.names("data") if _version_of(name) < oldest_needed)
         return [f"{self._folder.path}/data/{name}" for name in older if name not in needed]
 
+    def _attempts(self, version: int) -> list[str]:
+        return [f"versions/{version}/{name}" for name in self._folder.names(f"versions/{version}")]
+
+    def _latest_attempt(self, at_most: int | None) -> tuple[int, str | None]:
+        # A stream asks for the version it wrote last, which is found without listing all the others.
+        if at_most and (attempts := self._attempts(at_most)):
+            return at_most, attempts[-1]
+        for version in sorted(map(int, self._folder.names("versions")), reverse=True):
+            if (at_most is None or version < at_most) and (attempts := self._attempts(version)):
+                return version, attempts[-1]
+        return 0, None
+
     def _listing(self, version: int | None) -> _Listing:
-        names = [name for name in self._folder.names("versions") if version is None or _version_of(name) <= version]
-        return _Listing(**self._folder.read_json(f"versions/{names[-1]}")) if names else _Listing([], 0)
+        _, name = self._latest_attempt(version)
+        return _Listing(**self._folder.read_json(name)) if name else _Listing([], 0)
 
     def _folders(self, version: int | None) -> set[str]:
         return set(self._listing(version).folders)
@@ -142,8 +154,7 @@ class VersionedTable:
         return results
 
     def _commit(self, version: int, listing: _Listing) -> None:
-        attempt = sum(_version_of(name) == version for name in self._folder.names("versions"))
-        self._folder.write_json(f"versions/{version:010d}-{attempt:04d}.json", listing._asdict())
+        self._folder.write_json(f"versions/{version}/{len(self._attempts(version)):04d}.json", listing._asdict())
 
 
 def _version_of(name: str) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.schemas import Schema
+from quaymart.sources.files import Folder
 from quaymart.sources.versioned import VersionedTable
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -47,6 +48,12 @@ class StreamJob(ABC):
         staged.replace(rows, version)
         return staged.read(version)
 
+    def unused_folders(self) -> list[str]:
+        """The data of old table versions. The last two stay, as the newest batch may be replayed."""
+        folder = Folder(self.spark, self.folder)
+        tables = [self.table(name, {}) for name in folder.names() if folder.exists(f"{name}/versions")]
+        return [path for table in tables for path in table.unused_folders(table.latest_version() - 1)]
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for arrivals at an interval such as '1 minute'; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from quaymart import catalog
@@ -11,6 +13,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.jobs())
 
 
+def test_the_documentation_names_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"`{name}`" not in text] == []
+
+
 def test_refresh_then_look_at_the_mart(spark, shop_dir, tmp_path, capsys):
     mart, logs = str(tmp_path / "mart"), write_files(tmp_path / "logs", {"weblog_1.log": [log_line()]})
     main(["refresh", "--archive", shop_dir, "--logs", logs, "--mart", mart, "--as-of", "2021-03-01"])

@@ -1,6 +1,7 @@
 """Streams under late, repeated and interrupted deliveries."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,7 @@ def test_an_old_or_repeated_extract_never_overwrites_a_newer_one(spark, tmp_path
         job.result().select("order_num", "total_amount", "extract_date", "first_seen"),
         [(1, 15.0, day(2), day(1)), (2, 10.0, day(1), day(1))],
     )
+    assert sorted(Path(path).parents[1].name for path in job.unused_folders()) == ["orders", "stage"]
     assert_rows(job.quarantine.read().select("reject_reason"), [("duplicate_key",), ("duplicate_key",), ("null_key",)])
 
 
