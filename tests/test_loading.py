@@ -1,5 +1,7 @@
+import shutil
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -14,7 +16,8 @@ from quaymart.operators.screening import accepted, screen, sound_rows
 from quaymart.plans import previews
 from quaymart.plans.loading import backfill, load
 from quaymart.plans.mart import Mart
-from quaymart.schemas import COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT, TABLES
+from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES
+from quaymart.session import run_together
 from quaymart.sources.archive import Archive
 from tests.awkward_data import DAYS
 from tests.building import day, frame, order, write_archive
@@ -34,14 +37,20 @@ def keys(mart, table) -> dict:
     return dict(rows(mart.table(table).read().select(table.id[0], table.surrogate_key)))
 
 
-@pytest.fixture
-def stocked(mart):
-    """A mart that knows products 1 and 2, company 1 and, under another key, customer 1."""
+@pytest.fixture(scope="module")
+def stocked_folder(spark, tmp_path_factory):
+    mart = Mart(spark, tmp_path_factory.mktemp("stocked"))
     put(mart, PRODUCT, *({"prod_id": number, "extract_date": day(1)} for number in (1, 2)))
     put(mart, COMPANY, {"cu_id": 1, "extract_date": day(1)})
     put(mart, CUSTOMER, {"do_id": 9, "extract_date": day(1)})
     put(mart, CUSTOMER, {"do_id": 1, "extract_date": day(1)})
-    return mart
+    return mart.path
+
+
+@pytest.fixture
+def stocked(spark, stocked_folder, tmp_path):
+    """A mart that knows products 1 and 2, company 1 and, under another key, customer 1."""
+    return Mart(spark, shutil.copytree(stocked_folder, tmp_path / "mart"))
 
 
 def product(prod_id, class_, number):
@@ -147,20 +156,23 @@ def test_the_integrity_check_finds_damage(spark, stocked):
 
 def test_backfill_equals_loading_day_by_day_and_a_repeated_load_changes_nothing(spark, awkward_dir, tmp_path):
     archive, at_once, daily = Archive(spark, awkward_dir), Mart(spark, tmp_path / "a"), Mart(spark, tmp_path / "b")
+
+    def load_day(extract_date):
+        for tier in (DIMENSIONS, (PRICE, ORDERS)):
+            loads = [partial(load, daily, table, archive.extract_on(table, extract_date)) for table in tier]
+            run_together(spark, loads)
+        return daily.snapshot()
+
     backfill(at_once, archive, TABLES)
-    for extract_date in DAYS:
-        for table in TABLES:
-            load(daily, table, archive.extract_on(table, extract_date))
+    *_, final, repeated = map(load_day, [*DAYS, DAYS[-1]])
 
     for table in TABLES:
-        loaded = daily.table(table).read()
+        loaded = final.table(table)
         surrogates = [name for name in loaded.columns if name.endswith("_key")]
         assert_rows(loaded.drop(*surrogates), at_once.table(table).read().drop(*surrogates))
         own_keys = [key for (key,) in rows(loaded.select(table.surrogate_key))]
         assert len(set(own_keys)) == len(own_keys) and min(own_keys) > 0
-
-        load(daily, table, archive.extract_on(table, DAYS[-1]))
-        assert_rows(daily.table(table).read(), loaded)
+        assert_rows(repeated.table(table), loaded)
 
     for dimension in (COMPANY, PRODUCT):
         used = rows(daily.table(PRICE).read().select(dimension.id[0], dimension.surrogate_key))

@@ -1,5 +1,6 @@
 """Streams under late, repeated and interrupted deliveries."""
 
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -86,9 +87,14 @@ def test_an_old_or_repeated_extract_never_overwrites_a_newer_one(spark, tmp_path
         job.result().select("order_num", "total_amount", "extract_date", "first_seen"),
         [(1, 15.0, day(2), day(1)), (2, 10.0, day(1), day(1))],
     )
-    assert sorted(Path(path).parents[1].name for path in job.unused_folders()) == ["orders", "stage"]
     assert_rows(job.quarantine.read().select("reject_reason"), [("duplicate_key",), ("duplicate_key",), ("null_key",)])
 
+    # Both attempts at the first delivery are obsolete, except the second one's appended rejects.
+    unused = job.unused_folders()
+    assert Counter(Path(path).parents[1].name for path in unused) == {"orders": 2, "stage": 2, "quarantine": 1}
+    in_use = job.orders.read(2).inputFiles() + job.orders.read().inputFiles() + job.quarantine.read().inputFiles()
+    assert not [path for path in unused for file in in_use if path in file]
+
 
 def test_no_price_version_is_lost_when_extracts_arrive_together(spark, tmp_path):
     rig = Rig(spark, tmp_path, PriceHistory)
