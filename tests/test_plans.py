@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymart.analytics.pricing import with_list_price
+from quaymart.audits.rejects import row_outcomes
 from quaymart.functions.dates import REPORTING_DAY
 from quaymart.operators.lookups import lookup, resolve_orders
 from quaymart.operators.merges import with_load_time
@@ -31,6 +32,10 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
+def some_members(spark):
+    return spark.range(1000).selectExpr("id AS member_id", "id AS member_key", "TIMESTAMP_NTZ '2021' AS known_since")
+
+
 @pytest.fixture
 def archive(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
@@ -95,8 +100,13 @@ def test_a_crowd_of_clashing_or_null_ids_is_split_in_screening(skewed, hot_id):
 def test_a_hot_buyer_product_and_seller_are_each_split_in_key_lookups(spark, skewed):
     hot_ids = ("key AS buyer", "key + 1 AS prod_id", "key + 2 AS seller")
     orders = skewed.selectExpr("*", *hot_ids, "'COMPANY_PO' AS order_type", "string(NULL) AS reject_reason")
-    members = spark.range(1000).selectExpr("id AS member_id", "id AS member_key", "TIMESTAMP_NTZ '2021' AS known_since")
-    assert final_plan(resolve_orders(with_load_time(orders), lambda table: members)).count("skew=true") == 3
+    resolved = resolve_orders(with_load_time(orders), lambda table: some_members(spark))
+    assert final_plan(resolved).count("skew=true") == 3
+
+
+def test_the_window_in_load_counts_does_not_keep_a_hot_product_from_being_split(spark, skewed):
+    prices = skewed.selectExpr("id AS cu_id", "key AS prod_id", "1d AS unit_price", "text AS supplier_flag", "*")
+    assert "skew=true" in final_plan(row_outcomes(prices, PRICE, lambda table: some_members(spark)))
 
 
 def test_a_hot_offer_is_split_in_the_list_price_lookup(skewed):
