@@ -56,6 +56,10 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for arrivals at an interval such as '1 minute'; without one, stop when caught up."""
+        stored = Folder(self.spark, self.folder).names()
+        if stored and "checkpoint" not in stored:
+            # Micro-batches would be numbered from the start again, below the tables' own versions.
+            raise RuntimeError(f"{self.folder} is not empty but has no checkpoint; start in a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.arrivals()

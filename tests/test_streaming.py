@@ -52,6 +52,13 @@ def test_each_log_file_is_ingested_exactly_once(spark, tmp_path):
     assert_rows(job.weblog.rejects(), [("weblog_2.log", "malformed", "cut off")])
 
 
+def test_a_job_that_has_lost_its_checkpoint_does_not_start_over_on_its_old_tables(spark, tmp_path):
+    job = HourlyDevices(spark, write_files(tmp_path / "inbox", {}), tmp_path / "state")
+    job.apply(frame(spark, [(log_line(),)], "line string"), version=7)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.catch_up()
+
+
 def test_a_late_line_is_counted_in_its_own_hour(spark, tmp_path):
     rig, next_year = Rig(spark, tmp_path, HourlyDevices), 365 * 86_400
     rig.logs(weblog_1=[log_line(10), log_line(next_year)])
