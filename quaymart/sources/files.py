@@ -18,6 +18,11 @@ class Folder:
     def _locate(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme, for libraries that don't share Spark's defaults."""
+        return self._fs.makeQualified(self._locate("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -60,12 +65,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value) -> None:
-        """Create a one-line JSON file. Readers see all of it or nothing; a name is never reused."""
+        self.write_bytes(name, json.dumps(value).encode() + b"\n")
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. Readers see all of it or nothing; a name is never reused."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}_draft-{uuid4().hex}"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(json.dumps(value).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
