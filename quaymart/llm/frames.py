@@ -1,0 +1,47 @@
+"""DataFrame steps that several operators share."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def readable(column: str) -> Column:
+    """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, even if `body` uses it inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def uniform(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / (1 << 53)
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Left-join `rows` to a table with one row per key, spreading each key over tasks by another column.
+
+    A lookup row is copied only to the salts that its key occurs with, so rare keys cost nothing.
+    `rows` is read twice and should be a stored table.
+    """
+    salt = spare_name(rows, "salt")
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, salt).distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, salt], "left").drop(salt)
+
+
+def in_fold(folds: int, remainder: int) -> Column:
+    """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
