@@ -5,11 +5,12 @@ on clean texts is estimated as the loss on unlabelled texts less the toxic texts
 estimate can only fall below zero by overfitting, so it is held at zero, where it rewards nothing.
 
 The model is linear in terms, which are whole words and the beginnings of words, so that it knows
-inflected forms it has not seen. Terms only ever add to a score: no harmless padding offsets an insult.
+inflected forms it has not seen. Terms only ever add to a score, and long texts are also scored
+passage by passage, so harmless padding doesn't hide an insult.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from quaymart.llm.arrays import bounds_of, owners, ranges, sigmoid
 from quaymart.llm.sampling import sample_texts
 from quaymart.llm.tasks import map_batches, per_text, text_slices
-from quaymart.llm.words import plain_words, word_hashes
+from quaymart.llm.words import Words, plain_words, word_hashes
 from quaymart.sources.scratch import materialize_measuring
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 4096
 THRESHOLD = 0.7
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+PASSAGE_WORDS = 512
 
 # Counts saturate as in BM25: a term is at half strength at this many uses, plus so many per word of the text.
 _HALF_STRENGTH, _HALF_STRENGTH_PER_WORD = 0.5, 0.002
@@ -47,9 +49,18 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        text_numbers, terms, strengths = _term_strengths(texts, self.terms)
+        """The score of each whole text, or of its worst passage if that is higher."""
+        words = plain_words(texts)
+        passages = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
+        text_numbers, places = owners(passages), ranges(np.zeros_like(passages), passages)
+        cut_evenly = replace(words, counts=(words.counts[text_numbers] + places) // passages[text_numbers])
+        worst = np.maximum.reduceat(self._logits(cut_evenly), bounds_of(passages)[:-1])
+        return pa.array(sigmoid(np.maximum(self._logits(words), worst)))
+
+    def _logits(self, words: Words) -> np.ndarray:
+        text_numbers, terms, strengths = _term_strengths(words, self.terms)
         evidence = strengths * self.weights[np.searchsorted(self.terms, terms)]
-        return pa.array(sigmoid(_BASE_LOGIT + np.bincount(text_numbers, evidence, len(texts))))
+        return _BASE_LOGIT + np.bincount(text_numbers, evidence, len(words.counts))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -100,7 +111,7 @@ def fit_toxicity(
     terms, evidence = _telling_terms(examples, prior, sizes["toxic"] / sizes["unlabelled"], max_terms)
 
     def features(texts: pa.Array) -> pa.Array:
-        text_numbers, found, strengths = _term_strengths(texts, terms)
+        text_numbers, found, strengths = _term_strengths(plain_words(texts), terms)
         entries = pa.StructArray.from_arrays([np.searchsorted(terms, found), strengths], ["column", "strength"])
         return pa.ListArray.from_arrays(bounds_of(np.bincount(text_numbers, minlength=len(texts))), entries)
 
@@ -155,7 +166,7 @@ def _telling_terms(examples: DataFrame, prior: float, size_ratio: float, limit:
 
 def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        text_numbers, terms, strengths = _term_strengths(batch["text"])
+        text_numbers, terms, strengths = _term_strengths(plain_words(batch["text"]))
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text_numbers]
         encoded = pa.array(terms).dictionary_encode()
         addends = {"toxic": strengths * toxic, "unlabelled": strengths * ~toxic, "toxic_texts": toxic}
@@ -163,9 +174,8 @@ def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"term": encoded.dictionary, **sums})
 
 
-def _term_strengths(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _term_strengths(words: Words, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Text number, term and strength from 0 to 1, for each term of each text, or those in a vocabulary."""
-    words = plain_words(texts)
     lengths = pc.utf8_length(words.distinct).to_numpy()
     stemmed = [np.flatnonzero(lengths >= length) for length in STEM_LENGTHS]
     stems = (pc.utf8_slice_codeunits(words.distinct.take(rows), 0, n) for rows, n in zip(stemmed, STEM_LENGTHS))
