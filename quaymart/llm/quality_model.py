@@ -184,7 +184,7 @@ def _labels(rows: pa.Table) -> np.ndarray:
 
 def _matrix(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
     """A row of one view's features per document, ending in a one."""
-    column = pa.chunked_array([rows[view]]).combine_chunks()
+    column = pa.table(rows)[view].combine_chunks()
     if view == "content":
         features = raw_bytes(column)[0].reshape(-1, _CONTENT_SIZE) / 255
     else:
