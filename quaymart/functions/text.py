@@ -1,5 +1,6 @@
-"""Whole lines of text."""
+"""Whole lines of text, and quoting text for SQL."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,11 +15,25 @@ def doubled_quotes(quote: str) -> dict[str, str]:
 
 def text_fields(line: str, names: Iterable[str], csv_options: dict[str, str]) -> Column:
     """A struct of the unwrapped fields of a line that is known to have exactly these."""
-    # The CSV parser takes a final NUL character for the end of its input, so a spare field follows.
-    padded = F.concat(line, F.lit(f"{csv_options['sep']}-"))
-    return F.from_csv(padded, ", ".join(f"{name} string" for name in (*names, "spare")), csv_options)
+    # The CSV parser drops a byte order mark at the start of its input and a NUL at the end, so spare fields go there.
+    separator = csv_options["sep"]
+    padded = F.concat(F.lit(f"-{separator}"), line, F.lit(f"{separator}-"))
+    return F.from_csv(padded, ", ".join(f"{name} string" for name in ("spare_1", *names, "spare_2")), csv_options)
 
 
 def text_digest(column: str) -> Column:
     """The SHA-256 of a whole text: 32 bytes that stand in for it in shuffles and stored state."""
     return F.unhex(F.sha2(column, 256))
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    return "'" + re.sub(r"[\\']", r"\\\g<0>", text) + "'"
+
+
+def glob_literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

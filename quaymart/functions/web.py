@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 ANONYMOUS = "-"
 UNKNOWN_DEVICE = "Unknown"
+DEVICE_PATTERN = r"\(([^()]*)"
 
 
 def device(agent: Column | str = "agent") -> Column:
     """The agent's text from its first '(' to the next bracket; empty if it has no '('."""
-    return F.coalesce(F.regexp_extract(agent, r"\(([^()]*)", 1), F.lit(UNKNOWN_DEVICE))
+    return F.coalesce(F.regexp_extract(agent, DEVICE_PATTERN, 1), F.lit(UNKNOWN_DEVICE))
 
 
 def login() -> Column:

@@ -1,4 +1,4 @@
-"""The extract file format: pipe-separated UTF-8 text without header or compression."""
+"""The extract file format: pipe-separated UTF-8 text without header, by default uncompressed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ _FORMAT = {
 # Values may hold line breaks, so a file cannot be split for reading and has to stay small.
 ROWS_PER_FILE = 1_000_000
 
+COMPRESSIONS = ("none", "gzip", "bzip2", "deflate", "lz4", "snappy")
+
 _FIELD = r"(?:'[^']*+(?:''[^']*+)*+'|[^|']*+)"
 
 # How each type must be written. Spark's casts alone would also take padding, "1d" or "2019-1".
@@ -39,27 +41,33 @@ _SAFE_SPELLING = {
 }
 
 
-def write_extract(rows: DataFrame, folder: str, schema: Schema) -> None:
+def write_extract(rows: DataFrame, folder: str, schema: Schema, compression: str = "none") -> None:
     """Replace the extract in `folder`. Every value survives but the text NULL, which becomes null."""
     conform(rows, schema).write.options(
         **_FORMAT,
         emptyValue="''",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        compression="none",
+        compression=compression,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(vacate(rows.sparkSession, folder))
 
 
 def read_extract(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Stage an extract by position with its declared types. A bad row fails the read."""
-    return spark.read.schema(ddl(schema)).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(folder)
+    """Stage an extract by position with its declared types. Its files' names tell their compression.
+
+    A bad row fails the read, whichever columns are used afterwards.
+    """
+    rows = spark.read.schema(ddl(schema)).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(folder)
+    # Spark converts only the columns that a query needs. This test always holds, but needs all typed ones.
+    typed = [name for name, kind in schema.items() if kind != "string"]
+    return rows.where(f"hash({', '.join(['0', *typed])}) | 1 != 0")
 
 
 def parse_records(lines: DataFrame, schema: Schema) -> DataFrame:
     """The typed values of each `line`, which must not be one of the `bad_records`."""
     texts = _with_texts(lines, schema)
-    return texts.selectExpr(*(f"try_cast(texts.{name} AS {kind}) AS {name}" for name, kind in schema.items()))
+    return texts.selectExpr(*(f"CAST(texts.{name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
 def is_suspect(schema: Schema) -> Column:

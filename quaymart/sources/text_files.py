@@ -2,7 +2,10 @@
 
 A file is either a plain file or, once Spark has landed it, a folder `file_name=<name>` whose
 pieces hold its lines when taken in path order. The readers here accept a folder of either kind.
-Line ends, and a byte order mark at the start of a file or piece, are not part of any line.
+Line ends, and the byte order mark that may open a plain file, are not part of any line.
+
+Spark's reader also drops one such mark from whichever line happens to open a piece. So the marks
+that a line starts with are landed twice, and reading back half of them, rounded up, is always exact.
 """
 
 import re
@@ -18,6 +21,13 @@ from quaymart.sources.scratch import materialize, scratch_folder
 
 LINES_PER_PIECE = 250_000
 
+_MARK = "\ufeff"
+
+# A plain file's name comes escaped as in a URI, where a plus sign stands for itself.
+_PLAIN_NAME = """IF(
+    contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name
+)"""
+
 
 def name_matches(pattern: str) -> Column:
     """True if the whole `file_name` matches; `*` stands for any text, and case matters."""
@@ -38,6 +48,16 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The `file_name` of each matching file that is not empty. None of them is opened."""
+    reader = spark.read.format("binaryFile")
+    levels = Folder(spark, folder).partition_levels()
+    if "file_name" in levels:
+        pieces = reader.schema(ddl(dict.fromkeys(["path", *levels], "string"))).load(folder)
+        return pieces.where(name_matches(pattern)).select("file_name").distinct()
+    return reader.option("pathGlobFilter", pattern).load(folder).selectExpr(f"{_PLAIN_NAME} AS file_name")
+
+
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", **options) -> DataFrame:
     """`file_name` and `line` of the matching files as a stream. Files must appear whole."""
     lines = _named_lines(spark, spark.readStream.options(**options), folder, pattern)
@@ -71,12 +91,12 @@ def in_pieces(numbered: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Da
 
 
 def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = ()) -> None:
-    """Make these lines, unchanged and in order, the files of `folder`.
+    """Make these lines the files of `folder`, from which the readers return them unchanged and in order.
 
     `within` names further columns that become folder levels above the files.
     """
     levels = [*within, "file_name", "piece"]
-    ordered = lines.sortWithinPartitions(*levels, "position").select(*levels, "line")
+    ordered = lines.sortWithinPartitions(*levels, "position").select(*levels, _replace_marks("line", _MARK, 2 * _MARK))
     ordered.write.partitionBy(*levels).text(vacate(lines.sparkSession, folder))
 
 
@@ -87,14 +107,18 @@ def as_files(numbered: DataFrame) -> str:
     return folder
 
 
+def _replace_marks(column: str, pattern: str, replacement: str) -> Column:
+    """Replace the pattern wherever it is part of the run of byte order marks that opens a line."""
+    line = F.col(column)
+    return F.when(line.startswith(_MARK), F.regexp_replace(line, rf"\G{pattern}", replacement)).otherwise(line)
+
+
 def _named_lines(spark: SparkSession, reader, folder: str, pattern: str) -> DataFrame:
     levels = Folder(spark, folder).partition_levels()
     if "file_name" in levels:
         # Declared as text, or a file named 007 would come back as the number 7.
         schema = ddl(dict.fromkeys(["value", *levels], "string"))
-        return reader.schema(schema).text(folder).where(name_matches(pattern))
-    # The name comes escaped as in a URI, where a plus sign stands for itself.
-    name = "_metadata.file_name"
-    unescaped = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+        pieces = reader.schema(schema).text(folder).where(name_matches(pattern))
+        return pieces.withColumn("value", _replace_marks("value", f"{_MARK}{{1,2}}", _MARK))
     plain_files = reader.option("pathGlobFilter", pattern).text(folder)
-    return plain_files.selectExpr(f"{unescaped} AS file_name", "string(NULL) AS piece", "value", "_metadata")
+    return plain_files.selectExpr(f"{_PLAIN_NAME} AS file_name", "string(NULL) AS piece", "value", "_metadata")
