@@ -1,22 +1,27 @@
 """Iterative graph algorithms on DataFrames of edges `(src, dst)`.
 
 Each iteration is stored in the shared folder, which keeps plans short and lets a job survive lost
-executors. A node's neighbours are only ever aggregated or joined, never gathered into a list, so a
-hub with a large share of all edges is spread over many tasks. Inputs are read more than once, so
-they should be stored tables.
+executors, and is freed once it is no longer needed.
+
+A node's neighbours are only ever aggregated or joined, never gathered into a list, so a hub with a
+large share of all edges is spread over many tasks. Inputs are read more than once, so they should
+be stored tables.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.lookups import splittable
-from quaymart.operators.sets import union_all
-from quaymart.sources.scratch import materialize, materialize_measuring
+from quaymart.operators.sets import across_all_tasks, union_all
+from quaymart.sources.scratch import discard, materialize, materialize_measuring
 
 # After this many layers a search stores them as one, and drops the edges that lead back into them.
 _LAYERS_PER_CLEANUP = 8
 
-MAX_SHORTCUTS = 50_000_000
+# The edges that leave one node are kept in bundles of about this many, each of which fits a task.
+BUNDLE_SIZE = 100_000
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         )
     )
     arrived = F.isnotnull("dangling")
-    finished = [walkers.where(arrived)]
+    steps, finished = [walkers], [walkers.where(arrived)]
     while True:
         targets = union_all([*finished, walkers.where(~arrived)])
         so_far = walkers.where(~arrived).selectExpr("node AS walker", "root AS node", "depth AS walked")
@@ -44,81 +49,70 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             arrived=F.count("dangling"),
             walking=F.count("*"),
         )
+        steps.append(walkers)
         finished.append(walkers.where(arrived))
         # Depths have no gaps: if nobody arrived, nobody ever will.
         if progress["arrived"] in (0, progress["walking"]):
-            return union_all([*finished, walkers.where(~arrived).select("node")])
+            walks = materialize(union_all([*finished, walkers.where(~arrived).select("node")]))
+            discard(*steps)
+            return walks
 
 
-def nearest_source(sources: DataFrame, edges: DataFrame, max_shortcuts: int = MAX_SHORTCUTS) -> DataFrame:
-    """Search breadth-first from every `node` of `sources` at once.
+def nearest_source(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search breadth-first from every `node` of `sources` at once, one iteration per step of distance.
 
     Returns each node reached with its least `distance` and the smallest `source` at that distance.
-
-    A search that goes on for long is following thin chains. It then adds shortcut edges that double
-    the distance covered per iteration, as long as that takes at most `max_shortcuts` rows.
     """
-    edges = edges.withColumn("length", F.lit(1))
     layers = [materialize(sources.selectExpr("node", "0 AS distance", "node AS source"))]
-    searched, stride = 0, 1
-    while True:
-        frontier = layers[-1].where(F.col("distance") == searched).withColumnRenamed("node", "src")
+    for distance in count(1):
+        frontier = layers[-1].where(F.col("distance") == distance - 1).withColumnRenamed("node", "src")
         arrivals = (
             edges.join(frontier, "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("min(struct(distance + length AS distance, source)) AS best"))
-            .select("node", "best.*")
+            .agg(F.lit(distance).alias("distance"), F.min("source").alias("source"))
             .join(union_all(layers), "node", "left_anti")
         )
-        layer, found = materialize_measuring(arrivals, farthest=F.max("distance"))
+        layer, found = materialize_measuring(arrivals, nodes=F.count("*"))
         layers.append(layer)
-        searched += stride
-        if found["farthest"] != searched:
+        if not found["nodes"]:
             return union_all(layers)
         if len(layers) == _LAYERS_PER_CLEANUP:
-            layers = [materialize(union_all(layers))]
-            edges = materialize(edges.join(layers[0].selectExpr("node AS dst"), "dst", "left_anti"))
-            if _two_edge_paths(edges) <= max_shortcuts:
-                edges, stride = materialize(_with_shortcuts(edges)), 2 * stride
-
+            separate, layers = layers, [materialize(union_all(layers))]
+            discard(*separate)
 
-def _two_edge_paths(edges: DataFrame) -> float:
-    ends = edges.selectExpr("stack(2, dst, 1d, 0d, src, 0d, 1d) AS (node, entering, leaving)")
-    through = ends.groupBy("node").agg(F.expr("sum(entering) * sum(leaving) AS paths"))
-    return through.agg(F.sum("paths")).first()[0] or 0
 
-
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    first_legs = edges.selectExpr("src AS origin", "dst AS src", "length AS travelled")
-    shortcuts = first_legs.join(edges, "src").selectExpr("origin AS src", "dst", "travelled + length AS length")
-    return shortcuts.unionByName(edges).groupBy("src", "dst").agg(F.min("length").alias("length"))
-
-
-def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float, iterations: int, bundle_size: int = BUNDLE_SIZE) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations over edges with a `weight`.
 
     Scores start equal and always add up to 1: a node without outgoing edges gives to all alike.
+    The edges are shuffled once and cached. In each iteration only the scores travel, a copy to each bundle.
     """
-    given = edges.groupBy("src").agg(F.sum("weight").alias("given"))
-    shares = edges.join(splittable(given), "src").select(
-        "src", "dst", (F.col("weight") / F.col("given") * damping).alias("share")
+    bundles = F.ceil(F.count("*") / bundle_size).alias("bundles")
+    given = edges.groupBy("src").agg(F.sum("weight").alias("given"), bundles)
+    shares = edges.join(splittable(given), "src").selectExpr(
+        "src", "pmod(xxhash64(dst), bundles) AS bundle", "dst", f"weight / given * {damping}d AS share"
     )
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    # An empty edge to itself keeps a node in the result even if nothing points to it.
-    idle = nodes.selectExpr("node AS src", "node AS dst", "0d AS share", "true AS is_node")
-    shares, size = materialize_measuring(union_all([shares, idle]), nodes=F.count("is_node"))
+    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct().join(given, "src", "left")
+    # An empty edge to itself keeps a node, with its number of bundles, even if nothing points to it.
+    idle = nodes.selectExpr("src", "0L AS bundle", "src AS dst", "0d AS share", "coalesce(bundles, 1) AS bundles")
+    stored, size = materialize_measuring(union_all([shares, idle]), nodes=F.count("bundles"))
+    bundled = across_all_tasks(stored, "src", "bundle").sortWithinPartitions("src", "bundle").persist()
     node_count = max(size["nodes"], 1)
 
-    received, even_share = shares.where("is_node").selectExpr("src AS node", "0d AS received"), 1 / node_count
+    received = materialize(stored.where(F.isnotnull("bundles")).selectExpr("dst", "0d AS received", "bundles"))
+    even_share = 1 / node_count
     for _ in range(iterations):
+        copies = received.selectExpr("dst AS src", "explode(sequence(0L, bundles - 1)) AS bundle", "received")
         passed = F.sum(F.col("share") * (F.col("received") + even_share)).alias("received")
-        received, total = materialize_measuring(
-            shares.join(received, F.expr("src = node")).groupBy("dst").agg(passed).withColumnRenamed("dst", "node"),
-            received=F.expr("coalesce(sum(received), 0d)"),
-        )
+        arrived = bundled.join(copies, ["src", "bundle"]).groupBy("dst").agg(passed, F.max("bundles").alias("bundles"))
+        earlier = received
+        received, total = materialize_measuring(arrived, received=F.expr("coalesce(sum(received), 0d)"))
+        discard(earlier)
         # Whatever did not travel along an edge is spread evenly.
         even_share = (1 - total["received"]) / node_count
-    return received.select("node", (F.col("received") + even_share).alias("score"))
+    bundled.unpersist()
+    discard(stored)
+    return received.select(F.col("dst").alias("node"), (F.col("received") + even_share).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -128,10 +122,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020): every node merges into whichever of itself and its neighbours hashes lowest.
     The graph shrinks by a constant factor each time, whatever its diameter.
     """
-    merges = []
+    merges, graphs = [], []
     while True:
         proper = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges, left = materialize_measuring(proper.distinct(), edges=F.count("*"))
+        discard(*graphs)
+        graphs = [edges]
         if not left["edges"]:
             break
         merges.append(materialize(_lowest_neighbours(edges, salt=len(merges))))
@@ -142,7 +138,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("src AS node", "dst AS label")
     for merged in reversed(merges):
         labels = _relabel(merged, "label", labels)
-    return materialize(labels.withColumnRenamed("label", "component"))
+    components = materialize(labels.withColumnRenamed("label", "component"))
+    discard(*graphs, *merges)
+    return components
 
 
 def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.lookups import splittable
-from quaymart.operators.ranking import top_per_group
+from quaymart.operators.ranking import running_totals
 from quaymart.operators.sets import across_all_tasks, union_all
-from quaymart.sources.scratch import materialize, materialize_measuring
+from quaymart.sources.scratch import discard, materialize, materialize_measuring
 
 MAX_EDITS = 2
 _SEGMENTS = 5
@@ -28,7 +28,7 @@ _PARTNER_LAYOUTS = [
 # More texts than this under one signature are told apart further before any are compared.
 CROWD_SIZE = 500
 
-# Baskets with more items than this are paired up tile by tile, in several tasks.
+# Groups with more items than this are paired up tile by tile, in several tasks.
 TILE_SIZE = 1000
 
 
@@ -101,47 +101,74 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
 
     A huge basket must not be expanded into pairs, nor can it be ignored. So each item sets aside
     its `min_baskets - 1` largest baskets. The smallest basket that a qualifying pair shares is set
-    aside by neither item, so pairing up what is left finds them all; the baskets set aside are then
-    counted by lookup. This is prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs
-    similarity search", 2007).
+    aside by neither item, so looking in what is left finds them all. This is prefix filtering (Bayardo,
+    Ma and Srikant, "Scaling up all pairs similarity search", 2007). Of a basket that is still crowded,
+    only items that share further baskets are paired up. Baskets that were not paired up whole are
+    counted by lookup.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(contents.join(splittable(sizes), "basket"))
-
-    # Only `min_baskets` rows per item get as far as the list. An item with fewer is in no pair.
-    largest = top_per_group(shared, ["item"], [F.desc("size"), "basket"], min_baskets, "place")
-    set_aside = materialize(
-        largest.groupBy("item")
-        .agg(F.count("*").alias("found"), F.expr(f"collect_list(IF(place < {min_baskets}, basket, NULL)) AS aside"))
-        .where(F.col("found") == min_baskets)
-        .drop("found")
+    shared = contents.join(splittable(sizes), "basket")
+    ranked = materialize(
+        running_totals(shared, [F.desc("size"), "basket"], ["item"], place=F.lit(1))
+        .where(F.col("place_overall") >= min_baskets)
+        .selectExpr("basket", "item", "place", "place_overall AS uses")
     )
-    paired_up = materialize(shared.join(set_aside, "item").where("NOT array_contains(aside, basket)").drop("size"))
-    candidates = materialize(_count_pairs(paired_up, tile_size))
-
-    # One item of the pair is known to be in each basket set aside, so look the other one up.
-    probes = candidates.selectExpr("*", "explode(array_union(aside_a, aside_b)) AS basket").selectExpr(
-        "item_a", "item_b", "basket", "IF(array_contains(aside_a, basket), item_b, item_a) AS item"
+    levels = _groups_sharing_baskets(ranked, min_baskets)
+    candidates = materialize(_pair_up(union_all(levels).where("NOT crowded"), tile_size))
+    discard(*levels[1:])
+
+    # One item of the pair is known to be in each such basket, so look the other one up.
+    sides = candidates.selectExpr(
+        "item_a",
+        "item_b",
+        "stack(2, item_a, item_b, uses_a <= uses_b, item_b, item_a, uses_b < uses_a) AS (item, other, is_rarer)",
     )
-    confirmed = probes.join(shared, ["basket", "item"], "left_semi").selectExpr("item_a", "item_b", "1L AS baskets")
+    set_aside = sides.join(ranked.where(F.col("place") < min_baskets), "item")
+    in_crowds = levels[0].where("crowded").selectExpr("item", "baskets[0] AS basket")
+    crowded = sides.where("is_rarer").join(in_crowds, "item")
+    probes = union_all([set_aside, crowded]).groupBy("item_a", "item_b", "basket").agg(F.min("other").alias("item"))
+    confirmed = probes.join(ranked, ["basket", "item"], "left_semi").selectExpr("item_a", "item_b", "1L AS counted")
     return (
-        confirmed.unionByName(candidates.select("item_a", "item_b", "baskets"))
+        confirmed.unionByName(candidates.select("item_a", "item_b", "counted"))
         .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("pair_baskets"))
+        .agg(F.sum("counted").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
 
 
-def _count_pairs(contents: DataFrame, tile_size: int) -> DataFrame:
-    tiles = contents.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    placed = contents.join(splittable(tiles), "basket").selectExpr(
+def _groups_sharing_baskets(ranked: DataFrame, min_baskets: int) -> list[DataFrame]:
+    """Stored groups of the items in the same `baskets`: first in one, then in two, and so on.
+
+    A group is `crowded` if it has more pairs than its items have larger baskets left to share. It is then
+    divided by those baskets on the next level. On the last one every pair qualifies, so none is wasted.
+    """
+    members = ranked.where(F.col("place") >= min_baskets).selectExpr("array(basket) AS baskets", "* EXCEPT (basket)")
+    levels = []
+    for missing in reversed(range(min_baskets)):
+        is_crowded = F.expr(f"{missing} > 0 AND count(*) / 2 * (count(*) - 1) > sum(place - {missing}) AS crowded")
+        groups = members.groupBy("baskets").agg(F.count("*").alias("size"), is_crowded).where("size > 1")
+        level, found = materialize_measuring(members.join(splittable(groups), "baskets"), crowded=F.count_if("crowded"))
+        levels.append(level)
+        if not found["crowded"]:
+            break
+        larger_places = f"explode(sequence({missing}, place - 1)) AS place"
+        larger = level.where("crowded").selectExpr("baskets", "item", larger_places)
+        members = larger.join(ranked, ["item", "place"]).selectExpr(
+            "array_append(baskets, basket) AS baskets", "item", "place", "uses"
+        )
+    return levels
+
+
+def _pair_up(groups: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs within groups, each once, with the number of whole baskets that it was `counted` in."""
+    placed = groups.withColumn("tiles", F.ceil(F.col("size") / tile_size)).selectExpr(
         "*", "pmod(xxhash64(item), tiles) AS own_tile", "explode(sequence(0L, tiles - 1)) AS other_tile"
     )
-    lower = placed.selectExpr("basket", "own_tile AS row", "other_tile AS col", "item AS item_a", "aside AS aside_a")
-    upper = placed.selectExpr("basket", "other_tile AS row", "own_tile AS col", "item AS item_b", "aside AS aside_b")
+    lower = placed.selectExpr("baskets", "own_tile AS row", "other_tile AS col", "item AS item_a", "uses AS uses_a")
+    upper = placed.selectExpr("baskets", "other_tile AS row", "own_tile AS col", "item AS item_b", "uses AS uses_b")
     return (
-        lower.join(upper.hint("merge"), ["basket", "row", "col"])
+        lower.join(upper.hint("merge"), ["baskets", "row", "col"])
         .where("item_a < item_b")
-        .groupBy("item_a", "item_b", "aside_a", "aside_b")
-        .agg(F.count("*").alias("baskets"))
+        .groupBy("item_a", "item_b", "uses_a", "uses_b")
+        .agg(F.count_if(F.size("baskets") == 1).alias("counted"))
     )

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,9 +19,14 @@ class Folder:
     def _locate(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its scheme, which means the same in any session."""
+        return self._fs.makeQualified(self._locate("")).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, with its scheme, for libraries that don't share Spark's defaults."""
+        """The full path, escaped for libraries other than Spark."""
         return self._fs.makeQualified(self._locate("")).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
@@ -29,10 +35,6 @@ class Folder:
     def create(self, subfolder: str = "") -> None:
         self._fs.mkdirs(self._locate(subfolder))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a subfolder."""
-        return self._fs.getContentSummary(self._locate(name)).getLength()
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones. A missing folder has none."""
         return sorted(name for name, _ in self._entries(subfolder))
@@ -64,6 +66,15 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json_if_present(self, name: str):
+        """None for a file that is missing, also if it is renamed at this very moment."""
+        try:
+            return self.read_json(name) if self.exists(name) else None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            return None
+
     def write_json(self, name: str, value) -> None:
         self.write_bytes(name, json.dumps(value).encode() + b"\n")
 
@@ -80,9 +91,13 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder with a fresh name, removed when the application ends."""
+    """A folder with a fresh name, removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent.rstrip('/')}/quaymart-{purpose}-{uuid4().hex}")
         self.create()
         self._fs.deleteOnExit(self._locate(""))
+
+    def remove(self) -> None:
+        self._fs.delete(self._locate(""), True)
+        self._fs.cancelDeleteOnExit(self._locate(""))

@@ -1,6 +1,9 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from quaymart.sources.outputs import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without the setting."""
@@ -18,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quaymart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,12 +36,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table survives the loss of executors, and tells the planner its true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark), "step")
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also returning aggregates of the rows at no further pass over them."""
     watched, measured = observed(rows, **metrics)
     return materialize(watched), measured()
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for rows in stored:
+        _FOLDERS.pop(rows).remove()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        discard(stored)

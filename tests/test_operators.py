@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quaymart.operators import pairs as pair_finding
 from quaymart.operators.graphs import connected_components, follow_to_roots, nearest_source, page_rank
 from quaymart.operators.pairs import frequent_pairs, near_equal_texts
 from quaymart.operators.ranking import exact_median, running_totals
 from quaymart.operators.sessions import bursts, unite_sessions
+from quaymart.sources import scratch
 from tests.building import at, frame
 from tests.comparing import assert_rows, rows
 
@@ -63,7 +65,7 @@ def test_roots_of_long_chains_loops_and_tails_into_loops(spark):
 def test_nearest_source_breaks_ties_by_the_smallest_source(spark):
     random = Random(2)
     edges = {(random.randrange(150), random.randrange(150)) for _ in range(260)}
-    # Two long chains with ways back and across, far deeper than the search can go without shortcuts.
+    # Two long chains with ways back and across, far deeper than the search goes between two cleanups.
     edges |= {(9, 200), (5, 300), (280, 7), (400, 401), (401, 400), (250, 351), (360, 261), (270, 375)}
     edges |= {(node, node + step) for node in (*range(200, 280), *range(300, 380)) for step in (1, -1)}
     best = {source: (0, source) for source in (5, 3, 9, 999)}
@@ -77,8 +79,8 @@ def test_nearest_source_breaks_ties_by_the_smallest_source(spark):
     assert_rows(nearest_source(sources, frame(spark, list(edges), EDGES)), [(node, *way) for node, way in best.items()])
 
 
-@pytest.mark.parametrize("iterations", [1, 7])
-def test_page_rank_equals_the_dense_power_iteration(spark, iterations):
+@pytest.mark.parametrize(("iterations", "bundle_size"), [(1, 100), (7, 1)])
+def test_page_rank_equals_the_dense_power_iteration(spark, iterations, bundle_size):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (3, 2, 5), (2, 4, 1)]
     weights = np.zeros((5, 5))
     for src, dst, weight in edges:
@@ -87,7 +89,19 @@ def test_page_rank_equals_the_dense_power_iteration(spark, iterations):
     scores = np.full(5, 0.2)
     for _ in range(iterations):
         scores = 0.15 / 5 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
-    assert_rows(page_rank(frame(spark, edges, f"{EDGES}, weight bigint"), 0.85, iterations), enumerate(scores.tolist()))
+    ranked = page_rank(frame(spark, edges, f"{EDGES}, weight bigint"), 0.85, iterations, bundle_size)
+    assert_rows(ranked, enumerate(scores.tolist()))
+
+
+def test_loops_free_the_steps_that_they_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    path = spark.range(40).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight")
+    results = [
+        page_rank(path, 0.85, 5),
+        connected_components(path),
+        follow_to_roots(path.selectExpr("dst AS node", "src AS parent")),
+    ]
+    assert [result.count() for result in results] == [41, 41, 40] and len(list(tmp_path.iterdir())) == 3
 
 
 def test_components_of_a_long_path_a_star_and_a_ring(spark):
@@ -137,7 +151,8 @@ def test_texts_with_a_long_common_start_are_not_all_compared(spark):
 @pytest.mark.parametrize("min_baskets", [1, 3, 5])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets):
     random = Random(4)
-    baskets = [sorted(random.sample(range(30), size)) for size in [30, 25, 20, *random.choices(range(1, 7), k=60)]]
+    sizes = [*range(20, 31), *random.choices(range(1, 7), k=60)]
+    baskets = [sorted(random.sample(range(30), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     contents = frame(spark, memberships, "basket bigint, item bigint")
@@ -150,3 +165,18 @@ def test_huge_baskets_are_counted_without_being_paired_up(spark):
     huge = spark.range(400_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = frame(spark, [(2, 10), (2, 20)], "basket bigint, item bigint")
     assert_rows(frequent_pairs(huge.union(small), 3), [(10, 20, 3)])
+
+
+def test_items_that_each_lie_in_three_large_baskets_are_not_paired_up(spark, monkeypatch):
+    # The items fill a cube and each basket is one of its slices. Only the extra item shares three with another.
+    slices = "array(id % 30, 100 + id div 30 % 30, 200 + id div 900 % 30)"
+    contents = spark.range(30**3 + 1).selectExpr(f"explode({slices}) AS basket", "id AS item")
+    candidates, pair_up = [], pair_finding._pair_up
+
+    def counting(*given):
+        candidates.append(pair_up(*given).count())
+        return pair_up(*given)
+
+    monkeypatch.setattr(pair_finding, "_pair_up", counting)
+    assert_rows(frequent_pairs(contents, 3), [(0, 30**3, 3)])
+    assert candidates == [1]
