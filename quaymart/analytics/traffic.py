@@ -1,12 +1,12 @@
 """Who visits the web shop, from where, and for how long."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.functions.dates import utc_date
+from quaymart.functions.dates import month_key, utc_date
 from quaymart.functions.web import bytes_sent, has_status_class, login
 from quaymart.operators.lookups import lookup, with_buyer
-from quaymart.operators.sessions import GAP_SECONDS, session_slot, with_session_no
+from quaymart.operators.sessions import GAP_SECONDS, number_sessions, session_slot, with_session_no
 from quaymart.plans.reports import hits_by_country, most_active_first
 from quaymart.sources.archive import Archive
 from quaymart.sources.scratch import materialize
@@ -18,6 +18,9 @@ SPIKE_BASELINE_DAYS = 7
 
 DAYS_BEFORE_ORDER = 7
 
+# How the requests for the three steps towards a purchase begin.
+VIEW, CART, CHECKOUT = "GET /product/", "GET /cart", "POST /checkout"
+
 
 def country_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank countries by web hits, placing each hit through the holders of its login.
@@ -80,6 +83,51 @@ def weblog_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return login_sessions(Archive(spark, source_dir).hits())
 
 
+def funnel(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Per month, the visits and how many got to a product, then to the cart, then to the checkout.
+
+    The earliest view and the earliest cart after it leave the most time for the next step, so only those
+    count. Times are whole seconds, which bounds the set of a slot's carts.
+    """
+
+    def time_of(step: str) -> Column:
+        return F.when(F.col("request").startswith(step), F.col("time"))
+
+    slots = (
+        hits.where(login().isNotNull())
+        .groupBy("username", session_slot(gap_seconds))
+        .agg(
+            F.min("time").alias("session_start"),
+            F.max("time").alias("session_end"),
+            F.min(time_of(VIEW)).alias("view"),
+            F.collect_set(time_of(CART)).alias("carts"),
+            F.max(time_of(CHECKOUT)).alias("checkout"),
+        )
+    )
+    visits = (
+        number_sessions(slots, "username", gap_seconds)
+        .withColumn("view", F.min("view").over(Window.partitionBy("username", "session_no")))
+        .groupBy("username", "session_no")
+        .agg(
+            F.min("session_start").alias("start"),
+            F.min("view").alias("view"),
+            F.expr("min(array_min(filter(carts, cart -> cart > view))) AS cart"),
+            F.max("checkout").alias("checkout"),
+        )
+    )
+    return visits.groupBy(month_key(utc_date("start")).alias("month_ky")).agg(
+        F.count("*").alias("visit_count"),
+        F.count("view").alias("viewed"),
+        F.count("cart").alias("carted"),
+        F.count_if(F.col("checkout") > F.col("cart")).alias("checked_out"),
+    )
+
+
+def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's visits, and how many went from a product page to the cart and on to the checkout."""
+    return funnel(Archive(spark, source_dir).hits())
+
+
 def activity_before_orders(orders: DataFrame, parties: DataFrame, hits: DataFrame, days_before: int) -> DataFrame:
     """Each order's hits by its buyer's login, from `days_before` days earlier through its own day.
 

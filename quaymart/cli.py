@@ -12,15 +12,18 @@ from quaymart import catalog
 from quaymart.audits.integrity import violations
 from quaymart.audits.runs import job_states
 from quaymart.operators.sets import union_all
+from quaymart.plans.catalog_views import follow_loads, publish_to_catalog
 from quaymart.plans.extraction import LandingArea, run_extraction
 from quaymart.plans.mart import Mart
+from quaymart.plans.order_archive import add_order_files
 from quaymart.plans.publishing import run_sql
-from quaymart.plans.refresh import landing_of, refresh
+from quaymart.plans.refresh import LOADS, batch_outcome, landing_of, load_landed, refresh
 from quaymart.plans.run_log import RunRefused
 from quaymart.plans.staging import stage_files
 from quaymart.schemas import TABLES
 from quaymart.session import build_session
 from quaymart.sources.archive import Archive, LiveTables, Source
+from quaymart.sources.delimited import COMPRESSIONS
 from quaymart.streaming.extracts import MonthlySales, OrderUpsert, PriceHistory
 from quaymart.streaming.logs import AddressSessions, CountryTraffic, HourlyDevices, WebLogIngest
 
@@ -51,16 +54,33 @@ def _now() -> datetime:
 def refresh_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract one day and load it into the mart; repeat the command after a failure."""
     source, mart = _source(spark, args), Mart(spark, args.mart)
-    return refresh(source, args.logs, mart, args.as_of, run_time=_now(), order_delta=args.order_delta).row_counts()
+    options = {"run_time": _now(), "order_delta": args.order_delta, "compression": args.compression}
+    return refresh(source, args.logs, mart, args.as_of, **options).row_counts()
 
 
 def extract_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run only the extraction batch."""
-    landing = LandingArea(spark, args.landing)
+    landing = LandingArea(spark, args.landing, args.compression)
     run_extraction(_source(spark, args), args.logs, landing, args.as_of, _now())
     return landing.record_counts()
 
 
+def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run only the load batch, or some of its loads, from a landing folder."""
+    landing, mart = LandingArea(spark, args.landing), Mart(spark, args.mart)
+    return batch_outcome(mart, load_landed(landing, mart, args.as_of, args.loads or LOADS, _now(), args.order_delta))
+
+
+def backfill_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the orders of old delimited files that the fact lacks, and show the files that were refused."""
+    return add_order_files(Mart(spark, args.mart), args.files, _now())
+
+
+def publish_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the mart's tables, reports, rejects and run log catalog names that follow its later loads."""
+    publish_to_catalog(Mart(spark, args.mart), args.name)
+
+
 def status_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show how far each job got in the newest batch."""
     mart = Mart(spark, args.mart)
@@ -83,6 +103,7 @@ def close_command(spark: SparkSession, args: argparse.Namespace) -> None:
     if batch is None:
         raise RunRefused("no batch is open")
     batch.close(force=True)
+    follow_loads(mart)
 
 
 def sql_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,7 +117,7 @@ def check_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def unused_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders of old table versions, for housekeeping to remove."""
+    """Print the folders that later batches have replaced, for housekeeping to remove."""
     for path in Mart(spark, args.mart).unused_folders():
         print(path)
 
@@ -141,11 +162,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refreshing = command(refresh_command, "logs", "mart", dated=True)
-    refreshing.add_argument("--order-delta", action="store_true", help="load only recently updated orders")
+    loading = command(load_command, "landing", "mart", dated=True)
+    loading.add_argument("loads", nargs="*", help=f"any of {', '.join(LOADS)}; default: all")
+    for either in (refreshing, loading):
+        either.add_argument("--order-delta", action="store_true", help="load only recently updated orders")
     for extracting in (refreshing, command(extract_command, "logs", "landing", dated=True)):
         source = extracting.add_mutually_exclusive_group(required=True)
         source.add_argument("--archive", metavar="FOLDER", help="Parquet tables of dated extracts")
         source.add_argument("--database", help="catalog database with the live tables")
+        extracting.add_argument("--compression", choices=COMPRESSIONS, default="none")
+    command(backfill_command, "files", "mart")
+    command(publish_command, "mart").add_argument("name", help="the namespace of the tables")
     for action in (status_command, close_command, check_command, unused_command):
         command(action, "mart")
     command(restart_command, "mart").add_argument("job", help="for example load_orders")

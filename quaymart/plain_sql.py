@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 _DEFINITIONS = Path(__file__).parent / "sources" / "sql" / "trusted_rows.sql"
+_EXTRACTED = _DEFINITIONS.with_name("extracted_rows.sql")
 
 
 def _path(job: Callable) -> Path:
@@ -31,7 +32,10 @@ def with_definitions(query: str) -> str:
 
 
 def statement(job: Callable) -> str:
-    return with_definitions(_path(job).read_text(encoding="utf-8"))
+    query = with_definitions(_path(job).read_text(encoding="utf-8"))
+    if _noted(job, "Reads extract files"):
+        return f"{_EXTRACTED.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+    return query
 
 
 def open_columns(job: Callable) -> list[str]:

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.dates import REPORTING_DAY, midnight, utc_date, utc_hour_start
+from quaymart.functions.dates import REPORTING_DAY, utc_date, utc_hour_start
 from quaymart.functions.money import in_millions, order_amount, order_total
 from quaymart.functions.orders import buyer_is_company, is_delivered
 from quaymart.functions.web import device
-from quaymart.operators.calendar import FIRST_DAY, LAST_DAY, build_calendar, period_columns, with_calendar
+from quaymart.operators.calendar import period_columns, with_calendar
 from quaymart.operators.lookups import lookup, with_parties
 from quaymart.operators.sets import union_all
 from quaymart.plans import reports
@@ -110,19 +110,13 @@ def order_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def covering_calendar(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """The mart's calendar, widened to every order date, so that no order would drop out of a report."""
-    first, last = Archive(spark, source_dir).extracts(ORDERS).agg(F.min("order_date"), F.max("order_date")).first()
-    return build_calendar(spark, midnight(as_of), min(first or FIRST_DAY, FIRST_DAY), max(last or LAST_DAY, LAST_DAY))
-
-
 def _sales_mart(spark: SparkSession, source_dir: str, weblog: bool = False) -> Snapshot:
     return mart_from_archive(spark, source_dir, REPORTING_DAY, SALES_TABLES, weblog)
 
 
 def orders_in_monthly_report(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The fact rows that the monthly report adds up."""
-    orders = reports.delivered_last_year(_sales_mart(spark, source_dir).table(ORDERS), as_of)
+    orders = reports.delivered_last_year(_sales_mart(spark, source_dir).orders_of_year(as_of.year - 1), as_of)
     return orders.select("order_num", "order_date", "total_amount")
 
 

@@ -1,5 +1,6 @@
 """The extraction side: source tables and log files go to a landing area, as text."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -24,11 +25,13 @@ JOBS = ("extraction_batch", *(f"extract_{dataset}" for dataset in DATASETS))
 class LandingArea:
     """The folder through which data passes from extraction to loading.
 
-    Each dataset has a folder of its own, so replacing one never disturbs another.
+    Each dataset has a folder of its own, so replacing one never disturbs another. Extracts are written
+    with the given `compression`, and staged with whichever their files have.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compression: str = "none"):
         self.spark = spark
+        self.compression = compression
         self.path = str(path).rstrip("/")
         self.log_folder = f"{self.path}/WEBLOG"
         self.run_log = RunLog(spark, f"{self.path}/run_log", "EXTRACTION", JOBS)
@@ -38,16 +41,20 @@ class LandingArea:
 
     def unload(self, source: Source, table: Table, as_of: date) -> None:
         """Replace the full extract of a table."""
-        write_extract(source.rows_on(table, as_of), self.folder(table), table.schema)
+        write_extract(source.rows_on(table, as_of), self.folder(table), table.schema, self.compression)
 
     def unload_order_delta(self, source: Source, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> None:
         """Replace the extract of recently updated orders."""
         recent = source.rows_on(ORDERS, as_of).where(recently_updated(as_of, lookback_days))
-        write_extract(recent, self.folder(ORDERS, delta=True), ORDERS.schema)
+        write_extract(recent, self.folder(ORDERS, delta=True), ORDERS.schema, self.compression)
 
-    def collect_logs(self, server_folder: str) -> None:
-        """Replace the landed log files by those now in the web server's folder, without a shuffle."""
-        write_lines(read_lines(self.spark, server_folder, LOG_FILES), self.log_folder)
+    def collect_logs(self, server_folder: str, names: Collection[str] | None = None) -> None:
+        """Replace the landed log files by those in the web server's folder, or by the named ones among them.
+
+        Nothing is shuffled, and no other file is opened.
+        """
+        lines = read_lines(self.spark, server_folder, LOG_FILES)
+        write_lines(lines if names is None else lines.where(F.col("file_name").isin(*names)), self.log_folder)
 
     def staged(self, table: Table, delta: bool = False) -> DataFrame:
         return read_extract(self.spark, self.folder(table, delta), table.schema)
@@ -69,13 +76,15 @@ def _count_records(datasets: dict[str, DataFrame]) -> DataFrame:
 
 def run_extraction(
     source: Source,
-    server_folder: str,
+    server_folder: str | None,
     landing: LandingArea,
     as_of: date,
     run_time: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    datasets: Collection[str] = DATASETS,
+    log_files: Collection[str] | None = None,
 ) -> Batch:
-    """Run all seven extracts as one logged batch.
+    """Run the extracts, by default all seven and with all log files, as one logged batch.
 
     After a failure, calling this again for the same day runs only what is not complete. No other
     day can be extracted until then.
@@ -83,17 +92,18 @@ def run_extraction(
     actions = [
         *(partial(landing.unload, source, table, as_of) for table in TABLES),
         partial(landing.unload_order_delta, source, as_of, lookback_days),
-        partial(landing.collect_logs, server_folder),
+        partial(landing.collect_logs, server_folder, log_files),
     ]
     batch = landing.run_log.open_or_continue(as_of, run_time or midnight(as_of))
-    batch.run_pending({job: [Step("AFTER_LANDING", action)] for job, action in zip(JOBS[1:], actions, strict=True)})
+    steps = {dataset: [Step("AFTER_LANDING", action)] for dataset, action in zip(DATASETS, actions, strict=True)}
+    batch.run_pending({f"extract_{dataset}": steps[dataset] for dataset in datasets})
     batch.close()
     return batch
 
 
-def landing_area(spark: SparkSession, path: str | None = None) -> LandingArea:
+def landing_area(spark: SparkSession, path: str | None = None, compression: str = "none") -> LandingArea:
     """The landing area at `path`, or else a new one in scratch space."""
-    return LandingArea(spark, path or scratch_folder(spark, "landing"))
+    return LandingArea(spark, path or scratch_folder(spark, "landing"), compression)
 
 
 def extract_table(spark: SparkSession, source_dir: str, table: Table, landing_dir: str | None = None) -> DataFrame:
@@ -144,7 +154,7 @@ def extract_orders_delta(
 def round_trip_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every archived customer row after being written as delimited text and read back."""
     folder = f"{scratch_folder(spark, 'files')}/customers"
-    write_extract(Archive(spark, source_dir).extracts(CUSTOMER, spread=True), folder, CUSTOMER.dated_schema)
+    write_extract(Archive(spark, source_dir).extracts(CUSTOMER), folder, CUSTOMER.dated_schema)
     return read_extract(spark, folder, CUSTOMER.dated_schema)
 
 

@@ -11,19 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.dates import OPEN_END, clock_literal, day_literal, recently_updated
+from quaymart.functions.dates import OPEN_END, REPORTING_DAY, clock_literal, day_literal, midnight, recently_updated
 from quaymart.functions.money import order_total
 from quaymart.operators.keys import KeySequence
 from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
-from quaymart.operators.merges import INSERTED, UPDATED, merge_history, merge_overwriting, with_load_time
+from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED, merge_history, merge_overwriting, with_load_time
 from quaymart.operators.screening import accepted, rejected, screen, sound_rows
-from quaymart.plans.mart import CLOSING_MONTH, Mart, scratch_mart
+from quaymart.plans.catalog_views import follow_loads
+from quaymart.plans.mart import CLOSING_MONTH, Mart, mart_at
 from quaymart.plans.run_log import RunRefused, Step
+from quaymart.plans.weblog import selected_log_lines
 from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRICE_HISTORY, PRODUCT, Table, conform
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import scratch_folder
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.scratch import discard, materialize_measuring, scratch_folder
+from quaymart.sources.tables import StoredTable
 
 # The bookmarks that a load passes, in order.
 STAGED = "AFTER_STG_LOAD"
@@ -60,21 +62,31 @@ def merge_table(stored: DataFrame, batch: DataFrame, table: Table, highest_key:
     return merge_overwriting(stored, batch.withColumn("current_flg", F.lit("Y")), table.id, table.attributes, keys)
 
 
+def order_changes(stored: DataFrame, batch: DataFrame, highest_key: int) -> DataFrame:
+    """The fact rows that a batch inserts or changes. Only the batch's own ids enter the merge."""
+    matched = stored.join(batch.select(*ORDERS.id), list(ORDERS.id), "left_semi").select(*stored.columns)
+    return merge_table(matched, batch, ORDERS, highest_key).where(F.col("action") != UNCHANGED)
+
+
 def closing_days(prices: DataFrame) -> DataFrame:
     """Every `to_date` that a batch of prices can give a version: its own days, and the open end."""
     return prices.select(F.explode(F.array("extract_date", day_literal(OPEN_END))).alias("to_date"))
 
 
 class TableLoad:
-    """One load of one table, which makes `version` of that table and of its rejects.
+    """One batch's load of one table, and of its rejects.
 
-    The extracts carry an `extract_date`. There may be several, unless a `run_time` is given.
+    The extracts carry an `extract_date`. There may be several, unless a `run_time` is given. The latest
+    is `as_of`, or None if the rows should not count as an extract of any day.
     """
 
-    def __init__(self, mart: Mart, table: Table, version: int, run_time: datetime | None = None):
+    def __init__(self, mart: Mart, table: Table, batch_id: int, as_of: date | None, run_time: datetime | None = None):
+        if as_of:
+            mart.refuse_older(table, as_of)
         self.mart = mart
         self.table = table
-        self.version = version
+        self.batch_id = batch_id
+        self.as_of = as_of
         self.run_time = run_time
 
     def steps(self, read_extracts: Callable[[], DataFrame]) -> list[Step]:
@@ -94,26 +106,39 @@ class TableLoad:
     def stage(self, extracts: DataFrame) -> dict[str, int]:
         return self.mart.stage(self.table).replace(
             vet(extracts, self.table, self._members, self.run_time),
-            self.version,
+            self.batch_id,
             rows_read=F.expr("coalesce(sum(copies), 0)"),
             duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
         )
 
     def staged(self) -> DataFrame:
-        return self.mart.stage(self.table).read(self.version)
+        return self.mart.stage(self.table).read(self.batch_id)
 
     def write_rejects(self) -> dict[str, int]:
-        return self.mart.rejects(self.table).replace(rejected(self.staged()), self.version, rejected=F.count("*"))
+        return self.mart.rejects(self.table).replace(rejected(self.staged()), self.batch_id, rejected=F.count("*"))
+
+    def to_merge(self) -> DataFrame:
+        return accepted(self.staged())
 
     def merge(self) -> dict[str, int]:
-        target, batch = self.mart.table(self.table), accepted(self.staged())
-        return target.update(
-            closing_days(batch) if self.table is PRICE else batch,
-            self.version,
-            lambda stored: merge_table(stored, batch, self.table, target.highest_key(self.version - 1)),
-            inserted=F.expr(f"count_if(action = '{INSERTED}')"),
-            updated=F.expr(f"count_if(action = '{UPDATED}')"),
-        )
+        """A dimension is written anew. Of the price history and the fact, only the affected months are."""
+        target, batch, before = self.mart.table(self.table), self.to_merge(), self.batch_id - 1
+        highest_key = target.notes(before).get("highest_key", 0)
+        notes = {"as_of": self.as_of.isoformat()} if self.as_of else {}
+        counted = {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED)}
+        if self.table is ORDERS:
+            changes, counts = materialize_measuring(order_changes(target.read(before), batch, highest_key), **counted)
+            target.upsert(changes, ORDERS.id, self.batch_id, notes)
+            discard(changes)
+            return counts
+        if self.table is PRICE:
+            months = target.parts_of(closing_days(batch))
+            merged = merge_table(target.read(before, months), batch, PRICE, highest_key)
+            counts = target.replace_parts(months, merged, self.batch_id, notes, **counted)
+            # A changed price closes one version and opens another, but is no new offer.
+            return {**counts, INSERTED: counts[INSERTED] - counts[UPDATED]}
+        merged = merge_table(target.read(before), batch, self.table, highest_key)
+        return target.replace(merged, self.batch_id, notes, **counted)
 
     def _members(self, dimension: Table) -> DataFrame:
         """A live run knows every stored member, whatever the clock showed when that was inserted."""
@@ -121,42 +146,63 @@ class TableLoad:
         return members.withColumn("known_since", clock_literal(self.run_time)) if self.run_time else members
 
 
-def load(mart: Mart, table: Table, extracts: DataFrame, run_time: datetime | None = None) -> TableLoad:
-    """Load extracts that are newer than what a table holds, outside a logged batch."""
+def refuse_open_batch(mart: Mart) -> None:
     if mart.run_log.unfinished_batch():
         raise RunRefused("a load batch is still open")
-    job = TableLoad(mart, table, mart.table(table).latest_version() + 1, run_time)
+
+
+def next_batch_id(mart: Mart, table: Table) -> int:
+    """The id under which a table can be loaded outside a logged batch."""
+    refuse_open_batch(mart)
+    return max(mart.table(table).latest_batch() + 1, mart.stage(table).latest_batch())
+
+
+def load(mart: Mart, table: Table, extracts: DataFrame, run_time: datetime | None = None) -> TableLoad:
+    """Load extracts outside a logged batch. One that is older than what the table holds is refused."""
+    first, last = extracts.agg(F.min("extract_date"), F.max("extract_date")).first()
+    if first:
+        mart.refuse_older(table, first)
+    job = TableLoad(mart, table, next_batch_id(mart, table), last, run_time)
     job.run(extracts)
+    follow_loads(mart)
     return job
 
 
 def backfill(mart: Mart, archive: Archive, tables: Sequence[Table]) -> None:
-    """Load all archived extracts in one pass per table, dimensions first.
+    """Load the archived extracts that the mart lacks, in one pass per table, dimensions first.
 
     The rows are those that loading day by day would give, at the cost of a single load.
     """
     for tier in (DIMENSIONS, (PRICE, ORDERS)):
-        loads = [partial(load, mart, table, archive.extracts(table)) for table in tier if table in tables]
+        loads = [partial(_load_newer, mart, table, archive.extracts(table)) for table in tier if table in tables]
         run_together(mart.spark, loads)
 
 
-def load_from_archive(spark: SparkSession, source_dir: str, table: Table) -> Mart:
-    """Build a table in an empty mart: catch up on the earlier extracts, then merge the newest."""
-    archive, mart = Archive(spark, source_dir), scratch_mart(spark)
+def _load_newer(mart: Mart, table: Table, extracts: DataFrame) -> None:
+    held = mart.loaded_through(table)
+    if held:
+        extracts = extracts.where(F.col("extract_date") > day_literal(held))
+    if not (held and extracts.isEmpty()):
+        load(mart, table, extracts)
+
+
+def load_from_archive(spark: SparkSession, source_dir: str, table: Table, mart_dir: str | None = None) -> Mart:
+    """Catch up on a table's earlier extracts, then merge the newest. By default the mart is a new one."""
+    archive, mart = Archive(spark, source_dir), mart_at(spark, mart_dir)
     newest = _catch_up(mart, archive, table)
     load(mart, table, archive.extract_on(table, newest))
     return mart
 
 
-def _loaded(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
-    return load_from_archive(spark, source_dir, table).table(table).read()
+def _loaded(spark: SparkSession, source_dir: str, table: Table, mart_dir: str | None) -> DataFrame:
+    return load_from_archive(spark, source_dir, table, mart_dir).table(table).read()
 
 
 def _catch_up(mart: Mart, archive: Archive, table: Table) -> date:
     """Load the dimensions that a table needs, and all but its newest extract, whose day is returned."""
     newest = archive.latest_date(table)
     backfill(mart, archive, NEEDS[table])
-    load(mart, table, archive.extracts_before(table, newest))
+    _load_newer(mart, table, archive.extracts_before(table, newest))
     return newest
 
 
@@ -165,39 +211,45 @@ def with_text_end_date(history: DataFrame) -> DataFrame:
     return history.withColumn("to_date", F.col("to_date").cast("string"))
 
 
-def load_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_product(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The product dimension after all extracts: changed rows overwritten, new ones inserted."""
-    return _loaded(spark, source_dir, PRODUCT)
+    return _loaded(spark, source_dir, PRODUCT, mart_dir)
 
 
-def load_company(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_company(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The company dimension after all extracts: changed rows overwritten, new ones inserted."""
-    return _loaded(spark, source_dir, COMPANY)
+    return _loaded(spark, source_dir, COMPANY, mart_dir)
 
 
-def load_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_customer(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The customer dimension after all extracts: changed rows overwritten, new ones inserted."""
-    return _loaded(spark, source_dir, CUSTOMER)
+    return _loaded(spark, source_dir, CUSTOMER, mart_dir)
 
 
-def load_price(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_price(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The effective-dated price history of every known company and product after all extracts."""
-    return with_text_end_date(_loaded(spark, source_dir, PRICE))
+    return with_text_end_date(_loaded(spark, source_dir, PRICE, mart_dir))
 
 
-def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_orders(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The order fact after all extracts, with dimension keys resolved and amounts recomputed."""
-    return _loaded(spark, source_dir, ORDERS)
+    return _loaded(spark, source_dir, ORDERS, mart_dir)
 
 
-def last_customer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer reject table after all loads. Each load replaces it, so it shows the last alone."""
-    return load_from_archive(spark, source_dir, CUSTOMER).rejects(CUSTOMER).read()
+def load_weblog(
+    spark: SparkSession, source_dir: str, mart_dir: str | None = None, run_time: datetime = midnight(REPORTING_DAY)
+) -> DataFrame:
+    """Load the web server's log files that the web log lacks, and return its hits."""
+    mart = mart_at(spark, mart_dir)
+    refuse_open_batch(mart)
+    mart.weblog.load(selected_log_lines(spark, source_dir), run_time)
+    follow_loads(mart)
+    return mart.weblog.hits().drop("file_name")
 
 
-def load_orders_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_orders_delta(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The order fact when the newest day brings only its recently updated orders."""
-    archive, mart = Archive(spark, source_dir), scratch_mart(spark)
+    archive, mart = Archive(spark, source_dir), mart_at(spark, mart_dir)
     as_of = _catch_up(mart, archive, ORDERS)
     delta = load(mart, ORDERS, archive.extract_on(ORDERS, as_of).where(recently_updated(as_of)))
     applied = accepted(delta.staged()).selectExpr("order_num", "true AS in_delta")
@@ -215,16 +267,16 @@ class PriceBook:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = {name: kind for name, kind in PRICE_HISTORY.items() if not name.endswith("_key")}
-        self.history = VersionedTable(spark, path, schema, CLOSING_MONTH)
+        self.history = StoredTable(spark, path, schema, CLOSING_MONTH)
 
-    def apply(self, prices: DataFrame, version: int, run_day: date | None = None) -> None:
+    def apply(self, prices: DataFrame, batch_id: int, run_day: date | None = None) -> None:
         """Merge sound prices. They take effect on `run_day`, or else each on its `extract_date`."""
         if run_day:
             prices = prices.withColumn("extract_date", day_literal(run_day))
         batch = with_load_time(prices).withColumn("from_date", F.col("extract_date"))
-        self.history.update(
-            closing_days(batch), version, lambda stored: merge_history(stored, batch, PRICE.id, PRICE.attributes)
-        )
+        months = self.history.parts_of(closing_days(batch))
+        merged = merge_history(self.history.read(batch_id - 1, months), batch, PRICE.id, PRICE.attributes)
+        self.history.replace_parts(months, merged, batch_id)
 
 
 def load_price_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +287,7 @@ def load_price_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     archive, book = Archive(spark, source_dir), PriceBook(spark, scratch_folder(spark, "prices"))
     days = archive.extract_dates(PRICE)
     if len(days) > 2:
-        book.apply(sound_rows(archive.extracts_before(PRICE, days[-2]), PRICE), version=1)
-    for version, day in enumerate(days[-2:], start=2):
-        book.apply(sound_rows(archive.extract_on(PRICE, day), PRICE), version, run_day=days[-1])
+        book.apply(sound_rows(archive.extracts_before(PRICE, days[-2]), PRICE), batch_id=1)
+    for batch_id, day in enumerate(days[-2:], start=2):
+        book.apply(sound_rows(archive.extract_on(PRICE, day), PRICE), batch_id, run_day=days[-1])
     return with_text_end_date(book.history.read()).select(*PRICE.id, "from_date", "to_date", *PRICE.attributes)

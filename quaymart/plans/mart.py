@@ -1,10 +1,13 @@
 """The stored star schema."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.operators.lookups import dimension_members, party_directory
 from quaymart.operators.sets import union_all
-from quaymart.plans.run_log import RunLog
+from quaymart.plans.run_log import RunLog, RunRefused
 from quaymart.plans.weblog import WebLog
 from quaymart.schemas import (
     CALENDAR,
@@ -19,95 +22,117 @@ from quaymart.schemas import (
     dimension_schema,
 )
 from quaymart.sources.scratch import scratch_folder
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.tables import Parting, StoredTable
 
 JOBS = ("load_batch", *(f"load_{table.name}" for table in TABLES), "load_weblog", "load_calendar")
 
-# Order numbers rise with time and old orders stop changing, so a day's changes fall in the last
-# few blocks of numbers. Wrapping around bounds the number of folders whatever the numbers are.
-ORDER_BLOCK = f"pmod(order_num div {1 << 28}, 4096)"
+# Orders without a date, or with one outside this century, share month 0. That bounds the number of folders.
+ORDER_MONTH = Parting(
+    "order_month", "IF(year(order_date) BETWEEN 2000 AND 2099, year(order_date) * 100 + month(order_date), 0)"
+)
 
 # Open versions share one part. A closed version never changes, so past months are never rewritten.
-CLOSING_MONTH = "year(to_date) * 100 + month(to_date)"
+CLOSING_MONTH = Parting("closing_month", "year(to_date) * 100 + month(to_date)")
 
-_FACTS = {PRICE: (PRICE_HISTORY, CLOSING_MONTH), ORDERS: (ORDER_FACT, ORDER_BLOCK)}
+_FACTS = {PRICE: (PRICE_HISTORY, CLOSING_MONTH), ORDERS: (ORDER_FACT, ORDER_MONTH)}
 _LOOKUP_KEYS = {PRICE: ("cu_key", "prod_key"), ORDERS: ("buyer_key", "prod_key", "seller_key")}
 
 
+def months_of(year: int) -> range:
+    """The values of `order_month` that orders placed in a year can have."""
+    return range(100 * year + 1, 100 * year + 13) if 2000 <= year <= 2099 else range(1)
+
+
 class Mart:
-    """The tables under one folder. A load batch writes its own id as the version of each."""
+    """The tables under one folder. Each load batch writes them under its own id."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.weblog = WebLog(spark, f"{self.path}/weblog")
-        self.calendar = VersionedTable(spark, f"{self.path}/calendar", CALENDAR)
+        self.calendar = StoredTable(spark, f"{self.path}/calendar", CALENDAR)
         self.run_log = RunLog(spark, f"{self.path}/run_log", "LOAD", JOBS)
 
-    def table(self, table: Table) -> VersionedTable:
+    def table(self, table: Table) -> StoredTable:
         """The dimension, price history or order fact that a source table is loaded into."""
         schema, part_by = _FACTS.get(table) or (dimension_schema(table), None)
-        return VersionedTable(self.spark, f"{self.path}/{table.name}", schema, part_by, table.surrogate_key)
+        return StoredTable(self.spark, f"{self.path}/{table.name}", schema, part_by, table.surrogate_key)
 
-    def stage(self, table: Table) -> VersionedTable:
+    def stage(self, table: Table) -> StoredTable:
         """A load's distinct rows with their verdicts and looked-up keys."""
         lookup_keys = dict.fromkeys(_LOOKUP_KEYS.get(table, ()), "bigint")
         schema = {**table.reject_schema, **lookup_keys, "loaded_at": "timestamp_ntz"}
-        return VersionedTable(self.spark, f"{self.path}/stage/{table.name}", schema)
+        return StoredTable(self.spark, f"{self.path}/stage/{table.name}", schema)
 
-    def rejects(self, table: Table) -> VersionedTable:
+    def rejects(self, table: Table) -> StoredTable:
         """The rows that a table's load refused. Each load replaces them."""
-        return VersionedTable(self.spark, f"{self.path}/rejects/{table.name}", table.reject_schema)
+        return StoredTable(self.spark, f"{self.path}/rejects/{table.name}", table.reject_schema)
 
     def members(self, dimension: Table) -> DataFrame:
         """A dimension as far as it has been loaded, in the form that key lookups take."""
         return dimension_members(self.table(dimension).read(), dimension)
 
+    def loaded_through(self, table: Table) -> date | None:
+        """The day of the newest extract that a table holds."""
+        day = self.table(table).notes().get("as_of")
+        return date.fromisoformat(day) if day else None
+
+    def refuse_older(self, table: Table, extract_date: date) -> None:
+        newest = self.loaded_through(table)
+        if newest and extract_date < newest:
+            raise RunRefused(f"{table.name} already holds {newest}; loading {extract_date} would overwrite newer rows")
+
     def unused_folders(self) -> list[str]:
         """The data that neither readers of the newest snapshot nor an open batch can still need."""
         kinds = (self.table, self.stage, self.rejects)
-        stored = [*(kind(table) for table in TABLES for kind in kinds), self.weblog.lines, self.weblog.loaded_files]
-        visible = self.snapshot().version
-        return [path for table in stored for path in table.unused_folders(visible)]
+        return [path for table in TABLES for kind in kinds for path in kind(table).unused_folders()]
 
-    def latest_version(self) -> int:
-        stored = [*map(self.table, TABLES), self.weblog.loaded_files, self.calendar]
-        return max(table.latest_version() for table in stored)
+    def latest_batch(self) -> int:
+        """The highest batch id that any table has been written under."""
+        stored = [*map(self.stage, TABLES), *map(self.table, TABLES), self.weblog.lines, self.calendar]
+        return max(table.latest_batch() for table in stored)
 
     def snapshot(self) -> "Snapshot":
         """The mart as readers should see it: with nothing from a batch that has not finished."""
         unfinished = self.run_log.unfinished_batch()
-        return Snapshot(self, unfinished.id - 1 if unfinished else self.latest_version())
+        return Snapshot(self, unfinished.id - 1 if unfinished else self.latest_batch())
 
 
 class Snapshot:
-    """All tables of a mart as of one version. Later batches don't affect it."""
+    """All tables of a mart as of one batch. The next batch doesn't affect it; after that, take a new one."""
 
-    def __init__(self, mart: Mart, version: int):
+    def __init__(self, mart: Mart, batch_id: int):
         self.spark = mart.spark
-        self.version = version
+        self.batch_id = batch_id
         self._mart = mart
 
     def table(self, table: Table) -> DataFrame:
-        return self._mart.table(table).read(self.version)
+        return self._mart.table(table).read(self.batch_id)
 
     def rejects(self, table: Table) -> DataFrame:
-        return self._mart.rejects(table).read(self.version)
+        return self._mart.rejects(table).read(self.batch_id)
+
+    def orders_of_year(self, year: int) -> DataFrame:
+        """The fact rows in those folders that can hold orders placed in a year."""
+        return self._mart.table(ORDERS).read(self.batch_id, months_of(year))
+
+    def run_log(self) -> DataFrame:
+        return self._mart.run_log.read()
 
     def parties(self) -> DataFrame:
         return party_directory(self.table(COMPANY), self.table(CUSTOMER))
 
     def hits(self) -> DataFrame:
-        return self._mart.weblog.hits(self.version)
+        return self._mart.weblog.hits(self.batch_id)
 
     def rejected_lines(self) -> DataFrame:
-        return self._mart.weblog.rejects(self.version)
+        return self._mart.weblog.rejects(self.batch_id)
 
     def calendar(self) -> DataFrame:
-        return self._mart.calendar.read(self.version)
+        return self._mart.calendar.read(self.batch_id)
 
-    def row_counts(self) -> DataFrame:
-        """The stored rows and the stored rejects of each table."""
+    def row_counts(self, names: Collection[str] | None = None) -> DataFrame:
+        """The stored rows and the stored rejects of each table, or of the named ones."""
         contents = {table.name: (self.table(table), self.rejects(table)) for table in TABLES}
         contents["weblog"] = (self.hits(), self.rejected_lines())
         contents["calendar"] = (self.calendar(), self.spark.range(0))
@@ -116,8 +141,10 @@ class Snapshot:
             .union(rejects.selectExpr("false"))
             .selectExpr(f"'{name}' AS table_name", "count_if(kept) AS row_count", "count_if(!kept) AS rejected_count")
             for name, (rows, rejects) in contents.items()
+            if names is None or name in names
         )
 
 
-def scratch_mart(spark: SparkSession) -> Mart:
-    return Mart(spark, scratch_folder(spark, "mart"))
+def mart_at(spark: SparkSession, path: str | None = None) -> Mart:
+    """The mart in the folder `path`, or else a new one in scratch space."""
+    return Mart(spark, path or scratch_folder(spark, "mart"))

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import OPEN_END, day_literal, recently_updated
 from quaymart.functions.money import order_total
-from quaymart.functions.rows import changed_columns, packed
+from quaymart.functions.rows import all_present, changed_columns, packed
 from quaymart.operators.lookups import Members, with_buyer_key, with_price_keys, with_product_and_seller_keys
 from quaymart.operators.merges import INSERTED, UPDATED, with_load_time
-from quaymart.operators.screening import accepted, distinct_rows, rejected, screen
-from quaymart.plans.loading import NEEDS, backfill, load, merge_table, vet, with_text_end_date
-from quaymart.plans.mart import Mart, scratch_mart
+from quaymart.operators.screening import accepted, distinct_rows, rejected
+from quaymart.plans.loading import NEEDS, backfill, load, merge_table, order_changes, vet, with_text_end_date
+from quaymart.plans.mart import Mart, mart_at
 from quaymart.schemas import AUDIT_COLUMNS, COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT, Table, conform
 from quaymart.sources.archive import Archive
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.tables import StoredTable
 
 
 class DryRun:
@@ -35,12 +35,12 @@ class DryRun:
     @cached_property
     def mart(self) -> Mart:
         """A scratch mart with the dimensions that the table looks up."""
-        mart = scratch_mart(self.archive.spark)
+        mart = mart_at(self.archive.spark)
         backfill(mart, self.archive, NEEDS[self.table])
         return mart
 
     @cached_property
-    def target(self) -> VersionedTable:
+    def target(self) -> StoredTable:
         """The mart's table before the load."""
         load(self.mart, self.table, self.archive.extracts_before(self.table, self.as_of))
         return self.mart.table(self.table)
@@ -64,7 +64,11 @@ class DryRun:
         return accepted(self.vetted()).join(stored, list(self.table.id), "left_anti").select(*self.table.columns)
 
     def merged(self) -> DataFrame:
-        return merge_table(self.target.read(), accepted(self.vetted()), self.table, self.target.highest_key())
+        """The rows of the table after the load; of the order fact, only those that the load touches."""
+        stored, batch, highest_key = self.target.read(), accepted(self.vetted()), self.target.notes()["highest_key"]
+        if self.table is ORDERS:
+            return order_changes(stored, batch, highest_key)
+        return merge_table(stored, batch, self.table, highest_key)
 
     def rows(self, action: str) -> DataFrame:
         return self.merged().where(F.col("action") == action).drop("action")
@@ -106,7 +110,8 @@ def recently_updated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_without_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of all customer extracts that are refused for a null id."""
-    return screen(Archive(spark, source_dir).extracts(CUSTOMER), CUSTOMER).where("reject_reason = 'null_key'")
+    unnamed = Archive(spark, source_dir).extracts(CUSTOMER).where(~all_present(CUSTOMER.id))
+    return distinct_rows(unnamed, CUSTOMER).withColumn("reject_reason", F.lit("null_key"))
 
 
 def price_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Making the mart available to SQL users as named views."""
+"""Making the mart available to one session's SQL as named views. For lasting names see `catalog_views`."""
 
 from collections.abc import Callable, Iterable
 from datetime import date
@@ -10,14 +10,12 @@ from quaymart.functions.dates import REPORTING_DAY, midnight
 from quaymart.operators.calendar import build_calendar
 from quaymart.plans import reports
 from quaymart.plans.loading import backfill
-from quaymart.plans.mart import Snapshot, scratch_mart
+from quaymart.plans.mart import Snapshot, mart_at
+from quaymart.plans.reports import MONTHLY_SALES_VIEW, POPULAR_PRODUCTS_VIEW, TOP_DEVICES_VIEW
 from quaymart.schemas import DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES, Table
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
 
-TOP_DEVICES_VIEW = "v_top_devices"
-MONTHLY_SALES_VIEW = "v_monthly_sales"
-POPULAR_PRODUCTS_VIEW = "v_popular_products"
 REPORT_VIEWS = (TOP_DEVICES_VIEW, MONTHLY_SALES_VIEW, POPULAR_PRODUCTS_VIEW)
 
 SALES_TABLES = (*DIMENSIONS, ORDERS)
@@ -55,8 +53,11 @@ def views(mart: Snapshot, as_of: date) -> dict[str, Callable[[], DataFrame]]:
         **{f"fact_{table.name}": partial(mart.table, table) for table in (PRICE, ORDERS)},
         "dim_calendar": mart.calendar,
         "web_log": mart.hits,
+        **{f"rejects_{table.name}": partial(mart.rejects, table) for table in TABLES},
+        "rejects_weblog": mart.rejected_lines,
+        "run_log": mart.run_log,
         TOP_DEVICES_VIEW: lambda: reports.top_devices(mart.hits()),
-        MONTHLY_SALES_VIEW: lambda: reports.monthly_sales(mart.table(ORDERS), mart.calendar(), as_of),
+        MONTHLY_SALES_VIEW: lambda: reports.monthly_sales(mart.orders_of_year(as_of.year - 1), mart.calendar(), as_of),
         POPULAR_PRODUCTS_VIEW: lambda: reports.popular_products(
             mart.table(ORDERS), mart.table(PRODUCT), mart.parties(), mart.hits()
         ),
@@ -83,11 +84,11 @@ def mart_from_archive(
     spark: SparkSession, source_dir: str, as_of: date, tables: tuple[Table, ...] = TABLES, weblog: bool = True
 ) -> Snapshot:
     """Load a scratch mart from an archive. Leave out what the report at hand doesn't read."""
-    archive, mart, run_time = Archive(spark, source_dir), scratch_mart(spark), midnight(as_of)
+    archive, mart, run_time = Archive(spark, source_dir), mart_at(spark), midnight(as_of)
     loads = []
     if tables:
         loads.append(lambda: backfill(mart, archive, tables))
-        loads.append(lambda: mart.calendar.replace(build_calendar(spark, run_time), version=1))
+        loads.append(lambda: mart.calendar.replace(build_calendar(spark, run_time), batch_id=1))
     if weblog:
         loads.append(lambda: mart.weblog.load(archive.log_lines(), run_time))
     run_together(spark, loads)

@@ -1,6 +1,6 @@
 """The whole flow as logged batches: extract to files, load from those files, publish."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import REPORTING_DAY, day_literal, midnight
 from quaymart.operators.calendar import build_calendar
-from quaymart.plans.extraction import LandingArea, run_extraction
+from quaymart.operators.merges import INSERTED, UPDATED
+from quaymart.plans.catalog_views import follow_loads
+from quaymart.plans.extraction import DATASETS, LandingArea, run_extraction
 from quaymart.plans.loading import MERGED, REJECTS_WRITTEN, TableLoad
-from quaymart.plans.mart import Mart, Snapshot, scratch_mart
+from quaymart.plans.mart import Mart, Snapshot, mart_at
 from quaymart.plans.publishing import publish
 from quaymart.plans.run_log import Batch, JobStopped, RunRefused, Step
 from quaymart.schemas import DIMENSIONS, ORDERS, PRICE, TABLES, Table
@@ -22,6 +24,8 @@ from quaymart.sources.files import Folder
 from quaymart.sources.scratch import scratch_folder
 from quaymart.sources.text_files import in_pieces, write_lines
 
+LOADS = (*(table.name for table in TABLES), "weblog")
+
 
 def run_load(
     mart: Mart,
@@ -36,23 +40,23 @@ def run_load(
     Readers see none of it until all of it is done. After a failure, calling this again for the
     same day skips the complete jobs, resumes those marked for restart and starts the others over.
     `stop_at` names a bookmark per job at which to stop, for instance to inspect the rejects first.
+    A day before the newest one that a table holds is refused, and no batch is opened for it.
     """
-    batch = mart.run_log.open_or_continue(as_of, run_time or midnight(as_of), mart.latest_version() + 1)
+    for table in extracts:
+        mart.refuse_older(table, as_of)
+    batch = mart.run_log.open_or_continue(as_of, run_time or midnight(as_of), mart.latest_batch() + 1)
 
-    def dated(table: Table) -> DataFrame:
-        return extracts[table]().withColumn("extract_date", day_literal(as_of))
+    def steps(table: Table) -> list[Step]:
+        job = TableLoad(mart, table, batch.id, as_of, batch.run_time)
+        return job.steps(lambda: extracts[table]().withColumn("extract_date", day_literal(as_of)))
 
     def load_tables() -> None:
         for tier in (DIMENSIONS, (PRICE, ORDERS)):
-            jobs = {
-                f"load_{table.name}": TableLoad(mart, table, batch.id, batch.run_time).steps(partial(dated, table))
-                for table in tier
-                if table in extracts
-            }
-            batch.run_pending(jobs, stop_at)
+            batch.run_pending({f"load_{table.name}": steps(table) for table in tier if table in extracts}, stop_at)
 
     run_together(mart.spark, [load_tables, partial(batch.run_pending, _side_jobs(mart, batch, log_lines), stop_at)])
     batch.close()
+    follow_loads(mart)
     return batch
 
 
@@ -64,14 +68,47 @@ def _side_jobs(mart: Mart, batch: Batch, log_lines: Callable[[], DataFrame] | No
             Step(MERGED, lambda: mart.weblog.append_new_files(log_lines(), batch.id, batch.run_time)),
             Step("AFTER_FILE_LIST", partial(mart.weblog.remember_files, batch.id)),
         ]
-    if mart.calendar.latest_version() in (0, batch.id):
+    if mart.calendar.latest_batch() in (0, batch.id):
         days = build_calendar(mart.spark, batch.run_time)
         jobs["load_calendar"] = [Step(MERGED, partial(mart.calendar.replace, days, batch.id, inserted=F.count("*")))]
     return jobs
 
 
-def landing_of(mart: Mart) -> LandingArea:
-    return LandingArea(mart.spark, f"{mart.path}/landing")
+def load_landed(
+    landing: LandingArea,
+    mart: Mart,
+    as_of: date,
+    loads: Collection[str] = LOADS,
+    run_time: datetime | None = None,
+    order_delta: bool = False,
+) -> Batch:
+    """`run_load` from the files of a landing area alone. Tables that are not among the `loads` stay as they are."""
+    if unknown := set(loads) - set(LOADS):
+        raise RunRefused(f"there is no load of {', '.join(sorted(unknown))}; choose from {', '.join(LOADS)}")
+    chosen = [table for table in TABLES if table.name in loads]
+    extracts = {table: partial(landing.staged, table, order_delta and table is ORDERS) for table in chosen}
+    return run_load(mart, extracts, as_of, landing.log_lines if "weblog" in loads else None, run_time)
+
+
+def batch_outcome(mart: Mart, batch: Batch) -> DataFrame:
+    """What each load of the batch just completed has logged, and how many rows its table now stores."""
+    logged = {name: entry.counts for name in LOADS if (entry := batch.entry(f"load_{name}"))}
+
+    def counted(kind: str) -> str:
+        by_table = ", ".join(f"'{name}', {counts.get(kind, 0)}L" for name, counts in logged.items())
+        return f"map({by_table})[table_name] AS {kind}"
+
+    return Snapshot(mart, batch.id).row_counts(logged).selectExpr(
+        f"{batch.id}L AS batch_id",
+        "table_name",
+        f"DATE '{batch.as_of}' AS as_of",
+        *map(counted, (INSERTED, UPDATED, "rejected")),
+        "row_count",
+    )
+
+
+def landing_of(mart: Mart, compression: str = "none") -> LandingArea:
+    return LandingArea(mart.spark, f"{mart.path}/landing", compression)
 
 
 def extract_and_load(
@@ -81,21 +118,24 @@ def extract_and_load(
     as_of: date,
     run_time: datetime | None = None,
     order_delta: bool = False,
+    compression: str = "none",
 ) -> Batch:
     """Run one day's extraction batch, then load the mart from the files that it landed.
 
-    With `order_delta`, only recently updated orders are loaded. That is far less work, but only a
-    full load retries the orders that were refused earlier.
+    Log files that the mart holds already are neither opened nor landed. With `order_delta`, only recently
+    updated orders are extracted and loaded. That is far less work, but only a full load retries the
+    orders that were refused earlier.
 
     Repeat the call after a failure. If the load had begun, it goes on from the files already landed.
     """
-    landing, newest = landing_of(mart), mart.run_log.newest_batch()
-    if newest and as_of < newest.as_of:
-        raise RunRefused(f"the mart already holds {newest.as_of}; loading {as_of} would overwrite newer rows")
-    if not (newest and newest.is_open):
-        run_extraction(source, server_folder, landing, as_of, run_time)
-    extracts = {table: partial(landing.staged, table, order_delta and table is ORDERS) for table in TABLES}
-    return run_load(mart, extracts, as_of, landing.log_lines, run_time)
+    for table in TABLES:
+        mart.refuse_older(table, as_of)
+    landing = landing_of(mart, compression)
+    if not mart.run_log.unfinished_batch():
+        datasets = [name for name in DATASETS if name != ("orders" if order_delta else "orders_delta")]
+        new_files = mart.weblog.new_files_in(server_folder)
+        run_extraction(source, server_folder, landing, as_of, run_time, datasets=datasets, log_files=new_files)
+    return load_landed(landing, mart, as_of, LOADS, run_time, order_delta)
 
 
 def refresh(source: Source, server_folder: str, mart: Mart, as_of: date, **options) -> Snapshot:
@@ -105,24 +145,38 @@ def refresh(source: Source, server_folder: str, mart: Mart, as_of: date, **optio
     return refreshed
 
 
-def daily_server_folders(archive: Archive, days: Sequence[date]) -> dict[date, str]:
-    """Restore the web server's folder for each batch day, holding the files written since the last.
+def daily_server_folders(archive: Archive, days: Sequence[date], as_of: date | None = None) -> dict[date, str]:
+    """Restore the web server's folder for each batch day up to `as_of`, holding the files written since the last.
 
     A file goes to the first batch on or after the date in its name, or else to the last batch.
+    One that is dated after `as_of` goes to none.
     """
     root = f"{scratch_folder(archive.spark, 'server')}/days"
     stamps = [f"{day:%Y%m%d}" for day in days]
     written = F.regexp_substr("file_name", F.lit(r"\d{8}"))
     later_batches = F.filter(F.lit(stamps), lambda stamp: stamp >= written)
     batch_day = F.coalesce(F.array_min(later_batches), F.lit(stamps[-1]))
-    write_lines(in_pieces(archive.server_lines()).withColumn("day", batch_day), root, within=("day",))
+    lines = archive.server_lines()
+    if as_of:
+        lines = lines.where(F.greatest(written, batch_day) <= f"{as_of:%Y%m%d}")
+    write_lines(in_pieces(lines).withColumn("day", batch_day), root, within=("day",))
 
-    folders = {day: f"{root}/day={stamp}" for day, stamp in zip(days, stamps, strict=True)}
+    folders = {day: f"{root}/day={day:%Y%m%d}" for day in days if day <= (as_of or day)}
     for path in folders.values():
         Folder(archive.spark, path).create()
     return folders
 
 
+def catch_up(archive: Archive, mart: Mart, as_of: date | None = None) -> date:
+    """Extract and load each archived day up to `as_of` that the mart lacks. Returns the archive's last day."""
+    days = archive.extract_dates(*TABLES) or [as_of or REPORTING_DAY]
+    newest = mart.run_log.newest_batch()
+    for day, server_folder in daily_server_folders(archive, days, as_of).items():
+        if newest is None or day > newest.as_of or (day == newest.as_of and newest.is_open):
+            extract_and_load(archive, server_folder, mart, day)
+    return days[-1]
+
+
 def mart_refresh(
     spark: SparkSession, source_dir: str, mart_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
@@ -130,14 +184,10 @@ def mart_refresh(
 
     By default the mart is a new one in scratch space, and no day is too late to be loaded.
     """
-    archive, mart = Archive(spark, source_dir), Mart(spark, mart_dir) if mart_dir else scratch_mart(spark)
-    days = [day for day in archive.extract_dates(*TABLES) if day <= (as_of or day)] or [as_of or REPORTING_DAY]
-    newest = mart.run_log.newest_batch()
-    for day, server_folder in daily_server_folders(archive, days).items():
-        if newest is None or day > newest.as_of or (day == newest.as_of and newest.is_open):
-            extract_and_load(archive, server_folder, mart, day)
+    mart = mart_at(spark, mart_dir)
+    last_day = catch_up(Archive(spark, source_dir), mart, as_of)
     refreshed = mart.snapshot()
-    publish(refreshed, as_of or days[-1])
+    publish(refreshed, as_of or last_day)
     return refreshed.row_counts()
 
 

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.schemas import BATCH_LOG, JOB_CONFIG, conform, ddl, no_rows
+from quaymart.functions.text import glob_literal, sql_name
+from quaymart.schemas import BATCH_LOG, JOB_CONFIG, conform, ddl, no_rows_sql
 from quaymart.session import run_together
 from quaymart.sources.files import Folder
 
@@ -117,16 +118,23 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """One row per attempt at a job, in its last known state, with its `counts`."""
+        return self.spark.sql(self.as_sql())
+
+    def as_sql(self) -> str:
+        """A query for those rows that any session can run, and that sees later entries too."""
         shown = {**BATCH_LOG, "counts": "map<string,bigint>", "attempt": "int"}
         if not self._folder.exists():
-            return no_rows(self.spark, shown)
-        reader = self.spark.read.schema(ddl({**shown, "event": "int"})).option("recursiveFileLookup", True)
-        return (
-            reader.json(self._folder.path)
-            .groupBy("batch_id", "job_id", "attempt")
-            .agg(F.max_by(F.struct(*shown), "event").alias("last"))
-            .select("last.*")
-        )
+            return no_rows_sql(shown)
+        return f"""
+            SELECT last.* FROM (
+                SELECT max_by(struct({", ".join(f"entry.{name}" for name in shown)}), entry.event) AS last
+                FROM (
+                    SELECT from_json(value, '{ddl({**shown, "event": "int"})}') AS entry
+                    FROM text.{sql_name(glob_literal(self._folder.full_path))} WITH ('recursiveFileLookup' = 'true')
+                )
+                GROUP BY entry.batch_id, entry.job_id, entry.attempt
+            )
+        """
 
     def registered_jobs(self) -> DataFrame:
         names = self.spark.range(1).select(F.posexplode(F.lit(self.jobs)).alias("index", "job_name"))

@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.functions.dates import REPORTING_DAY
+from quaymart.operators.screening import rejected, screen
 from quaymart.plans.extraction import LandingArea, landing_area
-from quaymart.schemas import ORDERS, Table
+from quaymart.schemas import CUSTOMER, ORDERS, Table, ddl
 from quaymart.sources.archive import Archive
 from quaymart.sources.delimited import bad_records, is_suspect, parse_records
 from quaymart.sources.outputs import store
@@ -57,6 +59,14 @@ def stage_order_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_extract(landing, ORDERS, scratch_folder(spark, "stage"))
 
 
+def last_customer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vet each customer extract into one reject table. Each run overwrites it, so it shows the last alone."""
+    archive, path = Archive(spark, source_dir), scratch_folder(spark, "rejects")
+    for day in archive.extract_dates(CUSTOMER) or [REPORTING_DAY]:
+        rejected(screen(archive.extract_on(CUSTOMER, day), CUSTOMER)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(ddl(CUSTOMER.reject_schema)).parquet(path)
+
+
 def stage_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stage table that the archived order files give, without any file that has a bad line."""
     files_folder = as_files(Archive(spark, source_dir).order_file_lines())

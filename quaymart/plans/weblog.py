@@ -10,12 +10,13 @@ from quaymart.schemas import FILE_LINES, HIT
 from quaymart.sources.access_log import LOG_FILES, parse_lines, split_fields
 from quaymart.sources.archive import Archive
 from quaymart.sources.scratch import scratch_folder
-from quaymart.sources.text_files import as_files, read_lines
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.tables import AppendedTable, Parting
+from quaymart.sources.text_files import as_files, list_files, read_lines
 
 _HIT_COLUMNS = {"file_name": "string", **HIT, "rcd_insert_dt": "timestamp", "rcd_update_dt": "timestamp"}
 _LOADED, _QUARANTINED = 0, 1
-_BY_VERDICT = f"IF(reject_reason IS NULL, {_LOADED}, {_QUARANTINED})"
+_BY_VERDICT = Parting("quarantined", f"IF(reject_reason IS NULL, {_LOADED}, {_QUARANTINED})")
+_REJECT_COLUMNS = ("file_name", "reject_reason", "line")
 
 
 class WebLog:
@@ -23,50 +24,55 @@ class WebLog:
 
     def __init__(self, spark: SparkSession, path: str):
         columns = {**_HIT_COLUMNS, "reject_reason": "string", "line": "string"}
-        self.lines = VersionedTable(spark, f"{path}/lines", columns, _BY_VERDICT)
-        self.loaded_files = VersionedTable(spark, f"{path}/files", {"file_name": "string", "lines": "bigint"})
+        self.lines = AppendedTable(spark, f"{path}/lines", columns, _BY_VERDICT)
+        self.loaded_files = AppendedTable(spark, f"{path}/files", {"file_name": "string", "lines": "bigint"})
 
-    def hits(self, version: int | None = None) -> DataFrame:
-        return self.lines.read_part(_LOADED, version).selectExpr(*_HIT_COLUMNS)
+    def hits(self, batch_id: int | None = None) -> DataFrame:
+        return self.lines.read(batch_id, [_LOADED]).selectExpr(*_HIT_COLUMNS)
 
-    def rejects(self, version: int | None = None) -> DataFrame:
-        return self.lines.read_part(_QUARANTINED, version).select("file_name", "reject_reason", "line")
+    def rejects(self, batch_id: int | None = None) -> DataFrame:
+        return self.lines.read(batch_id, [_QUARANTINED]).selectExpr(*_REJECT_COLUMNS)
 
-    def append(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
+    def hits_sql(self, batch_id: int) -> str:
+        return f"SELECT {', '.join(_HIT_COLUMNS)} FROM ({self.lines.as_sql(batch_id)}) WHERE quarantined = {_LOADED}"
+
+    def rejects_sql(self, batch_id: int) -> str:
+        columns = ", ".join(_REJECT_COLUMNS)
+        return f"SELECT {columns} FROM ({self.lines.as_sql(batch_id)}) WHERE quarantined = {_QUARANTINED}"
+
+    def new_files_in(self, server_folder: str) -> list[str]:
+        """The names of a folder's log files that have not been loaded, found without opening any."""
+        offered = list_files(self.lines.spark, server_folder, LOG_FILES)
+        return [name for (name,) in offered.join(self.loaded_files.read(), "file_name", "left_anti").collect()]
+
+    def append(self, lines: DataFrame, batch_id: int, run_time: datetime) -> dict[str, int]:
         """Parse and add lines, without a shuffle. Identical lines all stay."""
         now = utc_literal(run_time)
         rows = parse_lines(lines.select("file_name", "line")).withColumns(
             {"line": F.expr("nvl2(reject_reason, line, NULL)"), "rcd_insert_dt": now, "rcd_update_dt": now}
         )
         return self.lines.append(
-            rows, version, inserted=F.expr("count_if(reject_reason IS NULL)"), rejected=F.count("reject_reason")
+            rows, batch_id, inserted=F.expr("count_if(reject_reason IS NULL)"), rejected=F.count("reject_reason")
         )
 
-    def append_new_files(self, lines: DataFrame, version: int, run_time: datetime) -> dict[str, int]:
-        """Add the lines of those files that no earlier version has loaded."""
-        last_append = self.lines.latest_version()
-        if self.loaded_files.latest_version() < last_append < version:
+    def append_new_files(self, lines: DataFrame, batch_id: int, run_time: datetime) -> dict[str, int]:
+        """Add the lines of those files that no earlier batch has loaded."""
+        last_append = self.lines.latest_batch()
+        if self.loaded_files.latest_batch() < last_append < batch_id:
             # That load was given up between its two steps.
             self.remember_files(last_append)
-        new_lines = lines.join(self.loaded_files.read(version - 1), "file_name", "left_anti")
-        return self.append(new_lines, version, run_time)
+        new_lines = lines.join(self.loaded_files.read(batch_id - 1), "file_name", "left_anti")
+        return self.append(new_lines, batch_id, run_time)
 
-    def remember_files(self, version: int) -> dict[str, int]:
-        added = self.lines.read_added(version).groupBy("file_name").agg(F.count("*").alias("lines"))
-        return self.loaded_files.append(added, version, files=F.count("*"))
+    def remember_files(self, batch_id: int) -> dict[str, int]:
+        added = self.lines.read(batch_id, after=batch_id - 1).groupBy("file_name").agg(F.count("*").alias("lines"))
+        return self.loaded_files.append(added, batch_id, files=F.count("*"))
 
     def load(self, lines: DataFrame, run_time: datetime) -> None:
         """Load each file once, outside a batch. A load that stops part-way can simply be repeated."""
-        version = self.loaded_files.latest_version() + 1
-        self.append_new_files(lines, version, run_time)
-        self.remember_files(version)
-
-
-def load_weblog(spark: SparkSession, source_dir: str, run_time: datetime = midnight(REPORTING_DAY)) -> DataFrame:
-    """Load the web server's log files into an empty web log and return its hits."""
-    weblog = WebLog(spark, scratch_folder(spark, "weblog"))
-    weblog.load(selected_log_lines(spark, source_dir), run_time)
-    return weblog.hits().drop("file_name")
+        batch_id = self.lines.latest_batch() + 1
+        self.append_new_files(lines, batch_id, run_time)
+        self.remember_files(batch_id)
 
 
 def selected_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,10 +17,14 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
+def no_rows_sql(schema: Schema) -> str:
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
+    return f"SELECT {columns} WHERE false"
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer can see is empty, so joins and unions with it vanish."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return spark.sql(no_rows_sql(schema))
 
 
 @dataclass(frozen=True, eq=False)
@@ -218,3 +222,25 @@ CALENDAR: Schema = {
 
 def dimension_schema(table: Table) -> Schema:
     return {table.surrogate_key: "bigint", **table.schema, "current_flg": "string", **AUDIT_COLUMNS}
+
+
+def _without(schema: Schema, *names: str) -> Schema:
+    return {name: kind for name, kind in schema.items() if name not in names}
+
+
+# The star schema that an earlier loader left, which has fewer columns.
+INHERITED: dict[Table, Schema] = {
+    PRODUCT: _without(dimension_schema(PRODUCT), "department", "class", "current_flg"),
+    COMPANY: _without(dimension_schema(COMPANY), "supplier_flag", "current_flg"),
+    CUSTOMER: _without(dimension_schema(CUSTOMER), "first_name", "last_name", "dob", "current_flg"),
+    PRICE: PRICE_HISTORY,
+    ORDERS: _without(
+        ORDER_FACT,
+        "parent_order_num",
+        "ordered_by",
+        "total_amount",
+        "shipping_address",
+        "delivery_contact",
+        "delivered_date",
+    ),
+}

@@ -13,12 +13,8 @@ from quaymart.operators.screening import current_rows, sound_rows
 from quaymart.operators.sets import union_all
 from quaymart.schemas import COMPANY, CUSTOMER, FILE_LINES, ORDERS, Schema, Table, conform, ddl
 from quaymart.sources.access_log import LOG_FILES, parse_hits
-from quaymart.sources.files import Folder
 from quaymart.sources.text_files import name_matches
 
-_BYTES_WORTH_A_SHUFFLE = 1 << 20
-_BYTES_TO_BUSY_A_CORE = 16 << 20
-
 
 class Source(Protocol):
     def rows_on(self, table: Table, as_of: date) -> DataFrame:
@@ -51,10 +47,9 @@ class Archive:
     def read(self, name: str, schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.folder}/{name}.parquet")
 
-    def extracts(self, table: Table, spread: bool = False) -> DataFrame:
+    def extracts(self, table: Table) -> DataFrame:
         """Every row of every extract, with its `extract_date`."""
-        rows = self.read(f"src_{table.name}", table.dated_schema)
-        return self._spread(rows, f"src_{table.name}") if spread else rows
+        return self.read(f"src_{table.name}", table.dated_schema)
 
     def extract_dates(self, *tables: Table) -> list[date]:
         """The days on which any of the tables was extracted, oldest first."""
@@ -74,7 +69,7 @@ class Archive:
         return self.extract_on(table, self.latest_date(table))
 
     def rows_on(self, table: Table, as_of: date) -> DataFrame:
-        return self._spread(self.extract_on(table, as_of).drop("extract_date"), f"src_{table.name}")
+        return self.extract_on(table, as_of).drop("extract_date")
 
     def sound(self, table: Table) -> DataFrame:
         return sound_rows(self.extracts(table), table)
@@ -104,7 +99,7 @@ class Archive:
         return self.read("weblog_lines", FILE_LINES)
 
     def log_lines(self) -> DataFrame:
-        return self._spread(self.server_lines().where(name_matches(LOG_FILES)), "weblog_lines")
+        return self.server_lines().where(name_matches(LOG_FILES))
 
     def hits(self) -> DataFrame:
         return parse_hits(self.log_lines())
@@ -114,12 +109,3 @@ class Archive:
 
     def _dates(self, tables: tuple[Table, ...]) -> DataFrame:
         return union_all(self.extracts(table).select("extract_date") for table in tables)
-
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal the rows of a small table out to all cores, ahead of costly work on each row.
-
-        A small Parquet table is often one row group, and so one task. Large ones are left alone.
-        """
-        size = Folder(self.spark, self.folder).size(f"{name}.parquet")
-        fills_the_cluster = size >= self.spark.sparkContext.defaultParallelism * _BYTES_TO_BUSY_A_CORE
-        return rows if fills_the_cluster or size < _BYTES_WORTH_A_SHUFFLE else rows.repartition(*rows.columns)

@@ -72,6 +72,20 @@ vetted_orders AS (
     LEFT JOIN current_product p ON p.prod_id = o.prod_id AND p.first_seen <= o.extract_date
     LEFT JOIN current_company s ON s.cu_id = o.seller AND s.first_seen <= o.extract_date
 ),
+refused_rows AS (
+    SELECT 'product' AS table_name, extract_date, if(prod_id IS NULL, 'null_key', 'duplicate_key') AS reject_reason
+    FROM (FROM src_product EXCEPT FROM sound_product)
+    UNION ALL
+    SELECT 'company', extract_date, if(cu_id IS NULL, 'null_key', 'duplicate_key')
+    FROM (FROM src_company EXCEPT FROM sound_company)
+    UNION ALL
+    SELECT 'customer', extract_date, if(do_id IS NULL, 'null_key', 'duplicate_key')
+    FROM (FROM src_customer EXCEPT FROM sound_customer)
+    UNION ALL
+    SELECT 'price', extract_date, reject_reason FROM vetted_price WHERE reject_reason IS NOT NULL
+    UNION ALL
+    SELECT 'orders', extract_date, reject_reason FROM vetted_orders WHERE reject_reason IS NOT NULL
+),
 -- What the load does with each accepted row.
 product_actions AS (
     SELECT * EXCLUDE (compared),

@@ -4,8 +4,6 @@ An extract is a folder of Parquet files with an `extract_date` column. Move it i
 rename: clashing ids are found within a micro-batch, so an extract has to arrive whole.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +13,11 @@ from quaymart.functions.orders import is_delivered
 from quaymart.operators.screening import accepted, latest_per_id, rejected, screen, sound_rows
 from quaymart.operators.sets import add_up, union_all
 from quaymart.plans.loading import PriceBook, with_text_end_date
-from quaymart.plans.mart import ORDER_BLOCK
+from quaymart.plans.mart import ORDER_MONTH
 from quaymart.schemas import ORDERS, PRICE, Table, ddl
-from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.scratch import materialized
+from quaymart.sources.tables import StoredTable
 from quaymart.streaming.job import NEVER_TOO_OLD, StreamJob
 from quaymart.streaming.replay import replay_extracts
 
@@ -29,8 +27,16 @@ def stream_extracts(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return reader.options(recursiveFileLookup=True, **NEVER_TOO_OLD).parquet(inbox)
 
 
-def _keep_latest(orders: VersionedTable, arrived: DataFrame, version: int) -> None:
-    orders.update(arrived, version, lambda stored: latest_per_id(union_all([stored, arrived]), ORDERS.id))
+def _stored_rows_of(arrived: DataFrame, orders: StoredTable, batch_id: int) -> DataFrame:
+    return orders.read(batch_id - 1).join(arrived.select(*ORDERS.id), list(ORDERS.id), "left_semi")
+
+
+def _news(arrived: DataFrame, orders: StoredTable, batch_id: int) -> DataFrame:
+    """The rows that an arrival gives its orders, except those stored already. No other order is looked at."""
+    stored = _stored_rows_of(arrived, orders, batch_id)
+    latest = latest_per_id(union_all([stored, arrived]), ORDERS.id)
+    dates = [name for name in ("extract_date", "first_seen") if name in orders.schema]
+    return latest.join(stored, [*ORDERS.id, *dates], "left_anti").select(*orders.schema)
 
 
 class OrderUpsert(StreamJob):
@@ -38,20 +44,20 @@ class OrderUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.orders = self.table("orders", {**ORDERS.dated_schema, "first_seen": "date"}, ORDER_BLOCK)
-        self.quarantine = self.table("quarantine", ORDERS.reject_schema)
+        self.orders = self.table("orders", {**ORDERS.dated_schema, "first_seen": "date"}, ORDER_MONTH)
+        self.quarantine = self.appended_table("quarantine", ORDERS.reject_schema)
 
     def arrivals(self) -> DataFrame:
         return stream_extracts(self.spark, self.inbox, ORDERS)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        screened = self.stage(screen(batch, ORDERS), version)
-        sound = accepted(screened).withColumn("total_amount", order_total())
-        # An extract that comes again is refused the same rows again; they are kept only once.
-        quarantined_days = self.quarantine.read(version - 1).select("extract_date").distinct()
-        refused = rejected(screened).join(quarantined_days, "extract_date", "left_anti")
-        set_aside = partial(self.quarantine.append, refused, version)
-        run_together(self.spark, [set_aside, partial(_keep_latest, self.orders, sound, version)])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with materialized(screen(batch, ORDERS)) as screened:
+            # An extract that comes again is refused the same rows again; they are kept only once.
+            quarantined_days = self.quarantine.read(batch_id - 1).select("extract_date").distinct()
+            self.quarantine.append(rejected(screened).join(quarantined_days, "extract_date", "left_anti"), batch_id)
+            sound = accepted(screened).withColumn("total_amount", order_total())
+            with materialized(_news(sound, self.orders, batch_id)) as news:
+                self.orders.upsert(news, ORDERS.id, batch_id)
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -67,8 +73,11 @@ class PriceHistory(StreamJob):
     def arrivals(self) -> DataFrame:
         return stream_extracts(self.spark, self.inbox, PRICE)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.book.apply(sound_rows(batch, PRICE), version)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.book.apply(sound_rows(batch, PRICE), batch_id)
+
+    def unused_folders(self) -> list[str]:
+        return self.book.history.unused_folders()
 
     def result(self) -> DataFrame:
         previous = F.lag("unit_price").over(Window.partitionBy(*PRICE.id).orderBy("from_date"))
@@ -86,24 +95,25 @@ class MonthlySales(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        contribution = {"order_num": "bigint", "extract_date": "date", "sold_on": "date", "total": "double"}
-        self.contributions = self.table("contributions", contribution, ORDER_BLOCK)
+        contribution = {name: ORDERS.dated_schema[name] for name in ("order_num", "extract_date", "order_date")}
+        self.contributions = self.table("orders", {**contribution, "sold": "boolean", "total": "double"}, ORDER_MONTH)
         self.totals = self.table("totals", {"month_ky": "string", "order_count": "bigint", "sales": MONEY})
 
     def arrivals(self) -> DataFrame:
         return stream_extracts(self.spark, self.inbox, ORDERS)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        valued = batch.withColumns({"sold_on": F.when(is_delivered(), F.col("order_date")), "total": order_total()})
-        arrived = self.stage(sound_rows(valued, ORDERS).select(*self.contributions.schema), version)
-        _keep_latest(self.contributions, arrived, version)
-
-        added = _monthly_totals(self.contributions.read_added(version))
-        taken_back = _monthly_totals(self.contributions.read_removed(version)).selectExpr(
-            "month_ky", "-order_count AS order_count", "-sales AS sales"
-        )
-        totals = add_up([self.totals.read(version - 1), added, taken_back], ["month_ky"])
-        self.totals.replace(totals.where("order_count > 0"), version)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = sound_rows(batch.withColumns({"sold": is_delivered(), "total": order_total()}), ORDERS)
+        with (
+            materialized(arrived.select(*self.contributions.schema)) as arrived,
+            materialized(_news(arrived, self.contributions, batch_id)) as news,
+        ):
+            taken_back = _monthly_totals(_stored_rows_of(news, self.contributions, batch_id)).selectExpr(
+                "month_ky", "-order_count AS order_count", "-sales AS sales"
+            )
+            totals = add_up([self.totals.read(batch_id - 1), _monthly_totals(news), taken_back], ["month_ky"])
+            self.totals.replace(totals.where("order_count > 0"), batch_id)
+            self.contributions.upsert(news, ORDERS.id, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -111,8 +121,8 @@ class MonthlySales(StreamJob):
 
 def _monthly_totals(contributions: DataFrame) -> DataFrame:
     return (
-        contributions.where("sold_on IS NOT NULL")
-        .groupBy(month_key("sold_on").alias("month_ky"))
+        contributions.where("sold AND order_date IS NOT NULL")
+        .groupBy(month_key("order_date").alias("month_ky"))
         .agg(F.count("*").alias("order_count"), or_zero(F.sum(money(F.col("total")))).alias("sales"))
     )
 

@@ -1,9 +1,9 @@
-"""What all streaming jobs share: a checkpoint, and tables whose version is the micro-batch number.
+"""What all streaming jobs share: a checkpoint, and tables that are written under the micro-batch's number.
 
 Lines and extracts may be months late and none may be dropped, so no watermark could ever expire
 Spark's own state. State therefore lives in stored tables, of which a micro-batch reads and rewrites
 only the parts it can affect. A micro-batch that is replayed after a stop builds on the same earlier
-version as its first attempt, so every arrival takes effect exactly once.
+state as its first attempt, so every arrival takes effect exactly once.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.schemas import Schema
 from quaymart.sources.files import Folder
-from quaymart.sources.versioned import VersionedTable
+from quaymart.sources.tables import AppendedTable, Parting, StoredTable
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
@@ -26,39 +26,36 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox = str(inbox)
         self.folder = str(folder).rstrip("/")
+        self._replaced_tables: list[StoredTable] = []
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
         """The stream of rows from the inbox."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Write `version` of the job's tables from the version before it and one micro-batch."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the job's tables from one micro-batch and their state before it."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What has been stored so far. The job need not be running."""
 
-    def table(self, name: str, schema: Schema, part_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, part_by)
+    def table(self, name: str, schema: Schema, parting: Parting | None = None) -> StoredTable:
+        self._replaced_tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, parting))
+        return self._replaced_tables[-1]
 
-    def stage(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store what a micro-batch boils down to, so that its files are read only once."""
-        staged = self.table("stage", dict(rows.dtypes))
-        staged.replace(rows, version)
-        return staged.read(version)
+    def appended_table(self, name: str, schema: Schema, parting: Parting | None = None) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/{name}", schema, parting)
 
     def unused_folders(self) -> list[str]:
-        """The data of old table versions. The last two stay, as the newest batch may be replayed."""
-        folder = Folder(self.spark, self.folder)
-        tables = [self.table(name, {}) for name in folder.names() if folder.exists(f"{name}/versions")]
-        return [path for table in tables for path in table.unused_folders(table.latest_version() - 1)]
+        """The data that later micro-batches have replaced, except what a replay of the newest would need."""
+        return [path for table in self._replaced_tables for path in table.unused_folders()]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for arrivals at an interval such as '1 minute'; without one, stop when caught up."""
         stored = Folder(self.spark, self.folder).names()
         if stored and "checkpoint" not in stored:
-            # Micro-batches would be numbered from the start again, below the tables' own versions.
+            # Micro-batches would be numbered from the start again, below the tables' own batches.
             raise RuntimeError(f"{self.folder} is not empty but has no checkpoint; start in a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

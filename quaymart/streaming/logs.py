@@ -15,7 +15,8 @@ from quaymart.plans.weblog import WebLog
 from quaymart.schemas import HIT
 from quaymart.sources.access_log import LOG_FILES, parse_hits
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialize
+from quaymart.sources.scratch import materialize, materialized
+from quaymart.sources.tables import Parting
 from quaymart.sources.text_files import stream_lines
 from quaymart.streaming.job import NEVER_TOO_OLD, StreamJob
 from quaymart.streaming.replay import replay_log_files
@@ -24,9 +25,9 @@ from quaymart.streaming.replay import replay_log_files
 MAX_BATCH_BYTES = 1 << 40
 
 
-def _quarter_of(instant: str) -> str:
+def _quarter_of(instant: str) -> Parting:
     """Parts of 90 days: even a late line leaves all but the last one or two alone."""
-    return f"floor(unix_seconds({instant}) / {90 * SECONDS_PER_DAY})"
+    return Parting("period", f"floor(unix_seconds({instant}) / {90 * SECONDS_PER_DAY})")
 
 
 class LogJob(StreamJob):
@@ -41,8 +42,8 @@ class WebLogIngest(LogJob):
         super().__init__(spark, inbox, folder)
         self.weblog = WebLog(spark, f"{self.folder}/weblog")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.weblog.append(batch, version, datetime.now(UTC).replace(tzinfo=None))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.weblog.append(batch, batch_id, datetime.now(UTC).replace(tzinfo=None))
 
     def result(self) -> DataFrame:
         return self.weblog.hits().selectExpr("file_name", *HIT)
@@ -54,13 +55,15 @@ class HourlyDevices(LogJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         columns = {"hour_start": "timestamp", "used_device": "string", "hit_count": "bigint"}
-        self.counts = self.table("counts", columns, part_by=_quarter_of("hour_start"))
+        self.counts = self.table("counts", columns, _quarter_of("hour_start"))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         cell = {"hour_start": utc_hour_start("time"), "used_device": device()}
         counted = parse_hits(batch).withColumns(cell).groupBy(*cell).agg(F.count("*").alias("hit_count"))
-        arrived = self.stage(counted, version)
-        self.counts.update(arrived, version, lambda stored: add_up([stored, arrived], list(cell)))
+        with materialized(counted) as arrived:
+            periods = self.counts.parts_of(arrived)
+            totals = add_up([self.counts.read(batch_id - 1, periods), arrived], list(cell))
+            self.counts.replace_parts(periods, totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -72,24 +75,28 @@ class CountryTraffic(LogJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, parties: DataFrame):
         super().__init__(spark, inbox, folder)
         self.holders = parties.groupBy("login_name", "country").agg(F.count("*").alias("holders"))
-        self.seen = self.table("seen_lines", {"log_date": "date", "digest": "binary", "username": "string"})
+        by_day = Parting("day", "unix_date(log_date)")
+        self.seen = self.appended_table("seen_lines", {"log_date": "date", "digest": "binary"}, by_day)
         self.counts = self.table("counts", {"log_date": "date", "country": "string", "hit_count": "bigint"})
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = parse_hits(batch).select(
             utc_date("time").alias("log_date"), text_digest("line").alias("digest"), "username"
         )
-        arrived = self.stage(lines.distinct(), version)
-        # A repeated line has the same date, so Parquet statistics skip the digests of other days.
-        first_day, last_day = arrived.agg(F.min("log_date"), F.max("log_date")).first()
-        seen = self.seen.read(version - 1).where(F.col("log_date").between(first_day, last_day))
-        self.seen.append(arrived.join(seen, "digest", "left_anti").sortWithinPartitions("log_date"), version)
-
-        per_login = self.seen.read_added(version).groupBy("log_date", "username").agg(F.count("*").alias("lines"))
-        matches = per_login.join(self.holders, F.expr("username = login_name")).selectExpr(
+        with materialized(lines.distinct()) as arrived:
+            # A repeated line has the same date, so only the digests of the days that arrived are read.
+            seen = self.seen.read(batch_id - 1, self.seen.parts_of(arrived))
+            with materialized(arrived.join(seen, "digest", "left_anti")) as new_lines:
+                self.seen.append(self.seen.gathered_by_part(new_lines), batch_id)
+                totals = add_up([self.counts.read(batch_id - 1), self.matches(new_lines)], ["log_date", "country"])
+                self.counts.replace(totals, batch_id)
+
+    def matches(self, lines: DataFrame) -> DataFrame:
+        """Lines are counted before the join, so a busy login meets its countries with one row a day."""
+        per_login = lines.groupBy("log_date", "username").agg(F.count("*").alias("lines"))
+        return per_login.join(self.holders, F.expr("username = login_name")).selectExpr(
             "log_date", "country", "lines * holders AS hit_count"
         )
-        self.counts.replace(add_up([self.counts.read(version - 1), matches], ["log_date", "country"]), version)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -103,17 +110,17 @@ class AddressSessions(LogJob):
         self.sessions = self.table(
             "sessions",
             {"ip": "string", "session_start": "timestamp", "session_end": "timestamp", "hit_count": "bigint"},
-            part_by=_quarter_of("session_end"),
+            _quarter_of("session_end"),
         )
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = self.stage(bursts(parse_hits(batch).where("ip IS NOT NULL"), "ip").drop("slot"), version)
-        # A session that ended more than a gap before the earliest arrival cannot change.
-        horizon = arrived.selectExpr(f"timestamp_seconds(unix_seconds(min(session_start)) - {GAP_SECONDS})").scalar()
-        within_reach = self.sessions.read(version - 1).where(F.col("session_end") >= horizon)
-        self.sessions.update(
-            within_reach.unionByName(arrived), version, lambda stored: unite_sessions(stored.unionByName(arrived), "ip")
-        )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with materialized(bursts(parse_hits(batch).where("ip IS NOT NULL"), "ip").drop("slot")) as arrived:
+            # A session that ended more than a gap before the earliest arrival cannot change.
+            horizon = arrived.selectExpr(f"timestamp_seconds(unix_seconds(min(session_start)) - {GAP_SECONDS})")
+            within_reach = self.sessions.read(batch_id - 1).where(F.col("session_end") >= horizon.scalar())
+            periods = self.sessions.parts_of(within_reach.unionByName(arrived))
+            united = unite_sessions(self.sessions.read(batch_id - 1, periods).unionByName(arrived), "ip")
+            self.sessions.replace_parts(periods, united, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -33,7 +33,7 @@ def replay_extracts(archive: Archive, table: Table, new_job: NewJob, newest_firs
     root = scratch_folder(archive.spark, "replay")
     is_newest = F.col("extract_date") == day_literal(archive.latest_date(table))
     wave = (is_newest != newest_first).cast("int")
-    archive.extracts(table, spread=True).withColumn("wave", wave).write.partitionBy("wave").parquet(f"{root}/waiting")
+    archive.extracts(table).withColumn("wave", wave).write.partitionBy("wave").parquet(f"{root}/waiting")
     return _deliver(archive.spark, root, new_job)
 
 

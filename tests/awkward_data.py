@@ -20,6 +20,7 @@ DATES = [None, date(1970, 1, 1), date(2018, 12, 31), date(2019, 1, 1), date(2022
 ORDER_TYPES = [None, "COMPANY-PO", "COMPANY-SALES", "COMPANY\nSALES", "COMPANY📦SALES", "company_po", "NULL"]
 COUNTRIES = [None, "Aland", "ALAND", " Aland", "Borea", "Borea", "Borea", "\uffee", "📦"]
 AGENTS = ["", "curl/7", "M (a (b) c)", "M (open", "M ()", ") (x) ", 'M (10" wide)', "M (📦)", "M (\uffee)"]
+REQUESTS = ["GET /product/7 HTTP/1.1", "GET /cart HTTP/1.1", "POST /checkout HTTP/1.1"]
 LOGINS = [*(f"user{number}" for number in range(30)), "USER1", "é📦", "\uffee", "front desk", "-"]
 
 
@@ -123,7 +124,7 @@ class _Maker:
             self.mostly(user, [""]),
             self.mostly(f"[{stamp}", odd_stamps, 0.1),
             self.mostly("+0000]", ["+0545]", "-0030", "+1800]]", "+1801]", "-0000]", "+0060]", "+05:45]", "Z]", ""]),
-            self.pick(["GET / HTTP/1.1", 'GET /"a" HTTP/1.1', "-", "", " ", '"', "\\"]),
+            self.pick([*REQUESTS * 4, 'GET /"a" HTTP/1.1', "get /cart", "-", "", " ", '"', "\\"]),
             "500" if moment.day == 2 else self.mostly("200", ["404", "503", "5000", "50x", "-", ""]),
             self.mostly("512", ["-", "", "999999999999", "1000000000000", "-5", "1e3", "٣"]),
             self.mostly("-", ["", '""', "\u2028", "x" * 30_000]),
@@ -131,7 +132,7 @@ class _Maker:
         ]
         line = " ".join(self.wrapped(field, '"', " ") for field in fields)
         cut_off = line[: self.random.randrange(len(line))]
-        return self.mostly(line, ["", f"{line} ", f" {line}", f'{line}"', cut_off], 0.08)
+        return self.mostly(line, ["", f"{line} ", f" {line}", f'{line}"', cut_off, f"\ufeff{line}"], 0.1)
 
     def order_line(self, faulty: bool) -> str:
         good = {
@@ -145,6 +146,25 @@ class _Maker:
         line = "|".join("" if value is None else self.wrapped(value, "'", "|") for value in values)
         return self.mostly(line, ["", f"{line}|", f"{line}'", line[: self.random.randrange(len(line))]], 0.3 * faulty)
 
+    def old_order_line(self) -> str:
+        order = {"order_num": self.some_id(600), **self.order(), "qty": 1.5, "unit_price": 2, "total_amount": None}
+        values = {**order, "order_type": self.pick(["COMPANY_PO", "COMPANY-SALES", None])}
+        values |= dict.fromkeys(["shipping_address", "delivery_contact"], "a|b")
+        return "|".join("" if value is None else self.wrapped(str(value), "'", "|") for value in values.values())
+
+    def inherited(self, id_column: str, key: str, count: int, attributes) -> list[dict]:
+        """Ids that stand several times, under keys that other ids have too, and often with equal update times."""
+        rows = []
+        for _ in range(2 * count):
+            updated = self.pick([None, datetime(2020, 1, 1), datetime(2020, 1, 2)])
+            own_key = self.mostly(self.random.randint(1, count), [None, -(2**63)], 0.1)
+            row = {**attributes(), id_column: self.some_id(count), key: own_key, "rcd_update_dt": updated}
+            rows += self.mostly([row], [[row, row], [row, {**row, "rcd_insert_dt": datetime(2019, 1, 1)}]], 0.2)
+        return rows
+
+    def inherited_order(self) -> dict:
+        return {**self.order(), **{key: self.some_id(20) for key in ("buyer_key", "seller_key", "prod_key")}}
+
     def wrapped(self, field: str, quote: str, separator: str) -> str:
         if quote in field or separator in field or self.random.random() < 0.1:
             return quote + field.replace(quote, quote * 2) + quote
@@ -187,6 +207,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "weblog_lines": numbered(logs),
         "order_file_lines": numbered(
             {f"DATA_ORDERS_{n}.csv": [make.order_line(faulty=n > 1) for _ in range(80)] for n in range(4)}
+            | {"DATA_ORDERS_4.csv": [make.old_order_line() for _ in range(300)]}
         ),
         "batch_log": batch_log + batch_log[:20] + [{**row, "logfile": "other"} for row in batch_log[20:30]],
         "job_config": [
@@ -195,4 +216,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for name in ("Job", "JOB", None)
             for phase in ("EXTRACTION", "LOAD")
         ],
+        "legacy_product": make.inherited("prod_id", "prod_key", 15, make.product),
+        "legacy_company": make.inherited("cu_id", "cu_key", 20, make.company),
+        "legacy_customer": make.inherited("do_id", "do_key", 20, make.customer),
+        "legacy_price": [{**offer, "row_key": make.some_id(50), "cu_key": make.some_id(20)} for offer in offers],
+        "legacy_orders": make.inherited("order_num", "order_key", 200, make.inherited_order),
     }

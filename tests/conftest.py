@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample archives", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,3 +80,20 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plans_run(spark):
+    """Gives the final physical plan of each query that the test has run so far."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    def plans() -> list[str]:
+        executions = map(store.execution, range(first, latest() + 1))
+        return [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+    first = latest() + 1
+    return plans

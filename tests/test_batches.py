@@ -1,5 +1,7 @@
 """Run control, and the whole flow under failures."""
 
+from pathlib import Path
+
 import pytest
 
 from quaymart.audits.runs import job_reliability, job_states
@@ -7,10 +9,10 @@ from quaymart.functions.dates import midnight
 from quaymart.plans.extraction import LandingArea, run_extraction
 from quaymart.plans.loading import REJECTS_WRITTEN, TableLoad
 from quaymart.plans.mart import Mart
-from quaymart.plans.refresh import mart_refresh, refresh
+from quaymart.plans.refresh import extract_and_load, landing_of, load_landed, mart_refresh, refresh, run_load
 from quaymart.plans.run_log import JobStopped, RunLog, RunRefused, Step
 from quaymart.plans.weblog import WebLog
-from quaymart.schemas import FILE_LINES, ORDERS, PRODUCT, TABLES
+from quaymart.schemas import FILE_LINES, ORDERS, PRICE, PRODUCT, TABLES
 from quaymart.sources.archive import Archive, LiveTables
 from tests.awkward_data import DAYS, awkward_tables
 from tests.building import day, frame, log_line, numbered, write_archive, write_files
@@ -131,15 +133,76 @@ def test_a_delta_refresh_from_live_tables_leaves_earlier_rejects_out(spark, shop
         loaded = refresh(LiveTables(spark, "global_temp"), server, mart, as_of, order_delta=delta)
     assert_rows(loaded.table(ORDERS).select("order_num"), [(1,), (3,)])
     assert loaded.table(PRODUCT).count() == 2
-
-
-@pytest.mark.parametrize("next_version", [1, 2], ids=["repeated", "given up"])
-def test_a_log_load_that_stopped_before_noting_its_files_does_not_double_them(spark, tmp_path, next_version):
+    extraction = landing_of(mart).run_log.newest_batch()
+    assert (extraction.status("extract_orders"), extraction.status("extract_orders_delta")) == (None, "COMPLETE")
+
+
+def test_refreshes_over_a_growing_server_folder_open_and_land_each_file_once(spark, empty_dir, tmp_path):
+    archive, mart, server = Archive(spark, empty_dir), Mart(spark, tmp_path / "mart"), tmp_path / "server"
+    for number, name in enumerate(["weblog_1.log", "weblog_a b+%41.log", "weblog_3.log"], start=1):
+        extract_and_load(archive, write_files(server, {name: [log_line()] * 100}), mart, day(number))
+        assert_rows(landing_of(mart).log_lines().groupBy("file_name").count(), [(name, 100)])
+        # A wrong checksum, made up for the test, fails whoever reads this file again.
+        (server / f".{name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(400))
+    assert mart.snapshot().hits().count() == 300
+
+
+@pytest.mark.parametrize(("as_of", "hits"), [(day(1), 1), (day(5), 3), (None, 7)])
+def test_a_refresh_loads_no_log_file_from_after_its_day(spark, tmp_path, as_of, hits):
+    stamps = {"20210301": 1, "20210304": 2, "20220401": 4}
+    logs = {f"weblog_{stamp}000000.log": [log_line()] * count for stamp, count in stamps.items()}
+    products = [{"prod_id": 1, "extract_date": day(number)} for number in (1, 5)]
+    source = write_archive(tmp_path, src_product=products, weblog_lines=numbered(logs))
+    assert ("weblog", hits, 0) in rows(mart_refresh(spark, source, as_of=as_of))
+
+
+def test_an_older_day_is_refused_at_every_entry_point_before_a_batch_opens(spark, shop_dir, tmp_path):
+    archive, mart = Archive(spark, shop_dir), Mart(spark, tmp_path)
+    run_load(mart, {PRODUCT: lambda: archive.rows_on(PRODUCT, day(5))}, day(5))
+    for attempt in (
+        lambda: run_load(mart, {PRODUCT: lambda: archive.rows_on(PRODUCT, day(1))}, day(1)),
+        lambda: load_landed(landing_of(mart), mart, day(1)),
+        lambda: extract_and_load(archive, str(tmp_path), mart, day(1)),
+        lambda: TableLoad(mart, PRODUCT, 2, day(1)),
+    ):
+        with pytest.raises(RunRefused, match="newer rows"):
+            attempt()
+    assert mart.run_log.newest_batch().id == 1
+
+
+@pytest.mark.parametrize("line", ["x|1|1|5.0|Y", "1|1|1|five|Y"])
+def test_a_bad_value_fails_a_load_even_in_a_column_that_is_not_stored(spark, tmp_path, line):
+    landing, mart = LandingArea(spark, tmp_path / "landing"), Mart(spark, tmp_path / "mart")
+    write_files(Path(landing.folder(PRICE)), {"part.csv": [line]})
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        load_landed(landing, mart, day(1), ["price"])
+    assert mart.run_log.unfinished_batch().status("load_price") == "ERROR"
+
+
+def test_one_load_runs_alone_from_compressed_files_and_leaves_the_other_tables_alone(spark, shop_dir, tmp_path):
+    archive, mart = Archive(spark, shop_dir), Mart(spark, tmp_path / "mart")
+    landing = LandingArea(spark, tmp_path / "landing", "gzip")
+
+    def product_files():
+        return mart.snapshot().table(PRODUCT).inputFiles(), mart.snapshot().rejects(PRODUCT).inputFiles()
+
+    run_extraction(archive, None, landing, day(1), datasets=["product", "orders"])
+    assert all(path.endswith(".csv.gz") for path in landing.staged(ORDERS).inputFiles())
+    load_landed(landing, mart, day(1), ["product"])
+    before = product_files()
+    assert load_landed(landing, mart, day(1), ["orders"]).entry("load_orders").counts["rejected"] == 2
+    assert product_files() == before
+    with pytest.raises(RunRefused, match="no load of prices"):
+        load_landed(landing, mart, day(1), ["prices"])
+
+
+@pytest.mark.parametrize("next_batch", [1, 2], ids=["repeated", "given up"])
+def test_a_log_load_that_stopped_before_noting_its_files_does_not_double_them(spark, tmp_path, next_batch):
     weblog, run_time = WebLog(spark, tmp_path), midnight(day(1))
     lines = frame(spark, numbered({"weblog_1.log": [log_line(), log_line(), "cut off"]}), FILE_LINES)
     weblog.append_new_files(lines, 1, run_time)
-    weblog.append_new_files(lines, next_version, run_time)
-    weblog.remember_files(next_version)
+    weblog.append_new_files(lines, next_batch, run_time)
+    weblog.remember_files(next_batch)
     weblog.load(lines, run_time)
     assert weblog.hits().count() == 2
     assert_rows(weblog.rejects(), [("weblog_1.log", "malformed", "cut off")])

@@ -34,6 +34,15 @@ def test_refresh_then_look_at_the_mart(spark, shop_dir, tmp_path, capsys):
         main(["restart", "--mart", mart, "load_orders"])
 
 
+def test_extract_then_load_one_table_and_publish_it(spark, shop_dir, tmp_path, capsys):
+    mart, landing = ["--mart", str(tmp_path / "mart")], ["--landing", str(tmp_path / "in"), "--as-of", "2021-03-05"]
+    main(["extract", "--archive", shop_dir, "--logs", write_files(tmp_path / "s", {}), "--compression=gzip", *landing])
+    main(["load", *landing, *mart, "product"])
+    assert "|product|2021-03-05|2|0|0|2|" in capsys.readouterr().out.replace(" ", "")
+    main(["publish", *mart, "from_the_shell"])
+    assert spark.newSession().table("from_the_shell.dim_product").count() == 2
+
+
 def test_run_a_job_by_name(spark, shop_dir, capsys):
     main(["run", "cheapest_suppliers", "--archive", shop_dir])
     assert "runner_up_price" in capsys.readouterr().out

@@ -6,16 +6,20 @@ from itertools import product
 
 import pytest
 
-from quaymart.plans.staging import stage_files
+from quaymart.plans.extraction import extract_weblog
+from quaymart.plans.loading import load_weblog
+from quaymart.plans.staging import stage_file_errors, stage_files, stage_order_files
 from quaymart.schemas import FILE_LINES, HIT, PRODUCT
 from quaymart.sources.access_log import FIELDS, LOG_FILES, parse_hits, parse_lines, split_fields
 from quaymart.sources.delimited import bad_records, parse_records, read_extract, write_extract
-from quaymart.sources.text_files import in_pieces, number_lines, read_lines, write_lines
+from quaymart.sources.text_files import LINES_PER_PIECE, in_pieces, number_lines, read_lines, write_lines
+from quaymart.streaming.logs import stream_hourly_devices, stream_weblog_ingest
 from tests.awkward_data import TEXTS
-from tests.building import frame, numbered, write_files
+from tests.building import frame, log_line, numbered, write_archive, write_files
 from tests.comparing import assert_rows, tuples
 
 RECORD = {"id": "bigint", "text": "string", "price": "double", "day": "date"}
+MARK = "\ufeff"
 
 
 def lines_of(spark, lines):
@@ -67,7 +71,7 @@ def test_bad_records_get_the_first_reason_that_applies(spark):
 
 
 def test_every_short_field_of_a_record_is_read_back_as_written(spark):
-    texts = short_texts("a'|\\ \"#\t\x00", 4)
+    texts = short_texts("\ufeffa'|\\ \"#\t\x00", 4)
     wrapped = {"'" + text.replace("'", "''") + "'": text for text in texts}
     fields = wrapped | {text: text or None for text in texts if not set(text) & set("'|")}
     lines = lines_of(spark, ["|".join([field] * 3) for field in fields])
@@ -133,3 +137,30 @@ def test_staging_refuses_whole_files_and_reports_their_first_bad_line(spark, tmp
 
     later = write_files(tmp_path / "later", {"c.csv": ["4|||"]})
     assert_rows(stage_files(spark, later, PRODUCT, str(tmp_path / "stage")).rows, [(4, None, None, None)])
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 3, 100])
+def test_byte_order_marks_survive_repeated_landings_wherever_they_stand(spark, tmp_path, configure, lines_per_piece):
+    configure({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "0"})
+    lines = numbered({"marked": short_texts(f"{MARK}a", 3)[1:]})
+    write_lines(in_pieces(frame(spark, lines, FILE_LINES), lines_per_piece), f"{tmp_path}/first")
+    write_lines(read_lines(spark, f"{tmp_path}/first"), f"{tmp_path}/second")
+    assert_rows(number_lines(read_lines(spark, f"{tmp_path}/second")), lines)
+
+
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_marked_lines_are_staged_extracted_loaded_and_streamed_alike(spark, tmp_path, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    hit, malformed, good = MARK + log_line(ip="a"), MARK + log_line(ip='"b"'), "1" + "|" * 15
+    logged = {1: hit, 2: hit, 3: malformed, LINES_PER_PIECE - 1: hit, LINES_PER_PIECE: malformed}
+    staged = {"clean.csv": [good], "late.csv": [good, *[MARK + good] * 3], "first.csv": [MARK + good]}
+    source = write_archive(
+        tmp_path, weblog_lines=[("weblog_1.log", *line) for line in logged.items()], order_file_lines=numbered(staged)
+    )
+    assert_rows(extract_weblog(spark, source), [("weblog_1.log", 5, len("".join(logged.values()).encode()))])
+    for job in (load_weblog, stream_weblog_ingest):
+        assert_rows(job(spark, source).select("ip"), [(f"{MARK}a",)] * 3)
+    assert_rows(stream_hourly_devices(spark, source).select("hit_count"), [(3,)])
+    assert_rows(stage_order_files(spark, source).select("order_num"), [(1,)])
+    bad_lines = [("first.csv", 1), ("late.csv", 2), ("late.csv", 3), ("late.csv", 4)]
+    assert_rows(stage_file_errors(spark, source).select("file_name", "line_no"), bad_lines)

@@ -23,9 +23,10 @@ def outcomes(request, spark):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_gives_the_rows_of_its_statement(outcomes, name):
+def test_job_gives_the_rows_of_its_statement(outcomes, name, sample_dir):
     folder, results = outcomes
     assert_matches_sql(JOBS[name], results[name].result(), folder)
+    assert len(results[name].result()) or folder != sample_dir, "agreeing on no rows proves nothing"
 
 
 def test_jobs_without_a_statement_are_the_ones_tested_by_other_means():

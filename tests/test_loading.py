@@ -1,3 +1,4 @@
+import re
 import shutil
 from collections import Counter
 from datetime import datetime
@@ -9,18 +10,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quaymart.audits.integrity import violations
-from quaymart.functions.dates import OPEN_END, midnight
+from quaymart.functions.dates import OPEN_END, midnight, recently_updated
 from quaymart.operators.calendar import build_calendar
 from quaymart.operators.keys import SLOTS, KeySequence, fill_keys, into_slots
 from quaymart.operators.screening import accepted, screen, sound_rows
-from quaymart.plans import previews
+from quaymart.plans import loading, previews
 from quaymart.plans.loading import backfill, load
 from quaymart.plans.mart import Mart
+from quaymart.plans.order_archive import add_order_files
+from quaymart.plans.run_log import RunRefused
 from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRODUCT, TABLES
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
 from tests.awkward_data import DAYS
-from tests.building import day, frame, order, write_archive
+from tests.building import day, frame, order, write_archive, write_files
 from tests.comparing import assert_rows, rows
 
 
@@ -93,7 +96,8 @@ def test_price_history_ignores_a_change_on_the_day_a_version_opened(stocked):
 def test_price_load_leaves_the_history_of_past_months_in_place(stocked):
     put(stocked, PRICE, (1, 1, 1, 1.0, "Y", day(2)), (1, 1, 1, 2.0, "Y", day(3)))
     put(stocked, PRICE, (1, 1, 1, 3.0, "Y", day(90)))
-    assert_rows(stocked.table(PRICE).read_added(2).select("unit_price"), [(2.0,), (3.0,)])
+    rewritten = stocked.table(PRICE).read().where("_metadata.file_path LIKE '%batch_id=2%'")
+    assert_rows(rewritten.select("unit_price"), [(2.0,), (3.0,)])
     assert stocked.table(PRICE).read().count() == 3
 
 
@@ -122,12 +126,75 @@ def test_an_amended_order_gets_fresh_lookup_keys_and_a_refused_one_stays_as_it_w
     )
 
 
-def test_a_delta_does_not_rewrite_old_blocks_of_orders(stocked):
-    recent = 10**9
-    put(stocked, ORDERS, order(1, day(2)), order(recent, day(2)))
-    put(stocked, ORDERS, order(recent + 1, day(3)))
-    assert_rows(stocked.table(ORDERS).read_added(2).select("order_num"), [(recent,), (recent + 1,)])
-    assert len(set(keys(stocked, ORDERS).values())) == 3
+def files_by_month(fact) -> dict[int, set[str]]:
+    months = {}
+    for path in fact.inputFiles():
+        months.setdefault(int(re.search(r"order_month=(\d+)", path)[1]), set()).add(path)
+    return months
+
+
+def test_a_delta_merges_only_its_own_orders_and_rewrites_only_months_that_change(spark, mart, sample_dir, monkeypatch):
+    archive, fact = Archive(spark, sample_dir), mart.table(ORDERS)
+    as_of = archive.latest_date(ORDERS)
+    backfill(mart, archive, DIMENSIONS)
+    load(mart, ORDERS, archive.extracts_before(ORDERS, as_of))
+    before, delta = fact.read(), archive.extract_on(ORDERS, as_of).where(recently_updated(as_of))
+
+    entered, merge = [], loading.merge_overwriting
+    monkeypatch.setattr(loading, "merge_overwriting", lambda *given: entered.append(given[0]) or merge(*given))
+    load(mart, ORDERS, delta)
+    assert set() < set(rows(entered[0].select("order_num"))) <= set(rows(delta.select("order_num")))
+
+    after = fact.read()
+    changed = fact.parts_of(after.exceptAll(before).union(before.exceptAll(after)))
+    old_files, new_files = files_by_month(before), files_by_month(after)
+    assert {month for month in new_files if new_files[month] != old_files.get(month)} == changed
+    assert set() < changed < set(new_files)
+
+    load(mart, ORDERS, delta)
+    assert files_by_month(fact.read()) == new_files
+
+
+def test_an_order_keeps_its_key_when_it_moves_to_another_month_or_loses_its_date(stocked):
+    dates = {1: day(1), 2: None, 3: day(40), 4: day(70)}
+    put(stocked, ORDERS, *(order(number, day(2), order_date=placed) for number, placed in dates.items()))
+    before = keys(stocked, ORDERS)
+    moved = {1: day(40), 2: day(-100), 4: None}
+    put(stocked, ORDERS, *(order(number, day(3), order_date=placed) for number, placed in moved.items()))
+    assert_rows(stocked.table(ORDERS).read().select("order_num", "order_date"), (dates | moved).items())
+    assert keys(stocked, ORDERS) == before
+    assert files_by_month(stocked.table(ORDERS).read()).keys() == {0, 202011, 202104}
+    assert files_by_month(stocked.snapshot().orders_of_year(2021)).keys() == {202104}
+
+
+def test_an_older_extract_is_refused_even_in_the_company_of_a_newer_one(mart):
+    put(mart, PRODUCT, product(1, "new", 9))
+    for extract in ([product(1, "old", 1)], [product(1, "old", 1), product(2, "newer", 10)]):
+        with pytest.raises(RunRefused, match="newer rows"):
+            put(mart, PRODUCT, *extract)
+    assert_rows(mart.table(PRODUCT).read().select("class"), [("new",)])
+
+
+def test_single_loads_add_up_in_a_kept_mart_and_can_be_repeated(spark, shop_dir, mart):
+    products = rows(loading.load_product(spark, shop_dir, mart.path))
+    orders = rows(loading.load_orders(spark, shop_dir, mart.path))
+    assert len(orders) == 3 and rows(loading.load_orders(spark, shop_dir, mart.path)) == orders
+    assert rows(mart.snapshot().table(PRODUCT)) == products
+
+
+def test_old_order_files_add_only_missing_orders_however_often_they_are_loaded(stocked, tmp_path):
+    def line(number, product=1):
+        return f"{number}||COMPANY_PO|1|1|{product}||3|1.5||2019-05-01|||Delivered||"
+
+    put(stocked, ORDERS, order(1, day(2)))
+    stored = rows(stocked.table(ORDERS).read())
+    folder = write_files(tmp_path / "old", {"a.csv": [line(1), line(2), line(3, 7)], "b.csv": [line(4), "cut off"]})
+    assert_rows(add_order_files(stocked, folder, midnight(day(8))).select("file_name"), [("b.csv",)])
+    once = rows(stocked.table(ORDERS).read())
+    add_order_files(stocked, folder, midnight(day(9)))
+    assert rows(stocked.table(ORDERS).read()) == once and len(once) == 2 and stored[0] in once
+    assert_rows(stocked.rejects(ORDERS).read().select("order_num", "reject_reason"), [(3, "unknown_product")])
+    assert stocked.loaded_through(ORDERS) == day(2)
 
 
 def test_a_live_run_finds_members_that_were_stamped_by_a_later_clock(stocked):

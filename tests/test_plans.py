@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quaymart.analytics.pricing import with_list_price
 from quaymart.audits.rejects import row_outcomes
 from quaymart.functions.dates import REPORTING_DAY
+from quaymart.models.recommendations import recommend
+from quaymart.operators.graphs import follow_to_roots, page_rank
 from quaymart.operators.lookups import lookup, resolve_orders
 from quaymart.operators.merges import with_load_time
 from quaymart.operators.ranking import top_per_group
@@ -15,10 +17,12 @@ from quaymart.operators.screening import screen
 from quaymart.operators.sessions import with_session_no
 from quaymart.plans import reports
 from quaymart.plans.loading import merge_table
-from quaymart.plans.publishing import mart_from_archive
+from quaymart.plans.previews import customers_without_id
+from quaymart.plans.publishing import mart_from_archive, report_monthly_sales
 from quaymart.schemas import ORDERS, PRICE, PRODUCT
 from quaymart.sources.access_log import parse_hits
 from quaymart.sources.archive import Archive
+from quaymart.streaming.logs import CountryTraffic
 
 
 def final_plan(frame) -> str:
@@ -126,3 +130,49 @@ def test_a_login_with_countless_addresses_in_one_slot_is_split_in_sessions(skewe
 def test_top_rows_are_picked_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed, ["key"], [F.desc("id")], 5, "place"))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_the_monthly_report_opens_only_the_order_files_of_its_year(spark, sample_dir):
+    opened = " ".join(report_monthly_sales(spark, sample_dir).inputFiles())
+    assert set(re.findall(r"order_month=(\d+)", opened)) == {f"2021{month:02d}" for month in range(1, 13)}
+
+
+def test_null_ids_are_picked_at_the_scan_and_need_no_join(spark, archive):
+    plan = final_plan(customers_without_id(spark, archive.folder))
+    assert "PushedFilters: [IsNull(do_id)]" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("parent", ["nullif(key, id)", "IF(key = 0, NULL, id - 1)"], ids=["hot root", "null parent"])
+def test_a_crowd_of_orders_with_one_parent_or_none_is_split_when_parents_are_looked_up(skewed, plans_run, parent):
+    follow_to_roots(skewed.selectExpr("id AS node", f"{parent} AS parent"))
+    assert "skew=true" in plans_run()[0]
+
+
+def test_a_crowd_of_walkers_at_one_root_is_split(skewed, plans_run):
+    follow_to_roots(skewed.selectExpr("id AS node", "IF(key = 0, nullif(0, id), id - 1) AS parent"))
+    assert "skew=true" in plans_run()[1]
+
+
+def test_page_rank_shuffles_its_edges_once_and_spreads_those_of_a_hub(skewed, plans_run, monkeypatch):
+    loads, persist = [], type(skewed).persist
+
+    def noting_loads(edges):
+        loads.extend(count for _, count in edges.groupBy(F.spark_partition_id()).count().collect())
+        return persist(edges)
+
+    monkeypatch.setattr(type(skewed), "persist", noting_loads)
+    page_rank(skewed.selectExpr("key AS src", "id AS dst", "1 AS weight"), 0.85, 2, bundle_size=500)
+    assert max(loads) < 2 * sum(loads) / len(loads)
+    tree = plans_run()[-1].partition("\n\n")[0]
+    assert "InMemoryTableScan" in tree and "Exchange" not in tree.partition("Join")[2].partition("InMemoryTableScan")[0]
+
+
+def test_the_places_that_all_buyers_share_are_split_in_recommendations(skewed):
+    purchases = skewed.selectExpr("id AS buyer", "0L AS prod_id").union(skewed.limit(50).selectExpr("id", "id + 1"))
+    assert re.search(r"Join\(skew=true\) \[taste", final_plan(recommend(purchases)))
+
+
+def test_a_login_with_countless_countries_is_split_in_country_traffic(spark, skewed, tmp_path):
+    job = CountryTraffic(spark, tmp_path, tmp_path, skewed.selectExpr("string(key) AS login_name", "text AS country"))
+    lines = skewed.selectExpr("extract_date AS log_date", "string(key) AS username")
+    assert "skew=true" in final_plan(job.matches(lines))

@@ -6,72 +6,90 @@ from pyspark.sql import functions as F
 
 from quaymart.sources.files import Folder
 from quaymart.sources.outputs import SUPERSEDED, save_as_table, store
-from quaymart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from quaymart.sources.versioned import MIN_PART_ROWS, VersionedTable
+from quaymart.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
+from quaymart.sources.tables import AppendedTable, Parting, StoredTable
 from tests.comparing import rows
 
+TENS = Parting("ten", "id div 10")
+FAILING = "IF(id = 29, raise_error('made to fail'), id) AS id"
+
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, tmp_path / "numbers", {"id": "bigint"}, part_by="id div 10")
+    return StoredTable(spark, tmp_path / "the table's folder", {"id": "bigint"}, TENS, key="id")
+
+
+@pytest.fixture
+def log(spark, tmp_path):
+    return AppendedTable(spark, tmp_path / "log", {"id": "bigint"}, TENS)
 
 
 def ids(frame) -> list[int]:
     return sorted(number for (number,) in rows(frame))
 
 
-def test_a_new_table_is_empty_and_has_its_schema(table):
-    assert (table.latest_version(), table.read().count(), table.read().dtypes) == (0, 0, [("id", "bigint")])
+def test_a_new_table_is_empty_and_has_its_schema(spark, table, log):
+    for new in (table, log):
+        assert (new.latest_batch(), new.read().count(), new.read().dtypes) == (0, 0, [("id", "bigint")])
+        assert spark.sql(new.as_sql(0)).dtypes == [("id", "bigint"), ("ten", "int")]
 
 
-def test_a_failed_write_leaves_the_last_version_readable(spark, table):
-    table.replace(spark.range(3), 1)
+@pytest.mark.parametrize("batch_id", [2, 3], ids=["repeated batch", "new batch"])
+def test_a_failed_write_leaves_the_table_as_it_was_before_that_batch(spark, table, batch_id):
+    table.replace(spark.range(1), 1)
+    table.replace(spark.range(2), 2)
     with pytest.raises(Exception, match="made to fail"):
-        table.replace(spark.range(30).selectExpr("IF(id = 29, raise_error('made to fail'), id) AS id"), 2)
-    assert (table.latest_version(), ids(table.read())) == (1, [0, 1, 2])
-
-
-def test_writing_a_version_again_replaces_its_first_attempt(spark, table):
-    table.append(spark.range(2), 1)
-    table.append(spark.range(2, 4), 2)
-    assert table.append(spark.range(2, 5), 2, added=F.count("*")) == {"added": 3}
-    assert (ids(table.read()), ids(table.read(1)), ids(table.read_added(2))) == ([0, 1, 2, 3, 4], [0, 1], [2, 3, 4])
-
-
-def test_update_rewrites_only_the_parts_it_touches(spark, table):
+        table.replace(spark.range(30).selectExpr(FAILING), batch_id)
+    assert (table.latest_batch(), ids(table.read())) == (batch_id - 1, list(range(batch_id - 1)))
+
+
+def test_a_stop_while_the_pointer_is_switched_leaves_the_table_readable(spark, table, monkeypatch):
+    table.replace(spark.range(1), 1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "write_json", lambda *_: 1 / 0)
+        table.replace(spark.range(5), 2)
+    assert ids(table.read()) == [0]
+    table.replace(spark.range(2), 2)
+    assert (ids(table.read()), ids(table.read(1))) == ([0, 1], [0])
+
+
+def test_only_the_state_before_the_latest_batch_is_kept(spark, table):
+    for batch_id in (1, 2, 4):
+        table.replace(spark.range(batch_id), batch_id)
+    assert ids(table.read(3)) == [0, 1]
+    with pytest.raises(LookupError):
+        table.read(1)
+    with pytest.raises(ValueError, match="later batch"):
+        table.replace(spark.range(1), 3)
+
+
+def test_a_repeated_or_abandoned_append_adds_no_rows_twice(spark, log, tmp_path):
+    log.append(spark.range(2), 1)
+    pointer_size = (tmp_path / "log" / "_current").stat().st_size
+    spark.range(7, 9).write.parquet(f"{tmp_path}/log/batch_id=2/ten=0")
+    log.append(spark.range(2, 4), 3)
+    assert log.append(spark.range(9, 12), 3, added=F.count("*")) == {"added": 3}
+    assert (ids(log.read(2)), ids(log.read(after=2)), ids(log.read(parts=[1]))) == ([0, 1], [9, 10, 11], [10, 11])
+    assert (tmp_path / "log" / "_current").stat().st_size == pointer_size
+    for any_reader in (log.read(), spark.sql(log.as_sql(3)), spark.read.parquet(f"{tmp_path}/log")):
+        assert ids(any_reader.select("id")) == [0, 1, 9, 10, 11]
+
+
+def test_replacing_parts_leaves_the_files_of_the_others_and_remembers_the_highest_key(spark, table):
     table.replace(spark.range(30), 1)
-    table.update(spark.range(15, 25), 2, lambda stored: stored.where("id = 12"))
-    assert ids(table.read()) == [*range(10), 12]
-    assert ids(table.read_removed(2)) == list(range(10, 30))
-    assert set(table.read_part(0, 2).inputFiles()) == set(table.read_part(0, 1).inputFiles())
-
-
-def test_many_small_parts_share_a_folder_until_they_grow_and_then_get_one_file_each(spark, table):
-    def add(added, version):
-        table.update(added, version, lambda stored: stored.union(added))
-        return {Path(path).parent for path in table.read().inputFiles()}
-
-    assert len(add(spark.range(200), 1)) == len(add(spark.range(1), 2)) == 1
-    assert ids(table.read_part(0)) == [0, *range(10)]
-    assert len(add(spark.range(20 * MIN_PART_ROWS, numPartitions=8).selectExpr("id % 200 AS id"), 3)) == 20
-    assert (len(table.read().inputFiles()), table.read().count()) == (20, 20 * MIN_PART_ROWS + 201)
+    table.replace_parts({1, 2}, spark.range(12, 13), 2)
+    assert ids(table.read()) == ids(spark.sql(table.as_sql()).drop("ten")) == [*range(10), 12]
+    assert set(table.read(2, [0]).inputFiles()) == set(table.read(1, [0]).inputFiles())
+    assert table.notes() == {"highest_key": 29}
 
 
 def test_unused_folders_are_listed_but_left_alone(spark, table):
-    table.replace(spark.range(5), 1)
-    table.replace(spark.range(6), 2)
-    table.append(spark.range(7), 3)
-    (unused,) = table.unused_folders(oldest_needed=3)
-    assert Path(unused).name.startswith("1-") and Path(unused).exists()
-    assert table.unused_folders(oldest_needed=1) == []
-
-
-def test_the_highest_key_is_remembered_across_parts_and_empty_writes(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path, {"id": "bigint"}, part_by="id div 10", key="id")
-    table.replace(spark.range(30), 1)
-    table.update(spark.range(1), 2, lambda stored: stored)
-    table.append(spark.range(0), 3)
-    assert (table.highest_key(0), table.highest_key()) == (0, 29)
+    table.replace(spark.range(20), 1)
+    table.replace_parts({0}, spark.range(1), 2)
+    assert table.unused_folders() == []
+    table.replace_parts({0}, spark.range(2), 3)
+    (unused,) = table.unused_folders()
+    assert unused.endswith("batch_id=1/ten=0") and Path(unused).exists()
 
 
 def test_a_replaced_output_is_set_aside_and_not_deleted(spark, tmp_path):
@@ -102,6 +120,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_an_intermediate_table_is_removed_after_use(spark):
+    with materialized(spark.range(3)) as stored:
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:/s"})) == "hdfs:/s"

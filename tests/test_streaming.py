@@ -1,8 +1,7 @@
 """Streams under late, repeated and interrupted deliveries."""
 
-from collections import Counter
+from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,7 +53,7 @@ def test_each_log_file_is_ingested_exactly_once(spark, tmp_path):
 
 def test_a_job_that_has_lost_its_checkpoint_does_not_start_over_on_its_old_tables(spark, tmp_path):
     job = HourlyDevices(spark, write_files(tmp_path / "inbox", {}), tmp_path / "state")
-    job.apply(frame(spark, [(log_line(),)], "line string"), version=7)
+    job.apply(frame(spark, [(log_line(),)], "line string"), batch_id=7)
     with pytest.raises(RuntimeError, match="no checkpoint"):
         job.catch_up()
 
@@ -74,6 +73,18 @@ def test_a_line_sent_again_counts_once_for_each_holder_of_its_login(spark, tmp_p
     assert_rows(job.result(), [(day(1), "Aland", 4), (day(1), None, 2)])
 
 
+def test_a_stray_date_does_not_bring_in_the_digests_of_the_days_between(spark, tmp_path):
+    parties = frame(spark, [("ada", "Aland")], "login_name string, country string")
+    job = CountryTraffic(spark, tmp_path / "inbox", tmp_path / "state", parties)
+    first, between, last = ((log_line(days * 86_400),) for days in (0, 50, 100))
+    job.apply(frame(spark, [first, between, last], "line string"), 1)
+    # This damage is made up for the test: it fails whoever opens that day's digests.
+    (digests,) = tmp_path.glob(f"state/seen_lines/*/day={(day(51) - date(1970, 1, 1)).days}/*.parquet")
+    digests.write_text("damaged")
+    job.apply(frame(spark, [first, last, (log_line(1),)], "line string"), 2)
+    assert_rows(job.result().drop("country"), [(day(1), 2), (day(51), 1), (day(101), 1)])
+
+
 def test_a_late_line_unites_sessions_even_across_stored_parts(spark, tmp_path):
     # Stored sessions are parted by the 90-day period in which they end; one such period ends here.
     boundary = 209 * 90 * 86_400 - 1_614_556_800
@@ -96,9 +107,9 @@ def test_an_old_or_repeated_extract_never_overwrites_a_newer_one(spark, tmp_path
     )
     assert_rows(job.quarantine.read().select("reject_reason"), [("duplicate_key",), ("duplicate_key",), ("null_key",)])
 
-    # Both attempts at the first delivery are obsolete, except the second one's appended rejects.
     unused = job.unused_folders()
-    assert Counter(Path(path).parents[1].name for path in unused) == {"orders": 2, "stage": 2, "quarantine": 1}
+    assert [path.partition("/state/")[2] for path in unused] == ["orders/batch_id=1/order_month=202103"]
+    assert job.orders.read(3).inputFiles() == job.orders.read(2).inputFiles()
     in_use = job.orders.read(2).inputFiles() + job.orders.read().inputFiles() + job.quarantine.read().inputFiles()
     assert not [path for path in unused for file in in_use if path in file]
 
