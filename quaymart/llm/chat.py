@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.llm.frames import readable
+from quaymart.operators.ranking import running_totals
+from quaymart.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
 
@@ -64,21 +66,21 @@ def format_conversations(
     train_on_markers: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Turn rows `(conv_id, turn, role, text)` into rows `(conv_id, part, formatted, loss_spans)`, in one shuffle.
+    """Turn rows `(conv_id, turn, role, text)` into rows `(conv_id, part, formatted, loss_spans)`.
 
     `loss_spans` has the `start` (from 0) and `length`, in code points, of each text of the trained role.
     With `train_on_markers` a span includes the marker after its text, from which a model learns to stop.
 
-    Part n holds the turns numbered from `n * turns_per_part`, and is complete in itself. Ordinary
-    conversations are thus one row, and an endless one is spread over many rows and tasks.
+    A part holds up to `turns_per_part` consecutive turns and is complete in itself. Ordinary conversations
+    are thus one row, part 0, and an endless one is spread over many rows and tasks.
 
-    A null text or role is the empty one. Null and negative turn numbers come first, in part 0. Rows that
-    share a number are ordered by role and text, and repeated rows are all kept. Rows with a null `conv_id`
-    form one conversation. An empty table gives no rows, and other columns are ignored.
+    A null text or role is the empty one, and a null turn number comes first. Rows that share a number
+    are ordered by role and text, and repeated rows are all kept. Rows with a null `conv_id` form one
+    conversation. An empty table gives no rows, and other columns are ignored.
     """
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    turn = F.struct("turn", readable("role").alias("role"), readable("text").alias("text"))
-    collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = turns.select("conv_id", "turn", readable("role").alias("role"), readable("text").alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    collected = _with_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(in_order.alias("turns"))
     blocks = _merge_same_roles(F.col("turns"))
     segments = F.flatten(F.transform(blocks, lambda block: _segments(block, template, trained_role)))
     rendered = F.transform("segments", lambda segment: F.concat(segment.header, segment.text, segment.marker))
@@ -139,6 +141,18 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`. Only conversations that need several are numbered, range by range."""
+    # Inside a struct, a null id is a key like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    oversized = materialize(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    # With the input partition as the last key, even very many copies of one row can be divided.
+    many = keyed.withColumn("origin", F.spark_partition_id()).join(oversized, "conversation", "left_semi")
+    numbered = running_totals(many, ["turn", "role", "text", "origin"], ["conversation"], position=F.lit(1))
+    few = keyed.join(oversized, "conversation", "left_anti").selectExpr(*turns.columns, "0L AS part")
+    return few.union(numbered.selectExpr(*turns.columns, f"(position - 1) div {turns_per_part}"))
+
+
 def _merge_same_roles(turns: Column) -> Column:
     """Fold sorted turns into blocks of a `role` and its consecutive `texts`."""
 

@@ -7,17 +7,3 @@ from quaymart.llm.jobs import read_table
 def sample(spark, sample_dir):
     """Reads a table of the sample corpus."""
     return lambda name: read_table(spark, sample_dir, name)
-
-
-@pytest.fixture
-def plans_run(spark):
-    """Gives the physical plans of all the queries that the test has run so far."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = store.executionsList()
-        return [listed.apply(place) for place in range(max(listed.size() - 200, 0), listed.size())]
-
-    earlier = {execution.executionId() for execution in executions()}
-    return lambda: "".join(one.physicalPlanDescription() for one in executions() if one.executionId() not in earlier)

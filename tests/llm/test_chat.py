@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaymart.llm.chat import ChatTemplate, digest_conversations, format_conversations, parse_turns, text_under_loss
 from tests.building import frame
 from tests.comparing import assert_rows, rows
-from tests.llm.corpora import physical_plan, prose, records, with_clashing_columns
+from tests.llm.corpora import prose, records, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -87,15 +87,18 @@ def test_odd_rows_are_all_read_back_in_their_defined_order(spark):
     assert rows(digest_conversations(format_conversations(frame(spark, [], TURNS)))) == []
 
 
-def test_an_endless_conversation_is_formatted_in_parts(spark):
-    turns = [(1, number, ["user", "assistant"][number % 5 > 1], f"turn {number}") for number in range(5000)]
+@pytest.mark.parametrize(("conv_id", "numbers"), [(1, 5000), (None, 3)], ids=["numbered", "null id, repeated numbers"])
+def test_an_endless_conversation_is_formatted_in_parts(spark, configure, conv_id, numbers):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = [(conv_id, n % numbers, ["user", "assistant"][n % 5 > 1], f"turn {n % 7}") for n in range(5000)]
     parts = format_conversations(frame(spark, turns, TURNS), turns_per_part=64)
     assert parts.count() == 79
     assert_rows(digest_conversations(parts).drop("formatted_chars"), expected_digests(turns))
 
 
-def test_the_sample_is_read_back_after_one_shuffle_and_no_python(sample):
-    formatted = format_conversations(sample("conversations"))
-    assert_rows(digest_conversations(formatted).drop("formatted_chars"), expected_digests(rows(sample("conversations"))))
-    plan = physical_plan(formatted)
-    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
+def test_the_sample_is_read_back_without_python(sample, plans_run):
+    turns = sample("conversations")
+    digests = digest_conversations(format_conversations(turns))
+    assert_rows(digests.drop("formatted_chars"), expected_digests(rows(turns)))
+    plans = "".join(plans_run())
+    assert "collect_list" in plans and not re.search("EvalPython|MapIn|InPandas", plans)

@@ -32,7 +32,8 @@ def stages(spark, tmp_path_factory) -> dict[str, list[dict]]:
     labels = [(number, int(number in TOXIC)) for number in range(200)]
     corpus = write_corpus(spark, folder, texts + odd_rows(), labels, [(1, ITEM)])
     corpus_pipeline.run(spark, corpus, f"{folder}/out")
-    paths = {"input": f"{corpus}/documents.parquet"} | {name: f"{folder}/out/{name}" for name, _ in corpus_pipeline.STAGES}
+    paths = {"input": f"{corpus}/documents.parquet"}
+    paths |= {name: f"{folder}/out/{name}" for name, _ in corpus_pipeline.STAGES}
     return {name: records(spark.read.parquet(path)) for name, path in paths.items()}
 
 

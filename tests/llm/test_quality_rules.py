@@ -58,7 +58,8 @@ def test_a_junk_host_takes_its_good_pages_with_it_but_a_small_host_gets_the_bene
     assert {row["host"] for row in verdicts if not row["base_failed"] and not row["kept"]} == {"junk.example"}
     rates = {row["host"]: row["host_failure_rate"] for row in verdicts}
     assert 0.5 < rates["junk.example"] < 0.9 and 0.2 < rates["small.example"] < 0.5 and rates[None] is None
-    assert "Scan parquet" in plans_run() and not re.search("EvalPython|MapIn|InPandas", plans_run())
+    plans = "".join(plans_run())
+    assert "Scan parquet" in plans and not re.search("EvalPython|MapIn|InPandas", plans)
 
 
 def test_the_prior_is_recovered_from_hosts_drawn_from_it():
