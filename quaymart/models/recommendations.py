@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import day_literal
-from quaymart.operators.lookups import lookup
+from quaymart.operators.lookups import lookup, salted_lookup
 from quaymart.operators.ranking import running_totals, top_per_group
 from quaymart.schemas import no_rows
 from quaymart.sources.archive import Archive
 from quaymart.sources.outputs import store
-from quaymart.sources.scratch import materialize_measuring, scratch_folder
+from quaymart.sources.scratch import materialize, materialize_measuring, scratch_folder
 
 TRAIN_BEFORE = date(2022, 1, 1)
 TASTES = 12
@@ -61,8 +61,9 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
         group_by=["taste"],
         place=F.lit(1),
     )
-    buyers = fits.selectExpr("buyer", best_taste, f"owned + {count} AS depth")
-    offers = _places(buyers).join(rankings, ["taste", "place"])
+    buyers = materialize(fits.selectExpr("buyer", best_taste, f"owned + {count} AS depth"))
+    # Nearly all buyers ask for the same few places.
+    offers = salted_lookup(_places(buyers), rankings, ["taste", "place"], "buyer").where(F.isnotnull("prod_id"))
     new_to_buyer = offers.join(purchases, ["buyer", "prod_id"], "left_anti")
     return top_per_group(new_to_buyer, ["buyer"], ["place"], count, "rec_rank").select("buyer", "rec_rank", "prod_id")
 

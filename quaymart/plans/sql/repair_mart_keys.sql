@@ -1,5 +1,6 @@
 WITH inherited AS (
-    SELECT 'product' AS kind, prod_id AS id, prod_key AS own_key, rcd_update_dt FROM (SELECT DISTINCT * FROM legacy_product)
+    SELECT 'product' AS kind, prod_id AS id, prod_key AS own_key, rcd_update_dt
+    FROM (SELECT DISTINCT * FROM legacy_product)
     UNION ALL SELECT 'company', cu_id, cu_key, rcd_update_dt FROM (SELECT DISTINCT * FROM legacy_company)
     UNION ALL SELECT 'customer', do_id, do_key, rcd_update_dt FROM (SELECT DISTINCT * FROM legacy_customer)
     UNION ALL SELECT 'order', order_num, order_key, rcd_update_dt FROM (SELECT DISTINCT * FROM legacy_orders)

@@ -10,7 +10,7 @@ from quaymart.audits.rejects import row_outcomes
 from quaymart.functions.dates import REPORTING_DAY
 from quaymart.models.recommendations import recommend
 from quaymart.operators.graphs import follow_to_roots, page_rank
-from quaymart.operators.lookups import lookup, resolve_orders
+from quaymart.operators.lookups import lookup, resolve_orders, salted_lookup
 from quaymart.operators.merges import with_load_time
 from quaymart.operators.ranking import top_per_group
 from quaymart.operators.screening import screen
@@ -23,6 +23,7 @@ from quaymart.schemas import ORDERS, PRICE, PRODUCT
 from quaymart.sources.access_log import parse_hits
 from quaymart.sources.archive import Archive
 from quaymart.streaming.logs import CountryTraffic
+from tests.comparing import assert_rows
 
 
 def final_plan(frame) -> str:
@@ -167,9 +168,18 @@ def test_page_rank_shuffles_its_edges_once_and_spreads_those_of_a_hub(skewed, pl
     assert "InMemoryTableScan" in tree and "Exchange" not in tree.partition("Join")[2].partition("InMemoryTableScan")[0]
 
 
-def test_the_places_that_all_buyers_share_are_split_in_recommendations(skewed):
-    purchases = skewed.selectExpr("id AS buyer", "0L AS prod_id").union(skewed.limit(50).selectExpr("id", "id + 1"))
-    assert re.search(r"Join\(skew=true\) \[taste", final_plan(recommend(purchases)))
+def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "1 AS salt")
+    names = spark.range(5_000).selectExpr("id AS key", "string(id) AS name")
+    joined = salted_lookup(facts, names, ["key"], "id")
+    assert_rows(joined, facts.join(names, "key", "left"))
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_the_places_that_all_buyers_share_are_salted_in_recommendations(skewed):
+    purchases = skewed.limit(500).selectExpr("id AS buyer", "id % 50 AS prod_id")
+    assert re.search(r"Join \[taste#\w+, place#\w+, salt#", final_plan(recommend(purchases)))
 
 
 def test_a_login_with_countless_countries_is_split_in_country_traffic(spark, skewed, tmp_path):
