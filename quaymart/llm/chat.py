@@ -16,7 +16,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import readable
+from quaymart.llm.columns import readable
 from quaymart.operators.ranking import running_totals
 from quaymart.sources.scratch import materialize
 

@@ -21,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymart.functions.rows import spare_name
 from quaymart.llm.arrays import bounds_of, find, pack_bits, ranges, unpack_bits
-from quaymart.llm.frames import readable, spare_name
+from quaymart.llm.columns import readable
 from quaymart.llm.tasks import per_text
 from quaymart.llm.words import Words, plain_words, shingle_hashes, word_hashes
 from quaymart.operators.ranking import running_totals
-from quaymart.sources.scratch import materialize, materialize_measuring
+from quaymart.sources.scratch import discard, materialize, materialize_measuring
 
 SHARD_BYTES = 16 << 20
 
@@ -223,13 +224,16 @@ def find_benchmark_passages(
     items, measured = materialize_measuring(
         items.join(shards, F.expr("item_id <=> member")), shards=F.sort_array(F.collect_set("shard"))
     )
-    passages = F.array().cast(_PASSAGES)
+    passages, passes = F.array().cast(_PASSAGES), []
     for number, shard in enumerate(measured["shards"]):
         if number:
             documents, passages = materialize(documents.withColumn(column, passages)), F.col(column)
+            discard(*passes)
+            passes = [documents]
         rows = items.where(F.col("shard") == shard).select("item_id", "text").toArrow()
         index = BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), rule)
         passages = F.concat(passages, per_text(documents, index.passages, _PASSAGES))
+    discard(items)
     return documents.withColumn(column, F.sort_array(passages))
 
 

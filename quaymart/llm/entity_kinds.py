@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import let
+from quaymart.llm.columns import let
 from quaymart.llm.person_names import GENDER_ENDINGS, GIVEN_NAMES, SENTENCE_OPENERS, TITLES
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"

@@ -1,15 +1,18 @@
 """Each operator with production settings, applied to the whole of a corpus.
 
 A corpus is a folder of the Parquet tables `documents (doc_id, text, lang, source, n_chars)`,
-`labels (doc_id, quality, toxic)` and `benchmark (item_id, text)`. The jobs that learn hold some documents'
-labels out, so that their results show how good the models are.
+`labels (doc_id, quality, toxic)`, `benchmark (item_id, text)` and `conversations (conv_id, turn, role, text)`.
+The jobs that learn hold some documents' labels out, so that their results show how good the models are.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.llm.chat import format_conversations
+from quaymart.llm.columns import in_fold
 from quaymart.llm.decontamination import find_benchmark_passages
-from quaymart.llm.frames import in_fold
 from quaymart.llm.language import fit_languages, identify_languages, read_pieces
 from quaymart.llm.near_duplicates import near_duplicate_groups
 from quaymart.llm.packing import pack_documents, pieces_of
@@ -32,7 +35,10 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. With the public default, anyone can test a guess at an original."""
-    return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    key = spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    if key == PUBLIC_KEY:
+        logging.getLogger(__name__).warning("surrogates use the public key; set %s for real data", KEY_SETTING)
+    return key
 
 
 def packing_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
@@ -58,6 +64,11 @@ def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def formatted_conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's words."""
+    return format_conversations(read_table(spark, corpus_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of the two thirds that are not held out."""
     documents = read_table(spark, corpus_dir, "documents")

@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymart.functions.rows import spare_name
 from quaymart.llm.arrays import owners, raw_bytes
-from quaymart.llm.frames import readable, spare_name
+from quaymart.llm.columns import readable
 from quaymart.llm.tasks import map_batches, per_text, slices, text_slices
 from quaymart.llm.words import letter_runs
-from quaymart.sources.scratch import materialize
+from quaymart.sources.scratch import discard, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -174,6 +175,7 @@ def fit_languages(documents: DataFrame, pieces: Sequence[bytes], iterations: int
         uses = np.zeros((trie.size, len(languages)))
         uses.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
         model = estimate(uses)
+    discard(word_counts)
     return model
 
 

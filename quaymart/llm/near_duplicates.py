@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quaymart.functions.rows import spare_name
 from quaymart.llm.arrays import bounds_of, owners, pack_bits, ranges, raw_bytes, unpack_bits
-from quaymart.llm.frames import salted_lookup, spare_name
 from quaymart.llm.pivot_tables import CELL_SIZE, close_links
 from quaymart.llm.tasks import per_text
 from quaymart.llm.words import split_at_spaces
 from quaymart.operators.graphs import connected_components
+from quaymart.operators.lookups import salted_lookup
 from quaymart.operators.ranking import top_per_group
 from quaymart.sources.scratch import materialize
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import readable
+from quaymart.llm.columns import readable
 from quaymart.llm.tasks import map_batches, text_slices
 from quaymart.llm.tokens import TextEncoder
 

@@ -15,9 +15,11 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymart.functions.rows import spare_name
+from quaymart.llm.columns import readable
 from quaymart.llm.entity_kinds import Draw, by_kind, interleave, introduced_names, kind_of, mention_pattern
-from quaymart.llm.frames import readable, salted_lookup, spare_name
 from quaymart.llm.person_names import given_name_substitutes
+from quaymart.operators.lookups import salted_lookup
 from quaymart.operators.sets import union_all
 from quaymart.sources.scratch import materialize, materialize_measuring
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.llm.arrays import scramble
-from quaymart.llm.frames import salted_lookup
 from quaymart.llm.tasks import map_batches
+from quaymart.operators.lookups import salted_lookup
 from quaymart.operators.sets import union_all
 from quaymart.sources.scratch import materialize, materialize_measuring
 

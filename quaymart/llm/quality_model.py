@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.llm.arrays import owners, raw_bytes, sigmoid
-from quaymart.llm.frames import uniform
+from quaymart.llm.columns import uniform
 from quaymart.llm.sampling import draw
 from quaymart.llm.tasks import map_batches, per_text
 from quaymart.llm.words import Words, plain_words, word_hashes
-from quaymart.sources.scratch import materialize
+from quaymart.sources.scratch import discard, materialize
 
 VIEWS = ("content", "metadata")
 
@@ -115,6 +115,7 @@ def co_train(features: DataFrame, labels: DataFrame, plan: CoTraining = CoTraini
     for number in range(1, plan.rounds + 1):
         quotas = {True: good_share * number * plan.per_round, False: (1 - good_share) * number * plan.per_round}
         model = fit(_exchange_labels(model.with_logits(unlabelled), quotas, plan.confidence))
+    discard(different)
     return model
 
 

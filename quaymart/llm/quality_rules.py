@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import let, readable, salted_lookup
+from quaymart.llm.columns import let, readable
+from quaymart.operators.lookups import salted_lookup
 from quaymart.sources.scratch import materialize, materialize_measuring
 
 _WORD = r"[^\x20\x09-\x0D]+"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.llm.arrays import bounds_of, ranges
-from quaymart.llm.frames import readable, uniform
+from quaymart.llm.columns import readable, uniform
 from quaymart.llm.tasks import per_text
 from quaymart.llm.words import plain_words, shingle_hashes, word_hashes
 from quaymart.operators.ranking import top_per_group

@@ -11,10 +11,12 @@ WITH split AS (
     WINDOW eight AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
 ), repeated AS (
     SELECT row_no, count(DISTINCT place + step) AS covered
-    FROM (FROM windows WHERE len(content) = 8 QUALIFY count(*) OVER (PARTITION BY row_no, content) > 1), range(8) r(step)
+    FROM (FROM windows WHERE len(content) = 8 QUALIFY count(*) OVER (PARTITION BY row_no, content) > 1),
+         range(8) steps(step)
     GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(covered, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN repeated USING (row_no)

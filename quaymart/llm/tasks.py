@@ -14,7 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import readable
+from quaymart.llm.columns import readable
 from quaymart.sources.files import Folder
 from quaymart.sources.scratch import scratch_folder
 

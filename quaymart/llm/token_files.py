@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 
 from quaymart.llm import stream_vbyte
 from quaymart.llm.arrays import bounds_of
-from quaymart.llm.frames import readable
+from quaymart.llm.columns import readable
 from quaymart.llm.tasks import map_batches, text_slices
 from quaymart.llm.tokens import TextEncoder
 from quaymart.operators.ranking import running_totals
 from quaymart.operators.sets import across_all_tasks
 from quaymart.sources.files import Folder
 from quaymart.sources.outputs import vacate
-from quaymart.sources.scratch import materialize
+from quaymart.sources.scratch import discard, materialize
 
 _RANKS, _MANIFEST = "ranks.bin", "manifest"
 _HEADER, _CHECKSUM = struct.Struct("<3Q"), struct.Struct("<I")
@@ -77,6 +77,7 @@ def write_token_files(documents: DataFrame, encoder: TextEncoder, folder: str) -
     written = materialize(map_batches(blocks.drop("distinct_ids", "uses"), write, _WRITTEN))
     manifest = running_totals(written, ["part", "number"], end=F.col("n_tokens"))
     manifest.selectExpr(*written.columns, "end - n_tokens AS start").write.parquet(f"{target.path}/{_MANIFEST}")
+    discard(blocks, written)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

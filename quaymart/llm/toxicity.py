@@ -22,7 +22,7 @@ from quaymart.llm.arrays import bounds_of, owners, ranges, sigmoid
 from quaymart.llm.sampling import sample_texts
 from quaymart.llm.tasks import map_batches, per_text, text_slices
 from quaymart.llm.words import Words, plain_words, word_hashes
-from quaymart.sources.scratch import materialize_measuring
+from quaymart.sources.scratch import discard, materialize_measuring
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 4096
@@ -117,6 +117,7 @@ def fit_toxicity(
 
     row = per_text(examples, features, "array<struct<column: bigint, strength: double>>").alias("entries")
     matrix = examples.select("toxic", F.xxhash64("text").alias("draw"), row).toArrow()
+    discard(examples)
     matrix = matrix.sort_by([("toxic", "ascending"), ("draw", "ascending")])
     weights = _minimise_risk(matrix["entries"].combine_chunks(), matrix["toxic"].to_numpy(), prior, _DECAY / evidence)
     return ToxicityModel(terms, weights)

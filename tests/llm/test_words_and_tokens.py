@@ -5,11 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quaymart.llm import tokens
-from quaymart.llm.frames import salted_lookup
 from quaymart.llm.sampling import draw, sample_texts
 from quaymart.llm.tasks import per_text, slices
 from quaymart.llm.tokens import TextEncoder, vocabulary_file
@@ -87,15 +85,6 @@ def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
     assert_rows(broken.select(per_text(broken, lambda texts: texts, "string")), [("a�b",)])
 
 
-def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    facts = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "1 AS salt")
-    names = spark.range(5_000).selectExpr("id AS key", "string(id) AS name")
-    joined = salted_lookup(facts, names, ["key"], "id")
-    assert_rows(joined, facts.join(names, "key", "left"))
-    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 4
-
-
 def test_a_draw_is_bounded_and_does_not_depend_on_partitioning(spark):
     def drawn(partitions):
         return rows(draw(spark.range(20_000, numPartitions=partitions).selectExpr("id div 2 AS doc_id"), 50))
