@@ -3,18 +3,23 @@
 Toxic documents go first, then all but one of each group of near duplicates, then documents that hold
 benchmark items. Personal data in the rest is replaced, and the texts are tokenized and packed. A stage
 takes the session, the documents that the stage before it kept, and the corpus folder.
+
+    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.functions.rows import spare_name
 from quaymart.llm.decontamination import drop_contaminated
-from quaymart.llm.frames import spare_name
 from quaymart.llm.jobs import packing_encoder, read_table, surrogate_key, toxicity_model
 from quaymart.llm.near_duplicates import drop_near_duplicates
 from quaymart.llm.packing import pack_documents, pieces_of
 from quaymart.llm.pii import replace_personal_data
 from quaymart.llm.toxicity import drop_toxic
+from quaymart.session import build_session
 from quaymart.sources.outputs import store
 from quaymart.sources.scratch import scratch_folder
 
@@ -62,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets a Parquet table for each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus_dir, arguments.output_dir)
