@@ -23,6 +23,9 @@ LINES_PER_PIECE = 250_000
 
 _MARK = "\ufeff"
 
+# The columns of Spark's source for whole files, which opens a file only for its content.
+_WHOLE_FILES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 # A plain file's name comes escaped as in a URI, where a plus sign stands for itself.
 _PLAIN_NAME = """IF(
     contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name
@@ -53,7 +56,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     reader = spark.read.format("binaryFile")
     levels = Folder(spark, folder).partition_levels()
     if "file_name" in levels:
-        pieces = reader.schema(ddl(dict.fromkeys(["path", *levels], "string"))).load(folder)
+        pieces = reader.schema(ddl(_WHOLE_FILES | dict.fromkeys(levels, "string"))).load(folder)
         return pieces.where(name_matches(pattern)).select("file_name").distinct()
     return reader.option("pathGlobFilter", pattern).load(folder).selectExpr(f"{_PLAIN_NAME} AS file_name")
 
