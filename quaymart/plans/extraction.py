@@ -53,8 +53,7 @@ class LandingArea:
 
         Nothing is shuffled, and no other file is opened.
         """
-        lines = read_lines(self.spark, server_folder, LOG_FILES)
-        write_lines(lines if names is None else lines.where(F.col("file_name").isin(*names)), self.log_folder)
+        write_lines(read_lines(self.spark, server_folder, LOG_FILES, names), self.log_folder)
 
     def staged(self, table: Table, delta: bool = False) -> DataFrame:
         return read_extract(self.spark, self.folder(table, delta), table.schema)

@@ -9,6 +9,7 @@ that a line starts with are landed twice, and reading back half of them, rounded
 """
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,12 +39,15 @@ def name_matches(pattern: str) -> Column:
     return F.col("file_name").rlike(rf"(?s)\A{expression}\z")
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*", names: Collection[str] | None = None) -> DataFrame:
     """`file_name` and `line` of the matching files, whose order is given by `piece` and `position`.
 
-    Files whose names don't match are never opened.
+    Files that don't match, or are not among the given `names`, are never opened.
     """
-    return _named_lines(spark, spark.read, folder, pattern).selectExpr(
+    lines = _named_lines(spark, spark.read, folder, pattern)
+    if names is not None:
+        lines = lines.where(F.col("file_name").isin(*names))
+    return lines.selectExpr(
         "file_name",
         "concat_ws('-', piece, lpad(string(_metadata.file_block_start), 16, '0')) AS piece",
         "monotonically_increasing_id() AS position",
