@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from quaymart.functions.dates import SECONDS_PER_HOUR, time_slot
 from quaymart.functions.web import device, login
 from quaymart.operators.sessions import number_sessions, session_slot
+from quaymart.operators.sets import union_all
+from quaymart.schemas import FILE_LINES, VISIT_REVIEWS
+from quaymart.sources.access_log import LOG_FILES, parse_hits
 from quaymart.sources.archive import Archive
+from quaymart.sources.text_files import name_matches
 
 # Hours of the day this close together count as the same habit.
 NEARBY_HOURS = 2
@@ -83,3 +87,30 @@ def score_visits(all_visits: DataFrame) -> DataFrame:
 def unusual_login_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every visit of every login, scored against that login's habits and flagged if unusual."""
     return score_visits(visits(Archive(spark, source_dir).hits()))
+
+
+def with_verdicts(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the `verdict`, owner or takeover, that most reviews of a visit's hits give. Null if there is none.
+
+    Reviews are sorted in among their login's visits, so they are never compared with all of them.
+    """
+    second = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', seen_at)"
+    votes = reviews.groupBy("username", F.expr(f"timestamp_seconds({second}) AS moment")).agg(
+        F.expr("count_if(verdict = 'takeover') - count_if(verdict = 'owner') AS lead")
+    )
+    in_order = Window.partitionBy("username").orderBy("moment")
+    lead = F.sum(F.when(F.col("moment") <= F.col("busy_until"), F.col("lead")))
+    balance = lead.over(Window.partitionBy("username", "busy_until"))
+    return (
+        union_all([scored.withColumn("moment", F.col("visit_start")), votes])
+        .withColumn("busy_until", F.max("visit_end").over(in_order))
+        .select(*scored.columns, F.when(balance > 0, "takeover").when(balance < 0, "owner").alias("verdict"))
+        .where(F.isnotnull("visit_start"))
+    )
+
+
+def reviewed_portal_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordering portal's visits, scored without any review, beside what the help desk found."""
+    archive = Archive(spark, source_dir)
+    hits = parse_hits(archive.read("portal_log_lines", FILE_LINES).where(name_matches(LOG_FILES)))
+    return with_verdicts(score_visits(visits(hits)), archive.read("visit_reviews", VISIT_REVIEWS))

@@ -37,7 +37,10 @@ def publish_to_catalog(mart: Mart, name: str, as_of: date | None = None) -> None
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain name for a namespace")
     vacate(mart.spark, f"{mart.path}/{_PUBLISHED}/{name}")
-    Folder(mart.spark, mart.path).write_json(f"{_PUBLISHED}/{name}", {"as_of": as_of and as_of.isoformat()})
+    folder = Folder(mart.spark, mart.path)
+    # With its folder in place, the view of the run log shows even a first batch that never completes.
+    folder.create("run_log")
+    folder.write_json(f"{_PUBLISHED}/{name}", {"as_of": as_of and as_of.isoformat()})
     follow_loads(mart)
 
 

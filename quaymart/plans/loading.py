@@ -127,7 +127,11 @@ class TableLoad:
         notes = {"as_of": self.as_of.isoformat()} if self.as_of else {}
         counted = {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED)}
         if self.table is ORDERS:
-            changes, counts = materialize_measuring(order_changes(target.read(before), batch, highest_key), **counted)
+            changes = order_changes(target.read(before), batch, highest_key)
+            if not highest_key:
+                # An empty fact has no months to spare.
+                return target.replace(target.gathered_by_part(changes), self.batch_id, notes, **counted)
+            changes, counts = materialize_measuring(changes, **counted)
             target.upsert(changes, ORDERS.id, self.batch_id, notes)
             discard(changes)
             return counts

@@ -151,6 +151,8 @@ BATCH_LOG: Schema = {
 
 JOB_CONFIG: Schema = {"job_id": "bigint", "job_name": "string", "phase": "string"}
 
+VISIT_REVIEWS: Schema = {"username": "string", "seen_at": "timestamp_ntz", "verdict": "string"}
+
 AUDIT_COLUMNS: Schema = {"rcd_insert_dt": "timestamp_ntz", "rcd_update_dt": "timestamp_ntz"}
 
 PRICE_HISTORY: Schema = {

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.schemas import BATCH_LOG, FILE_LINES, INHERITED, JOB_CONFIG, TABLES, Schema, ddl
+from quaymart.schemas import BATCH_LOG, FILE_LINES, INHERITED, JOB_CONFIG, TABLES, VISIT_REVIEWS, Schema, ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -24,6 +24,8 @@ ARCHIVE_SCHEMAS = {
     **{f"src_{table.name}": table.dated_schema for table in TABLES},
     **{f"legacy_{table.name}": schema for table, schema in INHERITED.items()},
     "weblog_lines": FILE_LINES,
+    "portal_log_lines": FILE_LINES,
+    "visit_reviews": VISIT_REVIEWS,
     "order_file_lines": FILE_LINES,
     "batch_log": {**BATCH_LOG, "logfile": "string"},
     "job_config": JOB_CONFIG,

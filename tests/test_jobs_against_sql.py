@@ -30,7 +30,7 @@ def test_job_gives_the_rows_of_its_statement(outcomes, name, sample_dir):
 
 
 def test_jobs_without_a_statement_are_the_ones_tested_by_other_means():
-    others = {"mart_refresh", "approx_heavy_hitters", "unusual_login_activity"}
+    others = {"mart_refresh", "approx_heavy_hitters", "unusual_login_activity", "reviewed_portal_visits"}
     assert set(catalog.jobs()) - set(JOBS) == others
 
 

@@ -11,7 +11,7 @@ from quaymart.models.demand import demand_forecast, forecast
 from quaymart.models.departments import DepartmentModel, product_department_model
 from quaymart.models.recommendations import product_recommendations, recommend
 from quaymart.models.segments import SegmentModel, customer_segments
-from quaymart.models.unusual_visits import unusual_login_activity
+from quaymart.models.unusual_visits import reviewed_portal_visits, unusual_login_activity
 from tests.building import at, day, frame, log_line, numbered, order, write_archive
 from tests.comparing import assert_rows, query, rows
 
@@ -142,3 +142,22 @@ def test_visits_cover_every_signed_in_hit(spark, awkward_dir):
     visits = unusual_login_activity(spark, awkward_dir)
     signed_in = query(awkward_dir, "SELECT count(*) FROM hits WHERE username != '-'")
     assert rows(visits.selectExpr("sum(hit_count)")) == signed_in
+
+
+def test_a_visit_gets_the_majority_verdict_of_the_reviews_that_fall_within_it(spark, tmp_path):
+    lines = [log_line(start + later) for start in (0, 10_000, 20_000) for later in (0, 60)]
+    notes = [(-1, "owner"), (0, "takeover"), (60, "takeover"), (30, "owner"), (61, "owner"), (30, "unclear")]
+    notes += [(10_000, "owner"), (10_001, "takeover"), (20_000, "owner"), (20_000, None)]
+    reviews = [("ada", at(seconds), verdict) for seconds, verdict in notes]
+    reviews += [("bo", at(0), "owner"), ("ada", None, "owner")]
+    source = write_archive(tmp_path, portal_log_lines=numbered({"weblog_1.log": lines}), visit_reviews=reviews)
+    assert_rows(
+        reviewed_portal_visits(spark, source).select("visit_start", "verdict"),
+        [(at(0), "takeover"), (at(10_000), None), (at(20_000), "owner")],
+    )
+
+
+def test_most_flagged_portal_visits_are_takeovers_that_the_help_desk_confirmed(spark, data_dir):
+    outcomes = Counter(rows(reviewed_portal_visits(spark, str(data_dir / "sf0.1")).select("verdict", "unusual")))
+    caught = outcomes["takeover", True]
+    assert caught > 3 * outcomes["owner", True] and caught > 0.4 * (caught + outcomes["takeover", False])
