@@ -1,5 +1,6 @@
 """Splitting a slice of texts into words, so that work is done once per different word."""
 
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 
 from quaymart.llm.arrays import bounds_of, owners, ranges, raw_bytes, scramble
 
+LONGEST_RUN = 1000
+
 # Scripts that are written without spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
@@ -48,8 +51,12 @@ def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def letter_runs(texts: pa.Array) -> Words:
-    """The runs of letters and their marks, in lower case."""
-    return Words.of(pc.replace_substring_regex(_folded(texts), r"[^\pL\pM ]+", " "))
+    """The runs of letters and their marks, in lower case. One that no language would write counts as several."""
+    spaced = pc.replace_substring_regex(_folded(texts), r"[^\pL\pM ]+", " ")
+    words = Words.of(spaced)
+    if (pc.max(pc.utf8_length(words.distinct)).as_py() or 0) <= LONGEST_RUN:
+        return words
+    return Words.of(pa.array([re.sub(f"[^ ]{{{LONGEST_RUN}}}", r"\g<0> ", text) for text in spaced.to_pylist()]))
 
 
 def plain_words(texts: pa.Array) -> Words:

@@ -11,7 +11,7 @@ from quaymart.llm import tokens
 from quaymart.llm.sampling import draw, sample_texts
 from quaymart.llm.tasks import per_text, slices
 from quaymart.llm.tokens import TextEncoder, vocabulary_file
-from quaymart.llm.words import plain_words, split_at_spaces, word_hashes
+from quaymart.llm.words import letter_runs, plain_words, split_at_spaces, word_hashes
 from tests.comparing import assert_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, strings
 
@@ -70,6 +70,11 @@ def test_plain_words_ignore_case_width_and_punctuation_and_split_unspaced_script
     assert words.counts.tolist() == [4, 0, 3]
 
 
+def test_an_endless_run_of_letters_is_divided_without_losing_one():
+    words = letter_runs(strings(["Ab1c " + "é" * 2500, "next"]))
+    assert words.distinct.take(words.codes).to_pylist() == ["ab", "c", "é" * 1000, "é" * 1000, "é" * 500, "next"]
+
+
 def test_word_hashes_tell_anagrams_and_padding_apart():
     words = ["ab", "ba", "ab\x00", "\x00ab", "", "a" * 300, "a" * 301]
     assert len(set(word_hashes(strings(words)))) == len(words)
