@@ -17,7 +17,7 @@ from quaymart.llm.words import split_at_spaces
 from quaymart.operators.graphs import connected_components
 from quaymart.operators.lookups import salted_lookup
 from quaymart.operators.ranking import top_per_group
-from quaymart.sources.scratch import materialize
+from quaymart.sources.scratch import discard, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -97,6 +97,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, cell_s
     fingerprint = per_text(documents, partial(simhashes, shingle_words=shingle_words), "bigint").alias("fingerprint")
     rows = materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint))
     links = close_links(rows.select("fingerprint").distinct(), max_distance, cell_size)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    labelled = salted_lookup(rows, components, ["fingerprint"], "doc_id")
-    return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    components = connected_components(links)
+    labelled = salted_lookup(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "doc_id")
+    grouped = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    discard(rows, links, components)
+    return grouped

@@ -119,7 +119,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per sequence of at most `window` ids: `sequence_id`, `n_tokens`, `ids` and `pieces`.
 
-    `ids` are little-endian uint32, without padding. Each piece gives its `doc_id`, its `start` among
+    `ids` are little-endian uint32, for `pad_sequences` to pad. Each piece gives its `doc_id`, its `start` among
     the document's `doc_tokens` ids, its `length`, and its `offset` in the sequence. Sequence ids are
     unique but not consecutive.
 
@@ -139,6 +139,12 @@ def pack_documents(
     return map_batches(ordered, lambda batches: _as_batches(_pack(batches, encoder, new_packer())), _SEQUENCES)
 
 
+def pad_sequences(sequences: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
+    """Fill `ids` up to the window, unless their number is a power of two. `n_tokens` still counts the real ones."""
+    padded = F.rpad("ids", window * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with its fields, its `sequence_id` and its own `ids`."""
     with_ids = F.transform(

@@ -24,7 +24,7 @@ from quaymart.llm.arrays import scramble
 from quaymart.llm.tasks import map_batches
 from quaymart.operators.lookups import salted_lookup
 from quaymart.operators.sets import union_all
-from quaymart.sources.scratch import materialize, materialize_measuring
+from quaymart.sources.scratch import discard, materialize, materialize_measuring
 
 CELL_SIZE = 512
 
@@ -43,7 +43,7 @@ def distance_table(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def close_links(fingerprints: DataFrame, radius: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Links `(src, dst)` that connect the same distinct `fingerprint`s as all pairs within `radius` would.
+    """Stored links `(src, dst)` that connect the same distinct `fingerprint`s as all pairs within `radius` would.
 
     Cells of more than `cell_size` fingerprints are divided until no step is left to divide them by.
     That changes only how the work is shared, never the result. A task links each group that it finds
@@ -52,7 +52,7 @@ def close_links(fingerprints: DataFrame, radius: int, cell_size: int = CELL_SIZE
     if not 0 <= radius <= _STEPS - 2:
         raise ValueError(f"the radius must be between 0 and {_STEPS - 2}, not {radius}")
     pending = fingerprints.selectExpr("0L AS cell", f"{(1 << _STEPS) - 1}L AS unused", "fingerprint")
-    ready = []
+    ready, steps = [], []
     while True:
         placed = materialize(map_batches(pending, partial(_divide_cells, radius), _PLACED))
         divisible = F.min(F.bit_count("unused")) >= radius + 2
@@ -61,13 +61,16 @@ def close_links(fingerprints: DataFrame, radius: int, cell_size: int = CELL_SIZE
             cells.where("size > 1").selectExpr("cell", f"divisible AND size > {cell_size} AS crowded"),
             crowded=F.count_if("crowded"),
         )
+        steps += [placed, shared]
         judged = salted_lookup(placed, shared, ["cell"], "fingerprint")
         ready.append(judged.where("NOT crowded").select("cell", "fingerprint"))
         if not counts["crowded"]:
             break
         pending = judged.where("crowded").select(placed.columns)
     grouped = union_all(ready).repartition("cell").sortWithinPartitions("cell", "fingerprint")
-    return map_batches(grouped, partial(_link_cells, radius), "src bigint, dst bigint")
+    links = materialize(map_batches(grouped, partial(_link_cells, radius), "src bigint, dst bigint"))
+    discard(*steps)
+    return links
 
 
 def close_pairs(cells: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.ndarray:

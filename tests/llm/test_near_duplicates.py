@@ -87,6 +87,7 @@ def test_links_connect_what_all_pairs_would_however_cells_are_divided(spark, con
 def test_no_task_is_handed_a_crowded_cell(spark, monkeypatch):
     handed, map_batches = [], pivot_tables.map_batches
     monkeypatch.setattr(pivot_tables, "map_batches", lambda *given: handed.append(given[0]) or map_batches(*given))
+    monkeypatch.setattr(pivot_tables, "discard", lambda *_: None)
     table = frame(spark, [(signed(value),) for value in clustered_fingerprints()], "fingerprint bigint")
     close_links(table, 2, cell_size=30)
     assert len(handed) > 2 and handed[-1].groupBy("cell").count().where("count > 30").isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quaymart.llm.jobs import packed_pieces, packing_encoder
-from quaymart.llm.packing import SumOfSquaresPacker, pack_documents, pieces_of
+from quaymart.llm.packing import SumOfSquaresPacker, pack_documents, pad_sequences, pieces_of
 from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows, physical_plan, prose, records, with_clashing_columns
 
@@ -81,6 +81,12 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, encoder, plain_id
     assert rows(pack_documents(documents(spark, []), encoder)) == []
 
 
+@pytest.mark.parametrize(("text", "padding"), [("a a a", 0), ("a a a a", 11)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, encoder, plain_ids, text, padding):
+    (sequence,) = records(pad_sequences(pack_documents(documents(spark, [text]), encoder, 16), 300, 16))
+    assert np.frombuffer(sequence["ids"], "<u4").tolist() == plain_ids(text) + [300] * padding
+
+
 def test_a_repeated_task_gives_the_same_sequences_in_whatever_order_its_rows_arrive(spark, encoder):
     texts = [(number % 40, prose(number, number)) for number in range(100)]
     one, other = (pack_documents(documents(spark, given).coalesce(1), encoder, 128) for given in (texts, texts[::-1]))
