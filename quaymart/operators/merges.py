@@ -35,7 +35,7 @@ def merge_overwriting(
     """Insert new ids and overwrite changed ones (a type 1 dimension, or a fact upsert).
 
     A row keeps its key and `rcd_insert_dt` for good. `rcd_update_dt` moves only when a `tracked`
-    column changes, so loading a batch again changes nothing.
+    column changes, so loading a batch again changes nothing. Columns that the batch lacks keep their values.
     """
     in_order = Window.partitionBy(SLOT, *id_columns).orderBy(F.asc_nulls_first("loaded_at"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -47,9 +47,8 @@ def merge_overwriting(
     )
     final_rows = timeline.withColumns(
         {
-            keys.column: F.first(keys.column).over(so_far),
+            **{name: F.first(name).over(so_far) for name in stored.columns if name not in batch.columns},
             "rcd_insert_dt": F.first(F.coalesce("rcd_insert_dt", "loaded_at")).over(so_far),
-            "rcd_update_dt": F.first("rcd_update_dt").over(so_far),
             "changed_at": F.max("changed_at").over(so_far),
         }
     ).where("is_last")

@@ -1,6 +1,6 @@
 """The extraction side: source tables and log files go to a landing area, as text."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -21,6 +21,9 @@ from quaymart.sources.text_files import as_files, read_lines, write_lines
 DATASETS = (*(table.name for table in TABLES), "orders_delta", "weblog")
 JOBS = ("extraction_batch", *(f"extract_{dataset}" for dataset in DATASETS))
 
+# Given a folder, returns the names of the files to take from it.
+ChooseFiles = Callable[[str], Collection[str]]
+
 
 class LandingArea:
     """The folder through which data passes from extraction to loading.
@@ -48,11 +51,12 @@ class LandingArea:
         recent = source.rows_on(ORDERS, as_of).where(recently_updated(as_of, lookback_days))
         write_extract(recent, self.folder(ORDERS, delta=True), ORDERS.schema, self.compression)
 
-    def collect_logs(self, server_folder: str, names: Collection[str] | None = None) -> None:
-        """Replace the landed log files by those in the web server's folder, or by the named ones among them.
+    def collect_logs(self, server_folder: str, choose: ChooseFiles | None = None) -> None:
+        """Replace the landed log files by those in the web server's folder, or by a choice of them.
 
         Nothing is shuffled, and no other file is opened.
         """
+        names = choose(server_folder) if choose else None
         write_lines(read_lines(self.spark, server_folder, LOG_FILES, names), self.log_folder)
 
     def staged(self, table: Table, delta: bool = False) -> DataFrame:
@@ -81,7 +85,7 @@ def run_extraction(
     run_time: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     datasets: Collection[str] = DATASETS,
-    log_files: Collection[str] | None = None,
+    choose_logs: ChooseFiles | None = None,
 ) -> Batch:
     """Run the extracts, by default all seven and with all log files, as one logged batch.
 
@@ -91,7 +95,7 @@ def run_extraction(
     actions = [
         *(partial(landing.unload, source, table, as_of) for table in TABLES),
         partial(landing.unload_order_delta, source, as_of, lookback_days),
-        partial(landing.collect_logs, server_folder, log_files),
+        partial(landing.collect_logs, server_folder, choose_logs),
     ]
     batch = landing.run_log.open_or_continue(as_of, run_time or midnight(as_of))
     steps = {dataset: [Step("AFTER_LANDING", action)] for dataset, action in zip(DATASETS, actions, strict=True)}

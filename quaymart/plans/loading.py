@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import OPEN_END, REPORTING_DAY, clock_literal, day_literal, midnight, recently_updated
@@ -18,7 +18,7 @@ from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED, merge_history, merge_overwriting, with_load_time
 from quaymart.operators.screening import accepted, rejected, screen, sound_rows
 from quaymart.plans.catalog_views import follow_loads
-from quaymart.plans.mart import CLOSING_MONTH, Mart, mart_at
+from quaymart.plans.mart import CLOSING_MONTH, ORDER_MONTH, Mart, mart_at
 from quaymart.plans.run_log import RunRefused, Step
 from quaymart.plans.weblog import selected_log_lines
 from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRICE_HISTORY, PRODUCT, Table, conform
@@ -62,17 +62,30 @@ def merge_table(stored: DataFrame, batch: DataFrame, table: Table, highest_key:
     return merge_overwriting(stored, batch.withColumn("current_flg", F.lit("Y")), table.id, table.attributes, keys)
 
 
-def order_changes(stored: DataFrame, batch: DataFrame, highest_key: int) -> DataFrame:
-    """The fact rows that a batch inserts or changes. Only the batch's own ids enter the merge."""
-    matched = stored.join(batch.select(*ORDERS.id), list(ORDERS.id), "left_semi").select(*stored.columns)
-    return merge_table(matched, batch, ORDERS, highest_key).where(F.col("action") != UNCHANGED)
-
-
 def closing_days(prices: DataFrame) -> DataFrame:
     """Every `to_date` that a batch of prices can give a version: its own days, and the open end."""
     return prices.select(F.explode(F.array("extract_date", day_literal(OPEN_END))).alias("to_date"))
 
 
+def _action_counts() -> dict[str, Column]:
+    return {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED)}
+
+
+def _upsert_orders(fact: StoredTable, batch: DataFrame, batch_id: int, highest_key: int, notes: dict) -> dict[str, int]:
+    """Merge only the batch's own orders, and write only the months that a changed one enters or leaves."""
+    matched = fact.rows_with(batch.select(*ORDERS.id), batch_id - 1)
+    merged = merge_table(matched.withColumn("stored_month", F.expr(ORDER_MONTH.expression)), batch, ORDERS, highest_key)
+    if not highest_key:
+        # An empty fact has no months to spare.
+        return fact.replace(fact.gathered_by_part(merged), batch_id, notes, **_action_counts())
+    months = F.expr(f"array_union(collect_set(stored_month), collect_set({ORDER_MONTH.expression}))")
+    changed = merged.where(F.col("action") != UNCHANGED)
+    changes, counts = materialize_measuring(changed, months=months, **_action_counts())
+    fact.upsert(counts.pop("months"), changes, ORDERS.id, batch_id, notes)
+    discard(changes)
+    return counts
+
+
 class TableLoad:
     """One batch's load of one table, and of its rejects.
 
@@ -125,24 +138,16 @@ class TableLoad:
         target, batch, before = self.mart.table(self.table), self.to_merge(), self.batch_id - 1
         highest_key = target.notes(before).get("highest_key", 0)
         notes = {"as_of": self.as_of.isoformat()} if self.as_of else {}
-        counted = {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED)}
         if self.table is ORDERS:
-            changes = order_changes(target.read(before), batch, highest_key)
-            if not highest_key:
-                # An empty fact has no months to spare.
-                return target.replace(target.gathered_by_part(changes), self.batch_id, notes, **counted)
-            changes, counts = materialize_measuring(changes, **counted)
-            target.upsert(changes, ORDERS.id, self.batch_id, notes)
-            discard(changes)
-            return counts
+            return _upsert_orders(target, batch, self.batch_id, highest_key, notes)
         if self.table is PRICE:
             months = target.parts_of(closing_days(batch))
             merged = merge_table(target.read(before, months), batch, PRICE, highest_key)
-            counts = target.replace_parts(months, merged, self.batch_id, notes, **counted)
+            counts = target.replace_parts(months, merged, self.batch_id, notes, **_action_counts())
             # A changed price closes one version and opens another, but is no new offer.
             return {**counts, INSERTED: counts[INSERTED] - counts[UPDATED]}
         merged = merge_table(target.read(before), batch, self.table, highest_key)
-        return target.replace(merged, self.batch_id, notes, **counted)
+        return target.replace(merged, self.batch_id, notes, **_action_counts())
 
     def _members(self, dimension: Table) -> DataFrame:
         """A live run knows every stored member, whatever the clock showed when that was inserted."""

@@ -16,7 +16,7 @@ from quaymart.functions.rows import all_present, changed_columns, packed
 from quaymart.operators.lookups import Members, with_buyer_key, with_price_keys, with_product_and_seller_keys
 from quaymart.operators.merges import INSERTED, UPDATED, with_load_time
 from quaymart.operators.screening import accepted, distinct_rows, rejected
-from quaymart.plans.loading import NEEDS, backfill, load, merge_table, order_changes, vet, with_text_end_date
+from quaymart.plans.loading import NEEDS, backfill, load, merge_table, vet, with_text_end_date
 from quaymart.plans.mart import Mart, mart_at
 from quaymart.schemas import AUDIT_COLUMNS, COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT, Table, conform
 from quaymart.sources.archive import Archive
@@ -64,10 +64,10 @@ class DryRun:
         return accepted(self.vetted()).join(stored, list(self.table.id), "left_anti").select(*self.table.columns)
 
     def merged(self) -> DataFrame:
-        """The rows of the table after the load; of the order fact, only those that the load touches."""
+        """The rows of the table after the load; of the order fact, only those that the extract names."""
         stored, batch, highest_key = self.target.read(), accepted(self.vetted()), self.target.notes()["highest_key"]
         if self.table is ORDERS:
-            return order_changes(stored, batch, highest_key)
+            stored = stored.join(self.extract, list(ORDERS.id), "left_semi").select(*stored.columns)
         return merge_table(stored, batch, self.table, highest_key)
 
     def rows(self, action: str) -> DataFrame:

@@ -133,8 +133,8 @@ def extract_and_load(
     landing = landing_of(mart, compression)
     if not mart.run_log.unfinished_batch():
         datasets = [name for name in DATASETS if name != ("orders" if order_delta else "orders_delta")]
-        new_files = mart.weblog.new_files_in(server_folder)
-        run_extraction(source, server_folder, landing, as_of, run_time, datasets=datasets, log_files=new_files)
+        new_files = mart.weblog.new_files_in
+        run_extraction(source, server_folder, landing, as_of, run_time, datasets=datasets, choose_logs=new_files)
     return load_landed(landing, mart, as_of, LOADS, run_time, order_delta)
 
 

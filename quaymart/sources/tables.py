@@ -131,16 +131,22 @@ class StoredTable(_BatchFolders):
         """Make `rows` the contents of these parts, which must include all parts of the rows. The others stay."""
         return self._write(rows, batch_id, lambda part: part not in parts, notes, metrics)
 
-    def upsert(self, changes: DataFrame, id_columns: Sequence[str], batch_id: int, notes: dict | None = None) -> None:
-        """Put rows in place of the stored ones with their ids. `changes` is read repeatedly, so should be stored.
-
-        Only the parts that a row enters or leaves are written again. Their other rows go from scan to
-        write, without a shuffle as long as Spark finds the changed ids few enough to broadcast.
+    def rows_with(self, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The rows with these ids. A narrow scan finds their parts first, so that only those are read in full."""
+        parts = self.parts_of(self.read(batch_id).join(ids, ids.columns, "left_semi"))
+        return self.read(batch_id, parts).join(ids, ids.columns, "left_semi").selectExpr(*self.schema)
+
+    def upsert(
+        self, parts: Collection[int], changes: DataFrame, ids: Sequence[str], batch_id: int, notes: dict | None = None
+    ) -> None:
+        """Put rows in place of the stored ones with their `ids`, given all `parts` that they enter or leave.
+
+        The other rows of those parts go from scan to write, without a shuffle as long as Spark finds
+        the changed ids few enough to broadcast. `changes` is read twice, so should be stored.
         """
-        changes, ids, on = conform(changes, self.schema), changes.select(*id_columns), list(id_columns)
-        touched = self.parts_of(self.read(batch_id - 1).join(ids, on, "left_semi").unionByName(changes))
-        others = self.read(batch_id - 1, touched).join(ids, on, "left_anti")
-        self.replace_parts(touched, others.unionByName(self.gathered_by_part(changes)), batch_id, notes)
+        others = self.read(batch_id - 1, parts).join(changes.select(*ids), list(ids), "left_anti")
+        rows = others.unionByName(self.gathered_by_part(conform(changes, self.schema)))
+        self.replace_parts(parts, rows, batch_id, notes)
 
     def unused_folders(self) -> list[str]:
         """Paths that neither pointer refers to any more. Housekeeping may remove them."""

@@ -16,7 +16,7 @@ from quaymart.plans.loading import PriceBook, with_text_end_date
 from quaymart.plans.mart import ORDER_MONTH
 from quaymart.schemas import ORDERS, PRICE, Table, ddl
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import materialized
+from quaymart.sources.scratch import discard, materialize, materialized
 from quaymart.sources.tables import StoredTable
 from quaymart.streaming.job import NEVER_TOO_OLD, StreamJob
 from quaymart.streaming.replay import replay_extracts
@@ -27,16 +27,15 @@ def stream_extracts(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return reader.options(recursiveFileLookup=True, **NEVER_TOO_OLD).parquet(inbox)
 
 
-def _stored_rows_of(arrived: DataFrame, orders: StoredTable, batch_id: int) -> DataFrame:
-    return orders.read(batch_id - 1).join(arrived.select(*ORDERS.id), list(ORDERS.id), "left_semi")
-
-
-def _news(arrived: DataFrame, orders: StoredTable, batch_id: int) -> DataFrame:
-    """The rows that an arrival gives its orders, except those stored already. No other order is looked at."""
-    stored = _stored_rows_of(arrived, orders, batch_id)
+def _keep_latest(orders: StoredTable, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store each arrived order's latest row. Returns a scratch table of the rows put in, and those they replaced."""
+    stored = orders.rows_with(arrived.select(*ORDERS.id), batch_id - 1)
     latest = latest_per_id(union_all([stored, arrived]), ORDERS.id)
     dates = [name for name in ("extract_date", "first_seen") if name in orders.schema]
-    return latest.join(stored, [*ORDERS.id, *dates], "left_anti").select(*orders.schema)
+    news = materialize(latest.join(stored, [*ORDERS.id, *dates], "left_anti").select(*orders.schema))
+    replaced = stored.join(news, list(ORDERS.id), "left_semi")
+    orders.upsert(orders.parts_of(news.unionByName(replaced)), news, ORDERS.id, batch_id)
+    return news, replaced
 
 
 class OrderUpsert(StreamJob):
@@ -55,9 +54,8 @@ class OrderUpsert(StreamJob):
             # An extract that comes again is refused the same rows again; they are kept only once.
             quarantined_days = self.quarantine.read(batch_id - 1).select("extract_date").distinct()
             self.quarantine.append(rejected(screened).join(quarantined_days, "extract_date", "left_anti"), batch_id)
-            sound = accepted(screened).withColumn("total_amount", order_total())
-            with materialized(_news(sound, self.orders, batch_id)) as news:
-                self.orders.upsert(news, ORDERS.id, batch_id)
+            news, _ = _keep_latest(self.orders, accepted(screened).withColumn("total_amount", order_total()), batch_id)
+            discard(news)
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -104,16 +102,14 @@ class MonthlySales(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = sound_rows(batch.withColumns({"sold": is_delivered(), "total": order_total()}), ORDERS)
-        with (
-            materialized(arrived.select(*self.contributions.schema)) as arrived,
-            materialized(_news(arrived, self.contributions, batch_id)) as news,
-        ):
-            taken_back = _monthly_totals(_stored_rows_of(news, self.contributions, batch_id)).selectExpr(
+        with materialized(arrived.select(*self.contributions.schema)) as arrived:
+            news, replaced = _keep_latest(self.contributions, arrived, batch_id)
+            taken_back = _monthly_totals(replaced).selectExpr(
                 "month_ky", "-order_count AS order_count", "-sales AS sales"
             )
             totals = add_up([self.totals.read(batch_id - 1), _monthly_totals(news), taken_back], ["month_ky"])
             self.totals.replace(totals.where("order_count > 0"), batch_id)
-            self.contributions.upsert(news, ORDERS.id, batch_id)
+            discard(news)
 
     def result(self) -> DataFrame:
         return self.totals.read()
