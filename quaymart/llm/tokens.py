@@ -2,11 +2,11 @@
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +37,10 @@ _SPACE_DROPPING_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_SPELLING = {**_BYTE_SPLIT, "use_regex": False}
+
+# None of those steps divides or composes such a word, so it can go straight to the tokenizer's model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -75,6 +79,8 @@ class _RememberingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spellings = {code: self._spelling(chr(code)) for code in range(256)} if self._wordwise else {}
         self._known: dict[bytes, bytes] = {}
         self._spent = 0
 
@@ -94,25 +100,26 @@ class _RememberingTokenizer:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], 256):
-            for place, ids in zip(places, self._learn([words[place] for place in places])):
-                found[place] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            ids = found[place] = self._known[word] = array("I", self._ids(word.decode())).tobytes()
+            self._spent += _ENTRY_BYTES + len(word) + len(ids)
         while self._spent > _MEMORY_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._spent = _cost(self._known.keys(), self._known.values())
+            self._spent = sum(_ENTRY_BYTES + len(word) + len(ids) for word, ids in self._known.items())
         return found
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)
-        ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
-        self._known.update(zip(words, ids))
-        self._spent += _cost(words, ids)
-        return ids
-
+    def _ids(self, text: str) -> list[int]:
+        if self._wordwise and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-def _cost(words: Collection[bytes], ids: Collection[bytes]) -> int:
-    return _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
+    def _spelling(self, character: str) -> str:
+        """What the tokenizer's steps make of a character before the model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(character) if normalizer else character
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
@@ -137,7 +144,7 @@ def _works_word_by_word(config: dict) -> bool:
         return False
     normalizer, splitter = config["normalizer"], config["pre_tokenizer"]
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first_split = splitter.get("pretokenizers", [splitter])[:1]
-    if first_split == [_SPACE_DROPPING_SPLIT]:
+    splitters = splitter.get("pretokenizers", [splitter])
+    if splitters == [_SPACE_DROPPING_SPLIT, _BYTE_SPELLING]:
         return all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-    return first_split == [_BYTE_SPLIT] and not normalizers
+    return splitters == [_BYTE_SPLIT] and not normalizers
