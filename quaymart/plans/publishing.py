@@ -67,8 +67,9 @@ def views(mart: Snapshot, as_of: date) -> dict[str, Callable[[], DataFrame]]:
 def publish(mart: Snapshot, as_of: date, names: Iterable[str] | None = None) -> None:
     """Create or replace the session's views of the mart: all of them, or those named."""
     definitions = views(mart, as_of)
-    for name in names or definitions:
-        definitions[name]().createOrReplaceTempView(name)
+    chosen = list(names or definitions)
+    for name, view in zip(chosen, run_together(mart.spark, map(definitions.get, chosen)), strict=True):
+        view.createOrReplaceTempView(name)
 
 
 def run_sql(mart: Snapshot, statement: str, as_of: date, parameters: dict | None = None) -> DataFrame:
