@@ -66,7 +66,7 @@ def format_conversations(
     train_on_markers: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Turn rows `(conv_id, turn, role, text)` into rows `(conv_id, part, formatted, loss_spans)`.
+    """Turn rows `(conv_id, turn, role, text)` into rows `(conv_id, part, n_parts, formatted, loss_spans)`.
 
     `loss_spans` has the `start` (from 0) and `length`, in code points, of each text of the trained role.
     With `train_on_markers` a span includes the marker after its text, from which a model learns to stop.
@@ -80,13 +80,14 @@ def format_conversations(
     """
     rows = turns.select("conv_id", "turn", readable("role").alias("role"), readable("text").alias("text"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    collected = _with_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    collected = _with_parts(rows, turns_per_part).groupBy("conv_id", "part", "n_parts").agg(in_order.alias("turns"))
     blocks = _merge_same_roles(F.col("turns"))
     segments = F.flatten(F.transform(blocks, lambda block: _segments(block, template, trained_role)))
     rendered = F.transform("segments", lambda segment: F.concat(segment.header, segment.text, segment.marker))
     return collected.withColumn("segments", segments).select(
         "conv_id",
         "part",
+        "n_parts",
         F.concat(F.lit(template.opening), F.array_join(rendered, ""), F.lit(template.closing)).alias("formatted"),
         _loss_spans(F.col("segments"), len(template.opening), train_on_markers).alias("loss_spans"),
     )
@@ -120,23 +121,30 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate
     read_back = parts.select(
         "conv_id",
         "part",
+        "n_parts",
         F.length("formatted").alias("size"),
         parse_turns(F.col("formatted"), template).alias("turns"),
         text_under_loss(F.col("formatted"), F.col("loss_spans"), template).alias("loss"),
     )
     lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    whole = read_back.groupBy("conv_id").agg(
+    loss, is_whole = F.col("loss"), F.col("n_parts") == 1
+
+    def digested_if(ready: Column, text: Column) -> Column:
+        return F.when(ready, F.sha2(text, 256)).otherwise(text)
+
+    part = F.struct("part", digested_if(is_whole, lines).alias("lines"), digested_if(is_whole, loss).alias("loss"))
+    joined = read_back.groupBy("conv_id", "n_parts").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("part", lines.alias("lines"), "loss"))).alias("parts"),
-        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.length(loss)).alias("loss_chars"),
         F.sum("size").alias("formatted_chars"),
     )
-    return whole.select(
+    return joined.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+        digested_if(~is_whole, F.array_join("parts.lines", "")).alias("turns_sha256"),
         "loss_chars",
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
+        digested_if(~is_whole, F.array_join("parts.loss", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -149,8 +157,9 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     # With the input partition as the last key, even very many copies of one row can be divided.
     many = keyed.withColumn("origin", F.spark_partition_id()).join(oversized, "conversation", "left_semi")
     numbered = running_totals(many, ["turn", "role", "text", "origin"], ["conversation"], position=F.lit(1))
-    few = keyed.join(oversized, "conversation", "left_anti").selectExpr(*turns.columns, "0L AS part")
-    return few.union(numbered.selectExpr(*turns.columns, f"(position - 1) div {turns_per_part}"))
+    few = keyed.join(oversized, "conversation", "left_anti").selectExpr(*turns.columns, "0L AS part", "1L AS n_parts")
+    part, last_part = (f"({position} - 1) div {turns_per_part}" for position in ("position", "position_overall"))
+    return few.union(numbered.selectExpr(*turns.columns, part, f"{last_part} + 1"))
 
 
 def _merge_same_roles(turns: Column) -> Column:
