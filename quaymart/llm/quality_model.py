@@ -169,8 +169,9 @@ def _logistic_regression(matrix: np.ndarray, targets: np.ndarray, penalty: float
     for _ in range(50):
         scores = sigmoid(matrix @ weights)
         gradient = matrix.T @ (scores - targets) + ridge * weights
-        weighted = matrix * np.sqrt(scores * (1 - scores))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), gradient)
+        spread = np.sqrt(scores * (1 - scores))[:, None]
+        weighted = map(np.multiply, np.array_split(matrix, 16), np.array_split(spread, 16))
+        step = np.linalg.solve(sum(rows.T @ rows for rows in weighted) + np.diag(ridge), gradient)
         if gradient @ step < 1e-6:
             break
         while loss(weights - step) > loss(weights):
