@@ -82,12 +82,13 @@ def drop_near_duplicates(
     kept = (
         _grouped(documents, shingle_words, max_distance, cell_size)
         .groupBy("component")
-        .agg(F.min_by(F.struct("doc_id", "text_hash"), preference).alias(key))
+        .agg(F.min_by(F.concat_ws(":", "doc_id", "text_hash"), preference).alias(key))
     )
-    keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = documents.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
     others = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in documents.drop("text").columns))
     once = top_per_group(keyed, [key], [F.xxhash64(others.cast("string"))], 1, place)
-    return once.join(kept, key, "left_semi").drop(key, place)
+    # A semi-join would be pushed below the window, which would then shuffle the texts a second time.
+    return once.join(kept.select(key), key).drop(key, place)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> DataFrame:

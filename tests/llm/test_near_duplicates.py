@@ -12,7 +12,7 @@ from quaymart.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from quaymart.llm.pivot_tables import close_links, close_pairs, distance_table
 from tests.building import frame
 from tests.comparing import assert_rows, rows
-from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, strings, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, physical_plan, prose, strings, with_clashing_columns
 
 
 def plain_simhash(text: str | None, width: int = 3) -> int:
@@ -121,10 +121,13 @@ def test_groups_equal_brute_force(spark, corpus):
     assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, corpus).repartition(5))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     given = with_clashing_columns(documents(spark, corpus))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
+    # One exchange has the texts, and two the rows to keep.
+    assert physical_plan(kept).count("Exchange") == 3
     assert_rows(kept.select("doc_id", "place"), [(smallest_id(group), "extra") for group in expected_groups(corpus)])
 
 
