@@ -107,6 +107,7 @@ def fit_toxicity(
         unlabelled=F.count_if(~F.col("toxic")),
     )
     if not (prior and sizes["toxic"] and sizes["unlabelled"]):
+        discard(examples)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
     terms, evidence = _telling_terms(examples, prior, sizes["toxic"] / sizes["unlabelled"], max_terms)
 
