@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quaymart.llm.columns import let
 from quaymart.llm.person_names import GENDER_ENDINGS, GIVEN_NAMES, SENTENCE_OPENERS, TITLES
+from quaymart.llm.street_names import ADDRESS, COMMON_PART
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", "[0-9a-fA-F]{1,4}"
@@ -187,6 +188,17 @@ def _keeping_ending(ending: str) -> Callable[[Column, Draw], Column]:
     return imitate
 
 
+def _imitate_address(value: Column, draw: Draw) -> Column:
+    """Another name and house number for the same kind of street."""
+
+    def imitate(word: Column, place: Column) -> Column:
+        own_draw = Draw(F.concat_ws(":", place, draw.seed), draw.extra)
+        invented = _keeping_ending(COMMON_PART)(word, own_draw)
+        return F.regexp_replace(invented, F.lit("^0"), (1 + own_draw.number(-1, 9)).cast("string"))
+
+    return F.array_join(F.transform(F.split(value, " "), imitate), " ")
+
+
 def _as_is(mention: Column, value: Column, surrogate: Column) -> Column:
     return surrogate
 
@@ -238,6 +250,7 @@ KINDS = {
         _imitate_phone,
         _with_same_separators,
     ),
+    "address": EntityKind(ADDRESS, F.lower, _imitate_address, _in_same_case),
     "secret": EntityKind(rf"(?:{_KEY_PREFIX})[A-Za-z\d]{{16,}}", lambda mention: mention, _imitate_secret, _as_is),
     "name": EntityKind(
         r"[\p{L}\p{M}'’-]+", F.lower, _keeping_ending(f"(?<=..)(?:{'|'.join(GENDER_ENDINGS)})$"), _in_same_case

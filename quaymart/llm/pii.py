@@ -1,6 +1,6 @@
 """Replacing personal data by surrogates that read like the real thing. All in Spark SQL.
 
-E-mail addresses, phone, card, bank account and social security numbers, network addresses, credentials
+E-mail, street and network addresses, phone, card, bank account and social security numbers, credentials
 and people's names are found by pattern. Each gets a surrogate of its own kind, script and format, with
 valid check digits. A known given name becomes another of the same gender, and other names keep the
 ending that shows it. Surrogates derive from a secret key, without which they can't be traced by trial.
