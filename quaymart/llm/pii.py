@@ -21,7 +21,7 @@ from quaymart.llm.entity_kinds import Draw, by_kind, interleave, introduced_name
 from quaymart.llm.person_names import given_name_substitutes
 from quaymart.operators.lookups import salted_lookup
 from quaymart.operators.sets import union_all
-from quaymart.sources.scratch import materialize, materialize_measuring
+from quaymart.sources.scratch import discard, materialize, materialize_measuring
 
 MAX_ATTEMPTS = 40
 
@@ -80,7 +80,9 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = MAX_ATT
         entities.join(F.broadcast(given_names), ["kind", "value"], "left_anti"), rows=F.count("*")
     )
     real_values, settled, left = pending.selectExpr("kind", "value AS surrogate"), [given_names], size["rows"]
+    steps = []
     for attempt in range(max_attempts):
+        steps.append(pending)
         claims = pending.withColumn("surrogate", _proposal(key, attempt))
         taken = union_all([real_values, *settled]).drop("value")
         by_surrogate = union_all([claims, taken]).groupBy("kind", "surrogate")
@@ -89,6 +91,7 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = MAX_ATT
         settled.append(winners)
         left -= size["rows"]
         if not left:
+            discard(*steps)
             return union_all(settled)
         pending = materialize(pending.join(winners, ["kind", "value"], "left_anti"))
     raise RuntimeError(f"{left} values have no free surrogate after {max_attempts} attempts")
