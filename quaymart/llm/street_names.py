@@ -15,7 +15,8 @@ PARTICLES = "de dei del della des di du la las le los".split()
 
 _WORD = r"(?:[dl]['’])?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+){0,2}+"
 _NAME = rf"(?: (?:(?:{'|'.join(PARTICLES)}) ){{0,2}}{_WORD}){{1,3}}"
-_NUMBER = r"(?<!\d[.,:])\d{1,5}+[A-Za-z]?+(?![.,:-]\d| \d)"
+# A postal code may follow a house number. Shorter groups of digits make it the start of a phone or card number.
+_NUMBER = r"(?<!\d[.,:])\d{1,5}+[A-Za-z]?+(?![.,:-]\d| \d{1,4}(?!\d))"
 _GERMAN_KIND = f"(?i:{'|'.join(IN_NAME)})"
 
 # A street with a house number. Without one it is a public place, not somebody's address.
