@@ -97,14 +97,16 @@ class Lattice:
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Sum the paths into every state, for all words at once, one depth after the other."""
-        order = np.lexsort([targets, depths])
-        sources, targets, pieces = sources[order], targets[order], self.pieces[order]
+        by_target = np.argsort(targets, kind="stable")
+        # In a narrow type the depths get a radix sort.
+        order = by_target[np.argsort(depths.astype(np.min_scalar_type(depths.max()))[by_target], kind="stable")]
+        sources, targets, arc_weights = sources[order], targets[order], weights.take(self.pieces[order], axis=0)
         arc_bounds = np.append(np.flatnonzero(np.diff(targets, prepend=-1)), len(targets))
         states, state_depths = targets[arc_bounds[:-1]], depths[order][arc_bounds[:-1]]
         totals = np.zeros((self._last[-1] + 1, *weights.shape[1:]))
         for low, high in pairwise([*np.flatnonzero(np.diff(state_depths, prepend=0)).tolist(), len(states)]):
             arcs = slice(arc_bounds[low], arc_bounds[high])
-            paths = totals[sources[arcs]] + weights[pieces[arcs]]
+            paths = totals.take(sources[arcs], axis=0) + arc_weights[arcs]
             totals[states[low:high]] = np.logaddexp.reduceat(paths, arc_bounds[low:high] - arcs.start)
         return totals
 
