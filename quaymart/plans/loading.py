@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import OPEN_END, REPORTING_DAY, clock_literal, day_literal, midnight, recently_updated
 from quaymart.functions.money import order_total
+from quaymart.operators.id_sets import IdSet
 from quaymart.operators.keys import KeySequence
 from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED, merge_history, merge_overwriting, with_load_time
 from quaymart.operators.screening import accepted, rejected, screen, sound_rows
 from quaymart.plans.catalog_views import follow_loads
-from quaymart.plans.mart import CLOSING_MONTH, ORDER_MONTH, Mart, mart_at
+from quaymart.plans.mart import CLOSING_MONTH, Mart, mart_at
 from quaymart.plans.run_log import RunRefused, Step
 from quaymart.plans.weblog import selected_log_lines
 from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRICE_HISTORY, PRODUCT, Table, conform
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import discard, materialize_measuring, scratch_folder
+from quaymart.sources.scratch import scratch_folder
 from quaymart.sources.tables import StoredTable
 
 # The bookmarks that a load passes, in order.
@@ -73,17 +74,8 @@ def _action_counts() -> dict[str, Column]:
 
 def _upsert_orders(fact: StoredTable, batch: DataFrame, batch_id: int, highest_key: int, notes: dict) -> dict[str, int]:
     """Merge only the batch's own orders, and write only the months that a changed one enters or leaves."""
-    matched = fact.rows_with(batch.select(*ORDERS.id), batch_id - 1)
-    merged = merge_table(matched.withColumn("stored_month", F.expr(ORDER_MONTH.expression)), batch, ORDERS, highest_key)
-    if not highest_key:
-        # An empty fact has no months to spare.
-        return fact.replace(fact.gathered_by_part(merged), batch_id, notes, **_action_counts())
-    months = F.expr(f"array_union(collect_set(stored_month), collect_set({ORDER_MONTH.expression}))")
-    changed = merged.where(F.col("action") != UNCHANGED)
-    changes, counts = materialize_measuring(changed, months=months, **_action_counts())
-    fact.upsert(counts.pop("months"), changes, ORDERS.id, batch_id, notes)
-    discard(changes)
-    return counts
+    merged = merge_table(fact.rows_with(IdSet(batch, "order_num"), batch_id - 1), batch, ORDERS, highest_key)
+    return fact.upsert(merged.where(F.col("action") != UNCHANGED), "order_num", batch_id, notes, **_action_counts())
 
 
 class TableLoad:

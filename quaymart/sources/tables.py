@@ -5,13 +5,14 @@ own writer. When a batch's folder is complete, the one-line file `_current` is s
 before that is kept as `_previous`, for readers of an unfinished batch and for repeating one.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.text import glob_literal, sql_name, sql_string
+from quaymart.operators.id_sets import IdSet
 from quaymart.schemas import Schema, conform, ddl, no_rows, no_rows_sql
 from quaymart.sources.files import Folder
 from quaymart.sources.outputs import observed, vacate
@@ -83,10 +84,13 @@ class _BatchFolders:
             path = vacate(self.spark, f"{self._folder.path}/batch_id={unfinished}")
 
         rows, measured = observed(rows, **metrics)
+        self._writer(rows).parquet(path)
+        return measured()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._parting:
             rows = rows.withColumn(self._parting.column, F.expr(self._parting.expression))
-        conform(rows, self.schema | self._part_column).write.partitionBy(*self._part_column).parquet(path)
-        return measured()
+        return conform(rows, self.schema | self._part_column).write.partitionBy(*self._part_column)
 
     def _switch_to(self, pointer: _Pointer) -> None:
         """A stop between any two of these steps leaves the earlier state readable."""
@@ -131,22 +135,26 @@ class StoredTable(_BatchFolders):
         """Make `rows` the contents of these parts, which must include all parts of the rows. The others stay."""
         return self._write(rows, batch_id, lambda part: part not in parts, notes, metrics)
 
-    def rows_with(self, ids: DataFrame, batch_id: int) -> DataFrame:
+    def rows_with(self, ids: IdSet, batch_id: int) -> DataFrame:
         """The rows with these ids. A narrow scan finds their parts first, so that only those are read in full."""
-        parts = self.parts_of(self.read(batch_id).join(ids, ids.columns, "left_semi"))
-        return self.read(batch_id, parts).join(ids, ids.columns, "left_semi").selectExpr(*self.schema)
+        return ids.keep(self.read(batch_id, self.parts_of(ids.keep(self.read(batch_id)))))
 
     def upsert(
-        self, parts: Collection[int], changes: DataFrame, ids: Sequence[str], batch_id: int, notes: dict | None = None
-    ) -> None:
-        """Put rows in place of the stored ones with their `ids`, given all `parts` that they enter or leave.
+        self, changes: DataFrame, id_column: str, batch_id: int, notes: dict | None = None, **metrics: Column
+    ) -> dict:
+        """Put rows in place of the stored ones with their ids, writing only the parts that they enter or leave.
 
-        The other rows of those parts go from scan to write, without a shuffle as long as Spark finds
-        the changed ids few enough to broadcast. `changes` is read twice, so should be stored.
+        `changes` is computed once, straight into the batch's folder. The other rows of those parts follow
+        from scan to write, without a shuffle as long as Spark can broadcast the set of changed ids.
         """
-        others = self.read(batch_id - 1, parts).join(changes.select(*ids), list(ids), "left_anti")
-        rows = others.unionByName(self.gathered_by_part(conform(changes, self.schema)))
-        self.replace_parts(parts, rows, batch_id, notes)
+        results, notes = self._write_rows(changes, batch_id, notes, metrics)
+        parts, path = self._parts_written(batch_id), f"{self._folder.path}/batch_id={batch_id}"
+        if parts and self._pointer(batch_id - 1).parts:
+            with IdSet(self.spark.read.schema(ddl(self.schema)).parquet(path), id_column) as changed:
+                parts |= self.parts_of(changed.keep(self.read(batch_id - 1)))
+                self._writer(changed.drop(self.read(batch_id - 1, parts))).parquet(path, mode="append")
+        self._complete(batch_id, lambda part: part not in parts, notes)
+        return results
 
     def unused_folders(self) -> list[str]:
         """Paths that neither pointer refers to any more. Housekeeping may remove them."""
@@ -165,15 +173,26 @@ class StoredTable(_BatchFolders):
     def _write(
         self, rows: DataFrame, batch_id: int, keeps: Callable[[int], bool], notes: dict | None, metrics: dict
     ) -> dict:
-        before = self._pointer(batch_id - 1)
-        notes = before.notes | (notes or {})
+        results, notes = self._write_rows(rows, batch_id, notes, metrics)
+        self._complete(batch_id, keeps, notes)
+        return results
+
+    def _write_rows(self, rows: DataFrame, batch_id: int, notes: dict | None, metrics: dict) -> tuple[dict, dict]:
+        """Returns the metrics, and the table's notes after the batch."""
+        notes = self.notes(batch_id - 1) | (notes or {})
         results = self._write_files(rows, batch_id, metrics | ({"key": F.max(self._key)} if self._key else {}))
         if self._key:
             notes["highest_key"] = max(results.pop("key") or 0, notes.get("highest_key", 0))
-        written = self._folder.names(f"batch_id={batch_id}") if self._parting else []
-        parts = {part: holder for part, holder in before.parts.items() if keeps(int(part))}
-        self._switch_to(_Pointer(batch_id, parts | {name.partition("=")[2]: batch_id for name in written}, notes))
-        return results
+        return results, notes
+
+    def _parts_written(self, batch_id: int) -> set[int]:
+        names = self._folder.names(f"batch_id={batch_id}") if self._parting else []
+        return {int(name.partition("=")[2]) for name in names}
+
+    def _complete(self, batch_id: int, keeps: Callable[[int], bool], notes: dict) -> None:
+        kept = {part: holder for part, holder in self._pointer(batch_id - 1).parts.items() if keeps(int(part))}
+        written = {str(part): batch_id for part in sorted(self._parts_written(batch_id))}
+        self._switch_to(_Pointer(batch_id, kept | written, notes))
 
 
 class AppendedTable(_BatchFolders):

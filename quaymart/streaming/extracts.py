@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quaymart.functions.dates import month_key
 from quaymart.functions.money import MONEY, money, or_zero, order_total
 from quaymart.functions.orders import is_delivered
+from quaymart.operators.id_sets import IdSet
 from quaymart.operators.screening import accepted, latest_per_id, rejected, screen, sound_rows
 from quaymart.operators.sets import add_up, union_all
 from quaymart.plans.loading import PriceBook, with_text_end_date
@@ -29,12 +30,12 @@ def stream_extracts(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
 
 def _keep_latest(orders: StoredTable, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Store each arrived order's latest row. Returns a scratch table of the rows put in, and those they replaced."""
-    stored = orders.rows_with(arrived.select(*ORDERS.id), batch_id - 1)
+    stored = orders.rows_with(IdSet(arrived, "order_num"), batch_id - 1)
     latest = latest_per_id(union_all([stored, arrived]), ORDERS.id)
     dates = [name for name in ("extract_date", "first_seen") if name in orders.schema]
     news = materialize(latest.join(stored, [*ORDERS.id, *dates], "left_anti").select(*orders.schema))
     replaced = stored.join(news, list(ORDERS.id), "left_semi")
-    orders.upsert(orders.parts_of(news.unionByName(replaced)), news, ORDERS.id, batch_id)
+    orders.upsert(news, "order_num", batch_id)
     return news, replaced
 
 
