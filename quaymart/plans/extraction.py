@@ -28,8 +28,8 @@ ChooseFiles = Callable[[str], Collection[str]]
 class LandingArea:
     """The folder through which data passes from extraction to loading.
 
-    Each dataset has a folder of its own, so replacing one never disturbs another. Extracts are written
-    with the given `compression`, and staged with whichever their files have.
+    Each dataset has a folder of its own, so replacing one never disturbs another. Extracts and logs are
+    written with the given `compression`, and staged with whichever their files have.
     """
 
     def __init__(self, spark: SparkSession, path: str, compression: str = "none"):
@@ -57,7 +57,7 @@ class LandingArea:
         Nothing is shuffled, and no other file is opened.
         """
         names = choose(server_folder) if choose else None
-        write_lines(read_lines(self.spark, server_folder, LOG_FILES, names), self.log_folder)
+        write_lines(read_lines(self.spark, server_folder, LOG_FILES, names), self.log_folder, compression=self.compression)
 
     def staged(self, table: Table, delta: bool = False) -> DataFrame:
         return read_extract(self.spark, self.folder(table, delta), table.schema)

@@ -26,6 +26,9 @@ from quaymart.sources.text_files import in_pieces, write_lines
 
 LOADS = (*(table.name for table in TABLES), "weblog")
 
+# A replay lands every archived day in one run, and the files of all those days stay on disk.
+REPLAY_COMPRESSION = "snappy"
+
 
 def run_load(
     mart: Mart,
@@ -159,7 +162,7 @@ def daily_server_folders(archive: Archive, days: Sequence[date], as_of: date | N
     lines = archive.server_lines()
     if as_of:
         lines = lines.where(F.greatest(written, batch_day) <= f"{as_of:%Y%m%d}")
-    write_lines(in_pieces(lines).withColumn("day", batch_day), root, within=("day",))
+    write_lines(in_pieces(lines).withColumn("day", batch_day), root, within=("day",), compression=REPLAY_COMPRESSION)
 
     folders = {day: f"{root}/day={day:%Y%m%d}" for day in days if day <= (as_of or day)}
     for path in folders.values():
@@ -173,7 +176,7 @@ def catch_up(archive: Archive, mart: Mart, as_of: date | None = None) -> date:
     newest = mart.run_log.newest_batch()
     for day, server_folder in daily_server_folders(archive, days, as_of).items():
         if newest is None or day > newest.as_of or (day == newest.as_of and newest.is_open):
-            extract_and_load(archive, server_folder, mart, day)
+            extract_and_load(archive, server_folder, mart, day, compression=REPLAY_COMPRESSION)
     return days[-1]
 
 

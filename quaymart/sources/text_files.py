@@ -97,14 +97,15 @@ def in_pieces(numbered: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Da
     return across_all_tasks(pieces, "file_name", "piece")
 
 
-def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = ()) -> None:
+def write_lines(lines: DataFrame, folder: str, within: tuple[str, ...] = (), compression: str = "none") -> None:
     """Make these lines the files of `folder`, from which the readers return them unchanged and in order.
 
-    `within` names further columns that become folder levels above the files.
+    `within` names further columns that become folder levels above the files. Each piece is compressed
+    by itself, so a large file is still read by many tasks.
     """
     levels = [*within, "file_name", "piece"]
     ordered = lines.sortWithinPartitions(*levels, "position").select(*levels, _replace_marks("line", _MARK, 2 * _MARK))
-    ordered.write.partitionBy(*levels).text(vacate(lines.sparkSession, folder))
+    ordered.write.partitionBy(*levels).text(vacate(lines.sparkSession, folder), compression=compression)
 
 
 def as_files(numbered: DataFrame) -> str:

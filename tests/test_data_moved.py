@@ -7,9 +7,10 @@ import pytest
 from quaymart.operators.id_sets import IdSet
 from quaymart.plans.loading import TableLoad, backfill
 from quaymart.plans.mart import Mart
+from quaymart.plans.refresh import catch_up, landing_of
 from quaymart.schemas import DIMENSIONS, ORDERS
 from quaymart.sources.archive import Archive
-from tests.building import day, frame, order
+from tests.building import day, frame, log_line, numbered, order, write_archive
 from tests.comparing import assert_rows
 
 
@@ -49,3 +50,19 @@ def test_an_upsert_shuffles_whole_orders_once(spark, mart, plans_run):
     assert job.merge() == {"inserted": 1, "updated": 1}
     assert whole_order_shuffles(plans_run()[earlier:]) == 1
     assert_rows(mart.table(ORDERS).read().select("order_num", "qty"), [(1, 7.0), (2, 2.0), (3, 2.0), (4, 2.0)])
+
+
+def test_catching_up_lands_extracts_and_logs_compressed_and_whole(spark, tmp_path):
+    lines, address = [log_line(second) for second in range(500)], "1 Long Lane\n" * 500
+    source = write_archive(
+        tmp_path / "source",
+        src_orders=[order(1, day(1), shipping_address=address)],
+        weblog_lines=numbered({"weblog_20210301.log": lines}),
+    )
+    mart = Mart(spark, tmp_path / "mart")
+    catch_up(Archive(spark, source), mart)
+    assert_rows(landing_of(mart).log_lines().select("line"), [(line,) for line in lines])
+    assert_rows(mart.rejects(ORDERS).read().select("shipping_address"), [(address,)])
+    for dataset, text in {"WEBLOG": "".join(lines), "DATA_ORDERS": address}.items():
+        landed = (tmp_path / "mart" / "landing" / dataset).rglob("part-*")
+        assert 0 < sum(path.stat().st_size for path in landed) < len(text) / 2
