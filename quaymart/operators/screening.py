@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.rows import all_present, fingerprint
+from quaymart.operators.id_sets import IdSet
 from quaymart.schemas import Table
 
 
@@ -21,8 +22,27 @@ def distinct_rows(extracts: DataFrame, table: Table) -> DataFrame:
     return extracts.groupBy(*table.columns, "extract_date").agg(F.count("*").alias("copies"))
 
 
-def screen(extracts: DataFrame, table: Table) -> DataFrame:
-    """The distinct rows with a `reject_reason`: null_key, duplicate_key, or null for a sound row."""
+def doubtful_ids(extracts: DataFrame, table: Table) -> IdSet:
+    """The ids that are null or come twice in an extract, for a table whose id is one column."""
+    (name,) = table.id
+    return IdSet(extracts.groupBy(name, "extract_date").count().where(f"count > 1 OR {name} IS NULL"), name)
+
+
+def screen(extracts: DataFrame, table: Table, doubtful: IdSet | None = None) -> DataFrame:
+    """The distinct rows with a `reject_reason`: null_key, duplicate_key, or null for a sound row.
+
+    Given the extracts' `doubtful_ids`, only their rows are shuffled, since no other has anything to be
+    compared with. The extracts are then read twice, so should be a stored table.
+    """
+    if doubtful is None:
+        return _compare_rows(extracts, table)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    values = (f"{name} + 0d AS {name}" if table.schema[name] == "double" else name for name in table.columns)
+    alone = doubtful.drop(extracts).selectExpr(*values, "extract_date", "1L AS copies", "string(NULL) AS reject_reason")
+    return alone.unionByName(_compare_rows(doubtful.keep(extracts), table))
+
+
+def _compare_rows(extracts: DataFrame, table: Table) -> DataFrame:
     rows = distinct_rows(extracts, table)
     group = [*table.id, "extract_date"]
     # Testing `copies` instead of counting rows, and joining null-safely, leaves both inputs of

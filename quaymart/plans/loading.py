@@ -5,6 +5,7 @@ with its verdicts and looked-up keys, write the rejects, and merge the accepted
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from functools import partial
 
@@ -17,7 +18,7 @@ from quaymart.operators.id_sets import IdSet
 from quaymart.operators.keys import KeySequence
 from quaymart.operators.lookups import Members, resolve_orders, resolve_prices
 from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED, merge_history, merge_overwriting, with_load_time
-from quaymart.operators.screening import accepted, rejected, screen, sound_rows
+from quaymart.operators.screening import accepted, doubtful_ids, rejected, screen, sound_rows
 from quaymart.plans.catalog_views import follow_loads
 from quaymart.plans.mart import CLOSING_MONTH, Mart, mart_at
 from quaymart.plans.run_log import RunRefused, Step
@@ -25,7 +26,7 @@ from quaymart.plans.weblog import selected_log_lines
 from quaymart.schemas import COMPANY, CUSTOMER, DIMENSIONS, ORDERS, PRICE, PRICE_HISTORY, PRODUCT, Table, conform
 from quaymart.session import run_together
 from quaymart.sources.archive import Archive
-from quaymart.sources.scratch import scratch_folder
+from quaymart.sources.scratch import materialized, scratch_folder
 from quaymart.sources.tables import StoredTable
 
 # The bookmarks that a load passes, in order.
@@ -37,9 +38,11 @@ MERGED = "AFTER_TARGET_UPDATE"
 NEEDS = {**dict.fromkeys(DIMENSIONS, ()), PRICE: (PRODUCT, COMPANY), ORDERS: DIMENSIONS}
 
 
-def vet(extracts: DataFrame, table: Table, members: Members, run_time: datetime | None = None) -> DataFrame:
+def vet(
+    extracts: DataFrame, table: Table, members: Members, run_time: datetime | None = None, doubtful: IdSet | None = None
+) -> DataFrame:
     """The distinct rows of dated extracts with their dimension keys and any `reject_reason`."""
-    screened = screen(conform(extracts, table.dated_schema), table)
+    screened = screen(conform(extracts, table.dated_schema), table, doubtful)
     return resolve(with_load_time(screened, run_time), table, members)
 
 
@@ -96,7 +99,7 @@ class TableLoad:
 
     def steps(self, read_extracts: Callable[[], DataFrame]) -> list[Step]:
         return [
-            Step(STAGED, lambda: self.stage(read_extracts())),
+            Step(STAGED, lambda: self._stage_reading_once(read_extracts())),
             Step(REJECTS_WRITTEN, self.write_rejects),
             Step(MERGED, self.merge),
         ]
@@ -109,12 +112,19 @@ class TableLoad:
         return counts
 
     def stage(self, extracts: DataFrame) -> dict[str, int]:
-        return self.mart.stage(self.table).replace(
-            vet(extracts, self.table, self._members, self.run_time),
-            self.batch_id,
-            rows_read=F.expr("coalesce(sum(copies), 0)"),
-            duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
-        )
+        typed = conform(extracts, self.table.dated_schema)
+        with doubtful_ids(typed, ORDERS) if self.table is ORDERS else nullcontext() as doubtful:
+            return self.mart.stage(self.table).replace(
+                vet(extracts, self.table, self._members, self.run_time, doubtful),
+                self.batch_id,
+                rows_read=F.expr("coalesce(sum(copies), 0)"),
+                duplicates=F.expr("coalesce(sum(copies - 1), 0)"),
+            )
+
+    def _stage_reading_once(self, extracts: DataFrame) -> dict[str, int]:
+        """Staging scans orders several times, which neither text files nor live tables are fit for."""
+        with materialized(extracts) if self.table is ORDERS else nullcontext(extracts) as rows:
+            return self.stage(rows)
 
     def staged(self) -> DataFrame:
         return self.mart.stage(self.table).read(self.batch_id)

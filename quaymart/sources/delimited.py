@@ -18,8 +18,9 @@ _FORMAT = {
     "encoding": "UTF-8",
 }
 
-# Values may hold line breaks, so a file cannot be split for reading and has to stay small.
-ROWS_PER_FILE = 1_000_000
+# Values may hold line breaks, so a file cannot be split for reading and has to stay small:
+# an extract is parsed by at most as many tasks as it has files.
+ROWS_PER_FILE = 100_000
 
 COMPRESSIONS = ("none", "gzip", "bzip2", "deflate", "lz4", "snappy")
 

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from quaymart.operators.id_sets import IdSet
+from quaymart.operators.screening import doubtful_ids, screen
 from quaymart.plans.loading import TableLoad, backfill
 from quaymart.plans.mart import Mart
 from quaymart.plans.refresh import catch_up, landing_of
 from quaymart.schemas import DIMENSIONS, ORDERS
 from quaymart.sources.archive import Archive
+from quaymart.sources.delimited import read_extract, write_extract
 from tests.building import day, frame, log_line, numbered, order, write_archive
 from tests.comparing import assert_rows
 
@@ -66,3 +68,20 @@ def test_catching_up_lands_extracts_and_logs_compressed_and_whole(spark, tmp_pat
     for dataset, text in {"WEBLOG": "".join(lines), "DATA_ORDERS": address}.items():
         landed = (tmp_path / "mart" / "landing" / dataset).rglob("part-*")
         assert 0 < sum(path.stat().st_size for path in landed) < len(text) / 2
+
+
+def test_only_orders_with_a_repeated_or_null_id_have_to_be_compared(spark):
+    alone = [order(0, day(1), qty=-0.0), order(1, day(1)), order(1, day(2), qty=3.0)]
+    others = [*2 * [order(2, day(1))], order(3, day(1)), order(3, day(1), qty=None), order(None, day(2))]
+    extracts = frame(spark, alone + others, ORDERS.dated_schema)
+    with doubtful_ids(extracts, ORDERS) as doubtful:
+        assert_rows(doubtful.keep(extracts).select("order_num"), [(2,), (2,), (3,), (3,), (None,)])
+        screened = screen(extracts, ORDERS, doubtful).collect()
+    assert sorted(map(repr, screened)) == sorted(map(repr, screen(extracts, ORDERS).collect()))
+
+
+def test_a_compressed_extract_that_one_task_wrote_is_parsed_by_several(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1MB"})
+    write_extract(spark.range(300_000, numPartitions=1), f"{tmp_path}/ids", {"id": "bigint"}, "gzip")
+    staged = read_extract(spark, f"{tmp_path}/ids", {"id": "bigint"})
+    assert (staged.count(), staged.rdd.getNumPartitions()) == (300_000, 3)
