@@ -12,7 +12,15 @@ from quaymart.operators.sets import union_all
 from quaymart.plans.catalog_views import publish_to_catalog
 from quaymart.plans.extraction import landing_area, run_extraction
 from quaymart.plans.mart import mart_at
-from quaymart.plans.refresh import LOADS, batch_outcome, catch_up, daily_server_folders, extract_and_load, load_landed
+from quaymart.plans.refresh import (
+    LOADS,
+    REPLAY_COMPRESSION,
+    batch_outcome,
+    catch_up,
+    daily_server_folders,
+    extract_and_load,
+    load_landed,
+)
 from quaymart.plans.reports import MONTHLY_SALES_VIEW, POPULAR_PRODUCTS_VIEW, TOP_DEVICES_VIEW
 from quaymart.schemas import AUDIT_COLUMNS, DIMENSIONS, ORDERS, TABLES
 from quaymart.sources.archive import Archive
@@ -99,7 +107,8 @@ def publish_load_audit(
     spark: SparkSession, source_dir: str, mart_dir: str | None = None, name: str | None = None
 ) -> DataFrame:
     """Publish a mart, load its tables day by day, and return what a new session reads about the last rejects."""
-    archive, mart, landing = Archive(spark, source_dir), mart_at(spark, mart_dir), landing_area(spark)
+    archive, mart = Archive(spark, source_dir), mart_at(spark, mart_dir)
+    landing = landing_area(spark, compression=REPLAY_COMPRESSION)
     name, tables = name or _unused_name(), [table.name for table in TABLES]
     publish_to_catalog(mart, name)
     for day in _batch_days(archive):

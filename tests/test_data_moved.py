@@ -1,11 +1,13 @@
 """How much the loads shuffle and write. All orders, addresses and log lines are made up for the tests."""
 
 import re
+from functools import partial
 
 import pytest
 
 from quaymart.operators.id_sets import IdSet
 from quaymart.operators.screening import doubtful_ids, screen
+from quaymart.plans import replays
 from quaymart.plans.loading import TableLoad, backfill
 from quaymart.plans.mart import Mart
 from quaymart.plans.refresh import catch_up, landing_of
@@ -85,3 +87,11 @@ def test_a_compressed_extract_that_one_task_wrote_is_parsed_by_several(spark, tm
     write_extract(spark.range(300_000, numPartitions=1), f"{tmp_path}/ids", {"id": "bigint"}, "gzip")
     staged = read_extract(spark, f"{tmp_path}/ids", {"id": "bigint"})
     assert (staged.count(), staged.rdd.getNumPartitions()) == (300_000, 3)
+
+
+def test_the_audit_replay_keeps_no_day_as_plain_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replays, "landing_area", partial(replays.landing_area, path=f"{tmp_path}/landing"))
+    source = write_archive(tmp_path / "source", src_orders=[order(None, day(1))])
+    audit = replays.publish_load_audit(spark, source).where("rejected_count > 0")
+    assert_rows(audit, [("orders", "null_key", 1, 1, "COMPLETE")])
+    assert {path.suffix for path in (tmp_path / "landing").glob("DATA_*/part-*")} == {".snappy"}
