@@ -19,6 +19,9 @@ from quaymart.sources.outputs import observed, vacate
 
 _CURRENT, _PREVIOUS = "_current", "_previous"
 
+# The files of earlier batches stay until housekeeping removes them, so their size adds up.
+_COMPRESSION = "zstd"
+
 
 class Parting(NamedTuple):
     """A folder level, and the SQL expression that gives each row one of a bounded set of integers for it."""
@@ -90,7 +93,8 @@ class _BatchFolders:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._parting:
             rows = rows.withColumn(self._parting.column, F.expr(self._parting.expression))
-        return conform(rows, self.schema | self._part_column).write.partitionBy(*self._part_column)
+        writer = conform(rows, self.schema | self._part_column).write
+        return writer.option("compression", _COMPRESSION).partitionBy(*self._part_column)
 
     def _switch_to(self, pointer: _Pointer) -> None:
         """A stop between any two of these steps leaves the earlier state readable."""

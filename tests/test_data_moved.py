@@ -95,3 +95,8 @@ def test_the_audit_replay_keeps_no_day_as_plain_text(spark, tmp_path, monkeypatc
     audit = replays.publish_load_audit(spark, source).where("rejected_count > 0")
     assert_rows(audit, [("orders", "null_key", 1, 1, "COMPLETE")])
     assert {path.suffix for path in (tmp_path / "landing").glob("DATA_*/part-*")} == {".snappy"}
+
+
+def test_every_step_of_a_load_stores_its_outcome_tightly_compressed(mart):
+    tables = (mart.stage(ORDERS), mart.rejects(ORDERS), mart.table(ORDERS))
+    assert [{path.split(".")[-2] for path in table.read().inputFiles()} for table in tables] == 3 * [{"zstd"}]
