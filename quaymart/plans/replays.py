@@ -4,14 +4,14 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaymart.functions.dates import REPORTING_DAY
+from quaymart.functions.rows import fingerprint
 from quaymart.operators.merges import INSERTED, UNCHANGED, UPDATED
 from quaymart.operators.sets import union_all
 from quaymart.plans.catalog_views import publish_to_catalog
 from quaymart.plans.extraction import landing_area, run_extraction
-from quaymart.plans.mart import mart_at
+from quaymart.plans.mart import Mart, mart_at
 from quaymart.plans.refresh import (
     LOADS,
     REPLAY_COMPRESSION,
@@ -36,6 +36,12 @@ def _unused_name() -> str:
     return f"mart_{uuid4().hex}"
 
 
+def _order_states(mart: Mart) -> DataFrame:
+    """Each stored order's status and amount, and a fingerprint that misses a change of its values once in 2**64."""
+    fact = mart.table(ORDERS).read().drop(*AUDIT_COLUMNS)
+    return fact.select("order_num", "delivery_status", "total_amount", fingerprint(fact.columns).alias("fingerprint"))
+
+
 def load_batch(
     spark: SparkSession, source_dir: str, mart_dir: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
@@ -62,16 +68,17 @@ def mart_refresh_delta(spark: SparkSession, source_dir: str, mart_dir: str | Non
     first_day, last_day = min(server_folders), max(server_folders)
     for day, server_folder in server_folders.items():
         extract_and_load(archive, server_folder, mart, day, order_delta=day > first_day)
-    before = mart.table(ORDERS).read().drop(*AUDIT_COLUMNS).select("order_num", F.struct("*").alias("old"))
+    before = _order_states(mart).alias("old")
     extract_and_load(archive, server_folders[last_day], mart, last_day)
-    after = mart.table(ORDERS).read().drop(*AUDIT_COLUMNS).select("order_num", F.struct("*").alias("new"))
+    after = _order_states(mart).alias("new")
     return after.join(before, "order_num", "left").selectExpr(
         "order_num",
         "old.delivery_status AS delta_status",
         "old.total_amount AS delta_amount",
         "new.delivery_status",
         "new.total_amount",
-        f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN old = new THEN '{UNCHANGED}' ELSE '{UPDATED}' END AS recovery",
+        f"""CASE WHEN old.fingerprint IS NULL THEN '{INSERTED}'
+                 WHEN old.fingerprint = new.fingerprint THEN '{UNCHANGED}' ELSE '{UPDATED}' END AS recovery""",
     )
 
 

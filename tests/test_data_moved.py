@@ -16,6 +16,7 @@ from quaymart.sources.archive import Archive
 from quaymart.sources.delimited import read_extract, write_extract
 from tests.building import day, frame, log_line, numbered, order, write_archive
 from tests.comparing import assert_rows
+from tests.test_plans import final_plan
 
 
 def whole_order_shuffles(plans: list[str]) -> int:
@@ -100,3 +101,16 @@ def test_the_audit_replay_keeps_no_day_as_plain_text(spark, tmp_path, monkeypatc
 def test_every_step_of_a_load_stores_its_outcome_tightly_compressed(mart):
     tables = (mart.stage(ORDERS), mart.rejects(ORDERS), mart.table(ORDERS))
     assert [{path.split(".")[-2] for path in table.read().inputFiles()} for table in tables] == 3 * [{"zstd"}]
+
+
+def test_a_recovered_address_is_noticed_without_joining_whole_orders(spark, tmp_path):
+    source = write_archive(
+        tmp_path,
+        src_product=[{"prod_id": 1, "extract_date": day(1)}],
+        src_company=[{"cu_id": 1, "extract_date": day(1)}],
+        src_customer=[{"do_id": 1, "extract_date": day(1)}],
+        src_orders=[order(1, day(1)), order(2, day(1)), order(1, day(9), shipping_address="", last_update_dt=day(1))],
+    )
+    recovered = replays.mart_refresh_delta(spark, source).select("order_num", "recovery")
+    assert_rows(recovered, [(1, "updated"), (2, "unchanged")])
+    assert "struct(order_key" not in final_plan(recovered)
