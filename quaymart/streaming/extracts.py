@@ -11,7 +11,7 @@ from quaymart.functions.dates import month_key
 from quaymart.functions.money import MONEY, money, or_zero, order_total
 from quaymart.functions.orders import is_delivered
 from quaymart.operators.id_sets import IdSet
-from quaymart.operators.screening import accepted, latest_per_id, rejected, screen, sound_rows
+from quaymart.operators.screening import accepted, doubtful_ids, latest_per_id, rejected, screen, sound_rows
 from quaymart.operators.sets import add_up, union_all
 from quaymart.plans.loading import PriceBook, with_text_end_date
 from quaymart.plans.mart import ORDER_MONTH
@@ -28,15 +28,14 @@ def stream_extracts(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return reader.options(recursiveFileLookup=True, **NEVER_TOO_OLD).parquet(inbox)
 
 
-def _keep_latest(orders: StoredTable, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Store each arrived order's latest row. Returns a scratch table of the rows put in, and those they replaced."""
-    stored = orders.rows_with(IdSet(arrived, "order_num"), batch_id - 1)
+def _news(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each arrived order's latest row, unless the stored one already spans its extract dates."""
     latest = latest_per_id(union_all([stored, arrived]), ORDERS.id)
-    dates = [name for name in ("extract_date", "first_seen") if name in orders.schema]
-    news = materialize(latest.join(stored, [*ORDERS.id, *dates], "left_anti").select(*orders.schema))
-    replaced = stored.join(news, list(ORDERS.id), "left_semi")
-    orders.upsert(news, "order_num", batch_id)
-    return news, replaced
+    # With the id as the only equality, the join needs no further shuffle of the grouped rows.
+    known = "old.order_num = new.order_num AND old.extract_date >= new.extract_date"
+    if "first_seen" in stored.columns:
+        known += " AND old.first_seen <= new.first_seen"
+    return latest.alias("new").join(stored.alias("old"), F.expr(known), "left_anti").select(*stored.columns)
 
 
 class OrderUpsert(StreamJob):
@@ -51,12 +50,13 @@ class OrderUpsert(StreamJob):
         return stream_extracts(self.spark, self.inbox, ORDERS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(screen(batch, ORDERS)) as screened:
+        with doubtful_ids(batch, ORDERS) as doubtful, materialized(screen(batch, ORDERS, doubtful)) as screened:
             # An extract that comes again is refused the same rows again; they are kept only once.
             quarantined_days = self.quarantine.read(batch_id - 1).select("extract_date").distinct()
             self.quarantine.append(rejected(screened).join(quarantined_days, "extract_date", "left_anti"), batch_id)
-            news, _ = _keep_latest(self.orders, accepted(screened).withColumn("total_amount", order_total()), batch_id)
-            discard(news)
+            arrived = accepted(screened).withColumn("total_amount", order_total())
+            with IdSet(arrived, "order_num") as named:
+                self.orders.upsert(_news(self.orders.rows_with(named, batch_id - 1), arrived), "order_num", batch_id)
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -103,8 +103,11 @@ class MonthlySales(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = sound_rows(batch.withColumns({"sold": is_delivered(), "total": order_total()}), ORDERS)
-        with materialized(arrived.select(*self.contributions.schema)) as arrived:
-            news, replaced = _keep_latest(self.contributions, arrived, batch_id)
+        with materialized(arrived.select(*self.contributions.schema)) as arrived, IdSet(arrived, "order_num") as named:
+            stored = self.contributions.rows_with(named, batch_id - 1)
+            news = materialize(_news(stored, arrived))
+            self.contributions.upsert(news, "order_num", batch_id)
+            replaced = stored.join(news, "order_num", "left_semi")
             taken_back = _monthly_totals(replaced).selectExpr(
                 "month_ky", "-order_count AS order_count", "-sales AS sales"
             )

@@ -14,6 +14,7 @@ from quaymart.plans.refresh import catch_up, landing_of
 from quaymart.schemas import DIMENSIONS, ORDERS
 from quaymart.sources.archive import Archive
 from quaymart.sources.delimited import read_extract, write_extract
+from quaymart.streaming.extracts import OrderUpsert
 from tests.building import day, frame, log_line, numbered, order, write_archive
 from tests.comparing import assert_rows
 from tests.test_plans import final_plan
@@ -114,3 +115,12 @@ def test_a_recovered_address_is_noticed_without_joining_whole_orders(spark, tmp_
     recovered = replays.mart_refresh_delta(spark, source).select("order_num", "recovery")
     assert_rows(recovered, [(1, "updated"), (2, "unchanged")])
     assert "struct(order_key" not in final_plan(recovered)
+
+
+def test_streamed_orders_are_not_shuffled_again_to_find_out_which_are_news(spark, tmp_path, configure, plans_run):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = OrderUpsert(spark, tmp_path / "inbox", tmp_path / "state")
+    job.apply(frame(spark, [order(1, day(2), qty=7.0)], ORDERS.dated_schema), 1)
+    job.apply(frame(spark, [order(1, day(1)), order(2, day(1))], ORDERS.dated_schema), 2)
+    assert not re.search(r"hashpartitioning\([^)]*first_seen", " ".join(plans_run()))
+    assert_rows(job.result().select("order_num", "qty", "first_seen"), [(1, 7.0, day(1)), (2, 2.0, day(1))])
