@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quaymart.functions.dates import OPEN_END, day_literal, recently_updated
 from quaymart.functions.money import order_total
 from quaymart.functions.rows import all_present, changed_columns, packed
+from quaymart.operators.id_sets import IdSet
 from quaymart.operators.lookups import Members, with_buyer_key, with_price_keys, with_product_and_seller_keys
 from quaymart.operators.merges import INSERTED, UPDATED, with_load_time
 from quaymart.operators.screening import accepted, distinct_rows, rejected
@@ -67,7 +68,7 @@ class DryRun:
         """The rows of the table after the load; of the order fact, only those that the extract names."""
         stored, batch, highest_key = self.target.read(), accepted(self.vetted()), self.target.notes()["highest_key"]
         if self.table is ORDERS:
-            stored = stored.join(self.extract, list(ORDERS.id), "left_semi").select(*stored.columns)
+            stored = self.target.rows_with(IdSet(self.extract, "order_num"), self.target.latest_batch())
         return merge_table(stored, batch, self.table, highest_key)
 
     def rows(self, action: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from quaymart.operators.id_sets import IdSet
 from quaymart.operators.screening import doubtful_ids, screen
-from quaymart.plans import replays
+from quaymart.plans import previews, replays
 from quaymart.plans.loading import TableLoad, backfill
 from quaymart.plans.mart import Mart
 from quaymart.plans.refresh import catch_up, landing_of
@@ -124,3 +124,22 @@ def test_streamed_orders_are_not_shuffled_again_to_find_out_which_are_news(spark
     job.apply(frame(spark, [order(1, day(1)), order(2, day(1))], ORDERS.dated_schema), 2)
     assert not re.search(r"hashpartitioning\([^)]*first_seen", " ".join(plans_run()))
     assert_rows(job.result().select("order_num", "qty", "first_seen"), [(1, 7.0, day(1)), (2, 2.0, day(1))])
+
+
+@pytest.fixture
+def two_months_dir(tmp_path):
+    """The newest extract changes order 2, adds order 3, and doesn't name order 1, the only one of February."""
+    earlier = [order(1, day(1), order_date=day(-5)), order(2, day(1))]
+    return write_archive(
+        tmp_path,
+        src_product=[{"prod_id": 1, "extract_date": day(1)}],
+        src_company=[{"cu_id": 1, "extract_date": day(1)}],
+        src_customer=[{"do_id": 1, "extract_date": day(1)}],
+        src_orders=[*earlier, order(2, day(2), qty=7.0), order(3, day(2))],
+    )
+
+
+def test_a_preview_of_inserts_opens_only_the_months_that_hold_the_extracts_orders(spark, two_months_dir):
+    inserted = previews.inserted_orders(spark, two_months_dir)
+    assert_rows(inserted.select("order_num"), [(3,)])
+    assert set(re.findall(r"order_month=(\d+)", " ".join(inserted.inputFiles()))) == {"202103"}
