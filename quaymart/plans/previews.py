@@ -16,7 +16,7 @@ from quaymart.functions.rows import all_present, changed_columns, packed
 from quaymart.operators.id_sets import IdSet
 from quaymart.operators.lookups import Members, with_buyer_key, with_price_keys, with_product_and_seller_keys
 from quaymart.operators.merges import INSERTED, UPDATED, with_load_time
-from quaymart.operators.screening import accepted, distinct_rows, rejected
+from quaymart.operators.screening import accepted, distinct_rows, doubtful_ids, rejected
 from quaymart.plans.loading import NEEDS, backfill, load, merge_table, vet, with_text_end_date
 from quaymart.plans.mart import Mart, mart_at
 from quaymart.schemas import AUDIT_COLUMNS, COMPANY, CUSTOMER, ORDERS, PRICE, PRODUCT, Table, conform
@@ -50,7 +50,8 @@ class DryRun:
         return look_up(with_load_time(self.extract), self.mart.members).drop("loaded_at")
 
     def vetted(self) -> DataFrame:
-        return vet(self.extract, self.table, self.mart.members)
+        doubtful = doubtful_ids(self.extract, ORDERS) if self.table is ORDERS else None
+        return vet(self.extract, self.table, self.mart.members, doubtful=doubtful)
 
     def refused(self) -> DataFrame:
         return rejected(self.vetted()).drop("loaded_at")

@@ -143,3 +143,9 @@ def test_a_preview_of_inserts_opens_only_the_months_that_hold_the_extracts_order
     inserted = previews.inserted_orders(spark, two_months_dir)
     assert_rows(inserted.select("order_num"), [(3,)])
     assert set(re.findall(r"order_month=(\d+)", " ".join(inserted.inputFiles()))) == {"202103"}
+
+
+def test_a_preview_of_updates_shuffles_orders_with_unique_ids_only_to_merge_them(spark, two_months_dir):
+    updated = previews.updated_orders(spark, two_months_dir)
+    assert_rows(updated.select("order_num", "qty"), [(2, 7.0)])
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", final_plan(updated)) == ["key_slot"]
