@@ -2,22 +2,25 @@
 
 import json
 import os
-import re
+import string
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from quaymart.llm.arrays import raw_bytes
+from quaymart.llm.words import word_hashes
 
-# What a worker may spend on remembering words, and what one entry costs beside its characters and ids.
+# What a worker may spend on remembering words, which are held twice while more are added.
 _MEMORY_BYTES = 64 << 20
-_ENTRY_BYTES = 130
+_SLOTS = 1 << 21
 
 # The bytes with which no white-space character starts in UTF-8.
 _STARTS_A_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -40,7 +43,10 @@ _SPACE_DROPPING_SPLIT = {
 _BYTE_SPELLING = {**_BYTE_SPLIT, "use_regex": False}
 
 # None of those steps divides or composes such a word, so it can go straight to the tokenizer's model.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+
+# A call of the model costs more than merging one word, but merging slows down as its input grows.
+_WORDS_PER_CALL = 48
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -75,45 +81,75 @@ class _RememberingTokenizer:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._wordwise = _works_word_by_word(json.loads(definition))
+        config = json.loads(definition)
+        self._wordwise = _works_word_by_word(config)
+        stops = set(string.punctuation).difference("_", *(token["content"] for token in config["added_tokens"]))
+        self._is_stop = np.array([chr(byte) in stops for byte in range(256)])
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spellings = {code: self._spelling(chr(code)) for code in range(256)} if self._wordwise else {}
-        self._known: dict[bytes, bytes] = {}
-        self._spent = 0
+        self._separator = _separator(config["model"], self._spellings) if self._wordwise else None
+        self._model_alone = Tokenizer(self._model)
+        # Free slots point at the empty word, which has no ids.
+        self._known = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([b""], pa.large_binary())))
+        self._places = np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._wordwise:
-            is_cut[_word_cuts(data)] = True
+            is_cut[_word_cuts(data, self._is_stop)] = True
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_bytes, word_bounds = raw_bytes(pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices))
+        id_bytes, word_bounds = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         return id_bytes.view(np.uint32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            ids = found[place] = self._known[word] = array("I", self._ids(word.decode())).tobytes()
-            self._spent += _ENTRY_BYTES + len(word) + len(ids)
-        while self._spent > _MEMORY_BYTES:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """A hash only says where a word may be remembered; the word in that place is compared with it."""
+        hashes = word_hashes(words)
+        first, second = hashes % _SLOTS, (hashes >> 32) % _SLOTS
+        places, new = np.zeros(len(words), np.int32), np.arange(len(words))
+        for slots in (first, second):
+            places[new] = self._places[slots[new]]
+            new = new[np.asarray(pc.not_equal(self._known["word"].take(places[new]), words.take(new)))]
+        places[new] = len(self._known) + np.arange(len(new))
+        self._places[np.where(self._places[first[new]] == 0, first[new], second[new])] = places[new]
+
+        new_words = words.take(new)
+        learnt = pa.record_batch({"word": new_words, "ids": self._ids(new_words.cast(pa.large_string()))})
+        self._known = pa.concat_batches([self._known, learnt])
+        found = self._known["ids"].take(places)
+        while self._known.nbytes > _MEMORY_BYTES / 2:
             # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._spent = sum(_ENTRY_BYTES + len(word) + len(ids) for word, ids in self._known.items())
+            self._known = self._known[: (len(self._known) + 1) // 2]
+            self._places[self._places >= len(self._known)] = 0
         return found
 
-    def _ids(self, text: str) -> list[int]:
-        if self._wordwise and _PLAIN_WORD.fullmatch(text):
-            return [token.id for token in self._model.tokenize(text.translate(self._spellings))]
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as the bytes of uint32."""
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._wordwise)
+        is_other = pc.invert(is_plain)
+        others = (self._tokenizer.encode(word, add_special_tokens=False) for word in _as_list(words.filter(is_other)))
+        ids = pa.nulls(len(words), pa.large_binary())
+        ids = pc.replace_with_mask(ids, is_other, _packed(encoding.ids for encoding in others))
+        return pc.replace_with_mask(ids, is_plain, self._plain_ids(_as_list(words.filter(is_plain))))
+
+    def _plain_ids(self, words: list[str]) -> pa.Array:
+        if self._separator is None:
+            tokenized = (self._model.tokenize(word.translate(self._spellings)) for word in words)
+            return _packed([token.id for token in tokens] for tokens in tokenized)
+        runs = [self._separator.join([*run, ""]).translate(self._spellings) for run in batched(words, _WORDS_PER_CALL)]
+        encodings = self._model_alone.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        is_end = ids == self._model.token_to_id(self._separator.translate(self._spellings))
+        bounds = np.concatenate([[0], np.flatnonzero(is_end) - np.arange(len(words))])
+        buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids[~is_end])]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
     def _spelling(self, character: str) -> str:
         """What the tokenizer's steps make of a character before the model sees it."""
@@ -122,11 +158,31 @@ class _RememberingTokenizer:
         return "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """The places of the last space before each word, and of punctuation that follows a letter."""
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.large_binary())
+
+
+def _separator(model: dict, spellings: dict[int, str]) -> str | None:
+    """A character that takes part in no merge, so that the model encodes the words between them as if alone."""
+    sees_word_ends = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    if "merges" not in model or sees_word_ends:
+        return None
+    for code in range(0x20):
+        if [token for token in model["vocab"] if spellings[code] in token] == [spellings[code]]:
+            return chr(code)
+    return None
+
+
+def _word_cuts(data: np.ndarray, is_stop: np.ndarray) -> np.ndarray:
+    """The places of the last space before each word, of a line's first word, and of punctuation after a letter."""
     spaces = np.flatnonzero(np.isin(data[:-1], list(_SPACES.encode()), kind="sort"))
-    stops = np.flatnonzero(np.isin(data[1:], list(_STOPS.encode()), kind="sort")) + 1
-    return np.concatenate([spaces[_STARTS_A_WORD[data[spaces + 1]]], stops[_IS_LETTER[data[stops - 1]]]])
+    spaces = spaces[_STARTS_A_WORD[data[spaces + 1]]]
+    stops = np.flatnonzero(is_stop[data[1:]]) + 1
+    return np.concatenate([spaces, spaces[data[spaces] == ord("\n")] + 1, stops[_IS_LETTER[data[stops - 1]]]])
 
 
 @lru_cache(maxsize=1)

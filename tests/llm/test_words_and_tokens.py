@@ -1,5 +1,7 @@
 import json
 import re
+from itertools import permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -101,3 +103,13 @@ def test_a_sample_takes_one_of_many_copies(spark):
     copied = prose(1, 300)
     corpus = documents(spark, [*[copied] * 20, copied.upper(), f"{copied} end", prose(2, 300), None, "", "short"])
     assert sample_texts(corpus, corpus.select("doc_id"), 100).count() == 4
+
+
+def test_new_words_at_line_starts_and_before_symbols_need_no_call_each():
+    path = vocabulary_file("byte_bpe_50k.json")
+    remembering = tokens._RememberingTokenizer(path.read_text(encoding="utf-8"))
+    remembering._tokenizer, remembering._model = Mock(wraps=remembering._tokenizer), Mock(wraps=remembering._model)
+    text = "".join(f"\n{word} {word}s**" for word in map("".join, permutations("abcdé")))
+    ids, _ = remembering.encode(strings([text]))
+    assert ids.tolist() == Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert remembering._tokenizer.encode.call_count + remembering._model.tokenize.call_count == 2
